@@ -1,6 +1,6 @@
 """Predicting a fund's class from its mix, to label funds that have none and to question those that do."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +18,23 @@ TEST_ENDINGS = ("0", "1")
 def predict_fund_classes(positions: DataFrame, registry: DataFrame) -> DataFrame:
     """Every fund's declared and predicted class, and its ``role``: 'train', 'test' or 'unlabelled'.
 
-    The model is a multinomial logistic regression on the square roots of the weights, which lets the small
-    holdings that are typical of a class count beside the large ones that all classes share.
+    The model is multinomial naive Bayes, which is fitted in a single aggregation. It sees the square root of
+    each weight and whether the type is held at all, so that the small holdings that are typical of a class
+    count beside the large ones that all classes share.
     """
     declared = F.col("declared_class")
     role = F.when(declared.isNull(), "unlabelled").when(F.substring(FUND, -1, 1).isin(*TEST_ENDINGS), "test")
     registered = current_registrations(registry, [CLASS]).withColumnRenamed(CLASS, "declared_class")
     labelled = fund_mixes(positions).rows.join(registered, FUND, "left").withColumn("role", role.otherwise("train"))
-    funds = Saved(labelled).rows.withColumn("features", array_to_vector(F.transform("mix", F.sqrt)))
+    features = F.concat(F.transform("mix", F.sqrt), F.transform("mix", lambda weight: F.signum(weight) / 2))
+    funds = Saved(labelled).rows.withColumn("features", array_to_vector(features))
 
     training = funds.where(F.col("role") == "train")
     classes = distinct_labels(training, "declared_class")
     class_list = F.lit(classes).cast("array<string>")
     if len(classes) > 1:
-        learner = LogisticRegression(family="multinomial", regParam=0.005, standardization=False, tol=1e-4)
-        model = learner.fit(training.withColumn("label", F.array_position(class_list, declared) - 1))
-        scored = model.transform(funds)
+        examples = training.withColumn("label", F.array_position(class_list, declared) - 1)
+        scored = NaiveBayes(smoothing=0.3).fit(examples).transform(funds)
     else:
         scored = funds.withColumn("prediction", F.lit(0))
     predicted = F.get(class_list, F.col("prediction").cast("int"))

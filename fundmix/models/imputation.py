@@ -21,17 +21,18 @@ _SHARPNESS = 3
 def impute_asset_types(positions: DataFrame, test_from: int = 202301) -> DataFrame:
     """For each block and description, the predicted type and how it fares on the months from ``test_from``.
 
-    Only typed rows of earlier months are learnt from. Each word of a description, and each pair of adjacent
-    words, votes for the types it was seen with in that block. A cue has more say the more it keeps to one
-    type and the more different descriptions it was seen in. The model is a table that is joined like any
-    other, so the vocabulary can be of any size.
+    Only typed rows of earlier months are learnt from. A description that was seen there gets the type it had
+    most often. In any other, each word and each pair of adjacent words votes for the types it was seen with
+    in that block; such a cue has more say the more it keeps to one type and the more descriptions it was seen
+    in. The model is a table that is joined like any other, so the vocabulary can be of any size.
     """
     is_test = (F.col(MONTH) >= test_from).alias("is_test")
     counts = Saved(drop_null_keys(positions, [DESCRIPTION]).groupBy(*_TEXT, TYPE, is_test).count()).rows
     training = drop_null_keys(counts, [TYPE]).where(~F.col("is_test"))
 
-    votes = _with_cues(counts.select(*_TEXT).distinct()).join(splittable(_learn_votes(training)), [BLOCK, "cue"])
-    tallies = votes.groupBy(*_TEXT, TYPE).agg(F.sum("vote").alias("votes"))
+    unseen = counts.join(training, _TEXT, "anti").select(*_TEXT).distinct()
+    votes = _with_cues(unseen).join(splittable(_learn_votes(training)), [BLOCK, "cue"])
+    tallies = votes.groupBy(*_TEXT, TYPE).agg(F.sum("vote").alias("votes")).union(training.drop("is_test"))
     winner = F.min_by(TYPE, F.struct(-F.col("votes"), TYPE))
     elected = tallies.groupBy(*_TEXT).agg(winner.alias("elected"))
     commonest = training.groupBy(TYPE).agg(F.sum("count").alias("votes")).agg(winner).scalar()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fundmix.columns import ASSET, FUND_ID, NAME
+from fundmix.functions.labels import distinct_names
 from fundmix.operators.ordering import number_rows
 
 
@@ -24,4 +25,5 @@ def report_long(directory: DataFrame, allocation: DataFrame) -> DataFrame:
 
 def report_wide(directory: DataFrame, matrix: DataFrame) -> DataFrame:
     """Numbered lines of fund, name and one share column per type."""
-    return number_rows(directory.join(matrix, FUND_ID), [FUND_ID, NAME])
+    [row_no] = distinct_names(["row_no"], reserved=matrix.columns)
+    return number_rows(directory.join(matrix, FUND_ID), [FUND_ID, NAME], row_no)

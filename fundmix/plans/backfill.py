@@ -27,6 +27,8 @@ def backfill(source: DataFrame | str, warehouse: Warehouse, months_per_release:
     archived = months_in(monthly_archives(as_files(warehouse.spark, source, ARCHIVE_NAMES)))
     done = months_in(warehouse.read(MONTH_STATUS).where("status = 'done'")) if warehouse.has(MONTH_STATUS) else []
     pending = [month for month in archived if month not in done]
+    if not pending and not warehouse.has(HISTORY):
+        rebuild_months(source, warehouse, [])
     for start in range(0, len(pending), months_per_release):
         rebuild_months(source, warehouse, pending[start : start + months_per_release])
     return pending

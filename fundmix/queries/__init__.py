@@ -7,3 +7,24 @@ function underneath to publish somewhere permanent.
 Beside most queries stands a ``..._SQL`` constant that says in plain DuckDB SQL, with no regard for scale,
 what the query must return. The tests hold the two against each other.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("publishing", "core", "files", "maintenance", "audits", "analytics", "network", "models", "streams")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and inspect.getmodule(member) is module and not name.startswith("_")
+    }

@@ -60,7 +60,7 @@ def block_files(files: DataFrame) -> DataFrame:
 def of_months(files: DataFrame, months: Sequence[int], extension: str) -> DataFrame:
     """The files named for one of the months, picked by a filter that Parquet can apply in the scan."""
     endings = (F.col("file_path").endswith(f"_{month:06d}.{extension}") for month in months)
-    return files.where(reduce(or_, endings))
+    return files.where(reduce(or_, endings, F.lit(False)))
 
 
 def zipped_blocks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT, headers_only: bool = False) -> DataFrame:

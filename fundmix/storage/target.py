@@ -14,6 +14,10 @@ class TableExistsError(Exception):
     """Publishing would replace tables, and the caller did not ask for that."""
 
 
+class NoSuchTableError(LookupError):
+    """A table was asked for that has not been published."""
+
+
 class Target(Protocol):
     """Implemented by ``Warehouse``, ``Catalog`` and ``Database``."""
 

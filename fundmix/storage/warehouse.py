@@ -5,8 +5,8 @@ that stops halfway leaves readers with a part. Here every write goes to a new su
 numbered release file, written last, lists the subfolders that make up each table::
 
     _releases/00000002.json
-    tb_percentual/write_id=r2-5c1f09d2/part-00000.parquet
-    allocation_history/write_id=r1-90ab33e7/ref_month=202201/part-00000.parquet
+    tb_percentual/fundmix_write=r2-5c1f09d2/part-00000.parquet
+    allocation_history/fundmix_write=r1-90ab33e7/ref_month=202201/part-00000.parquet
 
 Nothing is ever deleted: readers of an earlier release are not disturbed, and ``stale_folders`` tells a
 retention job what the current one no longer needs. A warehouse takes one writer at a time.
@@ -27,14 +27,19 @@ from pyspark.sql.types import StructType
 from fundmix.functions.labels import quoted
 from fundmix.storage.filesystem import Folder
 from fundmix.storage.scratch import cached, new_folder
-from fundmix.storage.target import Mode, Target, refuse_existing
+from fundmix.storage.target import Mode, NoSuchTableError, Target, refuse_existing
 
 # CSV as other tools expect it (UTF-8, commas, doubled quotes), with outer spaces and line breaks kept.
 # A file with quoted line breaks cannot be split between readers, so its length is bounded instead.
 _CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, **_UNTRIMMED, "maxRecordsPerFile": 2_000_000}}
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True}}
+# Null is written as nothing and the empty text as "". Spark reads both as null unless some other text is
+# named as the null value, here a code point that Unicode rules out of interchange.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
+
+# Subfolders are named like partitions, so that one scan can span them. No column may have this name.
+_WRITE_KEY = "fundmix_write"
 
 _RELEASES = "_releases"
 _TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
@@ -70,13 +75,16 @@ class Warehouse(Target):
             self.release_no, self.progress = latest["release_no"], latest["progress"]
             self._tables = {name: _Table(**entry) for name, entry in latest["tables"].items()}
 
+    def tables(self) -> list[str]:
+        return sorted(self._tables)
+
     def has(self, table: str) -> bool:
         return table in self._tables
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later releases do not change what the DataFrame returns."""
         if not self.has(table):
-            raise LookupError(f"{self.folder.uri} has no table {table}")
+            raise NoSuchTableError(f"{self.folder.uri} has no table {table}")
         return self._load(table, self._tables[table])
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
@@ -93,7 +101,7 @@ class Warehouse(Target):
             f"{self.folder.uri}/{table}/{folder}"
             for table, entry in self._tables.items()
             for write in self.folder.children(table)
-            if write.startswith("write_id=")
+            if write.startswith(f"{_WRITE_KEY}=")
             for folder in self._folders_of(table, write, entry.partition_by)
             if folder not in entry.folders
         ]
@@ -136,7 +144,7 @@ class Warehouse(Target):
         return reader.option("basePath", base).load(paths).selectExpr(*map(quoted, schema.names))
 
     def _store(self, table: str, rows: DataFrame, partition_by: str | None, format: str = "parquet") -> _Table:
-        write = f"write_id=r{self.release_no + 1}-{uuid.uuid4().hex[:8]}"
+        write = f"{_WRITE_KEY}=r{self.release_no + 1}-{uuid.uuid4().hex[:8]}"
         # Rebalancing sizes the files: it gathers small partitions and splits large ones over many tasks.
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.format(format).options(**_WRITE_OPTIONS[format]).save(f"{self.folder.uri}/{table}/{write}")
@@ -216,6 +224,8 @@ class Release:
     ) -> None:
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"{table!r} cannot name a table")
+        if partition_by and _WRITE_KEY in map(str.lower, rows.columns):
+            raise ValueError(f"{_WRITE_KEY} cannot name a column of a partitioned table")
         if table in self.writes:
             raise ValueError(f"This release already changes {table}")
 

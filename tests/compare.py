@@ -5,8 +5,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from fundmix.queries import fragments
 from fundmix.sources.tables import SCHEMAS
 
 
@@ -47,6 +49,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_mixes(data_dir: str) -> pd.DataFrame:
+    """Every fund's mix, one row per fund and one column per type."""
+    weights = duck(data_dir).sql(f"FROM {fragments.weights()}").df()
+    return weights.pivot(index="cnpj_fundo", columns="tp_ativo", values="weight").fillna(0)
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     """The DataFrame has the columns, types and rows that the statement gives."""
     expected = duck(data_dir).sql(statement)
