@@ -81,7 +81,9 @@ def _with_models(holdings: DataFrame, least_instruments: int, piece_size: int) -
 def _buckets(model_holdings: DataFrame, bands: int, hashes: int) -> DataFrame:
     """One ``bucket`` per model and band. Hashes differ by month, so a missed pair is not missed for good."""
     seeded = model_holdings.withColumn("seed", F.xxhash64(MONTH, INSTRUMENT))
-    banded = seeded.withColumn("band", F.explode(F.lit(list(range(bands)))))
+    # With a portfolio's rows in one task, or a large one's in a few, the bands shrink before their shuffle.
+    gathered = seeded.repartition(MONTH, FUND, F.pmod("seed", _pieces(F.col("size"), PIECE_SIZE)))
+    banded = gathered.withColumn("band", F.explode(F.lit(list(range(bands)))))
     least = [F.min(F.xxhash64("seed", F.col("band") * hashes + number)) for number in range(hashes)]
     buckets = banded.groupBy(MONTH, FUND, "size", "pieces", "band").agg(F.xxhash64(*least).alias("bucket"))
     return buckets.select(MONTH, "bucket", FUND, "size", "pieces")

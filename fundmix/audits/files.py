@@ -15,7 +15,6 @@ from fundmix.sources.blocks import (
     loose_blocks,
     zipped_blocks,
 )
-from fundmix.sources.delimited import field_reader
 from fundmix.sources.deliveries import summarize_deliveries
 
 # The types that a text column can turn out to have, narrowest first, and the texts that fit each.
@@ -87,7 +86,7 @@ def column_profile(archives: DataFrame) -> DataFrame:
         .withColumn("is_header", F.col("fields").isNull())
         .where(is_header | (F.array_size("fields") <= F.array_size("header")))
         .select("*", F.posexplode("header").alias("at", "column_name"))
-        .groupBy(BLOCK, "column_name", is_header, field_reader(blocks)(F.get("fields", "at")).alias("value"))
+        .groupBy(BLOCK, "column_name", is_header, F.get("fields", "at").alias("value"))
         .count()
     )
     inferred = F.when(F.count(value) == 0, "empty")

@@ -70,12 +70,11 @@ def id_digits(fund: str = FUND) -> Column:
 
 def fund_id_variants(positions: DataFrame) -> DataFrame:
     """Each spelling of a tax id that also occurs in another, with the one that has the most rows."""
-    spellings = fund_totals(positions).withColumn("id_digits", id_digits())
+    spellings = fund_totals(positions.where(F.col(FUND).rlike("[0-9]"))).withColumn("id_digits", id_digits())
     same_id = Window.partitionBy("id_digits")
     preferred = F.min_by(FUND, F.struct(-F.col("position_rows"), FUND)).over(same_id)
-    variants = F.count_if(F.col("id_digits") != "").over(same_id)
     return (
-        spellings.withColumns({"preferred_id": preferred, "variants": variants})
+        spellings.withColumns({"preferred_id": preferred, "variants": F.count("*").over(same_id)})
         .where(F.col("variants") > 1)
         .select(FUND, "id_digits", "preferred_id", "position_rows", F.col(FUND_TOTAL).alias("total_value"))
     )

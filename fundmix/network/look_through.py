@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundmix.columns import FUND, FUND_TOTAL, HELD_FUND, MONTH, TYPE, VALUE
 from fundmix.functions.amounts import ratio
 from fundmix.operators.positions import drop_null_keys, long_positions
+from fundmix.operators.skew import splittable
 from fundmix.storage.scratch import Saved
 
 UNTYPED, UNRESOLVED = "(untyped)", "(unresolved)"
@@ -18,21 +19,30 @@ def look_through_allocation(positions: DataFrame, levels: int = 12) -> DataFrame
 
     Weight that would need yet another level, as some always does in a ring, ends as '(unresolved)'.
 
-    Each pass hands what the previous one found up to the holders, summed by type. The state is thus never
-    more than funds times types, however many paths there are, and only deep chains stay in the later passes.
+    Each pass hands what the previous one found up to the holders, summed by type, so the state is never more
+    than funds times types however many paths there are. Only funds that are themselves held take part in the
+    passes; all other holders get their result from one last join.
     """
     weights = _weights(positions)
-    links = drop_null_keys(weights, [HELD_FUND]).select(MONTH, FUND, HELD_FUND, F.col("share").alias("stake"))
+    held = drop_null_keys(weights, [HELD_FUND]).select(MONTH, F.col(HELD_FUND).alias(FUND)).distinct()
+    inner = Saved(weights.join(splittable(held), [MONTH, FUND], "semi")).rows
     # Weight that sits on a link has a null type, and counts only at the last level.
-    found = [Saved(_by_type(weights)).rows]
-    for _ in range(levels):
-        passed_up = links.join(found[-1].withColumnRenamed(FUND, HELD_FUND), [MONTH, HELD_FUND])
-        level = Saved(_by_type(passed_up.withColumn("share", F.col("stake") * F.col("share"))))
+    found = [_by_type(inner)]
+    for _ in range(levels - 1):
+        level = Saved(_by_type(_passed_up(inner, found[-1])))
         found.append(level.rows)
         if not level.count:
             break
     settled = [drop_null_keys(level, [TYPE]) for level in found[:-1]] + [found[-1].fillna({TYPE: UNRESOLVED})]
-    return _by_type(reduce(DataFrame.unionByName, settled))
+    underlying = Saved(_by_type(reduce(DataFrame.unionByName, settled))).rows
+    return _by_type(_passed_up(weights, underlying).unionByName(drop_null_keys(weights, [TYPE]).drop(HELD_FUND)))
+
+
+def _passed_up(weights: DataFrame, found: DataFrame) -> DataFrame:
+    """Each holder's part of what was ``found`` in the funds that its links name."""
+    links = drop_null_keys(weights, [HELD_FUND]).select(MONTH, FUND, HELD_FUND, F.col("share").alias("stake"))
+    parts = links.join(found.withColumnRenamed(FUND, HELD_FUND), [MONTH, HELD_FUND])
+    return parts.select(FUND, MONTH, TYPE, (F.col("stake") * F.col("share")).alias("share"))
 
 
 def _by_type(weights: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ _HOLDING = [BLOCK, TYPE, INSTRUMENT, VALUE]
 
 
 def store_positions(positions: DataFrame, warehouse: Warehouse) -> None:
-    """Start the table from the positions as first reported."""
+    """Start the table from the positions as first reported. They come roughly by month, and are not shuffled."""
     unamended = {
         "filing_id": F.lit(None).cast("bigint"),
         "amended_at": F.lit(None).cast("timestamp_ntz"),
@@ -26,7 +26,7 @@ def store_positions(positions: DataFrame, warehouse: Warehouse) -> None:
     }
     originals = drop_null_keys(positions).select(FUND, MONTH, *_HOLDING).withColumns(unamended)
     with warehouse.release() as release:
-        release.replace(POSITIONS, originals, MONTH)
+        release.replace(POSITIONS, originals, MONTH, rebalance=False)
 
 
 def apply_amendments(filings: DataFrame, warehouse: Warehouse) -> None:

@@ -52,11 +52,7 @@ def name_history(positions: DataFrame) -> DataFrame:
     A fund's name in a month is the one on most of its rows, the smallest on a tie.
     """
     votes = drop_null_keys(positions, [FUND, NAME]).groupBy(F.col(FUND).alias(FUND_ID), MONTH, NAME).count()
-    monthly = (
-        votes.repartition(FUND_ID)
-        .groupBy(FUND_ID, MONTH)
-        .agg(F.min_by(NAME, F.struct(-F.col("count"), NAME)).alias(NAME))
-    )
+    monthly = votes.groupBy(FUND_ID, MONTH).agg(F.min_by(NAME, F.struct(-F.col("count"), NAME)).alias(NAME))
     over_time = Window.partitionBy(FUND_ID).orderBy(MONTH)
     changes = monthly.withColumn("before", F.lag(NAME).over(over_time)).where(~F.equal_null(NAME, "before"))
     return changes.select(

@@ -20,7 +20,8 @@ def load_archives(source: DataFrame | str, warehouse: Warehouse) -> None:
     """Append the good records of archives not loaded yet, with all their columns and their origin."""
     with warehouse.release() as release:
         accepted = take_in(as_files(warehouse.spark, source, ARCHIVE_NAMES), release)
-        release.append(POSITIONS, union_blocks(accepted, source_columns(accepted), _ORIGIN), MONTH)
+        # An archive holds a single month, so its records are written where they are decoded.
+        release.append(POSITIONS, union_blocks(accepted, source_columns(accepted), _ORIGIN), MONTH, rebalance=False)
 
 
 def rejected_archives(warehouse: Warehouse) -> DataFrame:

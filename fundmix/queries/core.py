@@ -223,7 +223,7 @@ SELECT DISTINCT 'tb_one_hot', id_cnpj, 1 FROM orphans WHERE percentual_ativo IS
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funds of either allocation table that the directory lacks when missing names are not filled."""
-    sums = Saved(allocating.type_sums(read_positions(spark, data_dir), [NAME])).rows.repartition(FUND)
+    sums = Saved(allocating.type_sums(read_positions(spark, data_dir), [NAME])).rows
     long = allocating.allocation_of_sums(allocating.merge_type_sums(sums))
     tables = {TABLE_NAMES.long: long, TABLE_NAMES.matrix: matrix.allocation_matrix(long, labels=[])}
     return integrity.check_foreign_keys(positions.fund_directory(sums, placeholder=None), tables)

@@ -68,7 +68,7 @@ def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed positions, landed without the rows that were sent again."""
     warehouse = scratch_warehouse(spark, "distinct-positions")
     landing.land_distinct_positions(stream_table(spark, data_dir, "fund_positions"), warehouse).awaitTermination()
-    return warehouse.read(landing.DISTINCT_POSITIONS).drop("row_digest")
+    return warehouse.read(landing.DISTINCT_POSITIONS)
 
 
 STREAM_AMENDMENTS_SQL = f"""

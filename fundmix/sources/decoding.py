@@ -3,7 +3,7 @@
 Spark's CSV reader cannot look into a ZIP archive or a binary column, binds the files of one scan by
 position although their headers differ, and tells neither a record's number nor how many fields it had.
 These functions run inside tasks and stream each file out in *chunks* of a bounded number of records.
-Finding columns by name, missing values, validation and types are all left to Spark expressions.
+Finding columns by name, validation and types are left to Spark expressions.
 """
 
 import csv
@@ -14,12 +14,13 @@ import struct
 import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -40,6 +41,9 @@ CHUNK_SCHEMA = pa.schema(
     }
 )
 
+# An archive that unpacks to no more than this is unpacked once, into memory.
+UNPACKED_BYTES = 64 * 2**20
+
 # The ways in which unpacking a damaged, encrypted or unusually compressed archive fails.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OverflowError, RuntimeError)
 
@@ -47,20 +51,29 @@ _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFErro
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def to_chunks(batches: Iterable[pa.RecordBatch], read: Callable[[dict], Iterable[dict]]) -> Iterator[pa.RecordBatch]:
+def to_chunks(
+    batches: Iterable[pa.RecordBatch], read: Callable[[dict], Iterable[dict]], missing_tokens: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Apply ``read`` to each file and pass its chunks on as soon as there are enough records to send."""
     pending, weight = [], 0
-    for batch in batches:
-        for file in batch.to_pylist():
-            origin = {name: file.get(name) for name in CHUNK_SCHEMA.names}
-            for chunk in read(file):
-                pending.append(origin | chunk)
-                weight += 1 + len(chunk.get("records", ()))
-                if weight >= CHUNK_RECORDS:
-                    yield pa.RecordBatch.from_pylist(pending, CHUNK_SCHEMA)
-                    pending, weight = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        origin = {name: file.get(name) for name in CHUNK_SCHEMA.names} | {"records": []}
+        for chunk in read(file):
+            pending.append(origin | chunk)
+            weight += 1 + len(pending[-1]["records"])
+            if weight >= CHUNK_RECORDS:
+                yield _as_batch(pending, missing_tokens)
+                pending, weight = [], 0
     if pending:
-        yield pa.RecordBatch.from_pylist(pending, CHUNK_SCHEMA)
+        yield _as_batch(pending, missing_tokens)
+
+
+def _as_batch(chunks: list[dict], missing_tokens: Sequence[str]) -> pa.RecordBatch:
+    *origin, records = pa.RecordBatch.from_pylist(chunks, CHUNK_SCHEMA).columns
+    fields = records.values.values
+    values = pc.if_else(pc.is_in(fields, pa.array(missing_tokens, pa.string())), None, fields)
+    records = pa.ListArray.from_arrays(records.offsets, pa.ListArray.from_arrays(records.values.offsets, values))
+    return pa.RecordBatch.from_arrays([*origin, records], schema=CHUNK_SCHEMA)
 
 
 def split_csv(stream: BinaryIO, charset: str, separator: str, chunk_records: int = CHUNK_RECORDS) -> Iterator[dict]:
@@ -76,10 +89,20 @@ def split_csv(stream: BinaryIO, charset: str, separator: str, chunk_records: int
 
 def read_loose_file(file: dict, split: Callable) -> Iterator[dict]:
     """The chunks of a CSV file that was delivered unzipped."""
-    with _open(file) as stream:
+    with open_file(file) as stream:
         yield from split(stream)
 
 
+def read_range(file: dict, split: Callable) -> Iterator[dict]:
+    """The chunks of the whole records from byte ``start`` to ``stop`` of a loose file."""
+    with open_file(file) as stream:
+        header = stream.read(file["header_bytes"])
+        stream.seek(file["start"])
+        content = header + stream.read(file["stop"] - file["start"])
+    for chunk in split(io.BytesIO(content)):
+        yield chunk | {"first_record_no": file["records_before"] + chunk["first_record_no"]}
+
+
 def read_archive(file: dict, split: Callable) -> Iterator[dict]:
     """The chunks of an archive's ``wanted_members``, or of all its CSV members if none are named.
 
@@ -87,10 +110,11 @@ def read_archive(file: dict, split: Callable) -> Iterator[dict]:
     has an ``error`` and is the only one.
     """
     # An I/O error on a remote file says nothing about the archive; it must fail the task, to be retried.
-    damage = _DAMAGE + ((UnicodeError,) if file["file_bytes"] is None else (OSError, ValueError))
-    with _open(file) as stream:
+    damage = _DAMAGE + ((UnicodeError,) if file["file_uri"] else (OSError, ValueError))
+    with open_file(file) as stream:
         try:
-            archive = _verified(zipfile.ZipFile(stream))
+            archive = zipfile.ZipFile(stream)
+            open_member = _unpack(archive)
         except damage as error:
             logging.getLogger(__name__).warning("Unreadable archive %s: %r", file["file_path"], error)
             yield {"error": str(error) or type(error).__name__}
@@ -100,7 +124,7 @@ def read_archive(file: dict, split: Callable) -> Iterator[dict]:
         state = {"missing_members": [name for name in wanted if name not in present]}
         yield state
         for name in filter(present.__contains__, wanted):
-            for chunk in split(archive.open(name)):
+            for chunk in split(open_member(name)):
                 yield state | chunk | {"member_name": name}
 
 
@@ -109,21 +133,24 @@ def read_member(file: dict, split: Callable) -> Iterator[dict]:
     if file["member_name"] is None:
         yield {}
         return
-    with _open(file) as stream:
+    with open_file(file) as stream:
         yield from split(zipfile.ZipFile(stream).open(file["member_name"]))
 
 
-def _open(file: dict) -> BinaryIO:
+def open_file(file: dict) -> BinaryIO:
+    """The content of a file, whether it came in its row or stayed in storage."""
     if file["file_uri"] is None:
         return io.BytesIO(file["file_bytes"])
     system, path = fs.FileSystem.from_uri(quote(file["file_uri"].replace("s3a://", "s3://", 1), safe=":/@"))
-    return io.BufferedReader(system.open_input_file(path), 8 * 2**20)
+    return io.BufferedReader(system.open_input_file(path), 2**20)
 
 
-def _verified(archive: zipfile.ZipFile) -> zipfile.ZipFile:
-    """Unpack every member once without keeping it, which checks its checksum."""
+def _unpack(archive: zipfile.ZipFile) -> Callable[[str], BinaryIO]:
+    """Unpack every member, which verifies its checksum, and return a function that opens one by name."""
+    if sum(info.file_size for info in archive.infolist()) <= UNPACKED_BYTES:
+        return {info.filename: io.BytesIO(archive.read(info)) for info in archive.infolist()}.pop
     for info in archive.infolist():
         with archive.open(info) as member:
             while member.read(2**20):
                 pass
-    return archive
+    return archive.open

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fundmix.functions.labels import distinct_names
 from fundmix.sources import decoding
 from fundmix.sources.folders import as_files
+from fundmix.sources.ranges import RANGE_BYTES, record_ranges
 
 # Whole fields that mean "no value" in any column; the same as pandas assumes when it reads CSV.
 MISSING_TOKENS = (
@@ -54,9 +55,13 @@ class Dialect:
 DISCLOSURE_DIALECT = Dialect()
 
 
-def csv_chunks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT) -> DataFrame:
-    """The chunks of loose CSV files."""
-    return _decode(files, decoding.read_loose_file, dialect)
+def csv_chunks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The chunks of loose CSV files. In a batch, a large file is shared out in ranges of ``range_bytes``."""
+    if "file_uri" not in files.columns or files.isStreaming or '"\n'.encode(dialect.charset) != b'"\n':
+        return _decode(files, decoding.read_loose_file, dialect)
+    is_large = F.col("file_uri").isNotNull()
+    small = _decode(files.where(~is_large), decoding.read_loose_file, dialect)
+    return small.unionByName(_decode(record_ranges(files.where(is_large), range_bytes), decoding.read_range, dialect))
 
 
 def zip_chunks(
@@ -90,9 +95,8 @@ def _decode(files: DataFrame, read: Callable, dialect: Dialect, headers_only: bo
         separator=dialect.separator,
         chunk_records=0 if headers_only else decoding.CHUNK_RECORDS,
     )
-    to_chunks = partial(decoding.to_chunks, read=partial(read, split=split))
-    chunks = files.mapInArrow(to_chunks, from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True))
-    return chunks.withMetadata("records", {"missing_tokens": list(dialect.missing_tokens)})
+    to_chunks = partial(decoding.to_chunks, read=partial(read, split=split), missing_tokens=dialect.missing_tokens)
+    return files.mapInArrow(to_chunks, from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True))
 
 
 def records(chunks: DataFrame, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
@@ -108,22 +112,15 @@ def records(chunks: DataFrame, columns: Sequence[str], keep_empty: bool = False)
     places = {f"_at{n}": (F.array_position("header", column) - 1).cast("int") for n, column in enumerate(columns)}
     spread = F.posexplode_outer if keep_empty else F.posexplode
     rows = chunks.withColumns(places).select("*", spread("records").alias("_offset", "_fields"))
-    value = field_reader(chunks)
     return rows.select(
         *origin,
         (F.col("first_record_no") + F.col("_offset")).alias("record_no"),
         F.array_size("_fields").alias("field_count"),
         F.array_size("header").alias("header_count"),
-        *(value(F.get("_fields", place)).alias(name) for place, name in zip(places, names)),
+        *(F.get("_fields", place).alias(name) for place, name in zip(places, names)),
     )
 
 
-def field_reader(chunks: DataFrame) -> Callable[[Column], Column]:
-    """A function from a raw field of these chunks to its value: null for their dialect's missing tokens."""
-    tokens = [F.lit(token) for token in chunks.schema["records"].metadata["missing_tokens"]]
-    return lambda field: F.when(~field.isin(tokens), field)
-
-
 def _well_formed(chunks: DataFrame, origin: list[str], columns: Sequence[str]) -> DataFrame:
     rows = records(chunks.select(*origin, "header", "first_record_no", "records"), columns)
     return rows.where(F.col("field_count") <= F.col("header_count")).drop("field_count", "header_count")

@@ -42,23 +42,14 @@ def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ZIP archives, one per row."""
-    return _read_file_table(spark, data_dir, "monthly_archives")
+    archives = read_table(spark, data_dir, "monthly_archives")
+    return _dealt_out(archives, archives)
 
 
 def read_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were delivered unzipped, one per row."""
-    return _read_file_table(spark, data_dir, "block_files")
-
-
-def _read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of delivered files.
-
-    Decoding a file costs far more than scanning it. So when the table is too small for its scan to occupy
-    every core, and only then, the files are dealt out by a shuffle.
-    """
-    files = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() > cores else files.repartition(cores, "file_path")
+    files = read_table(spark, data_dir, "block_files")
+    return _dealt_out(files, files)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -67,4 +58,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream wants a folder or a glob. This glob matches the table whether it is a folder or a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _dealt_out(stream, read_table(spark, data_dir, name)) if SCHEMAS[name] == _FILES else stream
+
+
+def _dealt_out(files: DataFrame, scan: DataFrame) -> DataFrame:
+    """Shuffle files over all cores if, and only if, their table is too small for its ``scan`` to occupy them.
+
+    Decoding a file costs far more than reading it.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files if scan.rdd.getNumPartitions() > cores else files.repartition(cores, "file_path")

@@ -1,5 +1,8 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured to reach."""
 
+import copy
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -12,11 +15,16 @@ class Folder:
         self._system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri: str = self._system.makeQualified(root).toString().rstrip("/")
 
+    def __truediv__(self, name: str) -> "Folder":
+        subfolder = copy.copy(self)
+        subfolder.uri = f"{self.uri}/{name}"
+        return subfolder
+
     def _at(self, name: str):
         return self._path(f"{self.uri}/{name}")
 
-    def children(self, name: str) -> list[str]:
-        """The names inside a subfolder, sorted; none if it does not exist."""
+    def children(self, name: str = "") -> list[str]:
+        """The names inside this folder or a subfolder, sorted; none if it does not exist."""
         path = self._at(name)
         if not self._system.exists(path):
             return []
@@ -29,9 +37,9 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft_name: str) -> None:
+    def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all, by writing a draft and renaming it."""
-        draft, path = self._at(draft_name), self._at(name)
+        draft, path = self._at(f"{name}.{uuid.uuid4().hex}.draft"), self._at(name)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +51,18 @@ class Saved:
         self._spark = reader or frame.sparkSession
         self._parent, self._name = shared_folder(self._spark), _new_name("step")
         path = f"{self._parent}/{self._name}"
-        observation = Observation()
+        self._observation = Observation()
         measures = [measure.alias(name) for name, measure in {"count": F.count("*"), **metrics}.items()]
-        frame.observe(observation, *measures).write.parquet(path)
+        frame.observe(self._observation, *measures).write.parquet(path)
         self.rows: DataFrame = self._spark.read.schema(frame.schema).parquet(path)
-        self.metrics: dict = observation.get
-        self.count: int = self.metrics["count"]
+
+    @cached_property
+    def metrics(self) -> dict:
+        return self._observation.get
+
+    @property
+    def count(self) -> int:
+        return self.metrics["count"]
 
     def discard(self) -> None:
         """Remove the table that this object wrote, once nothing will read ``rows`` again."""

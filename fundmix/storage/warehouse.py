@@ -1,12 +1,12 @@
 """A folder of Parquet and CSV tables that change together or not at all.
 
-Spark's own overwrite clears a table before it writes the new one, and cannot span tables, so a job
-that stops halfway leaves readers with a part. Here every write goes to a new subfolder, and a small
-numbered release file, written last, lists the subfolders that make up each table::
+Spark's own overwrite clears a table before it writes the new one, and cannot span tables, so a job that
+stops halfway leaves readers with a part. Here every write goes to a new subfolder, and a small numbered
+release file, written last, lists the subfolders that make up each table::
 
     _releases/00000002.json
-    tb_percentual/fundmix_write=r2-5c1f09d2/part-00000.parquet
-    allocation_history/fundmix_write=r1-90ab33e7/ref_month=202201/part-00000.parquet
+    tb_percentual/fundmix_write=w5c1f09d2/part-00000.parquet
+    allocation_history/fundmix_write=w90ab33e7/ref_month=202201/part-00000.parquet
 
 Nothing is ever deleted: readers of an earlier release are not disturbed, and ``stale_folders`` tells a
 retention job what the current one no longer needs. A warehouse takes one writer at a time.
@@ -14,50 +14,24 @@ retention job what the current one no longer needs. A warehouse takes one writer
 
 import json
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from fundmix.functions.labels import quoted
 from fundmix.storage.filesystem import Folder
 from fundmix.storage.scratch import cached, new_folder
+from fundmix.storage.table_files import TableFiles
 from fundmix.storage.target import Mode, NoSuchTableError, Target, refuse_existing
 
-# CSV as other tools expect it (UTF-8, commas, doubled quotes), with outer spaces and line breaks kept.
-# A file with quoted line breaks cannot be split between readers, so its length is bounded instead.
-_CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV, **_UNTRIMMED, "maxRecordsPerFile": 2_000_000}}
-# Null is written as nothing and the empty text as "". Spark reads both as null unless some other text is
-# named as the null value, here a code point that Unicode rules out of interchange.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"}}
-
-# Subfolders are named like partitions, so that one scan can span them. No column may have this name.
-_WRITE_KEY = "fundmix_write"
-
 _RELEASES = "_releases"
 _TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
 
-
-@dataclass(frozen=True)
-class _Table:
-    """A table's entry in a release file. ``folders`` are relative to the table's own folder."""
-
-    schema: dict
-    format: str
-    partition_by: str | None
-    folders: list[str]
-
-
-def _partition_of(folder: str) -> str:
-    """'ref_month=202201', or '' in a table without partitions."""
-    return folder.partition("/")[2]
+# Writes to a table's home and returns its next version, given the present one if there is any.
+Change = Callable[[Folder, TableFiles | None], TableFiles]
 
 
 class Warehouse(Target):
@@ -68,12 +42,12 @@ class Warehouse(Target):
         self.folder = Folder(spark, root)
         self.release_no = 0
         self.progress: dict[str, int] = {}
-        self._tables: dict[str, _Table] = {}
+        self._tables: dict[str, TableFiles] = {}
         releases = [name for name in self.folder.children(_RELEASES) if name.endswith(".json")]
         if releases:
             latest = json.loads(self.folder.read_text(f"{_RELEASES}/{releases[-1]}"))
             self.release_no, self.progress = latest["release_no"], latest["progress"]
-            self._tables = {name: _Table(**entry) for name, entry in latest["tables"].items()}
+            self._tables = {name: TableFiles(**files) for name, files in latest["tables"].items()}
 
     def tables(self) -> list[str]:
         return sorted(self._tables)
@@ -85,7 +59,7 @@ class Warehouse(Target):
         """The table as it is now; later releases do not change what the DataFrame returns."""
         if not self.has(table):
             raise NoSuchTableError(f"{self.folder.uri} has no table {table}")
-        return self._load(table, self._tables[table])
+        return self._tables[table].read(self.spark, self.folder / table)
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The table's rows under the columns of ``like``, or no rows before its first release."""
@@ -99,11 +73,8 @@ class Warehouse(Target):
         """Folders of earlier releases and of writes that were never released. Ask while no job writes."""
         return [
             f"{self.folder.uri}/{table}/{folder}"
-            for table, entry in self._tables.items()
-            for write in self.folder.children(table)
-            if write.startswith(f"{_WRITE_KEY}=")
-            for folder in self._folders_of(table, write, entry.partition_by)
-            if folder not in entry.folders
+            for table, files in self._tables.items()
+            for folder in files.unused_folders(self.folder / table)
         ]
 
     def publish(self, tables: Mapping[str, DataFrame], mode: Mode = "error") -> None:
@@ -119,42 +90,18 @@ class Warehouse(Target):
         with ExitStack() as caches, ThreadPoolExecutor() as pool:
             release = Release(self, caches)
             yield release
-            writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(write))
-                for table, write in release.writes.items()
-            }
-        self._commit({table: write.result() for table, write in writes.items()}, release.progress)
-
-    def _commit(self, changed: Mapping[str, _Table], progress: Mapping[str, int]) -> None:
-        number, tables, progress = self.release_no + 1, self._tables | changed, self.progress | progress
-        entries = {table: asdict(entry) for table, entry in tables.items()}
-        text = json.dumps({"release_no": number, "progress": progress, "tables": entries})
-        self.folder.create_text(f"{_RELEASES}/{number:08d}.json", text, f"{_RELEASES}/{uuid.uuid4()}.draft")
-        self.release_no, self._tables, self.progress = number, tables, progress
-
-    def _load(self, table: str, entry: _Table) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        if not entry.folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        base = f"{self.folder.uri}/{table}"
-        reader = self.spark.read.format(entry.format).schema(schema).options(**_READ_OPTIONS[entry.format])
-        paths = [f"{base}/{folder}" for folder in entry.folders]
-        if not entry.partition_by:
-            return reader.load(paths)
-        return reader.option("basePath", base).load(paths).selectExpr(*map(quoted, schema.names))
-
-    def _store(self, table: str, rows: DataFrame, partition_by: str | None, format: str = "parquet") -> _Table:
-        write = f"{_WRITE_KEY}=r{self.release_no + 1}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing sizes the files: it gathers small partitions and splits large ones over many tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.format(format).options(**_WRITE_OPTIONS[format]).save(f"{self.folder.uri}/{table}/{write}")
-        return _Table(rows.schema.jsonValue(), format, partition_by, self._folders_of(table, write, partition_by))
-
-    def _folders_of(self, table: str, write: str, partition_by: str | None) -> list[str]:
-        if not partition_by:
-            return [write]
-        children = self.folder.children(f"{table}/{write}")
-        return [f"{write}/{child}" for child in children if child.startswith(f"{partition_by}=")]
+            writes = {}
+            for table, change in release.changes.items():
+                in_same_job_group = inheritable_thread_target(self.spark)(change)
+                writes[table] = pool.submit(in_same_job_group, self.folder / table, self._tables.get(table))
+        tables = self._tables | {table: write.result() for table, write in writes.items()}
+        self._commit(self.release_no + 1, tables, self.progress | release.progress)
+
+    def _commit(self, release_no: int, tables: dict[str, TableFiles], progress: dict[str, int]) -> None:
+        entries = {table: asdict(files) for table, files in tables.items()}
+        text = json.dumps({"release_no": release_no, "progress": progress, "tables": entries})
+        self.folder.create_text(f"{_RELEASES}/{release_no:08d}.json", text)
+        self.release_no, self._tables, self.progress = release_no, tables, progress
 
 
 def scratch_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -166,12 +113,13 @@ class Release:
     """Changes to the tables of a warehouse, one per table.
 
     ``partition_by`` names a non-null integer column, such as the month. Partitions that a change does not
-    touch are neither read nor rewritten. ``progress`` holds counters that are committed with the tables.
+    touch are neither read nor rewritten. ``layout`` is passed on to :meth:`TableFiles.write`. ``progress``
+    holds counters that are committed with the tables.
     """
 
     def __init__(self, warehouse: Warehouse, caches: ExitStack):
         self.warehouse = warehouse
-        self.writes: dict[str, Callable[[], _Table]] = {}
+        self.changes: dict[str, Change] = {}
         self.progress: dict[str, int] = {}
         self._caches = caches
 
@@ -179,70 +127,47 @@ class Release:
         """Cache rows that several changes use, until the release is written."""
         return self._caches.enter_context(cached(rows))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, format: str = "parquet") -> None:
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, **layout) -> None:
         """Make ``rows`` the whole table."""
-        self._plan(table, rows, partition_by, lambda old, new: new, format)
+        self._add(table, lambda home, old: TableFiles.write(rows, home, partition_by, **layout))
+
+    def append(self, table: str, rows: DataFrame, partition_by: str | None = None, **layout) -> None:
+        """Add rows, and any columns that are new to the table."""
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows. Columns that are new to the table read as null in its older rows."""
-        self._plan(table, rows, partition_by, lambda old, new: _joined(old, old.folders, new))
+        def change(home: Folder, old: TableFiles | None) -> TableFiles:
+            new = TableFiles.write(rows, home, partition_by, **layout)
+            return old.plus(new) if old else new
+
+        self._add(table, change)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, also: Iterable[int] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and ``also`` those listed even if they do not."""
         listed = {f"{partition_by}={value}" for value in also}
 
-        def merge(old: _Table, new: _Table) -> _Table:
-            replaced = listed.union(map(_partition_of, new.folders))
-            return _joined(old, [folder for folder in old.folders if _partition_of(folder) not in replaced], new)
+        def change(home: Folder, old: TableFiles | None) -> TableFiles:
+            new = TableFiles.write(rows, home, partition_by)
+            return old.without(new.partitions | listed).plus(new) if old else new
 
-        self._plan(table, rows, partition_by, merge)
+        self._add(table, change)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], partition_by: str | None = None) -> None:
         """Replace all stored rows of each key that occurs in ``rows``. A key stays in one partition."""
-        warehouse = self.warehouse
+        spark = self.warehouse.spark
 
-        def merge(old: _Table, new: _Table) -> _Table:
-            partitions = set(map(_partition_of, new.folders))
-            touched = [folder for folder in old.folders if _partition_of(folder) in partitions]
-            kept = [folder for folder in old.folders if _partition_of(folder) not in partitions]
-            if touched:
+        def change(home: Folder, old: TableFiles | None) -> TableFiles:
+            new = TableFiles.write(rows, home, partition_by)
+            if old and old.partitions & new.partitions:
                 # With a shuffle of its own on each side, Spark can split the join where a key is hot.
-                new_keys = warehouse._load(table, new).select(*keys).distinct().hint("rebalance")
-                others = warehouse._load(table, replace(old, folders=touched)).join(new_keys, list(keys), "anti")
-                kept += warehouse._store(table, others, partition_by).folders
-            return _joined(old, kept, new)
-
-        self._plan(table, rows, partition_by, merge)
-
-    def _plan(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: str | None,
-        merge: Callable[[_Table, _Table], _Table],
-        format: str = "parquet",
-    ) -> None:
+                new_keys = new.read(spark, home).select(*keys).distinct().hint("rebalance")
+                touched = old.without(old.partitions - new.partitions).read(spark, home)
+                new = new.plus(TableFiles.write(touched.join(new_keys, list(keys), "anti"), home, partition_by))
+            return old.without(new.partitions).plus(new) if old else new
+
+        self._add(table, change)
+
+    def _add(self, table: str, change: Change) -> None:
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"{table!r} cannot name a table")
-        if partition_by and _WRITE_KEY in map(str.lower, rows.columns):
-            raise ValueError(f"{_WRITE_KEY} cannot name a column of a partitioned table")
-        if table in self.writes:
+        if table in self.changes:
             raise ValueError(f"This release already changes {table}")
-
-        def write() -> _Table:
-            old, new = self.warehouse._tables.get(table), self.warehouse._store(table, rows, partition_by, format)
-            return merge(old, new) if old else new
-
-        self.writes[table] = write
-
-
-def _joined(old: _Table, kept: list[str], new: _Table) -> _Table:
-    """A table of some kept folders and the newly written ones, with the columns of both."""
-    if (old.format, old.partition_by) != (new.format, new.partition_by):
-        raise ValueError(f"The table is stored as {old.format}, partitioned by {old.partition_by}")
-    types = {field["name"]: field["type"] for field in old.schema["fields"]}
-    for field in new.schema["fields"]:
-        if types.get(field["name"], field["type"]) != field["type"]:
-            raise ValueError(f"{field['name']} is stored as {types[field['name']]}, not as {field['type']}")
-    added = [field for field in new.schema["fields"] if field["name"] not in types]
-    return replace(new, schema={**old.schema, "fields": old.schema["fields"] + added}, folders=kept + new.folders)
+        self.changes[table] = change

@@ -1,6 +1,6 @@
 """Keeping the published tables current as position rows arrive: the allocation and the directory."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +8,7 @@ from fundmix.columns import FUND, FUND_ID, MONTH, NAME, RECEIVED, SHARE, TYPE, V
 from fundmix.functions.months import year_of
 from fundmix.operators.allocation import TYPE_VALUE, merge_type_sums, type_sums, with_shares
 from fundmix.operators.positions import drop_null_keys, fill_fund_name, rename_outputs
+from fundmix.operators.skew import splittable
 from fundmix.storage.warehouse import Release, Warehouse
 from fundmix.streaming.runner import merge_batches, with_stored
 
@@ -48,9 +49,10 @@ def maintain_directory(positions: DataFrame, warehouse: Warehouse, every: str |
         return sightings.groupBy(FUND_ID, NAME).agg(*seen)
 
     def merge(batch: DataFrame, release: Release) -> None:
-        names = spans(with_stored(spans(batch), release, DIRECTORY, [FUND_ID], None))
-        conflict = F.row_number().over(Window.partitionBy(FUND_ID).orderBy("first_seen", NAME)) > 1
-        release.upsert(DIRECTORY, names.withColumn("conflict", conflict), [FUND_ID])
+        names = release.shared(spans(with_stored(spans(batch), release, DIRECTORY, [FUND_ID], None)))
+        first_names = names.groupBy(FUND_ID).agg(F.min_by(NAME, F.struct("first_seen", NAME)).alias("first_name"))
+        judged = names.join(splittable(first_names), FUND_ID).withColumn("conflict", F.col(NAME) != F.col("first_name"))
+        release.upsert(DIRECTORY, judged.drop("first_name"), [FUND_ID])
 
     named = rename_outputs(fill_fund_name(drop_null_keys(positions)))
     sightings = named.select(FUND_ID, NAME, F.col(RECEIVED).alias("first_seen"), F.col(RECEIVED).alias("last_seen"))

@@ -19,16 +19,16 @@ SEEN_FILINGS = "seen_filings"
 def land_distinct_positions(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each row once, however often and however much later it is sent again.
 
-    Copies within a batch collapse before they are shuffled. The rest are compared with the stored rows of
-    their months by ``row_digest``, a SHA-256 of the row, so that only that column is read.
+    Copies within a batch collapse before they are shuffled. The stored rows of the batch's months are then
+    looked up in the batch, not the other way around, so that a small batch never shuffles the large table.
     """
 
     def merge(batch: DataFrame, release: Release) -> None:
-        fresh = batch.distinct().withColumn("row_digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+        fresh = batch.distinct()
         if warehouse.has(DISTINCT_POSITIONS):
             fresh = release.shared(fresh)
             landed = warehouse.read(DISTINCT_POSITIONS).where(F.col(MONTH).isin(months_in(fresh)))
-            fresh = fresh.join(landed, "row_digest", "anti")
+            fresh = fresh.subtract(landed.select(fresh.columns).intersect(fresh))
         release.append(DISTINCT_POSITIONS, fresh, MONTH)
 
     return merge_batches(positions.drop(RECEIVED), warehouse, "distinct_positions", merge, every)

@@ -19,7 +19,7 @@ FUNDS = [f"{n:02d}.000.000/0001-{n % 7:02d}" for n in range(34)]
 FUNDS += ["01000000000101", "01.000.000/0001-01 ", "", " ", "x", "X", "Ａ", "\U0001f600"]
 NAMES = ["Alfa", "alfa", "Alfa ", "", "Sem denominacao social NaN", "Ômega", "Ａ", "\U0001f600", None]
 COMMON_TYPES = ["Ações", "CDB/RDB", "Caixa", "Ouro", None]
-ODD_TYPES = ["Ações", "AÇÕES", "Ações ", "acoes_2", "CDB:RDB", "", " ", "外国株", "Ａ", "\U0001f600"]
+ODD_TYPES = ["Ac\u0327o\u0303es", "AÇÕES", "Ações ", "acoes_2", "CDB:RDB", "", " ", "外国株", "Ａ", "\U0001f600"]
 ODD_TYPES += ["ID_CNPJ", "denom_social", "ref_month", "row_no", "share", "at", "null", "nome_ativo", "write_id"]
 ODD_TYPES += ["S.A. (x)", "a`b", 'a"b;c', "it's", "a\\b", "a\nb", "1ª ½", "(untyped)", "(missing)", "(unresolved)"]
 ODD_TYPES += ["long " * 14 + "one", "long " * 14 + "two"]

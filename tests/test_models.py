@@ -135,7 +135,7 @@ def test_planted_anomalies_lead_the_list_with_their_reasons(spark):
     table = positions(spark, "cnpj_fundo ref_month tp_ativo vl_merc_pos_final", rows)
     found = allocation_anomalies(table, registry, per_month=3).orderBy(F.desc("score")).collect()
     assert [(row.cnpj_fundo, row.ref_month, row.place, row.reason) for row in found[:2]] == [
-        ("f8", 202209, 1, "size_jump"),
+        ("f8", 202209, 1, "unusual_size"),
         ("f4", 202206, 1, "unlike_own_history"),
     ]
     assert found[1].unusual_type == "Gold" and found[1].score > 3 * found[2].score and len(found) == 3 * len(YEAR)

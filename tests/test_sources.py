@@ -7,8 +7,8 @@ import pytest
 
 from fundmix.audits.files import block_completeness, column_profile
 from fundmix.sources.blocks import loose_blocks, union_blocks, zipped_blocks
-from fundmix.sources.decoding import CHUNK_RECORDS
-from fundmix.sources.delimited import Dialect, scan_csv, scan_zip_csv, unreadable_archives
+from fundmix.sources.decoding import CHUNK_RECORDS, UNPACKED_BYTES
+from fundmix.sources.delimited import Dialect, csv_chunks, records, scan_csv, scan_zip_csv, unreadable_archives
 from fundmix.sources.deliveries import DeliveryError, read_month, read_year, summarize_deliveries
 from fundmix.sources.folders import read_folder
 from tests.builders import HEADER, archive, blocks, files, write_files, zipped
@@ -63,6 +63,24 @@ def test_files_longer_than_a_chunk_are_numbered_and_counted_as_one(spark):
     assert (audit.records, audit.total_bytes, audit.empty_blocks) == (size, sum(map(len, loose.values())), 7)
 
 
+@pytest.mark.parametrize("range_bytes", [1, 2, 7, 50, 10**6])
+def test_a_large_file_reads_the_same_however_it_is_cut_into_ranges(spark, tmp_path, range_bytes):
+    contents = {
+        "quoted.csv": b'\nA;"B"\r\n\r\n1;"x\n""y""\n\nz"\r\n"\n2";\xe7\n\n\n3\n"";""""\n4;5;6',
+        "header only.csv": b"A;B\n\n",
+    }
+    whole = csv_chunks(files(spark, contents))
+    cut = csv_chunks(read_folder(spark, write_files(tmp_path, contents), inline_bytes=0), range_bytes=range_bytes)
+    one, other = (records(chunks, ["A", "B"], keep_empty=True).drop("arrived_at", "file_uri") for chunks in (whole, cut))
+    assert one.count() == 6
+    assert_same_rows(one, other)
+
+
+def test_an_archive_too_large_for_memory_is_streamed(spark):
+    bulky = zipped({"a.csv": b"A\n1\n", "padding.bin": bytes(UNPACKED_BYTES)})
+    assert rows_of(scan_zip_csv(spark, files(spark, {"a.zip": bulky}), ["A"])) == [("a.zip", "a.csv", 1, "1")]
+
+
 def test_damaged_archives_give_no_rows_and_are_reported(spark, tmp_path):
     # Corrupted on purpose: one is cut short, and in one a member after the first fails its checksum.
     sound = zipped({"a.csv": b"A\n1\n", "b.txt": b"payload"}, zipfile.ZIP_STORED)
