@@ -1,73 +1,78 @@
-"""The underlying allocation of funds that invest through other funds."""
+"""The underlying allocation of funds that invest through other funds.
 
-from functools import reduce
+The work is done on tables of *weights*: per fund and month, its ``share`` in a type or, on a *link*, in
+another fund. Substituting one such table into the links of another looks through as many levels as the two
+together, and the result is summed at once, so its size never depends on the number of paths.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import FUND, FUND_TOTAL, HELD_FUND, MONTH, TYPE, VALUE
 from fundmix.functions.amounts import ratio
-from fundmix.operators.positions import drop_null_keys, long_positions
+from fundmix.network.walks import default_budget, walks_of_two
+from fundmix.operators.positions import long_positions
 from fundmix.operators.skew import splittable
 from fundmix.storage.scratch import Saved
 
 UNTYPED, UNRESOLVED = "(untyped)", "(unresolved)"
 
 
-def look_through_allocation(positions: DataFrame, levels: int = 12) -> DataFrame:
+def look_through_allocation(positions: DataFrame, levels: int = 12, budget: int | None = None) -> DataFrame:
     """Each fund-month's long positions, with holdings in funds replaced by what those hold, ``levels`` deep.
 
     Weight that would need yet another level, as some always does in a ring, ends as '(unresolved)'.
 
-    Each pass hands what the previous one found up to the holders, summed by type, so the state is never more
-    than funds times types however many paths there are. Only funds that are themselves held take part in the
-    passes; all other holders get their result from one last join.
+    Only funds that are themselves held take part in the passes; all others get their result from one last
+    join. A pass covers twice as many levels whenever that forms no more than ``budget`` links.
     """
-    weights = _weights(positions)
-    held = drop_null_keys(weights, [HELD_FUND]).select(MONTH, F.col(HELD_FUND).alias(FUND)).distinct()
-    inner = Saved(weights.join(splittable(held), [MONTH, FUND], "semi")).rows
-    # Weight that sits on a link has a null type, and counts only at the last level.
-    found = [_by_type(inner)]
-    for _ in range(levels - 1):
-        level = Saved(_by_type(_passed_up(inner, found[-1])))
-        found.append(level.rows)
-        if not level.count:
-            break
-    settled = [drop_null_keys(level, [TYPE]) for level in found[:-1]] + [found[-1].fillna({TYPE: UNRESOLVED})]
-    underlying = Saved(_by_type(reduce(DataFrame.unionByName, settled))).rows
-    return _by_type(_passed_up(weights, underlying).unionByName(drop_null_keys(weights, [TYPE]).drop(HELD_FUND)))
-
-
-def _passed_up(weights: DataFrame, found: DataFrame) -> DataFrame:
-    """Each holder's part of what was ``found`` in the funds that its links name."""
-    links = drop_null_keys(weights, [HELD_FUND]).select(MONTH, FUND, HELD_FUND, F.col("share").alias("stake"))
-    parts = links.join(found.withColumnRenamed(FUND, HELD_FUND), [MONTH, HELD_FUND])
-    return parts.select(FUND, MONTH, TYPE, (F.col("stake") * F.col("share")).alias("share"))
-
-
-def _by_type(weights: DataFrame) -> DataFrame:
-    return weights.groupBy(FUND, MONTH, TYPE).agg(F.sum("share").alias("share"))
-
-
-def _weights(positions: DataFrame) -> DataFrame:
-    """Each fund-month's ``share`` in a fund that has filed that month (a link), or else in a type."""
+    weights = Saved(_direct_weights(positions), links=F.count(HELD_FUND))
+    budget = default_budget(weights.metrics["links"]) if budget is None else budget
+    held = _links(weights.rows).select(MONTH, F.col(HELD_FUND).alias(FUND)).distinct()
+    step, depth = Saved(weights.rows.join(splittable(held), [MONTH, FUND], "semi")), 1
+    while levels % (2 * depth) == 0 and _links_of_two(step.rows) <= budget:
+        step, depth = step.replaced_by(_substituted(step.rows, step.rows)), 2 * depth
+
+    cut_off = {TYPE: F.coalesce(TYPE, F.lit(UNRESOLVED)), HELD_FUND: F.lit(None).cast("string")}
+    underlying = step.rows.withColumns(cut_off)
+    for _ in range(levels // depth - 1):
+        underlying = Saved(_substituted(step.rows, underlying)).rows
+    return _substituted(weights.rows, underlying).drop(HELD_FUND)
+
+
+def _links(weights: DataFrame) -> DataFrame:
+    return weights.where(F.col(HELD_FUND).isNotNull())
+
+
+def _links_of_two(weights: DataFrame) -> float:
+    return walks_of_two(_links(weights).withColumnsRenamed({FUND: "src", HELD_FUND: "dst"}), [MONTH])
+
+
+def _substituted(weights: DataFrame, of_held_funds: DataFrame) -> DataFrame:
+    """Replace each link by the rows of the fund that it names, scaled by the link's share."""
+    stakes = _links(weights).select(MONTH, FUND, F.col(HELD_FUND).alias("via"), F.col("share").alias("stake"))
+    passed_on = stakes.join(of_held_funds.withColumnRenamed(FUND, "via"), [MONTH, "via"])
+    indirect = passed_on.withColumn("share", F.col("stake") * F.col("share")).drop("via", "stake")
+    both = weights.where(F.col(HELD_FUND).isNull()).unionByName(indirect)
+    return both.groupBy(FUND, MONTH, HELD_FUND, TYPE).agg(F.sum("share").alias("share"))
+
+
+def _direct_weights(positions: DataFrame) -> DataFrame:
+    """A holding is a link only if the fund that it names has long positions that month."""
     typed = F.coalesce(TYPE, F.lit(UNTYPED)).alias(TYPE)
-    holdings = Saved(long_positions(positions).groupBy(MONTH, FUND, HELD_FUND, typed).agg(F.sum(VALUE).alias(VALUE)))
-    totals = Saved(holdings.rows.groupBy(MONTH, FUND).agg(F.sum(VALUE).alias(FUND_TOTAL)))
-    filers = totals.rows.select(MONTH, F.col(FUND).alias(HELD_FUND), F.lit(True).alias("is_link"))
+    summed = long_positions(positions).groupBy(MONTH, FUND, HELD_FUND, typed).agg(F.sum(VALUE).alias(VALUE))
+    holdings = Saved(summed).rows
+    totals = Saved(holdings.groupBy(MONTH, FUND).agg(F.sum(VALUE).alias(FUND_TOTAL))).rows
+    filers = totals.select(MONTH, F.col(FUND).alias(HELD_FUND), F.lit(True).alias("is_link"))
     # Most rows name no fund. They go around the join, in which they would all share one key.
     names_fund = F.col(HELD_FUND).isNotNull()
-    in_funds = holdings.rows.where(names_fund).join(filers, [MONTH, HELD_FUND], "left")
-    marked = in_funds.unionByName(holdings.rows.where(~names_fund), allowMissingColumns=True)
+    in_funds = holdings.where(names_fund).join(filers, [MONTH, HELD_FUND], "left")
+    marked = in_funds.unionByName(holdings.where(~names_fund), allowMissingColumns=True)
     is_link = F.col("is_link").isNotNull()
-    weights = holdings.replaced_by(
-        marked.join(totals.rows, [MONTH, FUND]).select(
-            MONTH,
-            FUND,
-            F.when(is_link, F.col(HELD_FUND)).alias(HELD_FUND),
-            F.when(~is_link, F.col(TYPE)).alias(TYPE),
-            ratio(VALUE, FUND_TOTAL).alias("share"),
-        )
+    return marked.join(totals, [MONTH, FUND]).select(
+        MONTH,
+        FUND,
+        F.when(is_link, F.col(HELD_FUND)).alias(HELD_FUND),
+        F.when(~is_link, F.col(TYPE)).alias(TYPE),
+        ratio(VALUE, FUND_TOTAL).alias("share"),
     )
-    totals.discard()
-    return weights.rows

@@ -14,16 +14,26 @@ from fundmix.functions.amounts import total
 from fundmix.operators.skew import splittable
 from fundmix.storage.scratch import Saved
 
-EDGE_GROWTH = 8
+
+def default_budget(edges: int) -> int:
+    """How many walks one doubling may form: eight for each original edge, or a million in a small graph."""
+    return max(8 * edges, 1_000_000)
+
+
+def walks_of_two(edges: DataFrame, by: Sequence[str]) -> float:
+    """The number of rows that joining the edges to themselves would give, found from the degrees alone."""
+    ends = edges.select(*by, F.posexplode(F.array("src", "dst")).alias("arriving", "node"))
+    through = F.sum("arriving").cast("double") * F.sum(1 - F.col("arriving"))
+    return ends.groupBy(*by, "node").agg(through.alias("through")).agg(total("through")).first()[0]
 
 
 class _Strides:
     """The walks of exactly ``length`` edges, as one edge each. ``weight``, if present, multiplies along them."""
 
-    def __init__(self, edges: DataFrame, by: Sequence[str], growth: int):
+    def __init__(self, edges: DataFrame, by: Sequence[str], budget: int | None):
         self._by = list(by)
         self._saved = Saved(edges)
-        self._budget = growth * self._saved.count
+        self._budget = default_budget(self._saved.count) if budget is None else budget
         self.length = 1
 
     @property
@@ -32,7 +42,7 @@ class _Strides:
 
     def double(self) -> bool:
         """Double the length if that fits the budget. After one refusal the length stays as it is."""
-        if not self._budget or self._walks_of_two() > self._budget:
+        if not self._budget or walks_of_two(self.edges, self._by) > self._budget:
             self._budget = 0
             return False
         first = self.edges.withColumnsRenamed({"dst": "via", "weight": "first_weight"})
@@ -45,22 +55,17 @@ class _Strides:
         self._saved, self.length = self._saved.replaced_by(doubled), 2 * self.length
         return True
 
-    def _walks_of_two(self) -> float:
-        ends = self.edges.select(*self._by, F.posexplode(F.array("src", "dst")).alias("arriving", "node"))
-        through = F.sum("arriving").cast("double") * F.sum(1 - F.col("arriving"))
-        return ends.groupBy(*self._by, "node").agg(through.alias("through")).agg(total("through")).first()[0]
-
     def discard(self) -> None:
         self._saved.discard()
 
 
-def shortest_hops(seeds: DataFrame, edges: DataFrame, by: Sequence[str] = (), growth: int = EDGE_GROWTH) -> DataFrame:
+def shortest_hops(seeds: DataFrame, edges: DataFrame, by: Sequence[str] = (), budget: int | None = None) -> DataFrame:
     """For each ``origin`` of the seeds, every ``node`` reached from its seed nodes and the least ``hops``.
 
     Seeds and edges may repeat. Each value of ``by`` is a graph of its own.
     """
     keys, hops = [*by, "origin", "node"], F.col("hops")
-    strides = _Strides(edges.where("src != dst").select(*by, "src", "dst").distinct(), by, growth)
+    strides = _Strides(edges.where("src != dst").select(*by, "src", "dst").distinct(), by, budget)
     reached = Saved(seeds.select(*keys).distinct().withColumn("hops", F.lit(0)), furthest=F.max(hops))
     # Every node within ``radius`` hops has been found. If none is that far out, there is none beyond.
     radius = 0
@@ -75,7 +80,7 @@ def shortest_hops(seeds: DataFrame, edges: DataFrame, by: Sequence[str] = (), gr
     return reached.rows
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, growth: int = EDGE_GROWTH) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, budget: int | None = None) -> DataFrame:
     """Each ``node``'s weighted PageRank ``score``, to a relative error of about ``tolerance``.
 
     ``edges`` has one row per pair, with a positive ``weight``; it is read more than once. Nodes without
@@ -85,7 +90,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     passed_on = (damping * F.col("weight").cast("double") / F.col("outgoing").cast("double")).alias("weight")
-    strides = _Strides(edges.join(splittable(outgoing), "src").select("src", "dst", passed_on), [], growth)
+    strides = _Strides(edges.join(splittable(outgoing), "src").select("src", "dst", passed_on), [], budget)
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     # ``gain`` is what came in over the last ``strides.length`` hops, and has yet to be passed on.
     state = Saved(nodes.withColumns({"score": F.lit(1.0), "gain": F.lit(1.0)}))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmix.operators.positions import MISSING_NAME, select_positions
-from fundmix.plans.publish import TABLE_NAMES, TableNames, Tables, publish_allocation
+from fundmix.plans.publish import TABLE_NAMES, TableNames, Tables, allocation_tables
 from fundmix.sources.blocks import CORE_COLUMNS, source_columns, stack_text
 from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect
 from fundmix.sources.deliveries import blocks_of_months, months_of, require_sound
@@ -113,9 +113,12 @@ def _run(
 ) -> Tables:
     warehouse = Warehouse(spark, output)
     target = options.target or warehouse
-    refuse_existing(target, options.names, mode)
+    refuse_existing(target, options.names.given(), mode)
     with _sound_blocks(spark, months, source, options) as blocks:
-        if options.extract:
-            write_consolidated_csv(stack_text(blocks, source_columns(blocks)), warehouse)
         positions = select_positions(stack_text(blocks, CORE_COLUMNS))
-        return publish_allocation(positions, target, mode, options.names, options.placeholder)
+        with allocation_tables(positions, target, options.names, options.placeholder) as tables:
+            with warehouse.release() as release:
+                (options.target or release).publish(tables.by_name(options.names), mode)
+                if options.extract:
+                    release.replace(EXTRACT, stack_text(blocks, source_columns(blocks)), format="csv")
+    return tables.reloaded(target, options.names)

@@ -13,9 +13,13 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge small partitions also ahead of a cache, so that tables written from one get well-sized files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Decoded files are cached between the steps of a job; what spills to disk should be small.
     "spark.rdd.compress": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

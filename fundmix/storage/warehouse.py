@@ -79,10 +79,8 @@ class Warehouse(Target):
 
     def publish(self, tables: Mapping[str, DataFrame], mode: Mode = "error") -> None:
         """Write whole tables as one release."""
-        refuse_existing(self, tables, mode)
         with self.release() as release:
-            for table, rows in tables.items():
-                release.replace(table, rows)
+            release.publish(tables, mode)
 
     @contextmanager
     def release(self) -> Iterator["Release"]:
@@ -127,6 +125,12 @@ class Release:
         """Cache rows that several changes use, until the release is written."""
         return self._caches.enter_context(cached(rows))
 
+    def publish(self, tables: Mapping[str, DataFrame], mode: Mode = "error") -> None:
+        """Write whole tables, refusing existing ones unless ``mode`` is 'overwrite'."""
+        refuse_existing(self.warehouse, tables, mode)
+        for table, rows in tables.items():
+            self.replace(table, rows)
+
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, **layout) -> None:
         """Make ``rows`` the whole table."""
         self._add(table, lambda home, old: TableFiles.write(rows, home, partition_by, **layout))

@@ -17,7 +17,7 @@ from tests.compare import assert_same_rows, rows_of
 
 def test_columns_go_by_name_and_quoting_is_undone(spark, tmp_path):
     contents = {
-        "one.csv": 'A;B\r\n"x;""y""\r\nz";007\r\n\r\n ç\;NA'.encode("latin-1"),
+        "one.csv": 'A;B\r\n"x;""y""\r\nz";007\r\n\r\n ç\\;NA'.encode("latin-1"),
         "with space/100% two.csv": b"B;C;A\n1;2;3\n4\n5;6;7;8\n",
         "header only.csv": b"A;B\n",
         "notes.txt": b"A;B\n1;2\n",
