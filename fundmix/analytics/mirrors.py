@@ -8,7 +8,7 @@ A portfolio stays one row per instrument throughout, so no fund is too large for
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmix.columns import FUND, INSTRUMENT, MONTH
@@ -48,7 +48,10 @@ def mirror_portfolios(
     funds = Saved(_with_models(holdings, least_instruments, piece_size))
     models = funds.rows.where(F.col(FUND) == F.col("model")).select(MONTH, FUND, "size", "pieces")
     buckets = _buckets(holdings.join(models, [MONTH, FUND]), *banding(funds.count, float(threshold), miss_rate))
-    similar = _verified(_candidates(buckets, threshold, piece_size), holdings, threshold)
+    shared = _shared_buckets(buckets, piece_size)
+    if shared.metrics["crowded"]:
+        shared = _shared_buckets(_thinned_out(shared.rows, holdings, threshold), piece_size)
+    similar = _verified(_candidates(shared.rows, threshold), holdings, threshold)
     model = F.struct(FUND, "size", "pieces")
     identical = models.select(MONTH, model.alias("a"), model.alias("b"), F.col("size").alias("shared_instruments"))
     return _fund_pairs(similar.unionByName(identical), funds.rows)
@@ -86,20 +89,51 @@ def _buckets(model_holdings: DataFrame, bands: int, hashes: int) -> DataFrame:
     banded = gathered.withColumn("band", F.explode(F.lit(list(range(bands)))))
     least = [F.min(F.xxhash64("seed", F.col("band") * hashes + number)) for number in range(hashes)]
     buckets = banded.groupBy(MONTH, FUND, "size", "pieces", "band").agg(F.xxhash64(*least).alias("bucket"))
-    return buckets.select(MONTH, "bucket", FUND, "size", "pieces")
+    return buckets.select(MONTH, "bucket", FUND, "size", "pieces", F.lit(True).alias("seeks"))
 
 
-def _candidates(buckets: DataFrame, threshold: Fraction, piece_size: int) -> DataFrame:
-    """Pairs of models ``a`` and ``b`` that share a bucket and are near enough in size to be similar."""
-    entries = Saved(buckets).rows
-    shared = entries.groupBy(MONTH, "bucket").count().where(F.col("count") > 1)
-    crowds = shared.select(MONTH, "bucket", _pieces(F.col("count"), piece_size).alias("bucket_pieces"))
-    met, model = entries.join(splittable(crowds), [MONTH, "bucket"]), F.struct(FUND, "size", "pieces")
-    one = met.select(MONTH, "bucket", _piece_of(FUND, "bucket_pieces").alias("piece"), model.alias("a"))
-    other = met.select(MONTH, "bucket", _each_piece("bucket_pieces").alias("piece"), model.alias("b"))
+def _shared_buckets(buckets: DataFrame, piece_size: int) -> Saved:
+    """The entries of the buckets that hold several models. A bucket of more than one piece is *crowded*."""
+    entries = Saved(buckets)
+    shared = entries.rows.groupBy(MONTH, "bucket").count().where(F.col("count") > 1)
+    sizes = shared.select(MONTH, "bucket", _pieces(F.col("count"), piece_size).alias("bucket_pieces"))
+    crowded = F.count_if(F.col("bucket_pieces") > 1)
+    return entries.replaced_by(entries.rows.join(splittable(sizes), [MONTH, "bucket"]), crowded=crowded)
+
+
+def _thinned_out(entries: DataFrame, holdings: DataFrame, threshold: Fraction) -> DataFrame:
+    """Divide crowded buckets by their members' rarest instruments, which loses no true pair.
+
+    Many funds can share a core of instruments without being similar. But list each portfolio from its rarest
+    instrument on, and take the first one that two similar portfolios share: from there on lies at least t of
+    either, and 2t / (1 + t) of the smaller, for a threshold t (Xiao, Wang, Lin and Yu, 2008). So only entries
+    that pass the first test are kept, and only those that pass the second look for partners (``seeks``).
+    """
+    is_crowded = F.col("bucket_pieces") > 1
+    crowd = entries.where(is_crowded).drop("seeks")
+    held = holdings.join(splittable(crowd.select(MONTH, FUND, "size").distinct()), [MONTH, FUND])
+    counted = held.join(splittable(held.groupBy(MONTH, INSTRUMENT).count()), [MONTH, INSTRUMENT])
+    rarer = F.row_number().over(Window.partitionBy(MONTH, FUND).orderBy("count", INSTRUMENT)) - 1
+    size, rest = F.col("size"), F.col("rest")
+    rarest = (
+        counted.withColumn("rest", size - rarer)
+        .where(_at_least(rest, size, threshold))
+        .select(MONTH, FUND, INSTRUMENT, _at_least(rest, size, 2 * threshold / (1 + threshold)).alias("seeks"))
+    )
+    divided = crowd.join(rarest, [MONTH, FUND]).withColumn("bucket", F.xxhash64("bucket", INSTRUMENT))
+    return entries.where(~is_crowded).unionByName(divided.drop(INSTRUMENT)).drop("bucket_pieces")
+
+
+def _candidates(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of models ``a`` and ``b`` that meet in a bucket and are near enough in size to be similar."""
+    model, meeting = F.struct(FUND, "size", "pieces"), [MONTH, "bucket", "piece"]
+    seekers = entries.where("seeks").withColumn("piece", _piece_of(FUND, "bucket_pieces"))
+    others = entries.withColumn("piece", _each_piece("bucket_pieces"))
+    met = seekers.select(*meeting, model.alias("a")).join(others.select(*meeting, model.alias("b"), "seeks"), meeting)
+    once = (F.col("a") < F.col("b")) | ~F.col("seeks")
     sizes_fit = _at_least(F.least("a.size", "b.size"), F.greatest("a.size", "b.size"), threshold)
-    pairs = one.join(other, [MONTH, "bucket", "piece"]).where((F.col(f"a.{FUND}") < F.col(f"b.{FUND}")) & sizes_fit)
-    return pairs.select(MONTH, "a", "b").distinct()
+    in_order = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return met.where(once & sizes_fit).select(MONTH, *in_order).distinct()
 
 
 def _at_least(part: Column, whole: Column, fraction: Fraction) -> Column:
@@ -119,9 +153,9 @@ def _verified(candidates: DataFrame, holdings: DataFrame, threshold: Fraction) -
 
 def _fund_pairs(model_pairs: DataFrame, funds: DataFrame) -> DataFrame:
     """Replace each side of a pair by the funds that share its model, piece by piece."""
-    pairs = model_pairs
+    pairs, placed = model_pairs, funds.select(MONTH, "model", _piece_of(FUND, "pieces").alias("piece"), FUND)
     for side in "ab":
-        members = funds.select(MONTH, "model", _piece_of(FUND, "pieces").alias("piece"), F.col(FUND).alias(f"of_{side}"))
+        members = placed.withColumnRenamed(FUND, f"of_{side}")
         wanted = pairs.withColumn("model", F.col(f"{side}.{FUND}")).withColumn("piece", _each_piece(f"{side}.pieces"))
         pairs = wanted.join(members.hint("merge"), [MONTH, "model", "piece"]).drop("model", "piece")
     once = (F.col(f"a.{FUND}") != F.col(f"b.{FUND}")) | (F.col("of_a") < F.col("of_b"))

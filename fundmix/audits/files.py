@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, MONTH, VALUE
 from fundmix.functions.amounts import total
-from fundmix.operators.positions import drop_null_keys, months_in
+from fundmix.operators.positions import drop_null_keys
+from fundmix.operators.vocabulary import months_in
 from fundmix.sources.blocks import (
     BLOCK_COUNT,
     all_blocks,

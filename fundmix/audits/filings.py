@@ -9,8 +9,9 @@ from fundmix.columns import FUND, FUND_TOTAL, MONTH, TYPE, VALUE
 from fundmix.functions.amounts import MONEY, money_total, ratio
 from fundmix.functions.months import month_at, month_index
 from fundmix.operators.allocation import TYPE_VALUE, type_sums
-from fundmix.operators.positions import drop_null_keys, fund_totals, months_in
+from fundmix.operators.positions import drop_null_keys, fund_totals
 from fundmix.operators.versions import declared_net_assets, in_period, registration_periods, winning_amendments
+from fundmix.operators.vocabulary import months_in
 
 # The registry's words for a fund that is active and one that is closed.
 ACTIVE, CLOSED = "ATIVO", "ENCERRADO"

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmix.columns import DESCRIPTION, FUND, FUND_TOTAL, INSTRUMENT, MONTH, NAME, QUANTITY, RECEIVED, TYPE, VALUE
 from fundmix.functions.amounts import money_total, ratio
-from fundmix.functions.labels import standardize_label
+from fundmix.functions.labels import digits_of, standardize_label
 from fundmix.operators.median import exact_median
 from fundmix.operators.positions import drop_null_keys, fund_totals
 from fundmix.operators.skew import join_summary
@@ -63,14 +63,9 @@ def duplicate_positions(positions: DataFrame) -> DataFrame:
     )
 
 
-def id_digits(fund: str = FUND) -> Column:
-    """A tax id with everything but its digits removed."""
-    return F.regexp_replace(fund, "[^0-9]", "")
-
-
 def fund_id_variants(positions: DataFrame) -> DataFrame:
     """Each spelling of a tax id that also occurs in another, with the one that has the most rows."""
-    spellings = fund_totals(positions.where(F.col(FUND).rlike("[0-9]"))).withColumn("id_digits", id_digits())
+    spellings = fund_totals(positions.where(F.col(FUND).rlike("[0-9]"))).withColumn("id_digits", digits_of(FUND))
     same_id = Window.partitionBy("id_digits")
     preferred = F.min_by(FUND, F.struct(-F.col("position_rows"), FUND)).over(same_id)
     return (

@@ -1,4 +1,4 @@
-"""Folding of labels to plain lower-case ASCII, and distinct column names made from them."""
+"""Labels and other short texts: folding them to plain lower-case ASCII, and making column names of them."""
 
 import sys
 import unicodedata
@@ -49,6 +49,17 @@ def standardize_label(label: Column | str) -> Column:
     return F.arrow_udf(_fold_batch, "string")(label)
 
 
+def digits_of(text: Column | str) -> Column:
+    """A text, such as a tax id, with everything but its digits removed."""
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def with_adjacent_pairs(words: Column) -> Column:
+    """The distinct words of an array, and its distinct pairs of adjacent words joined by a space."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.array_size(words)), lambda one, other: F.concat_ws(" ", one, other))
+    return F.array_union(words, pairs)
+
+
 def distinct_names(
     wishes: Iterable[str], reserved: Iterable[str], limit: int | None = None, key: Callable[[str], str] = str
 ) -> list[str]:

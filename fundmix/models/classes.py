@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import CLASS, FUND
-from fundmix.operators.matrix import distinct_labels
 from fundmix.operators.mixes import fund_mixes
 from fundmix.operators.versions import current_registrations
+from fundmix.operators.vocabulary import distinct_labels
 from fundmix.storage.scratch import Saved
 
 # Funds whose id ends in one of these are held out of training, so that accuracy can be measured on them.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, DESCRIPTION, MONTH, TYPE
 from fundmix.functions.amounts import total
+from fundmix.functions.labels import with_adjacent_pairs
 from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.skew import splittable
 from fundmix.storage.scratch import Saved
@@ -47,15 +48,14 @@ def impute_asset_types(positions: DataFrame, test_from: int = 202301) -> DataFra
 
 
 def _with_cues(texts: DataFrame) -> DataFrame:
-    words = F.col("words")
-    pairs = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1)))
     split = texts.withColumn("words", F.regexp_extract_all(F.lower(DESCRIPTION), F.lit(r"[\p{L}\p{N}]+"), 0))
-    return split.withColumn("cue", F.explode(F.array_distinct(F.concat(F.lit([_ANY]), words, pairs)))).drop("words")
+    return split.withColumn("cue", F.explode(F.array_append(with_adjacent_pairs(F.col("words")), _ANY))).drop("words")
 
 
 def _learn_votes(training: DataFrame) -> DataFrame:
     """The ``vote`` of each cue for each type in a block, as a decimal, so that tallies are repeatable."""
-    seen = _with_cues(training).groupBy(BLOCK, "cue", TYPE).agg(F.sum("count").alias("rows"), F.count("*").alias("texts"))
+    cues = _with_cues(training)
+    seen = cues.groupBy(BLOCK, "cue", TYPE).agg(F.sum("count").alias("rows"), F.count("*").alias("texts"))
     cue = Window.partitionBy(BLOCK, "cue")
     odds = seen.withColumns({"part": F.col("rows") / F.sum("rows").over(cue), "texts": F.sum("texts").over(cue)})
     say = F.pow(F.max("part").over(cue), _SHARPNESS) * F.log1p("texts")

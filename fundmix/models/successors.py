@@ -2,19 +2,21 @@
 
 A fund that stops is described by its names and instruments near its end, and a fund that starts by those
 near its start. Each such *feature* is weighted by how rare it is among all funds, and two funds are as
-similar as the cosines of their name features and of their instruments. A description that is made of
-common features alone is too weak to resemble anything, however many funds share it.
+similar as the mean of two cosines, that of their name features and that of their instruments.
+
+A link's score is that similarity, lowered for silent months in between, for a change of administrator, and
+for *rivals*: the number of pairs of stopping and starting funds that even its best shared feature fits just
+as well. So a crowd of look-alike funds, among which no link could be told from another, yields none.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmix.audits.positions import id_digits
 from fundmix.columns import ADMIN, FUND, INSTRUMENT, MONTH, NAME
 from fundmix.functions.amounts import total
-from fundmix.functions.labels import standardize_label
+from fundmix.functions.labels import digits_of, standardize_label, with_adjacent_pairs
 from fundmix.functions.months import month_at, month_index
 from fundmix.operators.ordering import top_rows
 from fundmix.operators.positions import drop_null_keys
@@ -22,15 +24,14 @@ from fundmix.operators.skew import splittable
 from fundmix.operators.versions import current_registrations
 from fundmix.storage.scratch import Saved
 
-# Names and instruments each make up half of the similarity.
-_KIND_SHARE = 0.5
-
 # A fund is described by what it filed in this many months at its end, or at its start.
 _EDGE_MONTHS = 3
 
-# The score is the similarity, lowered for each silent month in between and for a change of administrator.
 _PER_SILENT_MONTH = 0.9
 _OTHER_ADMINISTRATOR = 0.8
+_RIVALS_EXPONENT = -0.2
+
+_FEATURE = ["kind", "feature"]
 
 
 def match_successors(
@@ -42,105 +43,103 @@ def match_successors(
     the ``score`` from 0 to 1 stands the evidence, for an analyst to confirm the link.
     """
     profiles = Saved(_profiles(positions, registry)).rows
-    compared = _similarities(_candidates(profiles, least_score, within_months), profiles)
-    administrators = current_registrations(registry, [ADMIN])
-    for side in ("predecessor", "successor"):
-        compared = compared.join(administrators.toDF(side, f"{side}_admin"), side, "left")
-
-    same_administrator = F.col("predecessor_admin") == F.col("successor_admin")
-    score = (
-        _KIND_SHARE
-        * (F.col("name_similarity") + F.col("holdings_similarity"))
-        * F.pow(F.lit(_PER_SILENT_MONTH), F.col("started") - F.col("stopped") - 1)
-        * F.when(~same_administrator, _OTHER_ADMINISTRATOR).otherwise(1.0)
-    )
-    links = compared.select(
-        "predecessor",
-        "successor",
-        month_at(F.col("stopped")).alias("last_month"),
-        month_at(F.col("started")).alias("first_month"),
-        F.round(score, 6).alias("score"),
-        "name_similarity",
-        "holdings_similarity",
-        same_administrator.alias("same_administrator"),
-        (id_digits("predecessor") == id_digits("successor")).alias("same_tax_id"),
-    ).where(F.col("score") >= least_score)
+    ends = profiles.where("stops").withColumnsRenamed({FUND: "predecessor", "edge": "stopped", "weight": "old_weight"})
+    starts = profiles.where("NOT stops").withColumnsRenamed({FUND: "successor", "edge": "started"})
+    compared = _with_similarities(_candidates(ends, starts, least_score, within_months), ends, starts)
+    links = _scored(compared, registry).where(F.col("score") >= least_score)
     proposals = top_rows(links, ["predecessor"], [F.desc("score"), "successor"], 1)
     return top_rows(proposals, ["successor"], [F.desc("score"), "predecessor"], 1).drop("place")
 
 
 def _profiles(positions: DataFrame, registry: DataFrame) -> DataFrame:
-    """The weighted features of each fund at the ``edge`` month where it ``stops``, or else starts."""
-    index = month_index(F.col(MONTH))
-    texts = drop_null_keys(positions).unpivot([FUND, MONTH], [NAME, INSTRUMENT], "kind", "text")
-    seen = Saved(texts.groupBy(FUND, "kind", "text").agg(F.min(index).alias("first"), F.max(index).alias("last"))).rows
+    """The features of each fund at the ``edge`` month where it ``stops``, or else starts, with their ``weight``."""
     first, last = F.min("first").alias("first"), F.max("last").alias("last")
-    spans = Saved(seen.groupBy(FUND).agg(first, last), earliest=first, latest=last)
-    stopping = spans.rows.where(F.col("last") < spans.metrics["latest"]).selectExpr(FUND, "true AS stops", "last AS edge")
-    starting = spans.rows.where(F.col("first") > spans.metrics["earliest"]).selectExpr(FUND, "false", "first")
+    texts = drop_null_keys(positions).unpivot([FUND, MONTH], [NAME, INSTRUMENT], "kind", "text")
+    sightings = texts.withColumns(dict.fromkeys(["first", "last"], month_index(F.col(MONTH))))
+    seen = Saved(sightings.groupBy(FUND, "kind", "text").agg(first, last)).rows
+    funds = Saved(seen.groupBy(FUND).agg(first, last), earliest=first, latest=last)
 
-    registered = current_registrations(registry, [NAME]).join(spans.rows, FUND)
+    registered = current_registrations(registry, [NAME]).join(funds.rows, FUND)
     known = seen.union(registered.select(FUND, F.lit(NAME), NAME, "first", "last"))
-    features = Saved(_features(drop_null_keys(known, ["text"])).groupBy(FUND, "kind", "feature").agg(first, last)).rows
-    rarity = features.groupBy("kind", "feature").agg(F.ln((spans.count + 1) / F.count("*")).alias("rarity"))
+    features = Saved(_features(drop_null_keys(known, ["text"])).groupBy(FUND, *_FEATURE).agg(first, last)).rows
+    rarities = features.groupBy(*_FEATURE).agg(F.ln((funds.count + 1) / F.count("*")).alias("rarity"))
+
     nearest = F.when(F.col("stops"), F.col("last")).otherwise(F.col("first"))
-    at_edge = features.join(stopping.union(starting), FUND).where(F.abs(nearest - F.col("edge")) < _EDGE_MONTHS)
-    # Doubt is added to every vector's length: as much as half a feature that only one fund has.
-    return _weighted(at_edge.join(splittable(rarity), ["kind", "feature"]), doubt=math.log(spans.count + 1) / 2)
+    at_edge = features.join(_edges(funds), FUND).where(F.abs(nearest - F.col("edge")) < _EDGE_MONTHS)
+    return _normalized(at_edge.join(splittable(rarities), _FEATURE), doubt=math.log(funds.count + 1) / 2)
+
+
+def _edges(funds: Saved) -> DataFrame:
+    """The months in which funds stop before the table ends, or start after it begins."""
+    stopping = funds.rows.where(F.col("last") < funds.metrics["latest"])
+    starting = funds.rows.where(F.col("first") > funds.metrics["earliest"])
+    return stopping.selectExpr(FUND, "true AS stops", "last AS edge").union(starting.selectExpr(FUND, "false", "first"))
 
 
 def _features(texts: DataFrame) -> DataFrame:
     """An instrument is a feature as it is. A name gives its folded words and its pairs of adjacent words."""
-    words = F.col("words")
-    pairs = F.transform(words, lambda word, at: F.concat_ws(" ", word, F.get(words, at + 1)))
     names = (
         texts.where(F.col("kind") == NAME)
         .withColumn("words", F.regexp_extract_all(standardize_label("text"), F.lit("[a-z0-9]+"), 0))
-        .withColumn("text", F.explode(F.concat(words, pairs)))
+        .withColumn("text", F.explode(with_adjacent_pairs(F.col("words"))))
         .drop("words")
     )
     return names.union(texts.where(F.col("kind") == INSTRUMENT)).withColumnRenamed("text", "feature")
 
 
-def _weighted(features: DataFrame, doubt: float) -> DataFrame:
-    """Add each feature's ``weight``, and ``tail``: the vector's length without the features of rarer tiers."""
-    profile = [FUND, "stops"]
-    tiered = Saved(features.withColumn("tier", F.floor("rarity"))).rows
-    squares = F.sum(F.col("rarity") * F.col("rarity"))
-    scale = _KIND_SHARE / (F.sum(squares).over(Window.partitionBy(*profile, "kind")) + doubt**2)
-    tiers = tiered.groupBy(*profile, "kind", "tier").agg(squares.alias("squares"), scale.alias("scale"))
-    tail = F.sqrt(F.sum(F.col("squares") * F.col("scale")).over(Window.partitionBy(*profile).orderBy("tier")))
-    weight = (F.col("rarity") * F.sqrt("scale")).alias("weight")
-    scaled = tiered.join(tiers.withColumn("tail", tail), [*profile, "kind", "tier"])
-    return scaled.select(*profile, "edge", "kind", "feature", weight, "tail")
+def _normalized(features: DataFrame, doubt: float) -> DataFrame:
+    """Scale each vector of rarities by its length. ``doubt`` adds to that, so that a meagre one stays short."""
+    features, vector = Saved(features).rows, [FUND, "stops", "kind"]
+    lengths = features.groupBy(*vector).agg(F.sqrt(F.sum(F.col("rarity") ** 2) + doubt**2).alias("length"))
+    weight = (F.col("rarity") / F.col("length")).alias("weight")
+    return features.join(splittable(lengths), vector).select(FUND, "stops", "edge", *_FEATURE, weight)
 
 
-def _candidates(profiles: DataFrame, least_score: float, within_months: int) -> DataFrame:
-    """All pairs that can reach the score, found through their rare features alone.
+def _candidates(ends: DataFrame, starts: DataFrame, least_score: float, within_months: int) -> DataFrame:
+    """All pairs that can reach the score, with their ``rivals``.
 
-    Two vectors are at most as similar as the product of their tails at the rarest feature they share. So
-    nothing is lost by not joining on common features, whose tails are short.
+    The pairs that a feature fits are counted before any is formed. Where that count alone rules out the
+    score, nothing is lost by not forming them.
     """
-    telling = profiles.where(F.col("tail") >= least_score)
-    ends = telling.where("stops").selectExpr(
-        f"{FUND} AS predecessor",
-        "edge AS stopped",
-        f"explode(sequence(edge + 1, edge + {within_months})) AS started",
-        "kind",
-        "feature",
-        "tail AS old_tail",
-    )
-    starts = telling.where("NOT stops").selectExpr(f"{FUND} AS successor", "edge AS started", "kind", "feature", "tail")
-    met = ends.join(starts, ["kind", "feature", "started"]).where(F.col("old_tail") * F.col("tail") >= least_score)
-    return met.select("predecessor", "successor", "stopped", "started").distinct()
-
-
-def _similarities(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
-    ends = profiles.where("stops").selectExpr(f"{FUND} AS predecessor", "kind", "feature", "weight AS old_weight")
-    starts = profiles.where("NOT stops").selectExpr(f"{FUND} AS successor", "kind", "feature", "weight")
-    shared = candidates.join(ends, "predecessor").join(starts, ["successor", "kind", "feature"])
-    product = F.col("old_weight") * F.col("weight") / _KIND_SHARE
+    meeting = [*_FEATURE, "started"]
+    waiting = ends.withColumn("started", F.explode(F.sequence(F.col("stopped") + 1, F.col("stopped") + within_months)))
+    sides = waiting.select(*meeting, "stops").union(starts.select(*meeting, "stops"))
+    rivals = F.count_if("stops").cast("double") * F.count_if(~F.col("stops"))
+    counted = sides.groupBy(*meeting).agg(rivals.alias("rivals"))
+    telling = counted.where(F.col("rivals").between(1, least_score ** (1 / _RIVALS_EXPONENT)))
+    met = waiting.join(splittable(telling), meeting).join(starts, meeting)
+    return met.groupBy("predecessor", "successor", "stopped", "started").agg(F.min("rivals").alias("rivals"))
+
+
+def _with_similarities(candidates: DataFrame, ends: DataFrame, starts: DataFrame) -> DataFrame:
+    shared = candidates.join(ends, ["predecessor", "stopped"]).join(starts, ["successor", "started", *_FEATURE])
+    product = F.col("old_weight") * F.col("weight")
     return shared.groupBy(*candidates.columns).agg(
         F.round(total(F.when(F.col("kind") == NAME, product)), 6).alias("name_similarity"),
         F.round(total(F.when(F.col("kind") == INSTRUMENT, product)), 6).alias("holdings_similarity"),
     )
+
+
+def _scored(pairs: DataFrame, registry: DataFrame) -> DataFrame:
+    administrators = current_registrations(registry, [ADMIN])
+    for side in ("predecessor", "successor"):
+        pairs = pairs.join(administrators.toDF(side, f"{side}_admin"), side, "left")
+    same_administrator = F.col("predecessor_admin") == F.col("successor_admin")
+    score = (
+        (F.col("name_similarity") + F.col("holdings_similarity"))
+        / 2
+        * _PER_SILENT_MONTH ** (F.col("started") - F.col("stopped") - 1)
+        * F.when(~same_administrator, _OTHER_ADMINISTRATOR).otherwise(1.0)
+        * F.col("rivals") ** _RIVALS_EXPONENT
+    )
+    return pairs.select(
+        "predecessor",
+        "successor",
+        month_at(F.col("stopped")).alias("last_month"),
+        month_at(F.col("started")).alias("first_month"),
+        F.round(score, 6).alias("score"),
+        "name_similarity",
+        "holdings_similarity",
+        same_administrator.alias("same_administrator"),
+        (digits_of("predecessor") == digits_of("successor")).alias("same_tax_id"),
+    )

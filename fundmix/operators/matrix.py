@@ -3,30 +3,14 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import ASSET, FUND, FUND_ID, FUND_TOTAL, MONTH, SHARE, TYPE, VALUE
 from fundmix.functions.amounts import ratio, total
 from fundmix.functions.labels import DATABASE_NAME_LIMIT, RESERVED_NAMES, column_names, quoted
 from fundmix.operators.positions import drop_null_keys
-
-
-def collect_columns(rows: DataFrame) -> list[Row]:
-    """Fetch a table that has one row per column-to-be, since a schema cannot be left to the executors.
-
-    Fails beyond ``spark.sql.pivotMaxValues``, Spark's own bound on the width of a pivot.
-    """
-    most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = rows.limit(most + 1).collect()
-    if len(found) > most:
-        raise ValueError(f"The data would give more than {most} columns; see spark.sql.pivotMaxValues")
-    return found
-
-
-def distinct_labels(rows: DataFrame, column: str) -> list[str]:
-    """The non-null labels that are to become columns, in code-point order."""
-    return sorted(row[column] for row in collect_columns(drop_null_keys(rows, [column]).select(column).distinct()))
+from fundmix.operators.vocabulary import distinct_labels
 
 
 def matrix_labels(allocation: DataFrame) -> list[str]:

@@ -55,4 +55,5 @@ def _median_by_band(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     half = F.col("observations") / 2
     middle = (value_at(F.ceil(half)) + value_at(F.floor(half) + 1)) / 2
-    return ranked.groupBy(*keys, "observations").agg(middle.alias("median"))
+    checked = F.when(F.abs(middle) < float("inf"), middle).otherwise(F.raise_error("The band missed the median"))
+    return ranked.groupBy(*keys, "observations").agg(checked.alias("median"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundmix.columns import FUND, TYPE
 from fundmix.operators.allocation import long_weights
-from fundmix.operators.matrix import collect_columns
+from fundmix.operators.vocabulary import collect_columns
 from fundmix.storage.scratch import Saved
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmix.columns import ASSET, FUND, FUND_ID, FUND_TOTAL, MONTH, NAME, SHARE, TYPE, VALUE
+from fundmix.columns import ASSET, FUND, FUND_ID, FUND_TOTAL, NAME, SHARE, TYPE, VALUE
 from fundmix.functions.amounts import AMOUNT, money_total, ratio
 from fundmix.operators.skew import join_summary
 
@@ -28,7 +28,8 @@ def select_positions(
     value that does not fit ``value_type`` fails the job instead of quietly lowering a fund's total.
     """
     given = F.col(value)
-    if dict(holdings.select(given).dtypes).popitem()[1] in ("float", "double"):
+    [(_, given_type)] = holdings.select(given).dtypes
+    if given_type in ("float", "double"):
         given = F.when(~F.isnan(given), given)
     refusal = F.raise_error(F.concat(F.lit(f"{value} is no {value_type}: "), given.cast("string")))
     amount = F.coalesce(given.try_cast(value_type), F.when(given.isNotNull(), refusal))
@@ -63,11 +64,6 @@ def clean_positions(positions: DataFrame) -> DataFrame:
     return rename_outputs(fill_fund_name(drop_null_keys(select_positions(positions))))
 
 
-def months_in(rows: DataFrame) -> list[int]:
-    """The distinct months of a table, ascending. The calendar bounds their number."""
-    return sorted(row[MONTH] for row in rows.select(MONTH).distinct().collect())
-
-
 def fund_directory(positions: DataFrame, placeholder: str | None = MISSING_NAME) -> DataFrame:
     """Every fund with each name it has filed under. With no placeholder, a fund never named is absent."""
     named = drop_null_keys(fill_fund_name(positions.select(FUND, NAME), placeholder), [FUND, NAME])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fundmix.columns import MONTH
 from fundmix.operators.allocation import allocation
-from fundmix.operators.positions import months_in
+from fundmix.operators.vocabulary import months_in
 from fundmix.sources.blocks import ARCHIVE_NAMES, monthly_archives, union_blocks
 from fundmix.sources.deliveries import blocks_of_months, delivery_problems
 from fundmix.sources.folders import as_files

@@ -8,8 +8,9 @@ from fundmix.columns import FUND_ID, FUND_TOTAL, MONTH, SHARE, TYPE
 from fundmix.functions.amounts import ratio
 from fundmix.functions.labels import RESERVED_NAMES, column_names
 from fundmix.operators.allocation import TYPE_VALUE, monthly_type_values
-from fundmix.operators.matrix import collect_columns, matrix_cells, pivot_shares
+from fundmix.operators.matrix import matrix_cells, pivot_shares
 from fundmix.operators.positions import drop_null_keys, rename_outputs
+from fundmix.operators.vocabulary import collect_columns
 from fundmix.storage.scratch import cached
 from fundmix.storage.warehouse import Warehouse
 

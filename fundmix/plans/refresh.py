@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from fundmix.columns import ASSET, FUND, FUND_ID, MONTH, RECEIVED, SHARE, TYPE
 from fundmix.operators.allocation import allocation, allocation_of_sums, type_sums, with_shares
 from fundmix.operators.pooling import year_to_date_sums
-from fundmix.operators.positions import drop_null_keys, months_in, rename_outputs
+from fundmix.operators.positions import drop_null_keys, rename_outputs
+from fundmix.operators.vocabulary import months_in
 from fundmix.storage.scratch import Saved, cached
 from fundmix.storage.warehouse import Warehouse
 

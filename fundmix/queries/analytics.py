@@ -46,7 +46,8 @@ def rolling_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ALLOCATION_DRIFT_SQL = f"""
 WITH held AS (FROM {sql.MONTHLY_SHARES}),
-steps AS (SELECT cnpj_fundo, ref_month, lag(ref_month) OVER (PARTITION BY cnpj_fundo ORDER BY ref_month) AS previous_month
+steps AS (SELECT cnpj_fundo, ref_month,
+                 lag(ref_month) OVER (PARTITION BY cnpj_fundo ORDER BY ref_month) AS previous_month
           FROM {sql.FUND_MONTHS} WHERE total <> 0 QUALIFY previous_month IS NOT NULL),
 moves AS (SELECT steps.*, tp_ativo, max(share) FILTER (held.ref_month = steps.ref_month) AS later,
                  max(share) FILTER (held.ref_month = previous_month) AS earlier
@@ -68,7 +69,8 @@ def allocation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOLDING_CHANGES_SQL = f"""
 WITH filed AS (SELECT cnpj_fundo, ref_month, month_index FROM {sql.FUND_MONTHS}),
-later AS (SELECT cnpj_fundo, {sql.MONTH_INDEX} AS month_index, cd_ativo, coalesce(sum(qt_pos_final), 0) AS quantity_after
+later AS (SELECT cnpj_fundo, {sql.MONTH_INDEX} AS month_index, cd_ativo,
+                 coalesce(sum(qt_pos_final), 0) AS quantity_after
           FROM fund_positions WHERE cd_ativo IS NOT NULL GROUP BY ALL),
 earlier AS (SELECT cnpj_fundo, month_index + 1 AS month_index, cd_ativo, quantity_after AS quantity_before FROM later)
 SELECT cnpj_fundo, ref_month, cd_ativo,

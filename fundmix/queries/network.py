@@ -34,7 +34,8 @@ def look_through_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FUND_FAMILIES_SQL = """
 WITH RECURSIVE held AS (SELECT DISTINCT cnpj_fundo AS a, cnpj_fundo_cota AS b FROM fund_positions WHERE a IS NOT NULL),
-ties AS (SELECT a, a AS b FROM held UNION FROM held WHERE b IS NOT NULL UNION SELECT b, a FROM held WHERE b IS NOT NULL),
+ties AS (SELECT a, a AS b FROM held UNION FROM held WHERE b IS NOT NULL
+         UNION SELECT b, a FROM held WHERE b IS NOT NULL),
 related(fund, other) AS (FROM ties UNION SELECT fund, b FROM related JOIN ties ON a = other)
 SELECT fund AS cnpj_fundo, min(other) AS family_id, count(*) AS family_size, fund IN (SELECT a FROM held) AS has_filed
 FROM related GROUP BY fund
@@ -71,7 +72,8 @@ WITH RECURSIVE largest AS (
     GROUP BY ref_month, cnpj_emissor
     QUALIFY row_number() OVER (PARTITION BY ref_month ORDER BY sum(vl_merc_pos_final) DESC, cnpj_emissor) <= 10),
 exposed(ref_month, cnpj_emissor, cnpj_fundo, hops) USING KEY (ref_month, cnpj_emissor, cnpj_fundo) AS (
-    SELECT DISTINCT ref_month, cnpj_emissor, cnpj_fundo, 0 FROM {_LONG_ROWS} JOIN largest USING (ref_month, cnpj_emissor)
+    SELECT DISTINCT ref_month, cnpj_emissor, cnpj_fundo, 0
+    FROM {_LONG_ROWS} JOIN largest USING (ref_month, cnpj_emissor)
     UNION ALL
     SELECT * FROM (
         SELECT DISTINCT exposed.ref_month, exposed.cnpj_emissor, holder.cnpj_fundo, hops + 1

@@ -112,7 +112,8 @@ WITH marked AS (
                   PARTITION BY cnpj_fundo, ref_month ORDER BY received_at) AS after_silence
     FROM fund_positions WHERE cnpj_fundo IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY cnpj_fundo, ref_month ORDER BY received_at) AS session_no
+    SELECT *, count(*) FILTER (after_silence) OVER (
+                  PARTITION BY cnpj_fundo, ref_month ORDER BY received_at) AS session_no
     FROM marked)
 SELECT cnpj_fundo, ref_month, min(received_at) AS session_start, max(received_at) AS session_end,
        count(*) AS position_rows, coalesce(sum(vl_merc_pos_final), 0) AS total_value

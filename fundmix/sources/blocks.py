@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, MONTH, VALUE
 from fundmix.functions.amounts import AMOUNT, is_amount
-from fundmix.operators.matrix import distinct_labels
+from fundmix.operators.vocabulary import distinct_labels
 from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect, csv_chunks, records, zip_chunks
 
 BLOCK_COUNT = 8
@@ -22,7 +22,6 @@ BLOCK_COUNT = 8
 CORE_COLUMNS = ("CNPJ_FUNDO", "DENOM_SOCIAL", "TP_ATIVO", "VL_MERC_POS_FINAL")
 
 ARCHIVE_NAMES = "cda_fi_*.zip"
-BLOCK_FILE_NAMES = "cda_fi_BLC_*.csv"
 
 _ARCHIVE = r"(?:\A|/)cda_fi_([0-9]{6})\.zip\z"
 _BLOCK_FILE = r"(?:\A|/)cda_fi_BLC_([1-8])_([0-9]{6})\.csv\z"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, MONTH, VALUE
 from fundmix.functions.amounts import AMOUNT, money_total, total
-from fundmix.operators.positions import months_in
+from fundmix.operators.vocabulary import months_in
 from fundmix.sources.blocks import (
     all_blocks,
     block_file_name,

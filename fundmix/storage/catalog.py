@@ -1,10 +1,13 @@
 """Publishing to tables of the Spark catalog."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmix.functions.labels import quoted
+from fundmix.storage.scratch import new_folder
 from fundmix.storage.target import Mode, Target, refuse_existing
 
 
@@ -28,3 +31,14 @@ class Catalog(Target):
         refuse_existing(self, tables, mode)
         for table, rows in tables.items():
             rows.write.saveAsTable(self._qualified(table), mode=mode)
+
+
+@contextmanager
+def scratch_catalog(spark: SparkSession) -> Iterator[Catalog]:
+    """A throwaway catalog database in the shared scratch folder, made for the block and dropped after it."""
+    database = f"fundmix_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{folder}}", folder=new_folder(spark, "catalog"))
+    try:
+        yield Catalog(spark, database)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")

@@ -14,7 +14,14 @@ from fundmix.storage.filesystem import Folder
 WRITE_KEY = "fundmix_write"
 
 # CSV as other tools expect it: UTF-8, commas and doubled quotes.
-_CSV = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+_CSV = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 _WRITE_OPTIONS = {
     "parquet": {},

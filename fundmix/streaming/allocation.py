@@ -41,7 +41,7 @@ def maintain_annual_allocation(positions: DataFrame, warehouse: Warehouse, every
 def maintain_directory(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep every name of every fund, flagging as a ``conflict`` all but the one that was received first.
 
-    A late row can change which name that is, so all names of a fund in the batch are judged again.
+    A late row can change which name that is, so all names of a fund in the batch are flagged anew.
     """
 
     def spans(sightings: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def maintain_directory(positions: DataFrame, warehouse: Warehouse, every: str |
         return sightings.groupBy(FUND_ID, NAME).agg(*seen)
 
     def merge(batch: DataFrame, release: Release) -> None:
-        names = release.shared(spans(with_stored(spans(batch), release, DIRECTORY, [FUND_ID], None)))
+        names = release.shared(spans(with_stored(spans(batch), release, DIRECTORY, [FUND_ID])))
         first_names = names.groupBy(FUND_ID).agg(F.min_by(NAME, F.struct("first_seen", NAME)).alias("first_name"))
-        judged = names.join(splittable(first_names), FUND_ID).withColumn("conflict", F.col(NAME) != F.col("first_name"))
-        release.upsert(DIRECTORY, judged.drop("first_name"), [FUND_ID])
+        flagged = names.join(splittable(first_names), FUND_ID).withColumn("conflict", F.expr(f"{NAME} != first_name"))
+        release.upsert(DIRECTORY, flagged.drop("first_name"), [FUND_ID])
 
     named = rename_outputs(fill_fund_name(drop_null_keys(positions)))
     sightings = named.select(FUND_ID, NAME, F.col(RECEIVED).alias("first_seen"), F.col(RECEIVED).alias("last_seen"))

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundmix.columns import FUND, MONTH, RECEIVED, VALUE
 from fundmix.functions.amounts import MONEY
-from fundmix.operators.positions import drop_null_keys, months_in
+from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.versions import winning_amendments
+from fundmix.operators.vocabulary import months_in
 from fundmix.storage.warehouse import Release, Warehouse
 from fundmix.streaming.runner import merge_batches, with_stored
 
@@ -41,7 +42,7 @@ def track_amendments(filings: DataFrame, warehouse: Warehouse, every: str | None
     """
     keys = [FUND, MONTH]
     held = F.array_size("holdings")
-    value = F.aggregate(f"holdings.{VALUE}", F.lit(0).cast(MONEY), lambda so_far, one: so_far + F.coalesce(one, F.lit(0)))
+    value = F.aggregate(f"holdings.{VALUE}", F.lit(0).cast(MONEY), lambda so_far, one: so_far + F.zeroifnull(one))
     figures = {"holding_rows": held.cast("bigint"), "total_value": value, "withdrawn": held == 0}
 
     def merge(batch: DataFrame, release: Release) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundmix.operators.skew import splittable
+from fundmix.operators.vocabulary import months_in
 from fundmix.storage.scratch import Saved
 from fundmix.storage.warehouse import Release, Warehouse
 
@@ -62,12 +63,16 @@ def _apply_once(batch: DataFrame, batch_no: int, warehouse: Warehouse, name: str
         release.progress[name] = batch_no
 
 
-def with_stored(new: DataFrame, release: Release, table: str, keys: Sequence[str], partition_by: str | None) -> DataFrame:
-    """The new rows together with the stored rows of the same keys, reading only the partitions concerned."""
+def with_stored(
+    new: DataFrame, release: Release, table: str, keys: Sequence[str], period: str | None = None
+) -> DataFrame:
+    """The new rows together with the stored rows of the same keys.
+
+    If the table is partitioned by a ``period``, month or year, only the partitions concerned are read.
+    """
     if not release.warehouse.has(table):
         return new
     stored, new = release.warehouse.read(table).select(*new.columns), release.shared(new)
-    if partition_by:
-        touched = [row[0] for row in new.select(partition_by).distinct().collect()]
-        stored = stored.where(F.col(partition_by).isin(touched))
+    if period:
+        stored = stored.where(F.col(period).isin(months_in(new, period)))
     return stored.join(splittable(new.select(*keys).distinct()), list(keys), "semi").unionByName(new)

@@ -130,7 +130,7 @@ def _net_assets(rng: random.Random) -> list[dict]:
 
 
 def _registry(rng: random.Random) -> list[dict]:
-    days = [date(2000, 1, 1), date(2021, 11, 30), date(2021, 12, 1), date(2021, 12, 31), date(2022, 7, 9), date(2030, 1, 1)]
+    days = ["2000-01-01", "2021-11-30", "2021-12-01", "2021-12-31", "2022-07-09", "2030-01-01"]
     return [
         {
             "registry_id": registry_id,
@@ -139,7 +139,7 @@ def _registry(rng: random.Random) -> list[dict]:
             "classe": rng.choice(CLASSES),
             "admin_id": rng.choice([1, 1, 1, 2, 3, None]),
             "situacao": rng.choice(["ATIVO", "ATIVO", "ENCERRADO", "ativo", None]),
-            "valid_from": rng.choice(days),
+            "valid_from": date.fromisoformat(rng.choice(days)),
         }
         for registry_id in rng.sample(range(1000), 110)
     ]
@@ -194,14 +194,16 @@ def _delivery(rng: random.Random, month: int) -> dict[str, bytes]:
 
 def _loose_files(rng: random.Random) -> dict[str, bytes]:
     deliveries = [(folder, month) for folder in "abc" for month in (202212, 202301, 202302)] + [("d", 202211)]
-    return {f"{folder}/{name}": content for folder, month in deliveries for name, content in _delivery(rng, month).items()}
+    return {f"{folder}/{name}": data for folder, month in deliveries for name, data in _delivery(rng, month).items()}
 
 
 def _archives(rng: random.Random) -> dict[str, bytes]:
     months = [*range(202201, 202213), 202301, 202302, 202303]
     other_month = {"cda_fi_BLC_1_199901.csv": _csv(rng, True)}
     archives = {
-        f"{folder}/cda_fi_{month}.zip": zipped(_delivery(rng, month) | other_month) for folder in "ab" for month in months
+        f"{folder}/cda_fi_{month}.zip": zipped(_delivery(rng, month) | other_month)
+        for folder in "ab"
+        for month in months
     }
     archives["a/cda_fi_202302.zip"] = archives["a/cda_fi_202302.zip"][:-40]
     archives["c/cda_fi_202302.zip"] = zipped(_delivery(rng, 202302), zipfile.ZIP_STORED).replace(b"a table", b"a fable")

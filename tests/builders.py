@@ -133,9 +133,7 @@ def zipped(members: Mapping[str, bytes], compression: int = zipfile.ZIP_DEFLATED
 def blocks(month: int, texts: Mapping[int, str | None]) -> dict[str, bytes]:
     """A month's block files. A block that is not given has only a header; one given as None is missing."""
     all_texts = {block: f"{HEADER}\n" for block in range(1, 9)} | texts
-    return {
-        f"cda_fi_BLC_{block}_{month}.csv": text.encode("latin-1") for block, text in all_texts.items() if text is not None
-    }
+    return {f"cda_fi_BLC_{block}_{month}.csv": text.encode("latin-1") for block, text in all_texts.items() if text}
 
 
 def archive(folder: str, month: int, texts: Mapping[int, str | None]) -> dict[str, bytes]:

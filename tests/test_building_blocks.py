@@ -45,7 +45,8 @@ def test_medians_are_exact_by_either_method(spark, in_memory_rows):
 def test_every_way_of_joining_a_summary_keeps_every_row(spark, broadcast_rows, hot_fraction):
     rows = spark.range(900).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100).alias("key"))
     summary = rows.groupBy("key").count().where("key != 7")
-    assert_same_rows(join_summary(rows, summary, ["key"], "count", broadcast_rows, hot_fraction), rows.join(summary, "key"))
+    joined = join_summary(rows, summary, ["key"], "count", broadcast_rows, hot_fraction)
+    assert_same_rows(joined, rows.join(summary, "key"))
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def points():
     vectors[100:130] = vectors[0] + rng.random((30, 7)) * 1e-5
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     groups = [1] * 350 + [2] * 47 + [3, 3, 4]
-    return [(group, f"{name:03d}", vector) for group, name, vector in zip(groups, rng.permutation(400), vectors.tolist())]
+    return list(zip(groups, [f"{number:03d}" for number in rng.permutation(400)], vectors.tolist()))
 
 
 def search(spark, points, measure, **tree):

@@ -35,7 +35,10 @@ def test_distinct_holders(spark, data_dir):
 
 def test_estimates_of_large_sets_ignore_repeats_and_order(spark, warehouse):
     rows = spark.range(60_000, numPartitions=1).selectExpr(
-        "string(id) AS cnpj_fundo", "string(id % 9000) AS cd_ativo", "'X' AS tp_ativo", "int(202201 + id % 2) AS ref_month"
+        "string(id) AS cnpj_fundo",
+        "string(id % 9000) AS cd_ativo",
+        "'X' AS tp_ativo",
+        "int(202201 + id % 2) AS ref_month",
     )
     estimates = []
     for arrangement in (rows, rows.union(rows).repartition(5), rows.sortWithinPartitions(F.desc("cnpj_fundo"))):
@@ -107,6 +110,24 @@ def test_mirrors_among_many_copies_and_in_crowded_buckets(spark):
     assert_same_rows(mirror_portfolios(positions(spark, "cnpj_fundo cd_ativo", rows), piece_size=3), expected)
 
 
+def test_a_crowd_that_only_shares_a_core_is_not_compared_pair_by_pair(spark):
+    # 20,000 funds, and so 200 million pairs, with a similarity of 10 / 14. Only two also share an eleventh.
+    instrument = "CASE WHEN id % 12 < 10 THEN id % 12 WHEN id = 22 THEN 10 ELSE id END"
+    rows = spark.range(20_000 * 12).selectExpr(
+        "202201 AS ref_month", "string(id div 12) AS cnpj_fundo", f"string({instrument}) AS cd_ativo"
+    )
+    assert rows_of(mirror_portfolios(rows)) == [(202201, "0", "1", 11, 11 / 13)]
+
+
+def test_dividing_crowded_buckets_loses_no_pair(spark):
+    rng = random.Random(8)
+    rows = [(f"f{fund}", str(held)) for fund in range(150) for held in rng.sample(range(16), rng.randint(8, 15))]
+    table = positions(spark, "cnpj_fundo cd_ativo", rows)
+    undivided = rows_of(mirror_portfolios(table))
+    assert len(undivided) > 500
+    assert_same_rows(mirror_portfolios(table, piece_size=1), undivided)
+
+
 def test_bands_grow_with_the_market_and_keep_their_miss_rate():
     layouts = [banding(portfolios, 0.8, 0.002) for portfolios in (0, 10**4, 10**7, 10**10)]
     assert layouts == sorted(layouts) and layouts[0] < layouts[-1]

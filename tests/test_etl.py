@@ -20,7 +20,10 @@ from tests.builders import HEADER, archive, blocks, positions, write_files
 from tests.compare import assert_same_rows, rows_of
 from tests.stops import Stop, stop_before_release
 
-DECEMBER = {1: f"{HEADER}\nA;Alfa;Ações;75.00\nB;;Ouro;1\n", 2: "TP_ATIVO;NOTE;VL_MERC_POS_FINAL;CNPJ_FUNDO;DENOM_SOCIAL\nCDB/RDB; a,b ;25;A;Alfa\n"}
+DECEMBER = {
+    1: f"{HEADER}\nA;Alfa;Ações;75.00\nB;;Ouro;1\n",
+    2: "TP_ATIVO;NOTE;VL_MERC_POS_FINAL;CNPJ_FUNDO;DENOM_SOCIAL\nCDB/RDB; a,b ;25;A;Alfa\n",
+}
 
 
 @pytest.fixture

@@ -31,8 +31,8 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, warehouse, data_di
     assert sorted(found.index) == sorted(mixes.index) and set(found["cluster_id"]) == set(range(8))
     found = found.loc[mixes.index]
     means = mixes.groupby(found["cluster_id"]).mean()
-    stored = warehouse.read(CLUSTER_MEANS).toPandas().pivot(index="cluster_id", columns="tp_ativo", values="mean_weight")
-    assert np.allclose(stored[means.columns], means)
+    stored = warehouse.read(CLUSTER_MEANS).toPandas().set_index(["cluster_id", "tp_ativo"])
+    assert np.allclose(stored["mean_weight"].unstack()[means.columns], means)
     distances = np.linalg.norm(mixes.to_numpy()[:, None] - means.to_numpy(), axis=2)
     assert np.allclose(found["distance"], distances[np.arange(len(mixes)), found["cluster_id"]], atol=1e-9)
     assert (found["cluster_size"] == found["cluster_id"].map(found["cluster_id"].value_counts())).all()
@@ -75,17 +75,20 @@ def test_classes_are_predicted_well_for_held_out_funds(spark, large_sample_dir):
     assert len(held_out) >= 300 and held_out["cnpj_fundo"].str[-1].isin(["0", "1"]).all()
     assert (held_out["predicted_class"] == held_out["declared_class"]).mean() >= 0.7
     assert ((found["role"] == "unlabelled") == found["declared_class"].isna()).all()
-    assert found["predicted_class"].notna().all() and sorted(found["cnpj_fundo"]) == sorted(exact_mixes(large_sample_dir).index)
+    assert found["predicted_class"].notna().all()
+    assert sorted(found["cnpj_fundo"]) == sorted(exact_mixes(large_sample_dir).index)
 
 
 def test_held_out_classes_do_not_reach_the_model(spark, sample_dir):
     rows, registry = read_positions(spark, sample_dir), read_table(spark, sample_dir, "fund_registry")
     relabelled = registry.withColumn("classe", F.expr("if(right(cnpj_fundo, 1) IN ('0', '1'), 'Other', classe)"))
-    one, other = (predict_fund_classes(rows, labels).select("cnpj_fundo", "predicted_class") for labels in (registry, relabelled))
-    assert_same_rows(one, other)
+    one, other = predict_fund_classes(rows, registry), predict_fund_classes(rows, relabelled)
+    assert_same_rows(one.select("cnpj_fundo", "predicted_class"), other.select("cnpj_fundo", "predicted_class"))
 
 
-@pytest.mark.parametrize("registered, predicted", [([("f0", "Ouro")], None), ([("f0", "Ouro"), ("f2", "Caixa")], "Caixa")])
+@pytest.mark.parametrize(
+    "registered, predicted", [([("f0", "Ouro")], None), ([("f0", "Ouro"), ("f2", "Caixa")], "Caixa")]
+)
 def test_classes_with_one_training_fund_or_none(spark, registered, predicted):
     rows = positions(spark, HOLDING, [("f0", "X", 1), ("f2", "Y", 1), ("f3", "X", 1)])
     found = predict_fund_classes(rows, frame(spark, "fund_registry", "cnpj_fundo classe", registered))
@@ -146,12 +149,16 @@ def test_successors_are_found_by_name_or_by_holdings_and_decoys_are_not(spark):
         return [(name, title, month, instrument) for month in months for instrument in ["everywhere", *instruments]]
 
     rows = [row for n in range(40) for row in fund(f"steady{n}", f"FUNDO K{n} FI", YEAR, [f"s{n}"])]
-    rows += fund("old", "FUNDO ÁGUIA AZUL FI", YEAR[:4], "abc") + fund("new", "NOVO FUNDO AGUIA AZUL FI", YEAR[4:], "abd")
+    rows += fund("old", "FUNDO ÁGUIA AZUL FI", YEAR[:4], "abc")
+    rows += fund("new", "NOVO FUNDO AGUIA AZUL FI", YEAR[4:], "abd")
     rows += fund("weaker", "FUNDO AGUIA AZUL II FI", YEAR[5:], "z")
     rows += fund("nameless", None, YEAR[:6], "ghijkl") + fund("renamed", "FUNDO ONÇA FI", YEAR[7:], "ghijkl")
-    rows += fund("long gone", "FUNDO TATU BOLA FI", YEAR[:1], "mno") + fund("too late", "FUNDO TATU BOLA FI", YEAR[9:], "mno")
+    rows += fund("long gone", "FUNDO TATU BOLA FI", YEAR[:1], "mno")
+    rows += fund("too late", "FUNDO TATU BOLA FI", YEAR[9:], "mno")
     # Many funds that stop and start with nothing but what they all have in common.
     rows += [row for n in range(40) for row in fund(f"generic{n}", "FUNDO FI", YEAR[:3] if n % 2 else YEAR[3:], [])]
+    # And many that are alike in every detail, so that none of them can be told from the others.
+    rows += [row for n in range(50) for row in fund(f"clone{n}", "CLONE FI", YEAR[:8] if n % 2 else YEAR[8:], "pqrstu")]
     registry = frame(spark, "fund_registry", "cnpj_fundo admin_id", [("old", 1), ("new", 1), ("weaker", 2)])
     found = match_successors(positions(spark, "cnpj_fundo denom_social ref_month cd_ativo", rows), registry)
     assert_same_rows(

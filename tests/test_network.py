@@ -64,7 +64,8 @@ def test_connected_components(spark):
 
 @pytest.mark.parametrize("task_edges", [10, 10**6])
 def test_strong_components_by_joins_and_inside_tasks(spark, task_edges):
-    rings_in_a_row = ring("a", 3) + ring("b", 2) + ring("d", 8) + [("a0000", "bridge"), ("bridge", "b0000"), ("b0001", "d0003")]
+    rings_in_a_row = ring("a", 3) + ring("b", 2) + ring("d", 8)
+    rings_in_a_row += [("a0000", "bridge"), ("bridge", "b0000"), ("b0001", "d0003")]
     graphs = {1: ring("r", 60) + chain("c", 30) + rings_in_a_row, 2: tangle(40, 60) + chain("r", 60) + hub(10)}
     edges = spark.createDataFrame([(month, *edge) for month in graphs for edge in graphs[month]], f"month int, {EDGES}")
     found = rows_of(strong_components(edges, ["month"], task_edges))
@@ -76,19 +77,28 @@ def test_strong_components_by_joins_and_inside_tasks(spark, task_edges):
 
 @pytest.mark.parametrize(
     "edges, budget",
-    [(chain("c", 1000) + ring("r", 7), None), (tangle(40, 60) + chain("c", 9), 0), (tangle(60, 130) + chain("c", 30), 500)],
+    [
+        (chain("c", 1000) + ring("r", 7), None),
+        (tangle(40, 60) + chain("c", 9), 0),
+        (tangle(60, 130) + chain("c", 30), 500),
+    ],
     ids=["doubling throughout", "no doubling", "doubling until the budget is spent"],
 )
 def test_shortest_hops(spark, edges, budget):
     seeds = {"one": {"c0000", "t1", "t2"}, "other": {"c0005", "r0003", "nowhere"}}
-    frame = spark.createDataFrame([(origin, node) for origin in seeds for node in seeds[origin]] * 2, ["origin", "node"])
+    repeated = [(origin, node) for origin in seeds for node in seeds[origin]] * 2
+    frame = spark.createDataFrame(repeated, ["origin", "node"])
     expected = [(origin, *reached) for origin in seeds for reached in hops_from(seeds[origin], edges).items()]
     assert_same_rows(shortest_hops(frame, spark.createDataFrame(edges, EDGES), budget=budget), expected)
 
 
 @pytest.mark.parametrize(
     "edges, damping",
-    [(ring("r", 3) + chain("c", 40) + [("c0039", "r0000")], 0.85), (tangle(30, 70), 0.5), (hub(40) + ring("r", 2), 0.1)],
+    [
+        (ring("r", 3) + chain("c", 40) + [("c0039", "r0000")], 0.85),
+        (tangle(30, 70), 0.5),
+        (hub(40) + ring("r", 2), 0.1),
+    ],
     ids=["doubling throughout", "doubling until the budget is spent", "no doubling"],
 )
 def test_page_rank_solves_its_equations(spark, edges, damping):
@@ -99,7 +109,8 @@ def test_page_rank_solves_its_equations(spark, edges, damping):
     for source, target, weight in weighted:
         moves[nodes.index(target), nodes.index(source)] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(nodes)) - damping * moves / moves.sum(axis=0), np.full(len(nodes), (1 - damping) / len(nodes)))
+    granted = np.full(len(nodes), (1 - damping) / len(nodes))
+    scores = np.linalg.solve(np.eye(len(nodes)) - damping * moves / moves.sum(axis=0), granted)
     found = page_rank(spark.createDataFrame(weighted, f"{EDGES}, weight int"), damping, budget=8 * len(weighted))
     assert_same_rows(found, zip(nodes, scores.tolist()), tolerance=2e-9)
 
@@ -109,7 +120,8 @@ def test_look_through_stops_at_the_thirteenth_link(spark, budget):
     rows = [(holder, "Cotas", 1, held) for holder, held in chain("c", 14)] + [("c0013", "Ouro", 1, None)]
     rows += [("self", "Cotas", 1, "self"), ("self", None, 1, "never files"), ("self", "Short", -9, None)]
     table = positions(spark, "cnpj_fundo tp_ativo vl_merc_pos_final cnpj_fundo_cota", rows)
-    found = look_through_allocation(table, budget=budget).where("cnpj_fundo IN ('c0000', 'c0001', 'self')").drop("ref_month")
+    found = look_through_allocation(table, budget=budget).where("cnpj_fundo IN ('c0000', 'c0001', 'self')")
     unresolved = 0.5**13
     expected = [("c0000", "(unresolved)", 1.0), ("c0001", "Ouro", 1.0)]
-    assert_same_rows(found, [*expected, ("self", "(unresolved)", unresolved), ("self", "(untyped)", 1 - unresolved)])
+    expected += [("self", "(unresolved)", unresolved), ("self", "(untyped)", 1 - unresolved)]
+    assert_same_rows(found.drop("ref_month"), expected)

@@ -1,8 +1,8 @@
 """Streams give the same tables when their input comes shuffled, in many batches, and with stops between."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import NamedTuple
-from collections.abc import Callable
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,14 +28,24 @@ class Job(NamedTuple):
 POSITIONS = ["fund_positions"]
 JOBS = [
     Job(streams.stream_archive_ingest, deliveries.ingest_archives, ["monthly_archives"], deliveries.MONTHLY_ALLOCATION),
-    Job(streams.stream_block_completion, deliveries.release_complete_deliveries, ["block_files"], deliveries.COMPLETE_DELIVERIES),
+    Job(
+        streams.stream_block_completion,
+        deliveries.release_complete_deliveries,
+        ["block_files"],
+        deliveries.COMPLETE_DELIVERIES,
+    ),
     Job(streams.stream_allocation, allocation.maintain_annual_allocation, POSITIONS, allocation.ANNUAL_ALLOCATION),
     Job(streams.stream_name_conflicts, allocation.maintain_directory, POSITIONS, allocation.DIRECTORY),
     Job(streams.stream_deduplicate, landing.land_distinct_positions, POSITIONS, landing.DISTINCT_POSITIONS),
     Job(streams.stream_amendments, landing.track_amendments, ["amended_filings"], landing.CURRENT_AMENDMENTS),
     Job(streams.stream_arrival_windows, arrivals.count_weekly_arrivals, POSITIONS, arrivals.WEEKLY_ARRIVALS),
     Job(streams.stream_filing_sessions, arrivals.track_filing_sessions, POSITIONS, arrivals.SESSIONS),
-    Job(streams.stream_net_asset_match, arrivals.match_net_assets, [*POSITIONS, "fund_net_assets"], arrivals.NET_ASSET_MATCHES),
+    Job(
+        streams.stream_net_asset_match,
+        arrivals.match_net_assets,
+        [*POSITIONS, "fund_net_assets"],
+        arrivals.NET_ASSET_MATCHES,
+    ),
 ]
 
 
@@ -100,7 +110,8 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path):
 def test_a_delivery_is_released_with_its_eighth_block_and_only_then(spark, tmp_path):
     def released():
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-        deliveries.release_complete_deliveries(stream_folder(spark, str(tmp_path / "inbox")), warehouse).awaitTermination()
+        inbox = stream_folder(spark, str(tmp_path / "inbox"))
+        deliveries.release_complete_deliveries(inbox, warehouse).awaitTermination()
         return rows_of(warehouse.read(deliveries.COMPLETE_DELIVERIES).select("folder", "good_records", "total_value"))
 
     *seven, eighth = blocks(202212, {1: f"{HEADER}\nA;n;X;2\n"}).items()
@@ -114,8 +125,9 @@ def test_a_delivery_is_released_with_its_eighth_block_and_only_then(spark, tmp_p
 
 def test_an_archive_sent_again_is_not_counted_again(spark, tmp_path):
     contents = archive("a", 202212, {1: f"{HEADER}\nA;n;X;2\nA;n;X;bad\n"}) | archive("b", 202212, {8: None})
+    rows = [{"file_path": path, "file_bytes": content} for path, content in contents.items()]
     for _ in range(2):
-        write_table(tmp_path, "monthly_archives", [{"file_path": path, "file_bytes": data} for path, data in contents.items()])
+        write_table(tmp_path, "monthly_archives", rows)
     warehouse = run(spark, tmp_path, deliveries.ingest_archives, ["monthly_archives"])
     table = allocation.read_allocation(warehouse, deliveries.MONTHLY_ALLOCATION, "ref_month")
     assert rows_of(table) == [(202212, "A", "X", 2, 1.0)]
