@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, CLASS, FUND, FUND_TOTAL, INSTRUMENT, ISSUER, MONTH, TYPE, VALUE
-from fundmix.functions.amounts import money_total, ratio
+from fundmix.functions.amounts import excess, money_total, ratio
 from fundmix.functions.months import month_index
 from fundmix.operators.allocation import TYPE_VALUE, largest_type, monthly_portfolios, positive_types, with_fund_total
 from fundmix.operators.positions import drop_null_keys
@@ -46,7 +46,7 @@ def issuer_concentration(positions: DataFrame, declarations: DataFrame, limit: D
     exposure_share = ratio("exposure", net_assets).alias("exposure_share")
     return (
         exposures.join(splittable(declared_net_assets(declarations).where(net_assets > 0)), [FUND, MONTH])
-        .where(F.col("exposure") > net_assets * F.lit(limit))
+        .where(excess(F.col("exposure"), F.lit(limit), net_assets) > 0)
         .select(FUND, MONTH, ISSUER, "exposure", net_assets, exposure_share, "instruments")
     )
 
@@ -74,7 +74,8 @@ def limit_breaches(positions: DataFrame, registry: DataFrame, limits: DataFrame)
     """
     portfolios = with_registration(monthly_portfolios(positions).where(F.col(FUND_TOTAL) > 0), registry, [CLASS])
     held, whole = F.zeroifnull(F.try_element_at("type_values", TYPE)), F.col(FUND_TOTAL)
-    side = F.when(held < F.col("min_share") * whole, "below").when(held > F.col("max_share") * whole, "above")
+    over_least, over_most = (excess(held, F.col(bound), whole) for bound in ("min_share", "max_share"))
+    side = F.when(over_least < 0, "below").when(over_most > 0, "above")
     checked = portfolios.join(limits, CLASS).select(
         FUND, MONTH, "limit_id", TYPE, ratio(held, whole).alias("share"), side.alias("side")
     )

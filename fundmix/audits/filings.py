@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmix.columns import FUND, FUND_TOTAL, MONTH, TYPE, VALUE
-from fundmix.functions.amounts import MONEY, money_total, ratio
+from fundmix.functions.amounts import MONEY, excess, money_total, ratio
 from fundmix.functions.months import month_at, month_index
 from fundmix.operators.allocation import TYPE_VALUE, type_sums
 from fundmix.operators.positions import drop_null_keys, fund_totals
@@ -59,7 +59,7 @@ def net_asset_reconciliation(
     status = (
         F.when(portfolio.isNull(), "no_portfolio")
         .when(declared.isNull(), "no_declaration")
-        .when(F.abs(portfolio - declared) <= F.abs(declared) * F.lit(tolerance), "matched")
+        .when(excess(F.abs(portfolio - declared), F.lit(tolerance), F.abs(declared)) <= 0, "matched")
         .otherwise("mismatched")
     )
     both = totals.join(declared_net_assets(declarations), [FUND, MONTH], "full")

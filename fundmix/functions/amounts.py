@@ -33,6 +33,14 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_column(part).cast("double"), _column(whole).cast("double")) + 0.0
 
 
+def excess(amount: Column, fraction: Column, whole: Column) -> Column:
+    """By how much an amount exceeds a fraction of a whole, exactly for fractions of up to four decimals.
+
+    Test the sign of this instead of comparing the two: Spark would first cut the product to whole cents.
+    """
+    return amount - fraction * whole
+
+
 def share(part: Column | str, whole: Column | str, has_long: Column, has_short: Column) -> Column:
     """The share of a group of positions in its fund's total.
 
