@@ -88,6 +88,12 @@ def _tables(spark: SparkSession, args: Namespace) -> None:
             print(f"{table}\t{location}")
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that a stream or repeated loads have left in many small files."""
+    Warehouse(spark, args.output).compact(args.table)
+    _tables(spark, args)
+
+
 def _stale(spark: SparkSession, args: Namespace) -> None:
     """Show the folders that no current table needs, for a retention job."""
     for folder in Warehouse(spark, args.output).stale_folders():
@@ -151,6 +157,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of the input tables")
     command(_tables)
+    command(_compact).add_argument("table")
     command(_stale)
     return parser
 

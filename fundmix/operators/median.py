@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundmix.operators.skew import join_summary
 from fundmix.storage.scratch import Saved
 
 # Spark's median() holds all values of a group in memory; it is used for groups up to this size.
@@ -24,27 +25,28 @@ def exact_median(
     """
     keys = list(keys)
     rows = rows.select(*keys, F.col(value).alias("value"))
-    large = Saved(rows.groupBy(*keys).count().where(F.col("count") > in_memory_rows).select(*keys))
+    large = Saved(rows.groupBy(*keys).count().where(F.col("count") > in_memory_rows))
     if not large.count:
         large.discard()
         return _median_in_memory(rows, keys)
-    small_groups = _median_in_memory(rows.join(large.rows, keys, "anti"), keys)
-    return small_groups.unionByName(_median_by_band(rows.join(large.rows, keys, "semi"), keys))
+    small_groups = _median_in_memory(join_summary(rows, large.rows, keys, "count", "anti"), keys)
+    return small_groups.unionByName(_median_by_band(rows, large.rows, keys))
 
 
 def _median_in_memory(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("observations"), F.median("value").alias("median"))
 
 
-def _median_by_band(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _median_by_band(rows: DataFrame, large: DataFrame, keys: list[str]) -> DataFrame:
     """Let a quantile sketch find a narrow band that holds the middle, and rank only the values inside it.
 
     Values below and above the band are merely counted, so under a thousandth of a group is ever sorted.
     """
-    bands = Saved(rows.groupBy(*keys).agg(F.percentile_approx("value", _BAND, _SKETCH_ACCURACY).alias("band")))
+    sketched = F.percentile_approx("value", _BAND, _SKETCH_ACCURACY).alias("band")
+    bands = join_summary(rows, large, keys, "count").groupBy(*keys, "count").agg(sketched)
     value, band = F.col("value"), F.col("band")
     clamped = F.when(value < band[0], float("-inf")).when(value > band[1], float("inf")).otherwise(value)
-    counts = rows.join(bands.rows, keys).groupBy(*keys, clamped.alias("value")).count()
+    counts = join_summary(rows, bands, keys, "count").groupBy(*keys, clamped.alias("value")).count()
     group = Window.partitionBy(*keys)
     ranked = counts.withColumns(
         {"last_rank": F.sum("count").over(group.orderBy("value")), "observations": F.sum("count").over(group)}

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one fund or instrument holds a large part of all rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,11 @@ def join_summary(
     summary: DataFrame,
     keys: Sequence[str],
     row_count: str,
+    how: Literal["inner", "anti"] = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
     hot_fraction: float = HOT_FRACTION,
 ) -> DataFrame:
-    """Inner-join rows with a summary of them that has one row per key and counts them in ``row_count``.
+    """Join rows with a summary of them that has at most one row per key and counts them in ``row_count``.
 
     The summary is measured first. A small one is broadcast. Of a large one only the hot keys are, so that
     their rows are never shuffled, and the evenly spread rest goes through an ordinary join.
@@ -39,11 +41,11 @@ def join_summary(
     keys = list(keys)
     saved = Saved(summary, all_rows=F.sum(row_count), most_rows=F.max(row_count))
     if saved.count <= broadcast_rows:
-        return rows.join(F.broadcast(saved.rows), keys)
+        return rows.join(F.broadcast(saved.rows), keys, how)
     hot_above = saved.metrics["all_rows"] * hot_fraction
     if saved.metrics["most_rows"] <= hot_above:
-        return rows.join(saved.rows, keys)
+        return rows.join(saved.rows, keys, how)
     is_hot = F.col(row_count) > hot_above
     hot = F.broadcast(saved.rows.where(is_hot))
-    spread_rows = rows.join(hot, keys, "anti")
-    return rows.join(hot, keys).unionByName(spread_rows.join(saved.rows.where(~is_hot), keys))
+    evenly_spread = rows.join(hot, keys, "anti").join(saved.rows.where(~is_hot), keys, how)
+    return evenly_spread if how == "anti" else evenly_spread.unionByName(rows.join(hot, keys))

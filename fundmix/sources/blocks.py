@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundmix.columns import BLOCK, MONTH, VALUE
 from fundmix.functions.amounts import AMOUNT, is_amount
 from fundmix.operators.vocabulary import distinct_labels
-from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect, csv_chunks, records, zip_chunks
+from fundmix.sources.delimited import DISCLOSURE_DIALECT, RECORD_DETAILS, Dialect, csv_chunks, records, zip_chunks
 
 BLOCK_COUNT = 8
 
@@ -88,7 +88,7 @@ def checked_records(
     That is the first that applies of 'too_many_fields', 'bad_amount' and 'too_few_fields', or null.
     ``columns`` must include the amount.
     """
-    rows = records(blocks.select(*origin, "header", "first_record_no", "records"), columns, keep_empty)
+    rows = records(blocks, origin, columns, keep_empty)
     surplus = F.col("field_count") - F.col("header_count")
     problem = F.when(surplus > 0, "too_many_fields").when(~is_amount(VALUE), "bad_amount")
     return rows.withColumn("problem", problem.when(surplus < 0, "too_few_fields"))
@@ -101,8 +101,7 @@ def is_good() -> Column:
 
 def stack_text(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All records as they were written, aligned by column name, with their month and block."""
-    rows = records(blocks.select(MONTH, BLOCK, "header", "first_record_no", "records"), columns)
-    return rows.drop("record_no", "field_count", "header_count")
+    return records(blocks, [MONTH, BLOCK], columns).drop(*RECORD_DETAILS)
 
 
 def union_blocks(
@@ -111,4 +110,4 @@ def union_blocks(
     """The good records as positions, aligned by column name: the amount a number, all else text."""
     good = checked_records(blocks, origin, columns).where(is_good())
     typed = good.withColumn(VALUE, F.col(VALUE).try_cast(AMOUNT))
-    return typed.drop("record_no", "field_count", "header_count", "problem")
+    return typed.drop(*RECORD_DETAILS, "problem")

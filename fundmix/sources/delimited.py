@@ -40,7 +40,8 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_COUNTS = ("record_no", "field_count", "header_count")
+# What :func:`records` tells about a record besides its named fields.
+RECORD_DETAILS = ("record_no", "field_count", "header_count", "fields")
 
 
 @dataclass(frozen=True)
@@ -99,31 +100,30 @@ def _decode(files: DataFrame, read: Callable, dialect: Dialect, headers_only: bo
     return files.mapInArrow(to_chunks, from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True))
 
 
-def records(chunks: DataFrame, columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
+def records(chunks: DataFrame, origin: Sequence[str], columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """One row per record, with the fields under the header names ``columns`` as lower-case text columns.
 
-    A field is null if it is a missing-value token, or if the file or the record lacks it. Rows keep their
-    chunk's other columns and gain ``record_no`` (from 1), ``field_count`` and ``header_count``. With
-    ``keep_empty``, a chunk without records gives one row whose ``record_no`` is null.
+    A field is null if it is a missing-value token, or if the file or the record lacks it. Rows also have the
+    ``origin`` columns of their chunk, ``record_no`` from 1, ``field_count``, ``header_count`` and all their
+    ``fields`` as an array. With ``keep_empty``, a chunk without records gives one row whose number is null.
     """
-    origin = [name for name in chunks.columns if name not in ("header", "first_record_no", "records")]
-    names = distinct_names((column.lower() for column in columns), [*origin, *_COUNTS, "problem", ""])
+    names = distinct_names((column.lower() for column in columns), [*origin, *RECORD_DETAILS, "problem", ""])
     # Each name is looked up once per chunk, before the records are spread into rows.
     places = {f"_at{n}": (F.array_position("header", column) - 1).cast("int") for n, column in enumerate(columns)}
     spread = F.posexplode_outer if keep_empty else F.posexplode
-    rows = chunks.withColumns(places).select("*", spread("records").alias("_offset", "_fields"))
+    rows = chunks.withColumns(places).select("*", spread("records").alias("_offset", "fields"))
     return rows.select(
         *origin,
         (F.col("first_record_no") + F.col("_offset")).alias("record_no"),
-        F.array_size("_fields").alias("field_count"),
+        F.array_size("fields").alias("field_count"),
         F.array_size("header").alias("header_count"),
-        *(F.get("_fields", place).alias(name) for place, name in zip(places, names)),
+        "fields",
+        *(F.get("fields", place).alias(name) for place, name in zip(places, names)),
     )
 
 
-def _well_formed(chunks: DataFrame, origin: list[str], columns: Sequence[str]) -> DataFrame:
-    rows = records(chunks.select(*origin, "header", "first_record_no", "records"), columns)
-    return rows.where(F.col("field_count") <= F.col("header_count")).drop("field_count", "header_count")
+def _not_too_long(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("field_count") <= F.col("header_count")).drop("field_count", "header_count", "fields")
 
 
 def scan_csv(
@@ -134,7 +134,7 @@ def scan_csv(
     Short records are padded with nulls. Records with more fields than their header are left out.
     """
     files = as_files(spark, source, "*.csv").where(F.col("file_path").endswith(".csv"))
-    return _well_formed(csv_chunks(files, dialect), ["file_path"], columns).drop("record_no")
+    return _not_too_long(records(csv_chunks(files, dialect), ["file_path"], columns)).drop("record_no")
 
 
 def scan_zip_csv(
@@ -145,7 +145,7 @@ def scan_zip_csv(
     Unreadable archives give no rows; :func:`unreadable_archives` lists them.
     """
     chunks = zip_chunks(as_files(spark, source, "*.zip"), dialect)
-    return _well_formed(chunks, ["file_path", "member_name"], columns)
+    return _not_too_long(records(chunks, ["file_path", "member_name"], columns))
 
 
 def unreadable_archives(spark: SparkSession, source: DataFrame | str) -> DataFrame:

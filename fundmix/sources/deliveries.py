@@ -73,8 +73,8 @@ def _blocks_in(bits: Column) -> Column:
     return F.filter(all_blocks(), lambda block: F.getbit(bits, block) == 1)
 
 
-def delivery_problems(blocks: DataFrame) -> DataFrame:
-    """One row per offending ``file`` of a month; its ``problem`` is 'unreadable', 'missing' or 'bad_records'."""
+def delivery_problems(deliveries: DataFrame) -> DataFrame:
+    """From summarized deliveries, each offending ``file`` and its ``problem``: unreadable, missing or bad_records."""
 
     def listed(block_numbers: str, problem: str) -> Column:
         def describe(block: Column) -> Column:
@@ -86,13 +86,15 @@ def delivery_problems(blocks: DataFrame) -> DataFrame:
     unreadable = F.array(F.struct(F.col("delivery").alias("file"), F.lit("unreadable").alias("problem")))
     faulty = F.concat(listed("missing_blocks", "missing"), listed("bad_blocks", "bad_records"))
     problems = F.when(F.col("error").isNotNull(), unreadable).otherwise(faulty)
-    return summarize_deliveries(blocks).select(MONTH, F.inline(problems))
+    return deliveries.select(MONTH, F.inline(problems))
 
 
 def require_sound(blocks: DataFrame, months: Sequence[int]) -> None:
     """Raise a :class:`DeliveryError` that names the missing months, missing blocks and bad files, if any."""
-    findings = [f"{month}: nothing delivered" for month in sorted(set(months) - set(months_in(blocks)))]
-    problems = delivery_problems(blocks).orderBy(MONTH, "file").limit(_PROBLEMS_NAMED + 1).collect()
+    with cached(summarize_deliveries(blocks)) as deliveries:
+        delivered = months_in(deliveries)
+        problems = delivery_problems(deliveries).orderBy(MONTH, "file").limit(_PROBLEMS_NAMED + 1).collect()
+    findings = [f"{month}: nothing delivered" for month in months if month not in delivered]
     findings += [f"{row.file}: {row.problem}" for row in problems[:_PROBLEMS_NAMED]]
     if len(problems) > _PROBLEMS_NAMED:
         findings.append("and more; delivery_problems() lists them all")
@@ -114,10 +116,8 @@ def blocks_of_months(
 
 
 def _read_sound(blocks: DataFrame, months: Sequence[int], columns: Sequence[str] | None) -> DataFrame:
-    with cached(blocks):
-        require_sound(blocks, months)
-        columns = columns or source_columns(blocks)
-    return union_blocks(blocks, columns)
+    require_sound(blocks, months)
+    return union_blocks(blocks, columns or source_columns(blocks))
 
 
 def read_month(

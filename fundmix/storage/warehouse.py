@@ -82,6 +82,13 @@ class Warehouse(Target):
         with self.release() as release:
             release.publish(tables, mode)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have left in many small files."""
+        with self.release() as release:
+            rows, files = self.read(table), self._tables[table]
+            sized = rows if files.partition_by else rows.hint("rebalance")
+            release.replace(table, sized, files.partition_by, format=files.format)
+
     @contextmanager
     def release(self) -> Iterator["Release"]:
         """Gather changes to tables; at the end of the block write them side by side and reveal them."""

@@ -45,8 +45,9 @@ def test_medians_are_exact_by_either_method(spark, in_memory_rows):
 def test_every_way_of_joining_a_summary_keeps_every_row(spark, broadcast_rows, hot_fraction):
     rows = spark.range(900).select("id", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100).alias("key"))
     summary = rows.groupBy("key").count().where("key != 7")
-    joined = join_summary(rows, summary, ["key"], "count", broadcast_rows, hot_fraction)
-    assert_same_rows(joined, rows.join(summary, "key"))
+    for how in ("inner", "anti"):
+        joined = join_summary(rows, summary, ["key"], "count", how, broadcast_rows, hot_fraction)
+        assert_same_rows(joined, rows.join(summary, "key", how))
 
 
 @pytest.fixture(scope="module")

@@ -59,8 +59,8 @@ def test_a_load_sets_aside_what_is_broken_and_takes_nothing_twice(spark, warehou
         assert rows_of(warehouse.read(quarantine.POSITIONS)) == [
             ("a/cda_fi_202201.zip", "cda_fi_BLC_1_202201.csv", 202201, 1, "A", "Alfa", "X", 1)
         ]
-        held = warehouse.read(quarantine.QUARANTINE).select("member_name", "record_no", "problem", "vl_merc_pos_final")
-        assert rows_of(held) == [("cda_fi_BLC_2_202201.csv", 1, "bad_amount", "1,5")]
+        held = warehouse.read(quarantine.QUARANTINE).select("member_name", "record_no", "problem", "fields")
+        assert rows_of(held) == [("cda_fi_BLC_2_202201.csv", 1, "bad_amount", ["B", "n", "X", "1,5"])]
         rejected = ("a/cda_fi_202202.zip", 202202, "incomplete", "missing blocks: 3")
         assert rows_of(quarantine.rejected_archives(warehouse)) == [rejected]
 

@@ -91,4 +91,5 @@ def test_rows_of_a_hot_key_stay_spread_when_their_summary_is_too_large_to_broadc
 
     counts = one_hot_key.groupBy("key").count()
     assert most_hot_rows_in_a_task(one_hot_key.join(counts, "key")) == 30_000
-    assert most_hot_rows_in_a_task(join_summary(one_hot_key, counts, ["key"], "count", 10, 0.01)) == 30_000 / 8
+    joined = join_summary(one_hot_key, counts, ["key"], "count", broadcast_rows=10, hot_fraction=0.01)
+    assert most_hot_rows_in_a_task(joined) == 30_000 / 8

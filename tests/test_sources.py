@@ -71,9 +71,9 @@ def test_a_large_file_reads_the_same_however_it_is_cut_into_ranges(spark, tmp_pa
     }
     whole = csv_chunks(files(spark, contents))
     cut = csv_chunks(read_folder(spark, write_files(tmp_path, contents), inline_bytes=0), range_bytes=range_bytes)
-    one, other = (records(chunks, ["A", "B"], keep_empty=True) for chunks in (whole, cut))
+    one, other = (records(chunks, ["file_path", "file_size"], ["A", "B"], keep_empty=True) for chunks in (whole, cut))
     assert one.count() == 6
-    assert_same_rows(one.drop("arrived_at", "file_uri"), other.drop("arrived_at", "file_uri"))
+    assert_same_rows(one, other)
 
 
 def test_an_archive_too_large_for_memory_is_streamed(spark):

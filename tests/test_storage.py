@@ -136,6 +136,17 @@ def test_appending_widens_a_table_but_cannot_change_a_type(warehouse, table):
         release.append("t", table((1, "c", 3)).withColumn("value", F.lit("three")), "month")
 
 
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_compaction_keeps_the_rows_in_fewer_files(warehouse, table, partition_by):
+    rows = [(1, "a", 1), (1, "a", 1), (1, "b", 2)]
+    for row in rows:
+        with warehouse.release() as release:
+            release.append("t", table(row), partition_by)
+    warehouse.compact("t")
+    assert_same_rows(warehouse.read("t"), rows)
+    assert len(warehouse.read("t").inputFiles()) == 1
+
+
 def test_a_table_name_cannot_leave_the_warehouse(warehouse, table):
     with pytest.raises(ValueError, match="cannot name a table"):
         warehouse.publish({"../elsewhere": table()})
