@@ -20,7 +20,7 @@ from fundmix.storage.scratch import Saved
 _CHANCE_SIMILARITY = 0.1
 
 # Larger buckets, and larger sets of identical portfolios, are cut into pieces of about this many.
-PIECE_SIZE = 500
+PIECE_SIZE = 100
 
 
 def banding(portfolios: int, threshold: float, miss_rate: float) -> tuple[int, int]:

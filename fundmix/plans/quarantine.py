@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, MONTH
-from fundmix.sources.blocks import ARCHIVE_NAMES, checked_records, is_good, source_columns, union_blocks, zipped_blocks
-from fundmix.sources.deliveries import summarize_deliveries
+from fundmix.operators.vocabulary import months_in
+from fundmix.sources.blocks import (
+    ARCHIVE_NAMES,
+    checked_records,
+    is_good,
+    monthly_archives,
+    source_columns,
+    union_blocks,
+    zipped_blocks,
+)
+from fundmix.sources.deliveries import files_of_months, summarize_deliveries
 from fundmix.sources.folders import as_files
 from fundmix.storage.warehouse import Release, Warehouse
 
@@ -19,7 +28,7 @@ _ORIGIN = ["file_path", "member_name", MONTH, BLOCK]
 def load_archives(source: DataFrame | str, warehouse: Warehouse) -> None:
     """Append the good records of archives not loaded yet, with all their columns and their origin."""
     with warehouse.release() as release:
-        accepted = take_in(as_files(warehouse.spark, source, ARCHIVE_NAMES), release)
+        accepted = take_in(source, release)
         # An archive holds a single month, so its records are written where they are decoded.
         release.append(POSITIONS, union_blocks(accepted, source_columns(accepted), _ORIGIN), MONTH, rebalance=False)
 
@@ -29,23 +38,31 @@ def rejected_archives(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LEDGER).where("status != 'loaded'").select("file_path", MONTH, "status", "reason")
 
 
-def take_in(archives: DataFrame, release: Release) -> DataFrame:
+def take_in(source: DataFrame | str, release: Release) -> DataFrame:
     """Account in ``release`` for the archives not loaded yet, and return the chunks of the accepted ones.
 
     Every archive gets a ledger row, and bad records are quarantined. What the caller adds to the release is
     committed along with the ledger, so no archive is ever loaded twice. One that is unreadable or lacks a
     block is rejected whole, and is looked at again if it comes back.
     """
-    if release.warehouse.has(LEDGER):
-        loaded = release.warehouse.read(LEDGER).where("status = 'loaded'").select("file_path")
-        archives = archives.join(loaded, "file_path", "anti")
-    blocks = release.shared(zipped_blocks(archives))
+    blocks = release.shared(zipped_blocks(_not_loaded(source, release)))
     accepted = blocks.where(F.array_size("missing_members") == 0)
     release.upsert(LEDGER, _ledger_rows(blocks), ["file_path"])
     release.append(QUARANTINE, checked_records(accepted, _ORIGIN).where(~is_good()).hint("rebalance"))
     return accepted
 
 
+def _not_loaded(source: DataFrame | str, release: Release) -> DataFrame:
+    """Paths alone are held against the ledger, so that a rerun does not move the bytes of old archives."""
+    warehouse = release.warehouse
+    archives = as_files(warehouse.spark, source, ARCHIVE_NAMES)
+    if not warehouse.has(LEDGER):
+        return archives
+    loaded = warehouse.read(LEDGER).where("status = 'loaded'")
+    pending = release.shared(monthly_archives(archives.select("file_path")).join(loaded, "file_path", "anti"))
+    return files_of_months(warehouse.spark, source, months_in(pending), "zip").join(pending, "file_path", "semi")
+
+
 def _ledger_rows(blocks: DataFrame) -> DataFrame:
     unreadable, incomplete = F.col("error").isNotNull(), F.array_size("missing_blocks") > 0
     lacking = F.concat(F.lit("missing blocks: "), F.array_join(F.col("missing_blocks").cast("array<string>"), ","))

@@ -5,8 +5,6 @@ loose as ``FOLDER/cda_fi_BLC_N_YYYYMM.csv``. Other files and members are ignored
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,12 +54,6 @@ def block_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").rlike(_BLOCK_FILE)).withColumns(numbers)
 
 
-def of_months(files: DataFrame, months: Sequence[int], extension: str) -> DataFrame:
-    """The files named for one of the months, picked by a filter that Parquet can apply in the scan."""
-    endings = (F.col("file_path").endswith(f"_{month:06d}.{extension}") for month in months)
-    return files.where(reduce(or_, endings, F.lit(False)))
-
-
 def zipped_blocks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT, headers_only: bool = False) -> DataFrame:
     """Chunks of the block members of archives, with ``delivery``, ``ref_month`` and ``block_no``."""
     names = F.transform(all_blocks(), lambda block: block_file_name(block, F.col(MONTH)))

@@ -1,6 +1,8 @@
 """Whole deliveries: taking stock of them, refusing faulty ones, and reading a month or a year."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,6 @@ from fundmix.sources.blocks import (
     checked_records,
     is_good,
     loose_blocks,
-    of_months,
     source_columns,
     union_blocks,
     zipped_blocks,
@@ -102,6 +103,13 @@ def require_sound(blocks: DataFrame, months: Sequence[int]) -> None:
         raise DeliveryError("\n  ".join(["The delivered files cannot be used:", *findings]))
 
 
+def files_of_months(spark: SparkSession, source: DataFrame | str, months: Sequence[int], extension: str) -> DataFrame:
+    """The files named for one of the months, picked by a glob in a folder and in the scan of a table."""
+    endings = [f"_{month:06d}.{extension}" for month in months]
+    files = as_files(spark, source, f"*{{{','.join(endings)}}}")
+    return files.where(reduce(or_, map(F.col("file_path").endswith, endings), F.lit(False)))
+
+
 def blocks_of_months(
     spark: SparkSession,
     source: DataFrame | str,
@@ -111,8 +119,7 @@ def blocks_of_months(
 ) -> DataFrame:
     """The block chunks of some months, from a folder or a table of files. No other file is decoded."""
     extension, read = ("zip", zipped_blocks) if zipped else ("csv", loose_blocks)
-    names = f"cda_fi*_{{{','.join(f'{month:06d}' for month in months)}}}.{extension}"
-    return read(of_months(as_files(spark, source, names), months, extension), dialect)
+    return read(files_of_months(spark, source, months, extension), dialect)
 
 
 def _read_sound(blocks: DataFrame, months: Sequence[int], columns: Sequence[str] | None) -> DataFrame:

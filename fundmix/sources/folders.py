@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fundmix.storage.filesystem import Folder
 
@@ -25,12 +26,22 @@ def stream_folder(
     inline_bytes: int = INLINE_BYTES,
 ) -> DataFrame:
     """:func:`read_folder` as a stream. Files must be moved into the folder whole."""
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=names, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).options(recursiveFileLookup=True, pathGlobFilter=names)
     return _as_file_table(reader.load(str(folder), "binaryFile", _LISTING), folder, inline_bytes)
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of files as they land, which takes a backlog in batches of a gigabyte per core by default.
+
+    Spark would ignore a file dated a week before the newest. A delivery can be months late and still bear
+    its original date, so that rule is lifted.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * 2**30)
+
+
 def as_files(spark: SparkSession, source: DataFrame | str, names: str = "*") -> DataFrame:
     """Accept either a table of files or the path of a folder, of which only ``names`` are then read."""
     return source if isinstance(source, DataFrame) else read_folder(spark, source, names)

@@ -5,6 +5,8 @@ Declaring their schemas spares every read an inference job and lets them be read
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundmix.sources.folders import stream_reader
+
 _FILES = "file_path string, arrived_at timestamp_ntz, file_bytes binary"
 
 SCHEMAS = {
@@ -54,9 +56,7 @@ def read_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream that picks up each Parquet file added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # A stream wants a folder or a glob. This glob matches the table whether it is a folder or a single file.
     stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
     return _dealt_out(stream, read_table(spark, data_dir, name)) if SCHEMAS[name] == _FILES else stream

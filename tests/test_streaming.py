@@ -1,5 +1,6 @@
 """Streams give the same tables when their input comes shuffled, in many batches, and with stops between."""
 
+import os
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import NamedTuple
@@ -96,6 +97,15 @@ def test_sending_all_positions_again_lands_no_row(spark, tmp_path, awkward_dir):
     assert sizes[0] == sizes[1] > 0
 
 
+def test_a_file_that_bears_an_old_date_is_still_taken_in(spark, tmp_path):
+    write_table(tmp_path, "fund_positions", [{"cnpj_fundo": "prompt"}])
+    run(spark, tmp_path, allocation.maintain_directory, POSITIONS)
+    write_table(tmp_path, "fund_positions", [{"cnpj_fundo": "late"}])
+    long_ago = datetime(2020, 1, 1).timestamp()
+    os.utime(max((tmp_path / "fund_positions.parquet").iterdir()), (long_ago, long_ago))
+    assert run(spark, tmp_path, allocation.maintain_directory, POSITIONS).read(allocation.DIRECTORY).count() == 2
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path):
     def session_sizes(*hours):
         times = [datetime(2023, 1, 1) + timedelta(hours=hour) for hour in hours]
