@@ -9,12 +9,13 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from fundmix.functions.months import months_of
 from fundmix.plans import backfill, etl, publish, quarantine
 from fundmix.queries import all_queries
 from fundmix.session import get_session
 from fundmix.sources.blocks import ARCHIVE_NAMES
 from fundmix.sources.delimited import Dialect
-from fundmix.sources.deliveries import DeliveryError, months_of
+from fundmix.sources.deliveries import DeliveryError
 from fundmix.sources.folders import stream_folder
 from fundmix.storage.catalog import Catalog
 from fundmix.storage.database import Database

@@ -4,6 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def months_of(year: int, month: int | None = None) -> list[int]:
+    """One month, or all twelve of a year."""
+    if month is not None and not 1 <= month <= 12:
+        raise ValueError(f"There is no month {month}")
+    return [year * 100 + number for number in (range(1, 13) if month is None else [month])]
+
+
 def year_of(month: Column) -> Column:
     """The calendar year of a month."""
     return F.floor(month / 100).cast("int")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmix.columns import BLOCK, DESCRIPTION, MONTH, TYPE
-from fundmix.functions.amounts import total
+from fundmix.columns import BLOCK, DESCRIPTION, FUND, FUND_TOTAL, MONTH, SHARE, TYPE, VALUE
+from fundmix.functions.amounts import ratio, total
 from fundmix.functions.labels import with_adjacent_pairs
-from fundmix.operators.positions import drop_null_keys
+from fundmix.operators.allocation import TYPE_VALUE, merge_type_sums, type_sums, with_shares
+from fundmix.operators.positions import drop_null_keys, rename_outputs
 from fundmix.operators.skew import splittable
 from fundmix.storage.scratch import Saved
 
@@ -47,6 +48,24 @@ def impute_asset_types(positions: DataFrame, test_from: int = 202301) -> DataFra
     )
 
 
+def imputed_allocation(positions: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The allocation after each untyped position has been given the ``predicted_type`` of its description.
+
+    ``imputed_share`` is the part of each share that rests on such positions. ``proposals`` has one row per
+    block and description; untyped positions without one still count only in the fund's total.
+    """
+    untyped_text = [F.when(F.col(TYPE).isNull(), F.col(name)).alias(name) for name in _TEXT]
+    sums = Saved(type_sums(positions.select(FUND, TYPE, VALUE, *untyped_text), _TEXT)).rows
+    # Most sums need no proposal. They go around the join, in which they would all share one key.
+    is_described = F.col(DESCRIPTION).isNotNull()
+    proposed = sums.where(is_described).join(splittable(proposals.select(*_TEXT, "predicted_type")), _TEXT, "left")
+    imputed = proposed.withColumns({TYPE: F.col("predicted_type"), "imputed": F.col(TYPE_VALUE)})
+    both = sums.where(~is_described).unionByName(imputed, allowMissingColumns=True)
+    shares = drop_null_keys(with_shares(merge_type_sums(both, also_sum=["imputed"])), [TYPE])
+    imputed_share = ratio(F.zeroifnull("imputed"), FUND_TOTAL).alias("imputed_share")
+    return rename_outputs(shares.select(FUND, TYPE, SHARE, imputed_share))
+
+
 def _with_cues(texts: DataFrame) -> DataFrame:
     split = texts.withColumn("words", F.regexp_extract_all(F.lower(DESCRIPTION), F.lit(r"[\p{L}\p{N}]+"), 0))
     return split.withColumn("cue", F.explode(F.array_append(with_adjacent_pairs(F.col("words")), _ANY))).drop("words")

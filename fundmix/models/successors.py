@@ -14,10 +14,12 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmix.columns import ADMIN, FUND, INSTRUMENT, MONTH, NAME
+from fundmix.columns import ADMIN, ASSET, FUND, FUND_ID, INSTRUMENT, MONTH, NAME, SHARE
 from fundmix.functions.amounts import total
 from fundmix.functions.labels import digits_of, standardize_label, with_adjacent_pairs
 from fundmix.functions.months import month_at, month_index
+from fundmix.network.components import connected_components
+from fundmix.operators.allocation import allocation
 from fundmix.operators.ordering import top_rows
 from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.skew import splittable
@@ -51,6 +53,20 @@ def match_successors(
     return top_rows(proposals, ["successor"], [F.desc("score"), "predecessor"], 1).drop("place")
 
 
+def continued_allocation(positions: DataFrame, links: DataFrame) -> DataFrame:
+    """The monthly allocation with each fund's whole history under its last id, and the id it ``filed_as``.
+
+    ``links`` are one-to-one pairs of ``predecessor`` and ``successor``, as proposed or as confirmed. They may
+    form chains of any length.
+    """
+    edges = Saved(links.select("predecessor", "successor").toDF("src", "dst")).rows
+    members = Saved(connected_components(edges)).rows
+    last_ids = members.join(edges, F.col("node") == F.col("src"), "anti").withColumnRenamed("node", "last_id")
+    renamed = members.join(last_ids, "component").select(F.col("node").alias("filed_as"), "last_id")
+    monthly = allocation(positions, [MONTH]).withColumnRenamed(FUND_ID, "filed_as").join(renamed, "filed_as", "left")
+    return monthly.select(F.coalesce("last_id", "filed_as").alias(FUND_ID), MONTH, "filed_as", ASSET, SHARE)
+
+
 def _profiles(positions: DataFrame, registry: DataFrame) -> DataFrame:
     """The features of each fund at the ``edge`` month where it ``stops``, or else starts, with their ``weight``."""
     first, last = F.min("first").alias("first"), F.max("last").alias("last")

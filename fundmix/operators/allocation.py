@@ -38,10 +38,10 @@ def type_sums(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def merge_type_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merge_type_sums(sums: DataFrame, by: Sequence[str] = (), also_sum: Sequence[str] = ()) -> DataFrame:
     """Combine type sums of several batches, or of a finer grain, as if their positions were summed at once."""
     return sums.groupBy(FUND, *by, TYPE).agg(
-        F.sum(TYPE_VALUE).alias(TYPE_VALUE),
+        *(F.sum(value).alias(value) for value in [TYPE_VALUE, *also_sum]),
         F.bool_or("has_long").alias("has_long"),
         F.bool_or("has_short").alias("has_short"),
     )

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundmix.functions.months import months_of
 from fundmix.operators.positions import MISSING_NAME, select_positions
 from fundmix.plans.publish import TABLE_NAMES, TableNames, Tables, allocation_tables
 from fundmix.sources.blocks import CORE_COLUMNS, source_columns, stack_text
 from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect
-from fundmix.sources.deliveries import blocks_of_months, months_of, require_sound
+from fundmix.sources.deliveries import blocks_of_months, require_sound
 from fundmix.storage.scratch import cached
 from fundmix.storage.target import Mode, Target, refuse_existing
 from fundmix.storage.warehouse import Warehouse

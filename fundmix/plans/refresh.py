@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import ASSET, FUND, FUND_ID, MONTH, RECEIVED, SHARE, TYPE
+from fundmix.functions.months import months_of
 from fundmix.operators.allocation import allocation, allocation_of_sums, type_sums, with_shares
 from fundmix.operators.pooling import year_to_date_sums
 from fundmix.operators.positions import drop_null_keys, rename_outputs
 from fundmix.operators.vocabulary import months_in
-from fundmix.storage.scratch import Saved, cached
+from fundmix.storage.scratch import Saved
 from fundmix.storage.warehouse import Warehouse
 
 MONTHLY = "monthly_allocation"
@@ -53,15 +54,15 @@ def add_months_to_year_to_date(positions: DataFrame, warehouse: Warehouse) -> No
     Earlier positions are not read again: their stored type sums stand in for them. A month that is added
     again, or out of order, replaces its own results and revises those of the later months of its year.
     """
-    with cached(type_sums(positions, [MONTH])) as new_sums:
+    with warehouse.release() as release:
+        new_sums = release.shared(type_sums(positions, [MONTH]))
         added = months_in(new_sums)
-        januaries = {month - month % 100 + 1 for month in added}
-        same_years = [month for january in januaries for month in range(january, january + 12)]
-        revised = [month for month in same_years if any(0 <= month - new < 12 for new in added)]
+        same_years = [month for year in {month // 100 for month in added} for month in months_of(year)]
         others = [month for month in same_years if month not in added]
+        revised = [month for month in same_years if any(new <= month and new // 100 == month // 100 for new in added)]
+
         stored_sums = warehouse.read_or_empty(MONTHLY_SUMS, new_sums).where(F.col(MONTH).isin(others))
         pools = year_to_date_sums(new_sums.unionByName(stored_sums)).where(F.col(MONTH).isin(revised))
         results = drop_null_keys(with_shares(pools, [MONTH]), [TYPE]).select(MONTH, FUND, TYPE, SHARE, "months_pooled")
-        with warehouse.release() as release:
-            release.replace_partitions(MONTHLY_SUMS, new_sums, MONTH)
-            release.replace_partitions(YEAR_TO_DATE, rename_outputs(results), MONTH, also=added)
+        release.replace_partitions(MONTHLY_SUMS, new_sums, MONTH)
+        release.replace_partitions(YEAR_TO_DATE, rename_outputs(results), MONTH, also=added)

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fundmix.functions.labels import distinct_names
 from fundmix.sources import decoding
 from fundmix.sources.folders import as_files
-from fundmix.sources.ranges import RANGE_BYTES, record_ranges
+from fundmix.sources.ranges import RANGE_BYTES, record_ranges, task_count
 
 # Whole fields that mean "no value" in any column; the same as pandas assumes when it reads CSV.
 MISSING_TOKENS = (
@@ -83,7 +83,7 @@ def zip_chunks(
     small = _decode(wanted.where(~is_large), decoding.read_archive, dialect)
     # A large archive is first only checked and listed, so that its members can go to different tasks.
     listed = _decode(wanted.where(is_large), decoding.read_archive, dialect, headers_only=True)
-    dealt = listed.repartition(archives.sparkSession.sparkContext.defaultParallelism, "file_path", "member_name")
+    dealt = listed.repartition(task_count(listed), "file_path", "member_name")
     return small.unionByName(_decode(dealt, decoding.read_member, dialect))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, MONTH, VALUE
 from fundmix.functions.amounts import AMOUNT, money_total, total
+from fundmix.functions.months import months_of
 from fundmix.operators.vocabulary import months_in
 from fundmix.sources.blocks import (
     all_blocks,
@@ -31,13 +32,6 @@ class DeliveryError(Exception):
     """The delivered files are incomplete or damaged, so fund totals computed from them would be wrong."""
 
 
-def months_of(year: int, month: int | None = None) -> list[int]:
-    """One month, or all twelve of a year, as YYYYMM."""
-    if month is not None and not 1 <= month <= 12:
-        raise ValueError(f"There is no month {month}")
-    return [year * 100 + number for number in (range(1, 13) if month is None else [month])]
-
-
 def summarize_deliveries(blocks: DataFrame) -> DataFrame:
     """One row per ``delivery`` and month, from a table or a stream of block chunks.
 

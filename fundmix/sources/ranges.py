@@ -2,7 +2,8 @@
 
 A line break ends a record only outside quotes, and a task in the middle of a file cannot know whether it
 is inside them. So each task counts the lines of its range under both assumptions, and a running count of
-the quotes before the range then tells which one holds. This needs a charset that extends ASCII.
+the quotes before the range then tells which one holds. This needs a charset that extends ASCII, and files
+in which a field that holds a quote is itself quoted.
 """
 
 import sys
@@ -22,13 +23,21 @@ _CENSUS = "struct<quotes: bigint, lines: array<struct<count: bigint, first_start
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def task_count(pieces: DataFrame) -> int:
+    """Over how many tasks to deal pieces of large files: a few per core, as hashing deals them unevenly.
+
+    The number is stated because Spark, seeing only a few short rows, would give them all to one task.
+    """
+    return 4 * pieces.sparkSession.sparkContext.defaultParallelism
+
+
 def record_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Repeat each file that has a ``file_uri`` for every range of it, from byte ``start`` to ``stop``.
 
     ``records_before`` counts the records ahead of the range, and the first ``header_bytes`` of the file are
     its header. A file without records gives one empty range.
     """
-    tasks = files.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(files)
     census = F.udf(_census, _CENSUS, useArrow=True)
     counted = (
         files.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("file_size"), F.lit(range_bytes))))

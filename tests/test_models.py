@@ -10,8 +10,8 @@ from fundmix.models.anomalies import allocation_anomalies
 from fundmix.models.classes import predict_fund_classes
 from fundmix.models.imputation import impute_asset_types
 from fundmix.models.styles import CLUSTER_MEANS, allocation_clusters, allocation_components
-from fundmix.models.successors import match_successors
-from fundmix.queries import models
+from fundmix.models.successors import continued_allocation, match_successors
+from fundmix.queries import fragments, models
 from fundmix.sources.tables import read_positions, read_table
 from tests.builders import frame, positions
 from tests.compare import assert_same_rows, duck, exact_mixes, rows_of
@@ -121,6 +121,19 @@ def test_unseen_descriptions_and_blocks_get_a_type_from_training_alone(spark):
     assert [predicted[row[:2]] for row in late] == ["Opções", "Opções", "Ações", "Ações"]
 
 
+def test_the_imputed_allocation_is_that_of_the_positions_with_their_types_filled_in(spark, data_dir):
+    connection = duck(data_dir)
+    connection.register("proposals", models.asset_type_imputation(spark, data_dir).toArrow())
+    expected = connection.sql(
+        f"""WITH filled AS (SELECT * REPLACE (coalesce(tp_ativo, predicted_type) AS tp_ativo),
+                                   if(fund_positions.tp_ativo IS NULL, vl_merc_pos_final, NULL) AS imputed
+                            FROM fund_positions LEFT JOIN proposals USING (block_no, ds_ativo))
+            SELECT cnpj_fundo, tp_ativo, share, {fragments.quotient("coalesce(sum(imputed), 0)", "max(total)")}
+            FROM {fragments.shares("filled")} JOIN filled USING (cnpj_fundo, tp_ativo) GROUP BY ALL"""
+    )
+    assert_same_rows(models.imputed_allocation(spark, data_dir), expected.fetchall())
+
+
 def test_planted_anomalies_lead_the_list_with_their_reasons(spark):
     rng = random.Random(6)
     rows = []
@@ -167,6 +180,26 @@ def test_successors_are_found_by_name_or_by_holdings_and_decoys_are_not(spark):
     )
 
 
+def test_a_history_follows_a_chain_of_successors_to_its_end(spark):
+    filed = [("z", 202201, "X", 1), ("a", 202202, "Y", 2), ("m", 202203, "Y", 3), ("other", 202201, "X", 4)]
+    links = spark.createDataFrame([("z", "a"), ("a", "m")], ["predecessor", "successor"])
+    found = continued_allocation(positions(spark, "cnpj_fundo ref_month tp_ativo vl_merc_pos_final", filed), links)
+    expected = [(fund if fund == "other" else "m", month, fund, label, 1.0) for fund, month, label, _ in filed]
+    assert_same_rows(found, expected)
+
+
+def test_funds_relaunched_in_the_sample_are_linked_to_their_old_selves(spark, large_sample_dir):
+    relaunched = duck(large_sample_dir).sql(
+        """WITH funds AS (SELECT cnpj_fundo, mode(denom_social) AS title, min(ref_month) AS first_month,
+                                 max(ref_month) AS last_month FROM fund_positions GROUP BY ALL)
+           SELECT earlier.cnpj_fundo, later.cnpj_fundo FROM funds earlier
+           JOIN funds later ON later.title = 'NOVO ' || earlier.title AND later.first_month > earlier.last_month"""
+    )
+    expected = set(relaunched.fetchall())
+    found = {row[:2] for row in rows_of(models.fund_successor_matching(spark, large_sample_dir))}
+    assert len(expected & found) >= 0.9 * len(expected) > 0 and len(found) <= 2 * len(expected)
+
+
 def test_anomalies_and_successors_keep_their_shape_on_any_table(spark, data_dir):
     anomalies = models.allocation_anomalies(spark, data_dir).toPandas().sort_values("place")
     for _, month in anomalies.groupby("ref_month"):
