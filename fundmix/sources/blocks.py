@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, MONTH, VALUE
 from fundmix.functions.amounts import AMOUNT, is_amount
-from fundmix.operators.vocabulary import distinct_labels
-from fundmix.sources.delimited import DISCLOSURE_DIALECT, RECORD_DETAILS, Dialect, csv_chunks, records, zip_chunks
+from fundmix.sources.delimited import (
+    DISCLOSURE_DIALECT,
+    RECORD_DETAILS,
+    Dialect,
+    csv_chunks,
+    header_names,
+    records,
+    zip_chunks,
+)
 
 BLOCK_COUNT = 8
 
@@ -68,8 +75,7 @@ def loose_blocks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT) -> Dat
 
 def source_columns(blocks: DataFrame, leading: Sequence[str] = CORE_COLUMNS) -> list[str]:
     """The ``leading`` names, followed by every other name that occurs in a header."""
-    found = distinct_labels(blocks.select(F.explode("header").alias("name")), "name")
-    return [*leading, *(name for name in found if name not in leading)]
+    return [*leading, *(name for name in header_names(blocks) if name not in leading)]
 
 
 def checked_records(

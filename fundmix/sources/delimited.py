@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fundmix.functions.labels import distinct_names
+from fundmix.operators.vocabulary import distinct_labels
 from fundmix.sources import decoding
 from fundmix.sources.folders import as_files
 from fundmix.sources.ranges import RANGE_BYTES, record_ranges, task_count
@@ -122,30 +123,42 @@ def records(chunks: DataFrame, origin: Sequence[str], columns: Sequence[str], ke
     )
 
 
-def _not_too_long(rows: DataFrame) -> DataFrame:
+def header_names(chunks: DataFrame) -> list[str]:
+    """Every column name that occurs in a header, sorted."""
+    return distinct_labels(chunks.select(F.explode("header").alias("name")), "name")
+
+
+def _scan(chunks: DataFrame, origin: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
+    rows = records(chunks, origin, columns or header_names(chunks))
     return rows.where(F.col("field_count") <= F.col("header_count")).drop("field_count", "header_count", "fields")
 
 
 def scan_csv(
-    spark: SparkSession, source: DataFrame | str, columns: Sequence[str], dialect: Dialect = DISCLOSURE_DIALECT
+    spark: SparkSession,
+    source: DataFrame | str,
+    columns: Sequence[str] | None = None,
+    dialect: Dialect = DISCLOSURE_DIALECT,
 ) -> DataFrame:
     """``file_path`` and the named columns of every '.csv' file in a folder or table of files, as text.
 
-    Short records are padded with nulls. Records with more fields than their header are left out.
+    Without ``columns``, a first pass finds all that there are. Short records are padded with nulls. Records
+    with more fields than their header are left out.
     """
     files = as_files(spark, source, "*.csv").where(F.col("file_path").endswith(".csv"))
-    return _not_too_long(records(csv_chunks(files, dialect), ["file_path"], columns)).drop("record_no")
+    return _scan(csv_chunks(files, dialect), ["file_path"], columns).drop("record_no")
 
 
 def scan_zip_csv(
-    spark: SparkSession, source: DataFrame | str, columns: Sequence[str], dialect: Dialect = DISCLOSURE_DIALECT
+    spark: SparkSession,
+    source: DataFrame | str,
+    columns: Sequence[str] | None = None,
+    dialect: Dialect = DISCLOSURE_DIALECT,
 ) -> DataFrame:
     """Like :func:`scan_csv` for the CSV members of archives, adding ``member_name`` and ``record_no``.
 
-    Unreadable archives give no rows; :func:`unreadable_archives` lists them.
+    An unreadable archive gives no rows but a warning in its task's log; :func:`unreadable_archives` lists them.
     """
-    chunks = zip_chunks(as_files(spark, source, "*.zip"), dialect)
-    return _not_too_long(records(chunks, ["file_path", "member_name"], columns))
+    return _scan(zip_chunks(as_files(spark, source, "*.zip"), dialect), ["file_path", "member_name"], columns)
 
 
 def unreadable_archives(spark: SparkSession, source: DataFrame | str) -> DataFrame:

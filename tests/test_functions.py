@@ -32,6 +32,10 @@ def test_folding_as_a_function_and_as_a_column(spark):
     assert dict(rows_of(labels.select("tp_ativo", standardize_label("tp_ativo")))) == FOLDED | {None: None}
 
 
+def test_a_batch_of_nulls_folds_to_nulls(spark):
+    assert rows_of(positions(spark, "tp_ativo", [(None,)]).select(standardize_label("tp_ativo"))) == [(None,)]
+
+
 @settings(database=None)
 @given(st.text())
 def test_folding_is_stable_and_blind_to_unicode_form(text):

@@ -39,6 +39,12 @@ def test_charset_separator_and_missing_tokens_are_parameters(spark, tmp_path):
     assert rows_of(rows) == [("a.csv", "株;x", "NA", None)]
 
 
+def test_without_a_list_all_columns_are_read(spark):
+    rows = scan_csv(spark, files(spark, {"a.csv": b"B;A.X\n1;2\n", "b.csv": b"C\n3\n"}))
+    assert rows.columns == ["file_path", "a.x", "b", "c"]
+    assert_same_rows(rows, [("a.csv", "2", "1", None), ("b.csv", None, None, "3")])
+
+
 def test_a_very_long_field_is_read_whole(spark):
     long_text = "line\n" * 100_000
     rows = scan_csv(spark, files(spark, {"a.csv": f'A\n"{long_text}"\n'.encode()}), ["A"])
