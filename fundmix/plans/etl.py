@@ -117,9 +117,12 @@ def _run(
     refuse_existing(target, options.names.given(), mode)
     with _sound_blocks(spark, months, source, options) as blocks:
         positions = select_positions(stack_text(blocks, CORE_COLUMNS))
-        with allocation_tables(positions, target, options.names, options.placeholder) as tables:
-            with warehouse.release() as release:
-                (options.target or release).publish(tables.by_name(options.names), mode)
-                if options.extract:
-                    release.replace(EXTRACT, stack_text(blocks, source_columns(blocks)), format="csv")
+        with (
+            allocation_tables(positions, target, options.names, options.placeholder) as tables,
+            warehouse.release() as release,
+        ):
+            # Tables that go to the output folder appear in the same release as the extract.
+            (options.target or release).publish(tables.by_name(options.names), mode)
+            if options.extract:
+                release.replace(EXTRACT, stack_text(blocks, source_columns(blocks)), format="csv")
     return tables.reloaded(target, options.names)
