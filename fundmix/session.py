@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Decoded files are cached between the steps of a job; what spills to disk should be small.
     "spark.rdd.compress": "true",
+    # A micro-batch or a graph pass can need more generated classes than the 100 that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
