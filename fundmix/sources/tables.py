@@ -6,6 +6,10 @@ Declaring their schemas spares every read an inference job and lets them be read
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmix.sources.folders import stream_reader
+from fundmix.storage.filesystem import Folder
+
+# The usual size of a Parquet row group, which is the least that a scan can give to one task.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 _FILES = "file_path string, arrived_at timestamp_ntz, file_bytes binary"
 
@@ -44,14 +48,12 @@ def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ZIP archives, one per row."""
-    archives = read_table(spark, data_dir, "monthly_archives")
-    return _dealt_out(archives, archives)
+    return _dealt_out(read_table(spark, data_dir, "monthly_archives"), data_dir, "monthly_archives")
 
 
 def read_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were delivered unzipped, one per row."""
-    files = read_table(spark, data_dir, "block_files")
-    return _dealt_out(files, files)
+    return _dealt_out(read_table(spark, data_dir, "block_files"), data_dir, "block_files")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -59,13 +61,15 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # A stream wants a folder or a glob. This glob matches the table whether it is a folder or a single file.
     stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _dealt_out(stream, read_table(spark, data_dir, name)) if SCHEMAS[name] == _FILES else stream
+    return _dealt_out(stream, data_dir, name) if SCHEMAS[name] == _FILES else stream
 
 
-def _dealt_out(files: DataFrame, scan: DataFrame) -> DataFrame:
-    """Shuffle files over all cores if, and only if, their table is too small for its ``scan`` to occupy them.
+def _dealt_out(files: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Shuffle files over all cores if, and only if, their table is too small for its scan to occupy them.
 
     Decoding a file costs far more than reading it.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if scan.rdd.getNumPartitions() > cores else files.repartition(cores, "file_path")
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, data_dir).size(f"{name}.parquet") < cores * _ROW_GROUP_BYTES
+    return files.repartition(cores, "file_path") if is_small else files
