@@ -19,12 +19,14 @@ from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
 CHUNK_RECORDS = 4096
+PIECE_BYTES = 2**18
 
 CHUNK_SCHEMA = pa.schema(
     {
@@ -52,13 +54,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def to_chunks(
-    batches: Iterable[pa.RecordBatch], read: Callable[[dict], Iterable[dict]], missing_tokens: Sequence[str]
+    batches: Iterable[pa.RecordBatch], read: Callable, split: Callable, missing_tokens: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Apply ``read`` to each file and pass its chunks on as soon as there are enough records to send."""
+    """Apply one of the ``read_`` functions to each file, and send its chunks on whenever there are enough."""
     pending, weight = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         origin = {name: file.get(name) for name in CHUNK_SCHEMA.names} | {"records": []}
-        for chunk in read(file):
+        for chunk in _read_part(file, read, split) if file.get("parts", 1) > 1 else read(file, split):
             pending.append(origin | chunk)
             weight += 1 + len(pending[-1]["records"])
             if weight >= CHUNK_RECORDS:
@@ -87,6 +89,43 @@ def split_csv(stream: BinaryIO, charset: str, separator: str, chunk_records: int
             record_no += len(records) or 1
 
 
+def line_starts(content: bytes, before: bytes = b"\n") -> tuple[np.ndarray, np.ndarray]:
+    """Where non-empty lines begin in ``content``: those after an even number of quotes, and those after an odd."""
+    codes = np.frombuffer(before + content, np.uint8)
+    after_break = np.flatnonzero(codes[:-1] == ord("\n"))
+    starts = after_break[~np.isin(codes[after_break + 1], list(b"\r\n"))]
+    is_odd = np.searchsorted(np.flatnonzero(codes[1:] == ord('"')), starts) % 2 == 1
+    return starts[~is_odd], starts[is_odd]
+
+
+def _split_piece(header_and_records: bytes, records_before: int, split: Callable) -> Iterator[dict]:
+    for chunk in split(io.BytesIO(header_and_records)):
+        yield chunk | {"first_record_no": records_before + chunk["first_record_no"]}
+
+
+def _read_part(file: dict, read: Callable, split: Callable) -> Iterator[dict]:
+    """The chunks of one ``part`` of a file that several tasks share. The parts take its pieces in turn."""
+
+    def split_own_pieces(stream: BinaryIO) -> Iterator[dict]:
+        for piece, records_before in islice(pieces(stream), file["part"], None, file["parts"]):
+            yield from _split_piece(piece, records_before, split)
+
+    return (chunk for chunk in read(file, split_own_pieces) if "header" in chunk or file["part"] == 0)
+
+
+def pieces(stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[bytes, int]]:
+    """Cut a CSV file between records without parsing it: each piece, header in front, and the records before it."""
+    content, records_before = b"", 0
+    while more := stream.read(piece_bytes):
+        content += more
+        starts, _ = line_starts(content)
+        # The first line is the header, and the last may be unfinished.
+        if len(starts) > 2:
+            yield content[: starts[-1]], records_before
+            content, records_before = content[: starts[1]] + content[starts[-1] :], records_before + len(starts) - 2
+    yield content, records_before
+
+
 def read_loose_file(file: dict, split: Callable) -> Iterator[dict]:
     """The chunks of a CSV file that was delivered unzipped."""
     with open_file(file) as stream:
@@ -99,8 +138,7 @@ def read_range(file: dict, split: Callable) -> Iterator[dict]:
         header = stream.read(file["header_bytes"])
         stream.seek(file["start"])
         content = header + stream.read(file["stop"] - file["start"])
-    for chunk in split(io.BytesIO(content)):
-        yield chunk | {"first_record_no": file["records_before"] + chunk["first_record_no"]}
+    yield from _split_piece(content, file["records_before"], split)
 
 
 def read_archive(file: dict, split: Callable) -> Iterator[dict]:

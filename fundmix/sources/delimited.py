@@ -1,6 +1,6 @@
 """Delimited files of differing layouts, loose or zipped, as rows aligned by column name.
 
-Files are decoded where they are scanned, without a shuffle, into *chunks*: rows that hold a file's
+Files are decoded, as a rule where they are scanned, into *chunks*: rows that hold a file's
 ``header`` and a few thousand of its ``records``. :func:`records` then turns chunks into rows.
 """
 
@@ -44,6 +44,9 @@ MISSING_TOKENS = (
 # What :func:`records` tells about a record besides its named fields.
 RECORD_DETAILS = ("record_no", "field_count", "header_count", "fields")
 
+# Every part of a shared file has to unpack all of it, so more parts than this would gain little.
+_MOST_PARTS = 8
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -53,13 +56,18 @@ class Dialect:
     separator: str = ";"
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
 
+    @property
+    def extends_ascii(self) -> bool:
+        """Whether quotes and line breaks can be found in the bytes, so that a file can be cut undecoded."""
+        return '"\n'.encode(self.charset) == b'"\n'
+
 
 DISCLOSURE_DIALECT = Dialect()
 
 
 def csv_chunks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The chunks of loose CSV files. In a batch, a large file is shared out in ranges of ``range_bytes``."""
-    if "file_uri" not in files.columns or files.isStreaming or '"\n'.encode(dialect.charset) != b'"\n':
+    if "file_uri" not in files.columns or files.isStreaming or not dialect.extends_ascii:
         return _decode(files, decoding.read_loose_file, dialect)
     is_large = F.col("file_uri").isNotNull()
     small = _decode(files.where(~is_large), decoding.read_loose_file, dialect)
@@ -91,16 +99,27 @@ def zip_chunks(
 def _decode(files: DataFrame, read: Callable, dialect: Dialect, headers_only: bool = False) -> DataFrame:
     if "file_uri" not in files.columns:
         files = files.withColumns({"file_size": F.length("file_bytes"), "file_uri": F.lit(None).cast("string")})
+    if "fair_share" in files.columns:
+        files = _dealt_out(files, _MOST_PARTS if dialect.extends_ascii else 1)
     split = partial(
         decoding.split_csv,
         charset=dialect.charset,
         separator=dialect.separator,
         chunk_records=0 if headers_only else decoding.CHUNK_RECORDS,
     )
-    to_chunks = partial(decoding.to_chunks, read=partial(read, split=split), missing_tokens=dialect.missing_tokens)
+    to_chunks = partial(decoding.to_chunks, read=read, split=split, missing_tokens=dialect.missing_tokens)
     return files.mapInArrow(to_chunks, from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True))
 
 
+def _dealt_out(files: DataFrame, most_parts: int) -> DataFrame:
+    """Shuffle files over all cores, sending one that exceeds a core's fair share to several, a ``part`` each."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    shares = F.floor(F.col("file_size") / F.greatest("fair_share", F.lit(decoding.PIECE_BYTES))) + 1
+    counted = files.withColumn("parts", F.least(shares, F.lit(min(cores, most_parts))).cast("int"))
+    parts = counted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return parts.repartitionById(cores, F.pmod(F.hash("file_path"), cores) + F.col("part"))
+
+
 def records(chunks: DataFrame, origin: Sequence[str], columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """One row per record, with the fields under the header names ``columns`` as lower-case text columns.
 

@@ -8,12 +8,11 @@ in which a field that holds a quote is itself quoted.
 
 import sys
 
-import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmix.sources.decoding import open_file
+from fundmix.sources.decoding import line_starts, open_file
 
 RANGE_BYTES = 32 * 2**20
 
@@ -70,10 +69,7 @@ def _census(uri: str, offset: int, size: int) -> dict:
     """The quotes in a range, and the non-empty lines that begin in it if it starts outside or inside quotes."""
     with open_file({"file_uri": uri}) as stream:
         stream.seek(max(offset - 1, 0))
-        content = (stream.read(1) if offset else b"\n") + stream.read(size)
-    previous, current = np.frombuffer(content, np.uint8)[:-1], np.frombuffer(content, np.uint8)[1:]
-    quotes = np.flatnonzero(current == ord('"'))
-    starts = np.flatnonzero((previous == ord("\n")) & (current != ord("\n")) & (current != ord("\r")))
-    quotes_before = np.searchsorted(quotes, starts)
-    lines = [starts[quotes_before % 2 == in_quotes] + offset for in_quotes in (0, 1)]
-    return {"quotes": len(quotes), "lines": [{"count": len(each), "first_starts": each[:2].tolist()} for each in lines]}
+        before, content = stream.read(1) if offset else b"\n", stream.read(size)
+    either_way = line_starts(content, before)
+    lines = [{"count": len(starts), "first_starts": (starts[:2] + offset).tolist()} for starts in either_way]
+    return {"quotes": content.count(b'"'), "lines": lines}

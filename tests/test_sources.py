@@ -1,5 +1,6 @@
 """Reading CSV files and archives from folders: dialects, layouts, large files and damaged ones."""
 
+import io
 import zipfile
 from decimal import Decimal
 
@@ -7,13 +8,19 @@ import pytest
 
 from fundmix.audits.files import block_completeness, column_profile
 from fundmix.sources.blocks import loose_blocks, union_blocks, zipped_blocks
-from fundmix.sources.decoding import CHUNK_RECORDS, UNPACKED_BYTES
+from fundmix.sources.decoding import CHUNK_RECORDS, UNPACKED_BYTES, pieces, split_csv
 from fundmix.sources.delimited import Dialect, csv_chunks, records, scan_csv, scan_zip_csv, unreadable_archives
 from fundmix.sources.deliveries import DeliveryError, read_month, read_year, summarize_deliveries
 from fundmix.sources.folders import read_folder
-from tests.builders import HEADER, archive, blocks, files, write_files, zipped
+from fundmix.sources.tables import read_block_files
+from tests.builders import HEADER, archive, blocks, files, write_files, write_table, zipped
 from tests.compare import assert_same_rows, rows_of
 
+HARD_TO_CUT = {
+    "quoted.csv": b'\nA;"B"\r\n\r\n1;"x\n""y""\n\nz"\r\n"\n2";\xe7\n\n\n3\n"";""""\n4;5;6',
+    "header only.csv": b"A;B\n\n",
+}
+
 
 def test_columns_go_by_name_and_quoting_is_undone(spark, tmp_path):
     contents = {
@@ -71,17 +78,40 @@ def test_files_longer_than_a_chunk_are_numbered_and_counted_as_one(spark):
 
 @pytest.mark.parametrize("range_bytes", [1, 2, 7, 50, 10**6])
 def test_a_large_file_reads_the_same_however_it_is_cut_into_ranges(spark, tmp_path, range_bytes):
-    contents = {
-        "quoted.csv": b'\nA;"B"\r\n\r\n1;"x\n""y""\n\nz"\r\n"\n2";\xe7\n\n\n3\n"";""""\n4;5;6',
-        "header only.csv": b"A;B\n\n",
-    }
-    whole = csv_chunks(files(spark, contents))
-    cut = csv_chunks(read_folder(spark, write_files(tmp_path, contents), inline_bytes=0), range_bytes=range_bytes)
+    whole = csv_chunks(files(spark, HARD_TO_CUT))
+    cut = csv_chunks(read_folder(spark, write_files(tmp_path, HARD_TO_CUT), inline_bytes=0), range_bytes=range_bytes)
     one, other = (records(chunks, ["file_path", "file_size"], ["A", "B"], keep_empty=True) for chunks in (whole, cut))
     assert one.count() == 6
     assert_same_rows(one, other)
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 50, 10**6])
+@pytest.mark.parametrize("content", HARD_TO_CUT.values())
+def test_pieces_hold_each_record_once_under_its_number(content, piece_bytes):
+    def numbered(text: bytes, records_before: int) -> list[tuple]:
+        [chunk] = split_csv(io.BytesIO(text), "latin-1", ";")
+        return [(chunk["header"], *record) for record in enumerate(chunk["records"] or [None], records_before)]
+
+    cut = [record for piece in pieces(io.BytesIO(content), piece_bytes) for record in numbered(*piece)]
+    assert cut == numbered(content, 0)
+
+
+@pytest.mark.parametrize("read", [loose_blocks, zipped_blocks])
+def test_a_file_with_most_records_of_its_table_is_shared_between_tasks(spark, tmp_path, read):
+    size = 150_000
+    contents = blocks(202212, {1: HEADER + "".join(f'\n{number};"two\nlines";X;1' for number in range(1, size + 1))})
+    if read is zipped_blocks:
+        contents = {"cda_fi_202212.zip": zipped(contents, zipfile.ZIP_STORED)}
+    write_table(tmp_path, "block_files", [{"file_path": path, "file_bytes": data} for path, data in contents.items()])
+    chunks = read(read_block_files(spark, str(tmp_path)))
+    rows = records(chunks, [], ["CNPJ_FUNDO"]).where("cnpj_fundo = record_no")
+    placed = rows.selectExpr("record_no", "spark_partition_id() AS task").toPandas()
+    assert sorted(placed["record_no"]) == list(range(1, size + 1))
+    assert placed["task"].value_counts().max() < size / 3
+    [summary] = summarize_deliveries(chunks).collect()
+    assert (summary.total_bytes, summary.empty_blocks) == (sum(map(len, contents.values())), [2, 3, 4, 5, 6, 7, 8])
+
+
 def test_an_archive_too_large_for_memory_is_streamed(spark):
     bulky = zipped({"a.csv": b"A\n1\n", "padding.bin": bytes(UNPACKED_BYTES)})
     assert rows_of(scan_zip_csv(spark, files(spark, {"a.zip": bulky}), ["A"])) == [("a.zip", "a.csv", 1, "1")]
