@@ -70,7 +70,7 @@ class Warehouse(Target):
         return [f"{self.folder.uri}/{table}/{folder}" for folder in self._tables[table].folders]
 
     def stale_folders(self) -> list[str]:
-        """Folders of earlier releases and of writes that were never released. Ask while no job writes."""
+        """The current tables' folders from earlier releases and from failed writes. Ask while no job writes."""
         return [
             f"{self.folder.uri}/{table}/{folder}"
             for table, files in self._tables.items()
