@@ -100,7 +100,7 @@ def _decode(files: DataFrame, read: Callable, dialect: Dialect, headers_only: bo
     if "file_uri" not in files.columns:
         files = files.withColumns({"file_size": F.length("file_bytes"), "file_uri": F.lit(None).cast("string")})
     if "fair_share" in files.columns:
-        files = _dealt_out(files, _MOST_PARTS if dialect.extends_ascii else 1)
+        files = _dealt_out(files, _MOST_PARTS if dialect.extends_ascii and not headers_only else 1)
     split = partial(
         decoding.split_csv,
         charset=dialect.charset,
