@@ -42,11 +42,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all, by writing a draft and renaming it."""
         draft, path = self._at(f"{name}.{uuid.uuid4().hex}.draft"), self._at(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(path) or not self._system.rename(draft, path):

@@ -7,9 +7,10 @@ discarded itself is left to the folder's retention policy.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from contextvars import ContextVar
+from functools import cached_property, wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from fundmix.storage.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[list["Saved"]] = ContextVar("scratch tables of the innermost scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors reach. Only a local session may go without the setting."""
@@ -53,6 +56,7 @@ class Saved:
         path = f"{self._parent}/{self._name}"
         self._observation = Observation()
         measures = [measure.alias(name) for name, measure in {"count": F.count("*"), **metrics}.items()]
+        _open_scope.get([]).append(self)
         frame.observe(self._observation, *measures).write.parquet(path)
         self.rows: DataFrame = self._spark.read.schema(frame.schema).parquet(path)
 
@@ -75,6 +79,33 @@ class Saved:
         return successor
 
 
+@contextmanager
+def scratch_scope() -> Iterator[list[Saved]]:
+    """Discard the tables saved inside a block when it ends, well or not. Yields the list of them."""
+    tables: list[Saved] = []
+    token = _open_scope.set(tables)
+    try:
+        yield tables
+    finally:
+        _open_scope.reset(token)
+        for table in tables:
+            table.discard()
+
+
+def self_cleaning(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of several steps save its result, and leave no other scratch table behind."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with scratch_scope() as steps:
+            result = Saved(job(*arguments, **options))
+            steps.remove(result)
+        _open_scope.get([]).append(result)
+        return result.rows
+
+    return run
+
+
 def frozen(frame: DataFrame) -> DataFrame:
     """A reliable checkpoint: unlike a :class:`Saved` table it keeps its partitions and their row order."""
     spark = frame.sparkSession
