@@ -57,6 +57,8 @@ _MARKUP = re.compile(
 )
 _UNSHOWN_END = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for tag in _UNSHOWN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
 PATH_SIZE, WORD_SIZE = 256, 32
@@ -126,7 +128,7 @@ class _Reader:
         self.pieces, self.linked = [], 0
 
     def text(self, raw: str) -> None:
-        self.pieces.append(html.unescape(raw))
+        self.pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
         if self.open_tags["a"]:
             self.linked += len(self.pieces[-1])
 
