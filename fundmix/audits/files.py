@@ -8,6 +8,7 @@ from fundmix.functions.amounts import total
 from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.vocabulary import months_in
 from fundmix.sources.blocks import (
+    AMOUNT_ONLY,
     BLOCK_COUNT,
     all_blocks,
     block_files,
@@ -31,7 +32,7 @@ def block_completeness(files: DataFrame) -> DataFrame:
     months = F.lit(months_in(block_files(files))).cast("array<int>")
     figures = F.struct("missing_blocks", "empty_blocks", "good_records", "bad_records", "total_bytes")
     expected = (
-        summarize_deliveries(loose_blocks(files))
+        summarize_deliveries(loose_blocks(files, columns=AMOUNT_ONLY))
         .groupBy(F.col("delivery").alias("folder"))
         .agg(F.map_from_entries(F.collect_list(F.struct(MONTH, figures))).alias("by_month"))
         .withColumn(MONTH, F.explode(months))
@@ -105,7 +106,7 @@ def column_profile(archives: DataFrame) -> DataFrame:
 
 def bad_record_report(files: DataFrame) -> DataFrame:
     """File, number and ``problem`` of each malformed record in loose block files, for the sender to fix."""
-    rows = checked_records(loose_blocks(files), ["file_path"], [VALUE.upper()])
+    rows = checked_records(loose_blocks(files, columns=AMOUNT_ONLY), ["file_path"], AMOUNT_ONLY)
     return drop_null_keys(rows, ["problem"]).select(
         "file_path", "record_no", "problem", "field_count", "header_count", F.col(VALUE).alias("raw_amount")
     )

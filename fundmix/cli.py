@@ -15,10 +15,11 @@ from fundmix.queries import all_queries
 from fundmix.session import get_session
 from fundmix.sources.blocks import ARCHIVE_NAMES
 from fundmix.sources.delimited import Dialect
-from fundmix.sources.deliveries import DeliveryError
 from fundmix.sources.folders import stream_folder
 from fundmix.storage.catalog import Catalog
 from fundmix.storage.database import Database
+from fundmix.storage.directory import Directory
+from fundmix.storage.refusals import RefusalError
 from fundmix.storage.target import NoSuchTableError, TableExistsError, Target
 from fundmix.storage.warehouse import Warehouse
 from fundmix.streaming.deliveries import ingest_archives
@@ -45,11 +46,10 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write the long or the wide report over the published tables, as CSV in fund order."""
-    warehouse = Warehouse(spark, args.output)
+    directory = Directory(spark, args.output)
     report_of = publish.long_report_of if args.layout == "long" else publish.wide_report_of
-    report = report_of(_target(spark, args) or warehouse, publish.TableNames(*args.tables))
-    with warehouse.release() as release:
-        release.replace(f"report_{args.layout}", report, format="csv")
+    report = report_of(_target(spark, args) or directory, publish.TableNames(*args.tables))
+    directory.replace_csv(f"report_{args.layout}", report)
     _tables(spark, args)
 
 
@@ -77,15 +77,15 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a folder of input tables, and publish its result under its name."""
-    Warehouse(spark, args.output).publish({args.name: all_queries()[args.name](spark, args.data)}, "overwrite")
+    Directory(spark, args.output).publish({args.name: all_queries()[args.name](spark, args.data)}, "overwrite")
     _tables(spark, args)
 
 
 def _tables(spark: SparkSession, args: Namespace) -> None:
     """Show the folders that hold the current files of each table."""
     warehouse = Warehouse(spark, args.output)
-    for table in warehouse.tables():
-        for location in warehouse.locations(table):
+    for table in (name for name in warehouse.folder.children() if not name.startswith("_")):
+        for location in warehouse.locations(table) if warehouse.has(table) else [(warehouse.folder / table).uri]:
             print(f"{table}\t{location}")
 
 
@@ -116,6 +116,7 @@ def _etl_options(spark: SparkSession, args: Namespace) -> etl.EtlOptions:
         placeholder=None if args.keep_missing_names else etl.DEFAULT_OPTIONS.placeholder,
         target=_target(spark, args),
         extract=not args.no_extract,
+        validate=args.validate,
     )
 
 
@@ -133,6 +134,7 @@ def _parser() -> ArgumentParser:
     publishing.add_argument("--mode", choices=["error", "overwrite"], default="error", help="if the tables exist")
     publishing.add_argument("--keep-missing-names", action="store_true", help="use no placeholder name")
     publishing.add_argument("--no-extract", action="store_true", help="skip the consolidated CSV")
+    publishing.add_argument("--validate", action="store_true", help="write nothing if the tables would break their keys")
 
     parser = ArgumentParser(prog="fundmix", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -168,7 +170,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(SparkSession.getActiveSession() or get_session(), args)
-    except (DeliveryError, TableExistsError, NoSuchTableError) as error:
+    except (RefusalError, TableExistsError, NoSuchTableError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

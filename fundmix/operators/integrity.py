@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import FUND_ID, NAME
+from fundmix.storage.refusals import RefusalError
 
+PRIMARY_KEY = "primary key"
 
-class KeyViolationError(Exception):
+
+class KeyViolationError(RefusalError):
     """Tables that were about to be published break their primary or foreign keys."""
 
 
@@ -30,10 +33,9 @@ def check_foreign_keys(directory: DataFrame, tables: Mapping[str, DataFrame]) ->
     return listed.join(directory, FUND_ID, "anti").select("table_name", FUND_ID, "orphan_rows")
 
 
-def require_keys(directory: DataFrame, tables: Mapping[str, DataFrame], examples: int = 10) -> None:
-    """Raise, naming some of the offending funds, unless the primary key and all foreign keys hold."""
-    repeated = check_primary_key(directory).select(F.lit("primary key").alias("key"), FUND_ID)
+def require_keys(directory: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    """Raise a :class:`KeyViolationError` unless all keys hold. Its report has each ``key`` and offending fund."""
+    repeated = check_primary_key(directory).select(F.lit(PRIMARY_KEY).alias("key"), FUND_ID)
     orphans = check_foreign_keys(directory, tables).select(F.concat(F.lit("foreign key of "), "table_name"), FUND_ID)
-    broken = repeated.union(orphans).orderBy("key", FUND_ID).limit(examples).collect()
-    if broken:
-        raise KeyViolationError("; ".join(f"fund {fund!r} breaks the {key}" for key, fund in broken))
+    line = F.format_string("fund '%s' breaks the %s", FUND_ID, "key")
+    KeyViolationError.raise_for(repeated.union(orphans), "The tables break their keys", ["key", FUND_ID], line)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from fundmix.columns import MONTH
 from fundmix.operators.allocation import allocation
 from fundmix.operators.vocabulary import months_in
-from fundmix.sources.blocks import ARCHIVE_NAMES, monthly_archives, union_blocks
+from fundmix.sources.blocks import ARCHIVE_NAMES, CORE_COLUMNS, monthly_archives, union_blocks
 from fundmix.sources.deliveries import blocks_of_months, delivery_problems, summarize_deliveries
 from fundmix.sources.folders import as_files
-from fundmix.storage.scratch import cached
+from fundmix.storage.scratch import Saved, scratch_scope
 from fundmix.storage.warehouse import Warehouse
 
 HISTORY = "allocation_history"
@@ -41,7 +41,9 @@ def rebuild_months(source: DataFrame | str, warehouse: Warehouse, months: list[i
     'failed', with the offending files, and the other months go on.
     """
     spark = warehouse.spark
-    with cached(blocks_of_months(spark, source, months)) as blocks, cached(summarize_deliveries(blocks)) as deliveries:
+    with scratch_scope():
+        blocks = Saved(blocks_of_months(spark, source, months, columns=CORE_COLUMNS)).rows
+        deliveries = Saved(summarize_deliveries(blocks)).rows
         problems = delivery_problems(deliveries)
         done = sorted(set(months_in(deliveries)) - set(months_in(problems)))
         statuses = ["done" if month in done else "failed" for month in months]

@@ -4,21 +4,22 @@ Nothing is written until every delivery has been found readable, complete and fr
 because a block that is missing would silently understate fund totals.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmix.functions.months import months_of
-from fundmix.operators.positions import MISSING_NAME, select_positions
+from fundmix.operators.integrity import require_keys
+from fundmix.operators.positions import MISSING_NAME
 from fundmix.plans.publish import TABLE_NAMES, TableNames, Tables, allocation_tables
-from fundmix.sources.blocks import CORE_COLUMNS, source_columns, stack_text
-from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect
+from fundmix.sources.blocks import CORE_COLUMNS, stack_text, union_blocks
+from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect, header_names
 from fundmix.sources.deliveries import blocks_of_months, require_sound
-from fundmix.storage.scratch import cached
-from fundmix.storage.target import Mode, Target, refuse_existing
-from fundmix.storage.warehouse import Warehouse
+from fundmix.storage.directory import Directory
+from fundmix.storage.scratch import Saved, scratch_scope
+from fundmix.storage.target import Mode, Target, refuse_existing, side_by_side
 
 EXTRACT = "consolidated"
 
@@ -38,11 +39,14 @@ class EtlOptions:
     """What the directory shows for a missing name; None leaves such rows out of it."""
 
     target: Target | None = None
-    """A catalog or database for the three tables; by default they go to the output folder."""
+    """A warehouse, catalog or database for the three tables; by default they go to the output folder."""
 
     extract: bool = True
     """Whether to write the consolidated CSV."""
 
+    validate: bool = False
+    """Whether to refuse the run, before anything is written, if the tables would break their keys."""
+
 
 DEFAULT_OPTIONS = EtlOptions()
 
@@ -58,7 +62,7 @@ def run_monthly(
 ) -> Tables:
     """Publish one month from ``source``, a folder or a table of files, and return the reloaded tables.
 
-    The extract in the ``output`` folder is always replaced; the tables only if ``mode`` is 'overwrite'.
+    The extract, ``OUTPUT/consolidated``, is always replaced; the tables only if ``mode`` is 'overwrite'.
     """
     return _run(spark, months_of(year, month), source, output, mode, options)
 
@@ -81,48 +85,43 @@ def export_consolidated(
     source: DataFrame | str,
     output: str,
     options: EtlOptions = DEFAULT_OPTIONS,
-    leading: Sequence[str] = CORE_COLUMNS,
 ) -> DataFrame:
-    """Replace only the consolidated extract in ``output``, and return it as read back.
-
-    The ``leading`` columns come first, and are there even if no file has them.
-    """
-    warehouse = Warehouse(spark, output)
-    with _sound_blocks(spark, months, source, options) as blocks:
-        write_consolidated_csv(stack_text(blocks, source_columns(blocks, leading)), warehouse)
-    return warehouse.read(EXTRACT)
+    """Replace only the consolidated extract in ``output``, and return it as read back."""
+    directory = Directory(spark, output)
+    with scratch_scope():
+        _write_extract(_sound_blocks(spark, months, source, options, None), directory)
+    return directory.read_csv(EXTRACT)
 
 
-def write_consolidated_csv(rows: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the extract by these rows, as comma-separated UTF-8 files with a header."""
-    with warehouse.release() as release:
-        release.replace(EXTRACT, rows, format="csv")
+def _write_extract(blocks: DataFrame, directory: Directory) -> None:
+    """Every delivered column under its own header name, those that the allocation needs first."""
+    names = header_names(blocks)
+    ordered = [name for name in CORE_COLUMNS if name in names] + [name for name in names if name not in CORE_COLUMNS]
+    directory.replace_csv(EXTRACT, stack_text(blocks, ordered))
 
 
-@contextmanager
 def _sound_blocks(
-    spark: SparkSession, months: Sequence[int], source: DataFrame | str, options: EtlOptions
-) -> Iterator[DataFrame]:
-    """The checked block chunks of some months, decoded once for the check and all that follows."""
-    with cached(blocks_of_months(spark, source, months, options.zipped, options.dialect)) as blocks:
-        require_sound(blocks, months)
-        yield blocks
+    spark: SparkSession, months: Sequence[int], source: DataFrame | str, options: EtlOptions, columns: Sequence | None
+) -> DataFrame:
+    """The checked block chunks of some months, decoded once into a scratch table."""
+    blocks = Saved(blocks_of_months(spark, source, months, options.zipped, options.dialect, columns)).rows
+    require_sound(blocks, months)
+    return blocks
 
 
 def _run(
     spark: SparkSession, months: list[int], source: DataFrame | str, output: str, mode: Mode, options: EtlOptions
 ) -> Tables:
-    warehouse = Warehouse(spark, output)
-    target = options.target or warehouse
-    refuse_existing(target, options.names.given(), mode)
-    with _sound_blocks(spark, months, source, options) as blocks:
-        positions = select_positions(stack_text(blocks, CORE_COLUMNS))
-        with (
-            allocation_tables(positions, target, options.names, options.placeholder) as tables,
-            warehouse.release() as release,
-        ):
-            # Tables that go to the output folder appear in the same release as the extract.
-            (options.target or release).publish(tables.by_name(options.names), mode)
-            if options.extract:
-                release.replace(EXTRACT, stack_text(blocks, source_columns(blocks)), format="csv")
-    return tables.reloaded(target, options.names)
+    directory = Directory(spark, output)
+    target, names = options.target or directory, options.names
+    refuse_existing(target, names.given(), mode)
+    if EXTRACT in names:
+        raise ValueError(f"{EXTRACT!r} names the extract, and cannot name a table")
+    with scratch_scope():
+        blocks = _sound_blocks(spark, months, source, options, None if options.extract else CORE_COLUMNS)
+        with allocation_tables(union_blocks(blocks), target, names, options.placeholder) as tables:
+            if options.validate:
+                require_keys(tables.directory, tables.by_name(TableNames(None, names.long or "shares", names.matrix)))
+            writes = [lambda: target.publish(tables.by_name(names), mode), lambda: _write_extract(blocks, directory)]
+            side_by_side(spark, call, writes if options.extract else writes[:1])
+    return tables.reloaded(target, names)

@@ -10,6 +10,7 @@ from fundmix.sources.blocks import (
     checked_records,
     is_good,
     monthly_archives,
+    of_complete_archives,
     source_columns,
     union_blocks,
     zipped_blocks,
@@ -45,8 +46,8 @@ def take_in(source: DataFrame | str, release: Release) -> DataFrame:
     committed along with the ledger, so no archive is ever loaded twice. One that is unreadable or lacks a
     block is rejected whole, and is looked at again if it comes back.
     """
-    blocks = release.shared(zipped_blocks(_not_loaded(source, release)))
-    accepted = blocks.where(F.array_size("missing_members") == 0)
+    blocks = release.staged(zipped_blocks(_not_loaded(source, release)))
+    accepted = of_complete_archives(blocks)
     release.upsert(LEDGER, _ledger_rows(blocks), ["file_path"])
     release.append(QUARANTINE, checked_records(accepted, _ORIGIN).where(~is_good()).hint("rebalance"))
     return accepted

@@ -58,7 +58,8 @@ FROM (SELECT ref_month, block_no, {sql.fields(*map(str.lower, KNOWN_COLUMNS))}
 
 def union_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good records of all loose block files as one typed table."""
-    return blocks.union_blocks(blocks.loose_blocks(read_block_files(spark, data_dir)), KNOWN_COLUMNS)
+    chunks = blocks.loose_blocks(read_block_files(spark, data_dir), columns=KNOWN_COLUMNS)
+    return blocks.union_blocks(chunks, KNOWN_COLUMNS)
 
 
 def read_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from fundmix.columns import BLOCK, MONTH, VALUE
 from fundmix.functions.amounts import AMOUNT, is_amount
 from fundmix.sources.delimited import (
     DISCLOSURE_DIALECT,
-    RECORD_DETAILS,
     Dialect,
     csv_chunks,
     header_names,
     records,
+    without_details,
     zip_chunks,
 )
 
@@ -26,6 +26,9 @@ BLOCK_COUNT = 8
 # Header names of the columns that the allocation needs.
 CORE_COLUMNS = ("CNPJ_FUNDO", "DENOM_SOCIAL", "TP_ATIVO", "VL_MERC_POS_FINAL")
 
+# The one column that checking a record needs.
+AMOUNT_ONLY = ("VL_MERC_POS_FINAL",)
+
 ARCHIVE_NAMES = "cda_fi_*.zip"
 
 _ARCHIVE = r"(?:\A|/)cda_fi_([0-9]{6})\.zip\z"
@@ -61,16 +64,36 @@ def block_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").rlike(_BLOCK_FILE)).withColumns(numbers)
 
 
-def zipped_blocks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT, headers_only: bool = False) -> DataFrame:
-    """Chunks of the block members of archives, with ``delivery``, ``ref_month`` and ``block_no``."""
+def zipped_blocks(
+    files: DataFrame,
+    dialect: Dialect = DISCLOSURE_DIALECT,
+    columns: Sequence[str] | None = None,
+    headers_only: bool = False,
+) -> DataFrame:
+    """Chunks of the block members of archives, with ``delivery``, ``ref_month`` and ``block_no``.
+
+    If ``columns`` are named, only they and the amount are decoded.
+    """
     names = F.transform(all_blocks(), lambda block: block_file_name(block, F.col(MONTH)))
-    chunks = monthly_archives(zip_chunks(monthly_archives(files), dialect, names, headers_only))
+    chunks = monthly_archives(zip_chunks(monthly_archives(files), dialect, _with_amount(columns), headers_only, names))
     return chunks.withColumns({BLOCK: _number_in("member_name", _BLOCK_FILE, 1), "delivery": F.col("file_path")})
 
 
-def loose_blocks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT) -> DataFrame:
+def loose_blocks(
+    files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT, columns: Sequence[str] | None = None
+) -> DataFrame:
     """Chunks of unzipped block files, with the same columns; a ``delivery`` is named by its folder."""
-    return block_files(csv_chunks(block_files(files), dialect)).withColumn("delivery", folder_of("file_path"))
+    chunks = csv_chunks(block_files(files), dialect, _with_amount(columns))
+    return block_files(chunks).withColumn("delivery", folder_of("file_path"))
+
+
+def _with_amount(columns: Sequence[str] | None) -> list[str] | None:
+    return None if columns is None else list(dict.fromkeys([*columns, *AMOUNT_ONLY]))
+
+
+def of_complete_archives(blocks: DataFrame) -> DataFrame:
+    """The chunks of the archives that are readable and have all their blocks."""
+    return blocks.where(F.array_size("missing_members") == 0)
 
 
 def source_columns(blocks: DataFrame, leading: Sequence[str] = CORE_COLUMNS) -> list[str]:
@@ -98,8 +121,8 @@ def is_good() -> Column:
 
 
 def stack_text(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All records as they were written, aligned by column name, with their month and block."""
-    return records(blocks, [MONTH, BLOCK], columns).drop(*RECORD_DETAILS)
+    """All records as they were written, under the header's own names, with their month and block."""
+    return without_details(records(blocks, [MONTH, BLOCK], columns), [MONTH, BLOCK], columns)
 
 
 def union_blocks(
@@ -108,4 +131,4 @@ def union_blocks(
     """The good records as positions, aligned by column name: the amount a number, all else text."""
     good = checked_records(blocks, origin, columns).where(is_good())
     typed = good.withColumn(VALUE, F.col(VALUE).try_cast(AMOUNT))
-    return typed.drop(*RECORD_DETAILS, "problem")
+    return without_details(typed, origin, map(str.lower, columns))

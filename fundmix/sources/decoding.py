@@ -2,8 +2,8 @@
 
 Spark's CSV reader cannot look into a ZIP archive or a binary column, binds the files of one scan by
 position although their headers differ, and tells neither a record's number nor how many fields it had.
-These functions run inside tasks and stream each file out in *chunks* of a bounded number of records.
-Finding columns by name, validation and types are left to Spark expressions.
+These functions run inside tasks and stream each file out in *chunks* of bounded size. Validation and types
+are left to Spark expressions.
 """
 
 import csv
@@ -15,7 +15,6 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -25,8 +24,8 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
-CHUNK_RECORDS = 4096
-PIECE_BYTES = 2**18
+# Chunks are sent on once they hold this many records.
+BATCH_RECORDS = 4096
 
 CHUNK_SCHEMA = pa.schema(
     {
@@ -39,6 +38,8 @@ CHUNK_SCHEMA = pa.schema(
         "error": pa.string(),
         "header": pa.list_(pa.string()),
         "first_record_no": pa.int64(),
+        "columns": pa.list_(pa.string()),
+        "field_counts": pa.list_(pa.int32()),
         "records": pa.list_(pa.list_(pa.string())),
     }
 )
@@ -48,22 +49,28 @@ UNPACKED_BYTES = 64 * 2**20
 
 # The ways in which unpacking a damaged, encrypted or unusually compressed archive fails.
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OverflowError, RuntimeError)
+_DAMAGE += (OSError, ValueError)
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class StorageError(Exception):
+    """The storage failed. That says nothing about the file, so the task must fail and be tried again."""
+
+
 def to_chunks(
     batches: Iterable[pa.RecordBatch], read: Callable, split: Callable, missing_tokens: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """Apply one of the ``read_`` functions to each file, and send its chunks on whenever there are enough."""
-    pending, weight = [], 0
+    pending, weight, nothing = [], 0, np.zeros(0, np.int64)
+    no_records = {"field_counts": nothing, "widths": nothing, "fields": pa.array([], pa.string())}
     for file in (file for batch in batches for file in batch.to_pylist()):
-        origin = {name: file.get(name) for name in CHUNK_SCHEMA.names} | {"records": []}
-        for chunk in _read_part(file, read, split) if file.get("parts", 1) > 1 else read(file, split):
+        origin = {name: file.get(name) for name in CHUNK_SCHEMA.names} | no_records
+        for chunk in read(file, split):
             pending.append(origin | chunk)
-            weight += 1 + len(pending[-1]["records"])
-            if weight >= CHUNK_RECORDS:
+            weight += 1 + len(pending[-1]["widths"])
+            if weight >= BATCH_RECORDS:
                 yield _as_batch(pending, missing_tokens)
                 pending, weight = [], 0
     if pending:
@@ -71,59 +78,15 @@ def to_chunks(
 
 
 def _as_batch(chunks: list[dict], missing_tokens: Sequence[str]) -> pa.RecordBatch:
-    *origin, records = pa.RecordBatch.from_pylist(chunks, CHUNK_SCHEMA).columns
-    fields = records.values.values
-    values = pc.if_else(pc.is_in(fields, pa.array(missing_tokens, pa.string())), None, fields)
-    records = pa.ListArray.from_arrays(records.offsets, pa.ListArray.from_arrays(records.values.offsets, values))
-    return pa.RecordBatch.from_arrays([*origin, records], schema=CHUNK_SCHEMA)
-
-
-def split_csv(stream: BinaryIO, charset: str, separator: str, chunk_records: int = CHUNK_RECORDS) -> Iterator[dict]:
-    """The chunks of one CSV file: at least one, so that a file without records still shows its header."""
-    csv.field_size_limit(2**31 - 1)
-    with io.TextIOWrapper(stream, charset, newline="") as text:
-        lines = filter(None, csv.reader(text, delimiter=separator))
-        header, record_no = next(lines, []), 1
-        while (records := list(islice(lines, chunk_records))) or record_no == 1:
-            yield {"header": header, "first_record_no": record_no, "records": records}
-            record_no += len(records) or 1
-
-
-def line_starts(content: bytes, before: bytes = b"\n") -> tuple[np.ndarray, np.ndarray]:
-    """Where non-empty lines begin in ``content``: those after an even number of quotes, and those after an odd."""
-    codes = np.frombuffer(before + content, np.uint8)
-    after_break = np.flatnonzero(codes[:-1] == ord("\n"))
-    starts = after_break[~np.isin(codes[after_break + 1], list(b"\r\n"))]
-    is_odd = np.searchsorted(np.flatnonzero(codes[1:] == ord('"')), starts) % 2 == 1
-    return starts[~is_odd], starts[is_odd]
-
-
-def _split_piece(header_and_records: bytes, records_before: int, split: Callable) -> Iterator[dict]:
-    for chunk in split(io.BytesIO(header_and_records)):
-        yield chunk | {"first_record_no": records_before + chunk["first_record_no"]}
-
-
-def _read_part(file: dict, read: Callable, split: Callable) -> Iterator[dict]:
-    """The chunks of one ``part`` of a file that several tasks share. The parts take its pieces in turn."""
-
-    def split_own_pieces(stream: BinaryIO) -> Iterator[dict]:
-        for piece, records_before in islice(pieces(stream), file["part"], None, file["parts"]):
-            yield from _split_piece(piece, records_before, split)
-
-    return (chunk for chunk in read(file, split_own_pieces) if "header" in chunk or file["part"] == 0)
+    def lists(lengths: Sequence[int], values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
-
-def pieces(stream: BinaryIO, piece_bytes: int = PIECE_BYTES) -> Iterator[tuple[bytes, int]]:
-    """Cut a CSV file between records without parsing it: each piece, header in front, and the records before it."""
-    content, records_before = b"", 0
-    while more := stream.read(piece_bytes):
-        content += more
-        starts, _ = line_starts(content)
-        # The first line is the header, and the last may be unfinished.
-        if len(starts) > 2:
-            yield content[: starts[-1]], records_before
-            content, records_before = content[: starts[1]] + content[starts[-1] :], records_before + len(starts) - 2
-    yield content, records_before
+    fields, sizes = pa.concat_arrays([chunk["fields"] for chunk in chunks]), [len(chunk["widths"]) for chunk in chunks]
+    counts, widths = (np.concatenate([chunk[name] for chunk in chunks]) for name in ("field_counts", "widths"))
+    values = pc.if_else(pc.is_in(fields, pa.array(missing_tokens, pa.string())), None, fields)
+    origin = [pa.array([chunk[field.name] for chunk in chunks], field.type) for field in list(CHUNK_SCHEMA)[:-2]]
+    content = lists(sizes, pa.array(counts, pa.int32())), lists(sizes, lists(widths, values))
+    return pa.RecordBatch.from_arrays([*origin, *content], schema=CHUNK_SCHEMA)
 
 
 def read_loose_file(file: dict, split: Callable) -> Iterator[dict]:
@@ -133,12 +96,19 @@ def read_loose_file(file: dict, split: Callable) -> Iterator[dict]:
 
 
 def read_range(file: dict, split: Callable) -> Iterator[dict]:
-    """The chunks of the whole records from byte ``start`` to ``stop`` of a loose file."""
+    """The chunks of the whole records from byte ``start`` to ``stop`` of a loose file.
+
+    A stray quote would have misplaced the bounds of all later ranges, so here it is an error.
+    """
     with open_file(file) as stream:
         header = stream.read(file["header_bytes"])
         stream.seek(file["start"])
         content = header + stream.read(file["stop"] - file["start"])
-    yield from _split_piece(content, file["records_before"], split)
+    try:
+        for chunk in split(io.BytesIO(content), lenient=False):
+            yield chunk | {"first_record_no": file["records_before"] + chunk["first_record_no"]}
+    except csv.Error as error:
+        raise ValueError(f"{file['file_path']} cannot be cut into ranges: after byte {file['start']}, {error}") from None
 
 
 def read_archive(file: dict, split: Callable) -> Iterator[dict]:
@@ -147,13 +117,11 @@ def read_archive(file: dict, split: Callable) -> Iterator[dict]:
     A first row without a member stands for the archive itself. If any member cannot be unpacked, that row
     has an ``error`` and is the only one.
     """
-    # An I/O error on a remote file says nothing about the archive; it must fail the task, to be retried.
-    damage = _DAMAGE + ((UnicodeError,) if file["file_uri"] else (OSError, ValueError))
     with open_file(file) as stream:
         try:
             archive = zipfile.ZipFile(stream)
             open_member = _unpack(archive)
-        except damage as error:
+        except _DAMAGE as error:
             logging.getLogger(__name__).warning("Unreadable archive %s: %r", file["file_path"], error)
             yield {"error": str(error) or type(error).__name__}
             return
@@ -179,8 +147,37 @@ def open_file(file: dict) -> BinaryIO:
     """The content of a file, whether it came in its row or stayed in storage."""
     if file["file_uri"] is None:
         return io.BytesIO(file["file_bytes"])
-    system, path = fs.FileSystem.from_uri(quote(file["file_uri"].replace("s3a://", "s3://", 1), safe=":/@"))
-    return io.BufferedReader(system.open_input_file(path), 2**20)
+    return io.BufferedReader(_StoredFile(file["file_uri"]), 2**20)
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in storage that takes senseless offsets as bytes in memory do, and tells storage errors apart."""
+
+    def __init__(self, uri: str):
+        system, path = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+        self._uri, self._file, self._position = uri, system.open_input_file(path), 0
+        self._size = self._file.size()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if offset < 0 and whence == io.SEEK_SET:
+            raise ValueError(f"negative seek value {offset}")
+        self._position = max((0, self._position, self._size)[whence] + offset, 0)
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            content = self._file.read_at(len(buffer), self._position) if self._position < self._size else b""
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(f"{self._uri} could not be read") from error
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
 
 
 def _unpack(archive: zipfile.ZipFile) -> Callable[[str], BinaryIO]:

@@ -1,10 +1,11 @@
 """Delimited files of differing layouts, loose or zipped, as rows aligned by column name.
 
 Files are decoded, as a rule where they are scanned, into *chunks*: rows that hold a file's
-``header`` and a few thousand of its ``records``. :func:`records` then turns chunks into rows.
+``header`` and a few thousand of its ``records``, with their ``field_counts``. A record has the fields that
+``columns`` names: those asked for, or else all. :func:`records` then turns chunks into rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,6 +18,7 @@ from fundmix.operators.vocabulary import distinct_labels
 from fundmix.sources import decoding
 from fundmix.sources.folders import as_files
 from fundmix.sources.ranges import RANGE_BYTES, record_ranges, task_count
+from fundmix.sources.splitting import split_csv
 
 # Whole fields that mean "no value" in any column; the same as pandas assumes when it reads CSV.
 MISSING_TOKENS = (
@@ -44,9 +46,6 @@ MISSING_TOKENS = (
 # What :func:`records` tells about a record besides its named fields.
 RECORD_DETAILS = ("record_no", "field_count", "header_count", "fields")
 
-# Every part of a shared file has to unpack all of it, so more parts than this would gain little.
-_MOST_PARTS = 8
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -59,97 +58,104 @@ class Dialect:
     @property
     def extends_ascii(self) -> bool:
         """Whether quotes and line breaks can be found in the bytes, so that a file can be cut undecoded."""
-        return '"\n'.encode(self.charset) == b'"\n'
+        return '"\n'.encode(self.charset) == b'"\n' and self.separator.isascii()
 
 
 DISCLOSURE_DIALECT = Dialect()
 
 
-def csv_chunks(files: DataFrame, dialect: Dialect = DISCLOSURE_DIALECT, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def csv_chunks(
+    files: DataFrame,
+    dialect: Dialect = DISCLOSURE_DIALECT,
+    columns: Sequence[str] | None = None,
+    headers_only: bool = False,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
     """The chunks of loose CSV files. In a batch, a large file is shared out in ranges of ``range_bytes``."""
-    if "file_uri" not in files.columns or files.isStreaming or not dialect.extends_ascii:
-        return _decode(files, decoding.read_loose_file, dialect)
+    decode = partial(_decode, dialect=dialect, columns=columns, headers_only=headers_only)
+    if headers_only or "file_uri" not in files.columns or files.isStreaming or not dialect.extends_ascii:
+        return decode(files, decoding.read_loose_file)
     is_large = F.col("file_uri").isNotNull()
-    small = _decode(files.where(~is_large), decoding.read_loose_file, dialect)
-    return small.unionByName(_decode(record_ranges(files.where(is_large), range_bytes), decoding.read_range, dialect))
+    small = decode(files.where(~is_large), decoding.read_loose_file)
+    return small.unionByName(decode(record_ranges(files.where(is_large), range_bytes), decoding.read_range))
 
 
 def zip_chunks(
     archives: DataFrame,
     dialect: Dialect = DISCLOSURE_DIALECT,
-    members: Column | None = None,
+    columns: Sequence[str] | None = None,
     headers_only: bool = False,
+    members: Column | None = None,
 ) -> DataFrame:
     """The chunks of the named ``members`` of each archive, by default of all whose name ends in '.csv'.
 
     Each archive also gives one row without a ``member_name``. If it is unreadable, that row has the
     ``error`` and is its only one. All rows of an archive list its ``missing_members``.
     """
+    decode = partial(_decode, dialect=dialect, columns=columns, headers_only=headers_only)
     wanted = archives.withColumn("wanted_members", F.lit(members).cast("array<string>"))
     if headers_only or "file_uri" not in archives.columns:
-        return _decode(wanted, decoding.read_archive, dialect, headers_only)
+        return decode(wanted, decoding.read_archive)
     is_large = F.col("file_uri").isNotNull()
-    small = _decode(wanted.where(~is_large), decoding.read_archive, dialect)
+    small = decode(wanted.where(~is_large), decoding.read_archive)
     # A large archive is first only checked and listed, so that its members can go to different tasks.
-    listed = _decode(wanted.where(is_large), decoding.read_archive, dialect, headers_only=True)
+    listed = decode(wanted.where(is_large), decoding.read_archive, headers_only=True)
     dealt = listed.repartition(task_count(listed), "file_path", "member_name")
-    return small.unionByName(_decode(dealt, decoding.read_member, dialect))
+    return small.unionByName(decode(dealt, decoding.read_member))
 
 
-def _decode(files: DataFrame, read: Callable, dialect: Dialect, headers_only: bool = False) -> DataFrame:
+def _decode(
+    files: DataFrame, read: Callable, dialect: Dialect, columns: Sequence[str] | None, headers_only: bool
+) -> DataFrame:
     if "file_uri" not in files.columns:
         files = files.withColumns({"file_size": F.length("file_bytes"), "file_uri": F.lit(None).cast("string")})
-    if "fair_share" in files.columns:
-        files = _dealt_out(files, _MOST_PARTS if dialect.extends_ascii and not headers_only else 1)
+    if "deal_out" in files.columns:
+        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
     split = partial(
-        decoding.split_csv,
-        charset=dialect.charset,
-        separator=dialect.separator,
-        chunk_records=0 if headers_only else decoding.CHUNK_RECORDS,
+        split_csv, charset=dialect.charset, separator=dialect.separator, columns=columns, headers_only=headers_only
     )
     to_chunks = partial(decoding.to_chunks, read=read, split=split, missing_tokens=dialect.missing_tokens)
     return files.mapInArrow(to_chunks, from_arrow_schema(decoding.CHUNK_SCHEMA, prefer_timestamp_ntz=True))
 
 
-def _dealt_out(files: DataFrame, most_parts: int) -> DataFrame:
-    """Shuffle files over all cores, sending one that exceeds a core's fair share to several, a ``part`` each."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    shares = F.floor(F.col("file_size") / F.greatest("fair_share", F.lit(decoding.PIECE_BYTES))) + 1
-    counted = files.withColumn("parts", F.least(shares, F.lit(min(cores, most_parts))).cast("int"))
-    parts = counted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return parts.repartitionById(cores, F.pmod(F.hash("file_path"), cores) + F.col("part"))
-
-
 def records(chunks: DataFrame, origin: Sequence[str], columns: Sequence[str], keep_empty: bool = False) -> DataFrame:
     """One row per record, with the fields under the header names ``columns`` as lower-case text columns.
 
     A field is null if it is a missing-value token, or if the file or the record lacks it. Rows also have the
-    ``origin`` columns of their chunk, ``record_no`` from 1, ``field_count``, ``header_count`` and all their
+    ``origin`` columns of their chunk, ``record_no`` from 1, ``field_count``, ``header_count`` and their decoded
     ``fields`` as an array. With ``keep_empty``, a chunk without records gives one row whose number is null.
     """
     names = distinct_names((column.lower() for column in columns), [*origin, *RECORD_DETAILS, "problem", ""])
     # Each name is looked up once per chunk, before the records are spread into rows.
-    places = {f"_at{n}": (F.array_position("header", column) - 1).cast("int") for n, column in enumerate(columns)}
+    places = {f"_at{n}": (F.array_position("columns", column) - 1).cast("int") for n, column in enumerate(columns)}
     spread = F.posexplode_outer if keep_empty else F.posexplode
     rows = chunks.withColumns(places).select("*", spread("records").alias("_offset", "fields"))
     return rows.select(
         *origin,
         (F.col("first_record_no") + F.col("_offset")).alias("record_no"),
-        F.array_size("fields").alias("field_count"),
+        F.get("field_counts", "_offset").alias("field_count"),
         F.array_size("header").alias("header_count"),
         "fields",
         *(F.get("fields", place).alias(name) for place, name in zip(places, names)),
     )
 
 
+def without_details(rows: DataFrame, origin: Sequence[str], names: Iterable[str]) -> DataFrame:
+    """:func:`records` with only their origin and their fields, under ``names`` unless these clash."""
+    fields = distinct_names(names, [*origin, ""], key=str.lower)
+    return rows.drop(*RECORD_DETAILS, "problem").toDF(*origin, *fields)
+
+
 def header_names(chunks: DataFrame) -> list[str]:
     """Every column name that occurs in a header, sorted."""
     return distinct_labels(chunks.select(F.explode("header").alias("name")), "name")
 
 
-def _scan(chunks: DataFrame, origin: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
-    rows = records(chunks, origin, columns or header_names(chunks))
-    return rows.where(F.col("field_count") <= F.col("header_count")).drop("field_count", "header_count", "fields")
+def _scan(chunks: Callable[..., DataFrame], origin: Sequence[str], columns: Sequence[str] | None) -> DataFrame:
+    columns = columns or header_names(chunks(headers_only=True))
+    rows = records(chunks(columns=columns), [name for name in origin if name != "record_no"], columns)
+    fitting = rows.where(F.col("field_count") <= F.col("header_count")).drop(*set(RECORD_DETAILS) - set(origin))
+    return fitting.toDF(*origin, *distinct_names(map(str.lower, columns), [*origin, ""]))
 
 
 def scan_csv(
@@ -160,11 +166,11 @@ def scan_csv(
 ) -> DataFrame:
     """``file_path`` and the named columns of every '.csv' file in a folder or table of files, as text.
 
-    Without ``columns``, a first pass finds all that there are. Short records are padded with nulls. Records
-    with more fields than their header are left out.
+    Without ``columns``, a first pass over the headers finds all that there are. Short records are padded with
+    nulls. Records with more fields than their header are left out.
     """
     files = as_files(spark, source, "*.csv").where(F.col("file_path").endswith(".csv"))
-    return _scan(csv_chunks(files, dialect), ["file_path"], columns).drop("record_no")
+    return _scan(partial(csv_chunks, files, dialect), ["file_path"], columns)
 
 
 def scan_zip_csv(
@@ -177,7 +183,8 @@ def scan_zip_csv(
 
     An unreadable archive gives no rows but a warning in its task's log; :func:`unreadable_archives` lists them.
     """
-    return _scan(zip_chunks(as_files(spark, source, "*.zip"), dialect), ["file_path", "member_name"], columns)
+    chunks = partial(zip_chunks, as_files(spark, source, "*.zip"), dialect)
+    return _scan(chunks, ["file_path", "member_name", "record_no"], columns)
 
 
 def unreadable_archives(spark: SparkSession, source: DataFrame | str) -> DataFrame:

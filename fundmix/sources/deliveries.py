@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from fundmix.columns import BLOCK, MONTH, VALUE
 from fundmix.functions.amounts import AMOUNT, money_total, total
 from fundmix.functions.months import months_of
-from fundmix.operators.vocabulary import months_in
 from fundmix.sources.blocks import (
+    AMOUNT_ONLY,
     all_blocks,
     block_file_name,
     checked_records,
@@ -23,12 +23,11 @@ from fundmix.sources.blocks import (
 )
 from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect
 from fundmix.sources.folders import as_files
-from fundmix.storage.scratch import cached
+from fundmix.storage.refusals import RefusalError
+from fundmix.storage.scratch import Saved
 
-_PROBLEMS_NAMED = 50
 
-
-class DeliveryError(Exception):
+class DeliveryError(RefusalError):
     """The delivered files are incomplete or damaged, so fund totals computed from them would be wrong."""
 
 
@@ -40,7 +39,7 @@ def summarize_deliveries(blocks: DataFrame) -> DataFrame:
     good; ``total_bytes``; and ``first_arrived_at`` and ``last_arrived_at``.
     """
     origin = ["delivery", MONTH, BLOCK, "error", "arrived_at", "file_size", "member_name"]
-    rows = checked_records(blocks, origin, [VALUE.upper()], keep_empty=True)
+    rows = checked_records(blocks, origin, AMOUNT_ONLY, keep_empty=True)
     is_record = F.col("record_no").isNotNull()
     opens_file = F.col("member_name").isNull() & (F.coalesce("record_no", F.lit(1)) == 1)
     # Sets of blocks are kept as bits, which Spark's fastest kind of aggregate can combine.
@@ -85,16 +84,24 @@ def delivery_problems(deliveries: DataFrame) -> DataFrame:
 
 
 def require_sound(blocks: DataFrame, months: Sequence[int]) -> None:
-    """Raise a :class:`DeliveryError` that names the missing months, missing blocks and bad files, if any."""
-    with cached(summarize_deliveries(blocks)) as deliveries:
-        delivered = months_in(deliveries)
-        problems = delivery_problems(deliveries).orderBy(MONTH, "file").limit(_PROBLEMS_NAMED + 1).collect()
-    findings = [f"{month}: nothing delivered" for month in months if month not in delivered]
-    findings += [f"{row.file}: {row.problem}" for row in problems[:_PROBLEMS_NAMED]]
-    if len(problems) > _PROBLEMS_NAMED:
-        findings.append("and more; delivery_problems() lists them all")
-    if findings:
-        raise DeliveryError("\n  ".join(["The delivered files cannot be used:", *findings]))
+    """Raise a :class:`DeliveryError` if a month or a block is missing or a file is bad.
+
+    Its report has ``ref_month``, ``file`` and ``problem``; a month with 'nothing delivered' has no file.
+    """
+    deliveries = Saved(summarize_deliveries(blocks), months=F.collect_set(MONTH), faulty=F.count_if(_is_faulty()))
+    absent = [(month, None, "nothing delivered") for month in months if month not in deliveries.metrics["months"]]
+    try:
+        if absent or deliveries.metrics["faulty"]:
+            problems = delivery_problems(deliveries.rows)
+            problems = problems.union(blocks.sparkSession.createDataFrame(absent, "month int, file string, why string"))
+            line = F.concat_ws(": ", F.coalesce("file", F.col(MONTH).cast("string")), "problem")
+            DeliveryError.raise_for(problems, "The delivered files cannot be used", [MONTH, "file"], line)
+    finally:
+        deliveries.discard()
+
+
+def _is_faulty() -> Column:
+    return F.array_size("missing_blocks") + F.array_size("bad_blocks") > 0
 
 
 def files_of_months(spark: SparkSession, source: DataFrame | str, months: Sequence[int], extension: str) -> DataFrame:
@@ -110,13 +117,16 @@ def blocks_of_months(
     months: Sequence[int],
     zipped: bool = True,
     dialect: Dialect = DISCLOSURE_DIALECT,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The block chunks of some months, from a folder or a table of files. No other file is decoded."""
     extension, read = ("zip", zipped_blocks) if zipped else ("csv", loose_blocks)
-    return read(files_of_months(spark, source, months, extension), dialect)
+    return read(files_of_months(spark, source, months, extension), dialect, columns)
 
 
 def _read_sound(blocks: DataFrame, months: Sequence[int], columns: Sequence[str] | None) -> DataFrame:
+    """Decode once, into a scratch table that serves both the check and the result."""
+    blocks = Saved(blocks).rows
     require_sound(blocks, months)
     return union_blocks(blocks, columns or source_columns(blocks))
 
@@ -132,7 +142,7 @@ def read_month(
 ) -> DataFrame:
     """The positions of one month, with all source columns by default. Fails unless every delivery is sound."""
     months = months_of(year, month)
-    return _read_sound(blocks_of_months(spark, source, months, zipped, dialect), months, columns)
+    return _read_sound(blocks_of_months(spark, source, months, zipped, dialect, columns), months, columns)
 
 
 def read_year(
@@ -145,4 +155,4 @@ def read_year(
 ) -> DataFrame:
     """Like :func:`read_month` for the twelve months of a year, all of which must have been delivered."""
     months = months_of(year)
-    return _read_sound(blocks_of_months(spark, source, months, zipped, dialect), months, columns)
+    return _read_sound(blocks_of_months(spark, source, months, zipped, dialect, columns), months, columns)

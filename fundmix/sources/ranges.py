@@ -3,16 +3,17 @@
 A line break ends a record only outside quotes, and a task in the middle of a file cannot know whether it
 is inside them. So each task counts the lines of its range under both assumptions, and a running count of
 the quotes before the range then tells which one holds. This needs a charset that extends ASCII, and files
-in which a field that holds a quote is itself quoted.
+in which a field that holds a quote is itself quoted; the task that reads a range checks that.
 """
 
 import sys
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmix.sources.decoding import line_starts, open_file
+from fundmix.sources.decoding import open_file
 
 RANGE_BYTES = 32 * 2**20
 
@@ -70,6 +71,15 @@ def _census(uri: str, offset: int, size: int) -> dict:
     with open_file({"file_uri": uri}) as stream:
         stream.seek(max(offset - 1, 0))
         before, content = stream.read(1) if offset else b"\n", stream.read(size)
-    either_way = line_starts(content, before)
+    either_way = _line_starts(content, before)
     lines = [{"count": len(starts), "first_starts": (starts[:2] + offset).tolist()} for starts in either_way]
     return {"quotes": content.count(b'"'), "lines": lines}
+
+
+def _line_starts(content: bytes, before: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where non-empty lines begin in ``content``: those after an even number of quotes, and those after an odd."""
+    codes = np.frombuffer(before + content, np.uint8)
+    after_break = np.flatnonzero(codes[:-1] == ord("\n"))
+    starts = after_break[~np.isin(codes[after_break + 1], list(b"\r\n"))]
+    is_odd = np.searchsorted(np.flatnonzero(codes[1:] == ord('"')), starts) % 2 == 1
+    return starts[~is_odd], starts[is_odd]

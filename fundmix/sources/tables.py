@@ -49,12 +49,12 @@ def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ZIP archives, one per row."""
-    return _with_fair_share(read_table(spark, data_dir, "monthly_archives"), data_dir, "monthly_archives")
+    return _marked_if_small(read_table(spark, data_dir, "monthly_archives"), data_dir, "monthly_archives")
 
 
 def read_block_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that were delivered unzipped, one per row."""
-    return _with_fair_share(read_table(spark, data_dir, "block_files"), data_dir, "block_files")
+    return _marked_if_small(read_table(spark, data_dir, "block_files"), data_dir, "block_files")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,15 +62,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # A stream wants a folder or a glob. This glob matches the table whether it is a folder or a single file.
     stream = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _with_fair_share(stream, data_dir, name) if SCHEMAS[name] == _FILES else stream
+    return _marked_if_small(stream, data_dir, name) if SCHEMAS[name] == _FILES else stream
 
 
-def _with_fair_share(files: DataFrame, data_dir: str, name: str) -> DataFrame:
+def _marked_if_small(files: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Mark a table of files that is too small for its scan to occupy every core.
 
-    Decoding a file costs far more than reading it, so the decoder deals out such a table. Its ``fair_share``
-    is the number of bytes that one core should get.
+    Decoding a file costs far more than reading it, so the decoder deals out the files that it is left with.
     """
     spark = files.sparkSession
-    fair_share = Folder(spark, data_dir).size(f"{name}.parquet") // spark.sparkContext.defaultParallelism
-    return files.withColumn("fair_share", F.lit(fair_share)) if fair_share < _ROW_GROUP_BYTES else files
+    per_core = Folder(spark, data_dir).size(f"{name}.parquet") // spark.sparkContext.defaultParallelism
+    return files.withColumn("deal_out", F.lit(True)) if per_core < _ROW_GROUP_BYTES else files

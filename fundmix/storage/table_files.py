@@ -13,34 +13,6 @@ from fundmix.storage.filesystem import Folder
 # The folder of a write is named like a partition, so that one scan can span several of them.
 WRITE_KEY = "fundmix_write"
 
-# CSV as other tools expect it: UTF-8, commas and doubled quotes.
-_CSV = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-_WRITE_OPTIONS = {
-    "parquet": {},
-    "csv": {
-        **_CSV,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-        # A file with quoted line breaks cannot be split between readers, so its length is bounded instead.
-        "maxRecordsPerFile": 2_000_000,
-    },
-}
-
-_READ_OPTIONS = {
-    "parquet": {},
-    # Null is written as nothing and the empty text as "". Spark reads both as null unless some other text is
-    # named as the null value, here a code point that Unicode rules out of interchange.
-    "csv": {**_CSV, "multiLine": True, "nullValue": "\uffff"},
-}
-
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -52,9 +24,7 @@ class TableFiles:
     folders: list[str]
 
     @classmethod
-    def write(
-        cls, rows: DataFrame, home: Folder, partition_by: str | None, format: str = "parquet", rebalance: bool = True
-    ) -> "TableFiles":
+    def write(cls, rows: DataFrame, home: Folder, partition_by: str | None, rebalance: bool = True) -> "TableFiles":
         """Write rows to a new folder.
 
         ``rebalance`` sizes the files of a partitioned table, gathering small partitions and splitting large
@@ -66,18 +36,18 @@ class TableFiles:
                 raise ValueError(f"{WRITE_KEY} cannot name a column of a partitioned table")
             writer = (rows.hint("rebalance", partition_by) if rebalance else rows).write.partitionBy(partition_by)
         name = f"{WRITE_KEY}=w{uuid.uuid4().hex[:16]}"
-        writer.save(f"{home.uri}/{name}", format, **_WRITE_OPTIONS[format])
-        return cls(rows.schema.jsonValue(), format, partition_by, _folders_of(name, home, partition_by))
+        writer.parquet(f"{home.uri}/{name}")
+        return cls(rows.schema.jsonValue(), "parquet", partition_by, _folders_of(name, home, partition_by))
 
     def read(self, spark: SparkSession, home: Folder) -> DataFrame:
         """All rows. A column that was added after a folder was written reads as null there."""
         schema = StructType.fromJson(self.schema)
         if not self.folders:
             return spark.createDataFrame([], schema).limit(0)
-        paths, options = [f"{home.uri}/{folder}" for folder in self.folders], _READ_OPTIONS[self.format]
+        paths = [f"{home.uri}/{folder}" for folder in self.folders]
         if not self.partition_by:
-            return spark.read.load(paths, self.format, schema, **options)
-        rows = spark.read.load(paths, self.format, schema, basePath=home.uri, **options)
+            return spark.read.load(paths, self.format, schema)
+        rows = spark.read.load(paths, self.format, schema, basePath=home.uri)
         return rows.selectExpr(*map(quoted, schema.names))
 
     @property

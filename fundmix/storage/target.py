@@ -1,14 +1,19 @@
 """What a job needs from the place where it publishes tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from fundmix.functions.labels import column_names
 
 Mode = Literal["error", "overwrite"]
 
+_TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
+
 
 class TableExistsError(Exception):
     """Publishing would replace tables, and the caller did not ask for that."""
@@ -19,7 +24,7 @@ class NoSuchTableError(LookupError):
 
 
 class Target(Protocol):
-    """Implemented by ``Warehouse``, ``Catalog`` and ``Database``."""
+    """Implemented by ``Directory``, ``Warehouse``, ``Catalog`` and ``Database``."""
 
     def has(self, table: str) -> bool:
         """Whether the table has been published."""
@@ -41,3 +46,17 @@ def refuse_existing(target: Target, tables: Iterable[str], mode: Mode) -> None:
         raise ValueError(f"The write mode must be 'error' or 'overwrite', not {mode!r}")
     if mode == "error" and (existing := [table for table in tables if target.has(table)]):
         raise TableExistsError(f"{', '.join(existing)}: already published; use mode 'overwrite' to replace")
+
+
+def checked_name(table: str) -> str:
+    """A table's name, once it is sure to name a visible subfolder and nothing outside."""
+    if not _TABLE_NAME.fullmatch(table):
+        raise ValueError(f"{table!r} cannot name a table")
+    return table
+
+
+def side_by_side(spark: SparkSession, write: Callable, items: Iterable) -> list:
+    """Run ``write`` on all items at once, so that the Spark jobs of one fill the cores that another leaves idle."""
+    with ThreadPoolExecutor() as pool:
+        writes = [pool.submit(inheritable_thread_target(spark)(write), item) for item in items]
+    return [finished.result() for finished in writes]

@@ -1,4 +1,4 @@
-"""A folder of Parquet and CSV tables that change together or not at all.
+"""A folder of Parquet tables that change together or not at all.
 
 Spark's own overwrite clears a table before it writes the new one, and cannot span tables, so a job that
 stops halfway leaves readers with a part. Here every write goes to a new subfolder, and a small numbered
@@ -13,22 +13,18 @@ retention job what the current one no longer needs. A warehouse takes one writer
 """
 
 import json
-import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmix.storage.filesystem import Folder
-from fundmix.storage.scratch import cached, new_folder
+from fundmix.storage.scratch import Saved, cached, new_folder
 from fundmix.storage.table_files import TableFiles
-from fundmix.storage.target import Mode, NoSuchTableError, Target, refuse_existing
+from fundmix.storage.target import Mode, NoSuchTableError, Target, checked_name, refuse_existing, side_by_side
 
 _RELEASES = "_releases"
-_TABLE_NAME = re.compile(r"[^\W_][\w .-]*")
 
 # Writes to a table's home and returns its next version, given the present one if there is any.
 Change = Callable[[Folder, TableFiles | None], TableFiles]
@@ -87,19 +83,19 @@ class Warehouse(Target):
         with self.release() as release:
             rows, files = self.read(table), self._tables[table]
             sized = rows if files.partition_by else rows.hint("rebalance")
-            release.replace(table, sized, files.partition_by, format=files.format)
+            release.replace(table, sized, files.partition_by)
 
     @contextmanager
     def release(self) -> Iterator["Release"]:
         """Gather changes to tables; at the end of the block write them side by side and reveal them."""
-        with ExitStack() as caches, ThreadPoolExecutor() as pool:
+        with ExitStack() as caches:
             release = Release(self, caches)
             yield release
-            writes = {}
-            for table, change in release.changes.items():
-                in_same_job_group = inheritable_thread_target(self.spark)(change)
-                writes[table] = pool.submit(in_same_job_group, self.folder / table, self._tables.get(table))
-        tables = self._tables | {table: write.result() for table, write in writes.items()}
+
+            def write(table: str) -> tuple[str, TableFiles]:
+                return table, release.changes[table](self.folder / table, self._tables.get(table))
+
+            tables = self._tables | dict(side_by_side(self.spark, write, release.changes))
         self._commit(self.release_no + 1, tables, self.progress | release.progress)
 
     def _commit(self, release_no: int, tables: dict[str, TableFiles], progress: dict[str, int]) -> None:
@@ -132,6 +128,12 @@ class Release:
         """Cache rows that several changes use, until the release is written."""
         return self._caches.enter_context(cached(rows))
 
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`shared` for rows too bulky to cache, which go to a scratch table instead."""
+        saved = Saved(rows)
+        self._caches.callback(saved.discard)
+        return saved.rows
+
     def publish(self, tables: Mapping[str, DataFrame], mode: Mode = "error") -> None:
         """Write whole tables, refusing existing ones unless ``mode`` is 'overwrite'."""
         refuse_existing(self.warehouse, tables, mode)
@@ -177,8 +179,6 @@ class Release:
         self._add(table, change)
 
     def _add(self, table: str, change: Change) -> None:
-        if not _TABLE_NAME.fullmatch(table):
-            raise ValueError(f"{table!r} cannot name a table")
-        if table in self.changes:
+        if checked_name(table) in self.changes:
             raise ValueError(f"This release already changes {table}")
         self.changes[table] = change

@@ -7,22 +7,25 @@ from pathlib import Path
 import pytest
 
 from fundmix.cli import main
+from fundmix.operators.integrity import KeyViolationError
 from fundmix.plans import backfill, quarantine
+from fundmix.plans.checked_year import run_checked_year
 from fundmix.plans.etl import EXTRACT, EtlOptions, export_consolidated, run_monthly
 from fundmix.plans.publish import REJECTS, TABLE_NAMES, TableNames, publish_validated
 from fundmix.sources.delimited import Dialect
 from fundmix.sources.deliveries import DeliveryError
+from fundmix.storage.catalog import scratch_catalog
 from fundmix.storage.database import embedded_database
 from fundmix.storage.target import TableExistsError
 from fundmix.storage.warehouse import Warehouse
 from fundmix.streaming.deliveries import MONTHLY_ALLOCATION
-from tests.builders import HEADER, archive, blocks, positions, write_files
+from tests.builders import HEADER, archive, blocks, files, positions, write_files
 from tests.compare import assert_same_rows, rows_of
 from tests.stops import Stop, stop_before_release
 
 DECEMBER = {
     1: f"{HEADER}\nA;Alfa;Ações;75.00\nB;;Ouro;1\n",
-    2: "TP_ATIVO;NOTE;VL_MERC_POS_FINAL;CNPJ_FUNDO;DENOM_SOCIAL\nCDB/RDB; a,b ;25;A;Alfa\n",
+    2: "TP_ATIVO;PROBLEM;VL_MERC_POS_FINAL;CNPJ_FUNDO;DENOM_SOCIAL\nCDB/RDB; a,b ;25;A;Alfa\n",
 }
 
 
@@ -36,10 +39,9 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
-def csv_lines(warehouse: Warehouse, table: str) -> list[dict]:
+def csv_lines(output: str, table: str) -> list[dict]:
     """A CSV table as a tool other than Spark reads it."""
-    [folder] = warehouse.locations(table)
-    parts = sorted(Path(folder.removeprefix("file:")).glob("*.csv"))
+    parts = sorted(Path(output, table).rglob("*.csv"))
     return [line for part in parts for line in csv.DictReader(part.read_text("utf-8").splitlines())]
 
 
@@ -49,7 +51,8 @@ def test_the_monthly_job_writes_the_extract_and_three_tables(spark, inbox, outpu
     assert_same_rows(tables.long, [("A", "Ações", 0.75), ("A", "CDB/RDB", 0.25), ("B", "Ouro", 1.0)])
     assert tables.matrix.columns == ["id_cnpj", "acoes", "cdb_rdb", "ouro"]
     assert_same_rows(tables.matrix, [("A", 0.75, 0.25, 0.0), ("B", 0.0, 0.0, 1.0)])
-    assert sorted(tuple(line.values()) for line in csv_lines(Warehouse(spark, output), EXTRACT)) == [
+    assert list(csv_lines(output, EXTRACT)[0]) == ["ref_month", "block_no", *HEADER.split(";"), "PROBLEM"]
+    assert sorted(tuple(line.values()) for line in csv_lines(output, EXTRACT)) == [
         ("202212", "1", "A", "Alfa", "Ações", "75.00", ""),
         ("202212", "1", "B", "", "Ouro", "1", ""),
         ("202212", "2", "A", "Alfa", "CDB/RDB", "25", " a,b "),
@@ -61,9 +64,39 @@ def test_a_rerun_is_refused_before_it_changes_anything(spark, tmp_path, inbox, o
     resent = write_files(tmp_path / "resent", archive("sender", 202212, {1: f"{HEADER}\nC;Gama;Ouro;1\n"}))
     with pytest.raises(TableExistsError):
         run_monthly(spark, 2022, 12, resent, output)
-    assert Warehouse(spark, output).read(EXTRACT).count() == 3
+    assert len(csv_lines(output, EXTRACT)) == 3
     assert rows_of(run_monthly(spark, 2022, 12, resent, output, "overwrite").matrix) == [("C", 1.0)]
-    assert Warehouse(spark, output).read(EXTRACT).count() == 1
+    assert spark.read.csv(f"{output}/{EXTRACT}", header=True).count() == 1
+    assert [spark.read.parquet(f"{output}/{table}").count() for table in TABLE_NAMES] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("destination", ["folder", "warehouse", "catalog", "database"])
+def test_a_fund_with_two_names_stops_a_validated_run_before_its_first_write(spark, tmp_path, output, destination):
+    renamed = "".join(f"\n{fund};{name};X;1" for fund in range(30) for name in ("Old", "New"))
+    source = files(spark, archive("sender", 202212, {1: f"{HEADER}{renamed}\nnameless;;X;1"}))
+    with embedded_database(spark) as database, scratch_catalog(spark) as catalog:
+        target = {"warehouse": Warehouse(spark, output), "catalog": catalog, "database": database}.get(destination)
+        with pytest.raises(KeyViolationError) as failure:
+            run_monthly(spark, 2022, 12, source, output, options=EtlOptions(placeholder=None, target=target, validate=True))
+        assert not Path(output).exists() and not (target and any(map(target.has, TABLE_NAMES)))
+    expected = [("primary key", str(fund)) for fund in range(30)]
+    expected += [(f"foreign key of {table}", "nameless") for table in TABLE_NAMES[1:]]
+    assert_same_rows(failure.value.findings(spark), expected)
+
+
+def test_a_checked_year_replaces_its_outputs_only_in_clean_runs(spark, output):
+    contents = archive("a", 202202, DECEMBER) | archive("a", 202203, {1: f"{HEADER}\nA;Alfa;X;1\nA;;X;1\n;;X;1\n"})
+    contents |= archive("a", 202204, {2: None}) | archive("a", 202205, {1: f"{HEADER}\nA;Alfa;;1\n"})
+    header = "CNPJ_FUNDO,DENOM_SOCIAL,TP_ATIVO,VL_MERC_POS_FINAL"
+    february, may = (3, 3, header.replace("TP_", "PROBLEM,TP_")), (1, 0, header)
+    assert rows_of(run_checked_year(spark, 2022, files(spark, contents), output)) == [
+        (202201, "bad_input", None, None, None, None, None),
+        (202202, "published", 3, 0, *february),
+        (202203, "key_violation", 3, 1, *february),
+        (202204, "bad_input", None, None, *february),
+        (202205, "published", 1, 0, *may),
+        *((period, "bad_input", None, None, *may) for period in [*range(202206, 202213), 2022]),
+    ]
 
 
 @pytest.mark.parametrize("fault", [None, f"{HEADER}\nA;n;X;1,5\n", f"{HEADER}\nA;n;X;1;extra\n"])
@@ -84,8 +117,8 @@ def test_loose_blocks_in_another_charset_go_to_named_tables_of_a_database(spark,
 
 
 def test_an_export_replaces_the_previous_one(spark, inbox, output):
-    for _ in range(2):
-        assert export_consolidated(spark, [202212], inbox, output).count() == 3
+    assert main(["export", "--year", "2022", "--month", "12", "--input", inbox, "--output", output]) == 0
+    assert export_consolidated(spark, [202212], inbox, output).count() == len(csv_lines(output, EXTRACT)) == 3
 
 
 def test_a_validated_release_is_whole_or_absent(spark, warehouse):
@@ -107,14 +140,18 @@ def test_command_line_from_archives_to_reports(spark, inbox, output, capsys):
     assert "tb_one_hot\t" in capsys.readouterr().out
     assert main(monthly) == 1
     assert "already published" in capsys.readouterr().err
-    assert main([*monthly, "--mode", "overwrite"]) == 0
+    assert main([*monthly, "--mode", "overwrite", "--validate"]) == 0
     assert main(["report", "long", "--output", output]) == main(["report", "wide", "--output", output]) == 0
-    warehouse = Warehouse(spark, output)
-    assert [line["nome_ativo"] for line in csv_lines(warehouse, "report_long")] == ["Ações", "CDB/RDB", "Ouro"]
-    assert [line["acoes"] for line in csv_lines(warehouse, "report_wide")] == ["0.75", "0.0"]
+    assert [line["nome_ativo"] for line in csv_lines(output, "report_long")] == ["Ações", "CDB/RDB", "Ouro"]
+    assert [line["acoes"] for line in csv_lines(output, "report_wide")] == ["0.75", "0.0"]
+
+
+def test_command_line_lists_what_compaction_has_made_stale(spark, inbox, output, capsys):
+    assert main(["load", "--input", inbox, "--output", output]) == 0
+    assert main(["compact", quarantine.POSITIONS, "--output", output]) == 0
     capsys.readouterr()
     assert main(["stale", "--output", output]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 4
+    assert len(capsys.readouterr().out.splitlines()) == 1
 
 
 def test_command_line_names_the_missing_months_of_a_year(spark, inbox, output, capsys):
@@ -137,7 +174,6 @@ def test_command_line_publishes_to_a_database(spark, tmp_path, inbox, output):
         (["backfill"], backfill.HISTORY),
         (["load"], quarantine.POSITIONS),
         (["ingest"], MONTHLY_ALLOCATION),
-        (["export", "--year", "2022", "--month", "12"], EXTRACT),
     ],
 )
 def test_command_line_jobs_can_be_run_twice(spark, inbox, output, command, table):
@@ -148,4 +184,4 @@ def test_command_line_jobs_can_be_run_twice(spark, inbox, output, command, table
 
 def test_command_line_publishes_a_query(spark, sample_dir, output):
     assert main(["query", "fund_totals", "--data", sample_dir, "--output", output]) == 0
-    assert Warehouse(spark, output).read("fund_totals").count() > 0
+    assert spark.read.parquet(f"{output}/fund_totals").count() > 0

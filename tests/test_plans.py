@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fundmix.operators.skew import join_summary, splittable
 from fundmix.queries import analytics, audits, core, files, models
+from fundmix.sources.deliveries import blocks_of_months
+from fundmix.sources.tables import read_archives
 
 
 def final_plan(frame: DataFrame) -> str:
@@ -75,7 +77,13 @@ def test_top_holders_are_cut_before_they_are_shuffled(large_session, sample_dir)
 
 
 def test_a_month_of_archives_is_picked_in_the_scan(large_session, sample_dir):
-    assert "StringEndsWith(file_path,_202212.zip)" in final_plan(files.read_month(large_session, sample_dir))
+    blocks = blocks_of_months(large_session, read_archives(large_session, sample_dir), [202212])
+    assert "StringEndsWith(file_path,_202212.zip)" in final_plan(blocks)
+
+
+def test_a_checked_year_is_not_decoded_again(large_session, sample_dir):
+    plan = files.read_year(large_session, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "monthly_archives" not in plan
 
 
 def test_a_join_with_an_aggregate_is_split_only_if_that_is_made_splittable(one_hot_key):

@@ -1,19 +1,28 @@
 """Reading CSV files and archives from folders: dialects, layouts, large files and damaged ones."""
 
+import csv
 import io
 import zipfile
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from fundmix.audits.files import block_completeness, column_profile
+from fundmix.plans import backfill, quarantine
+from fundmix.sources import decoding
 from fundmix.sources.blocks import loose_blocks, union_blocks, zipped_blocks
-from fundmix.sources.decoding import CHUNK_RECORDS, UNPACKED_BYTES, pieces, split_csv
+from fundmix.sources.decoding import UNPACKED_BYTES
 from fundmix.sources.delimited import Dialect, csv_chunks, records, scan_csv, scan_zip_csv, unreadable_archives
 from fundmix.sources.deliveries import DeliveryError, read_month, read_year, summarize_deliveries
-from fundmix.sources.folders import read_folder
-from fundmix.sources.tables import read_block_files
-from tests.builders import HEADER, archive, blocks, files, write_files, write_table, zipped
+from fundmix.sources.folders import read_folder, stream_folder
+from fundmix.sources.splitting import PIECE_CHARACTERS, split_csv
+from fundmix.storage.warehouse import Warehouse
+from fundmix.streaming.deliveries import ingest_archives
+from tests.builders import HEADER, archive, blocks, files, write_files, zipped
 from tests.compare import assert_same_rows, rows_of
 
 HARD_TO_CUT = {
@@ -59,13 +68,13 @@ def test_a_very_long_field_is_read_whole(spark):
 
 
 def test_a_source_column_cannot_displace_one_of_ours(spark):
-    source = files(spark, archive("a", 202212, {1: f"{HEADER};REF_MONTH\nA;n;X;1;never\n"}))
+    source = files(spark, archive("a", 202212, {1: f"{HEADER};REF_MONTH;PROBLEM\nA;n;X;1;never;none\n"}))
     row = read_month(spark, source, 2022, 12).first()
-    assert (row.ref_month, row.ref_month_2) == (202212, "never")
+    assert (row.ref_month, row.ref_month_2, row.problem) == (202212, "never", "none")
 
 
 def test_files_longer_than_a_chunk_are_numbered_and_counted_as_one(spark):
-    size = 2 * CHUNK_RECORDS + 5
+    size = PIECE_CHARACTERS // 5
     texts = {1: HEADER + "".join(f"\n{number};n;X;1" for number in range(1, size + 1))}
     archives = files(spark, archive("a", 202212, texts))
     assert scan_zip_csv(spark, archives, ["CNPJ_FUNDO"]).where("cnpj_fundo = record_no").count() == size
@@ -85,31 +94,53 @@ def test_a_large_file_reads_the_same_however_it_is_cut_into_ranges(spark, tmp_pa
     assert_same_rows(one, other)
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 50, 10**6])
-@pytest.mark.parametrize("content", HARD_TO_CUT.values())
-def test_pieces_hold_each_record_once_under_its_number(content, piece_bytes):
-    def numbered(text: bytes, records_before: int) -> list[tuple]:
-        [chunk] = split_csv(io.BytesIO(text), "latin-1", ";")
-        return [(chunk["header"], *record) for record in enumerate(chunk["records"] or [None], records_before)]
-
-    cut = [record for piece in pieces(io.BytesIO(content), piece_bytes) for record in numbered(*piece)]
-    assert cut == numbered(content, 0)
-
-
-@pytest.mark.parametrize("read", [loose_blocks, zipped_blocks])
-def test_a_file_with_most_records_of_its_table_is_shared_between_tasks(spark, tmp_path, read):
-    size = 150_000
-    contents = blocks(202212, {1: HEADER + "".join(f'\n{number};"two\nlines";X;1' for number in range(1, size + 1))})
-    if read is zipped_blocks:
-        contents = {"cda_fi_202212.zip": zipped(contents, zipfile.ZIP_STORED)}
-    write_table(tmp_path, "block_files", [{"file_path": path, "file_bytes": data} for path, data in contents.items()])
-    chunks = read(read_block_files(spark, str(tmp_path)))
-    rows = records(chunks, [], ["CNPJ_FUNDO"]).where("cnpj_fundo = record_no")
-    placed = rows.selectExpr("record_no", "spark_partition_id() AS task").toPandas()
-    assert sorted(placed["record_no"]) == list(range(1, size + 1))
-    assert placed["task"].value_counts().max() < size / 3
-    [summary] = summarize_deliveries(chunks).collect()
-    assert (summary.total_bytes, summary.empty_blocks) == (sum(map(len, contents.values())), [2, 3, 4, 5, 6, 7, 8])
+@settings(deadline=None, max_examples=1000)
+@given(
+    st.lists(st.sampled_from(["A", "B", "ç", ";", ";", "\n", "\r\n", "\r", ';"x;""\n";', ';""\n', '"']), max_size=25),
+    st.sampled_from([1, 3, 10**6]),
+    st.sampled_from([None, ["B", "absent", "A"]]),
+)
+def test_any_text_splits_as_the_standard_reader_splits_it(parts, piece_characters, columns):
+    text = "".join(parts)
+    header, *lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter=";") if line] or [[]]
+    places = [header.index(name) if name in header else len(text) for name in columns or []]
+    picked = [[line[at] if at < len(line) else None for at in places] if columns else line for line in lines]
+    stream = io.BytesIO(text.encode("latin-1"))
+    chunks = list(split_csv(stream, "latin-1", ";", columns, piece_characters=piece_characters))
+    assert chunks and all(chunk["header"] == header for chunk in chunks)
+    assert [count for chunk in chunks for count in chunk.get("field_counts", [])] == list(map(len, lines))
+    assert [field.as_py() for chunk in chunks for field in chunk.get("fields", [])] == sum(picked, [])
+
+
+def test_a_stray_quote_is_plain_text_in_a_whole_file_and_stops_the_cutting_of_one(spark, tmp_path):
+    contents = {"a.csv": b'A;B\n1;5" pipe\n' + b'2;"two\nlines"\n' * 50}
+    assert rows_of(scan_csv(spark, files(spark, contents), ["B"]).select("b")) == [('5" pipe',)] + [("two\nlines",)] * 50
+    with pytest.raises(PythonException, match="a.csv cannot be cut into ranges"):
+        csv_chunks(read_folder(spark, write_files(tmp_path, contents), inline_bytes=0), range_bytes=100).collect()
+
+
+@pytest.mark.parametrize("inline_bytes", [0, 2**20])
+def test_a_corrupt_directory_offset_is_unreadable_in_every_job_at_any_size(spark, tmp_path, inline_bytes):
+    # Corrupted on purpose: the last record of the second archive misstates where its directory starts.
+    [content] = archive("b", 202211, {}).values()
+    damaged = {"b/cda_fi_202211.zip": content[:-6] + (2**31).to_bytes(4, "little") + content[-2:]}
+    folder = write_files(tmp_path / "inbox", archive("a", 202212, {1: f"{HEADER}\nA;n;X;1\n"}) | damaged)
+    source = read_folder(spark, folder, inline_bytes=inline_bytes)
+    assert scan_zip_csv(spark, source, ["CNPJ_FUNDO"]).count() == 1
+    loaded, streamed, history = (Warehouse(spark, str(tmp_path / name)) for name in ("loaded", "streamed", "history"))
+    quarantine.load_archives(source, loaded)
+    ingest_archives(stream_folder(spark, folder, inline_bytes=inline_bytes), streamed).awaitTermination()
+    backfill.backfill(source, history)
+    rejected = [quarantine.rejected_archives(output).select("file_path", "status") for output in (loaded, streamed)]
+    for found in (*rejected, history.read(backfill.OFFENDING_FILES).select("file", "problem")):
+        assert rows_of(found) == [("b/cda_fi_202211.zip", "unreadable")]
+
+
+def test_a_failure_of_the_storage_is_not_blamed_on_the_archive(monkeypatch):
+    storage = Mock(**{"open_input_file.return_value": Mock(size=lambda: 100, read_at=Mock(side_effect=OSError))})
+    monkeypatch.setattr(decoding, "fs", Mock(**{"FileSystem.from_uri.return_value": (storage, "a.zip")}))
+    with pytest.raises(decoding.StorageError):
+        list(decoding.read_archive({"file_path": "a.zip", "file_uri": "s3://bucket/a.zip"}, split_csv))
 
 
 def test_an_archive_too_large_for_memory_is_streamed(spark):
@@ -152,8 +183,17 @@ def test_a_faulty_year_names_everything_that_is_wrong(spark):
     with pytest.raises(DeliveryError) as failure:
         read_year(spark, files(spark, contents), 2022)
     assert str(failure.value).split("\n  ")[1:] == [
-        "202212: nothing delivered",
         "b/cda_fi_202201.zip: unreadable",
         "a/cda_fi_202202.zip/cda_fi_BLC_5_202202.csv: missing",
         "a/cda_fi_202203.zip/cda_fi_BLC_2_202203.csv: bad_records",
+        "202212: nothing delivered",
     ]
+
+
+def test_the_report_of_a_failure_lists_more_than_its_message_can(spark):
+    contents = {path: data for sender in range(60) for path, data in archive(f"s{sender}", 202212, {3: None}).items()}
+    with pytest.raises(DeliveryError) as failure:
+        read_month(spark, files(spark, contents), 2022, 12)
+    assert failure.value.report in str(failure.value)
+    expected = [(202212, f"{path}/cda_fi_BLC_3_202212.csv", "missing") for path in contents]
+    assert_same_rows(spark.read.parquet(failure.value.report), expected)

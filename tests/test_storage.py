@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from fundmix.storage.catalog import Catalog
 from fundmix.storage.database import Database, embedded_database
-from fundmix.storage.scratch import Saved, shared_folder
+from fundmix.storage.directory import Directory
+from fundmix.storage.filesystem import Folder
+from fundmix.storage.scratch import Saved, self_cleaning, shared_folder
 from fundmix.storage.target import NoSuchTableError, TableExistsError
 from fundmix.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows, rows_of
@@ -21,7 +23,7 @@ def table(spark):
     return lambda *rows: spark.createDataFrame(rows, "month int, key string, value int")
 
 
-@pytest.fixture(params=["warehouse", "catalog", "database"])
+@pytest.fixture(params=["directory", "warehouse", "catalog", "database"])
 def target(request, spark, warehouse):
     if request.param == "catalog":
         name = f"tests_{abs(hash(request.node.name))}"
@@ -31,7 +33,7 @@ def target(request, spark, warehouse):
         with embedded_database(spark) as database:
             yield database
     else:
-        yield warehouse
+        yield warehouse if request.param == "warehouse" else Directory(spark, warehouse.folder.uri)
 
 
 def reopened(warehouse):
@@ -147,18 +149,27 @@ def test_compaction_keeps_the_rows_in_fewer_files(warehouse, table, partition_by
     assert len(warehouse.read("t").inputFiles()) == 1
 
 
-def test_a_table_name_cannot_leave_the_warehouse(warehouse, table):
+@pytest.mark.parametrize("kind", [Warehouse, Directory])
+def test_a_table_name_cannot_leave_its_folder(spark, tmp_path, table, kind):
     with pytest.raises(ValueError, match="cannot name a table"):
-        warehouse.publish({"../elsewhere": table()})
+        kind(spark, str(tmp_path)).publish({"../elsewhere": table()}, "overwrite")
 
 
-def test_csv_tables_read_back_unchanged(spark, warehouse):
+def test_overwriting_spares_a_folder_with_files_that_spark_did_not_write(spark, tmp_path, table):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        Directory(spark, str(tmp_path)).publish({"t": table()}, "overwrite")
+    assert (tmp_path / "t" / "notes.txt").read_text() == "mine"
+
+
+def test_csv_tables_read_back_unchanged(spark, tmp_path):
     pieces = ["", " ", "a", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "\x00", "#", "é", "\x85"]
     texts = [None, *(one + two + three for one in pieces for two in pieces for three in pieces)]
     rows = [(text, number, text) for number, text in enumerate(texts)]
-    with warehouse.release() as release:
-        release.replace("t", spark.createDataFrame(rows, "first string, number int, last string"), format="csv")
-    assert_same_rows(warehouse.read("t"), rows)
+    directory = Directory(spark, str(tmp_path))
+    directory.replace_csv("t", spark.createDataFrame(rows, "first string, number int, last string"))
+    assert_same_rows(directory.read_csv("t"), rows)
 
 
 def test_a_saved_step_lives_in_the_shared_folder_and_discards_only_itself(spark):
@@ -170,6 +181,19 @@ def test_a_saved_step_lives_in_the_shared_folder_and_discards_only_itself(spark)
     assert not written.exists() and kept.rows.count() == 3
 
 
+def test_a_self_cleaning_job_leaves_only_its_result_and_nothing_if_it_fails(spark):
+    @self_cleaning
+    def job(rows, depth, fails=False):
+        step = Saved(job(rows, depth - 1) if depth else rows).rows
+        return step.select(F.raise_error("stopped").cast("int")) if fails else step
+
+    given, scratch = Saved(spark.range(3)), Folder(spark, shared_folder(spark))
+    before = len(scratch.children())
+    with pytest.raises(Exception, match="stopped"):
+        job(given.rows, 1, fails=True)
+    assert job(given.rows, 2).count() == given.rows.count() == 3 and len(scratch.children()) == before + 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
