@@ -6,6 +6,7 @@ their parent, and an unclosed comment, script or tag takes the rest of the page.
 
 import html
 import re
+import sys
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -61,7 +62,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*))
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
-PATH_SIZE, WORD_SIZE = 256, 32
+# The parts of a block's vector: hashed tags and class words on its path, its hashed words, and its measures.
+_TAG_BITS, _CLASS_BITS, _WORD_BUCKETS, _MEASURES = 192, 64, 32, 12
+_PATH_BITS = _TAG_BITS + _CLASS_BITS
 
 
 class Zone(IntEnum):
@@ -74,12 +77,17 @@ class Zone(IntEnum):
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. ``path`` is a bit set of the hashed tags and class words from the root down to it."""
+    """A block-level element. ``path`` is a bit set of the hashed tags and class words from the root down to it.
+
+    It holds the page's blocks from number ``first`` up to ``end``.
+    """
 
     tag: str
     parent: "Element | None" = None
     path: int = 0
     zone: Zone = Zone.UNMARKED
+    first: int = 0
+    end: int = sys.maxsize
 
 
 class Block(NamedTuple):
@@ -90,8 +98,8 @@ class Block(NamedTuple):
     element: Element
 
 
-def _bit(token: str) -> int:
-    return 1 << crc32(token.encode()) % PATH_SIZE
+def _bit(token: str, bits: int = _TAG_BITS) -> int:
+    return 1 << crc32(token.encode()) % bits
 
 
 def _naming_words(attributes: str) -> set[str]:
@@ -152,8 +160,8 @@ class _Reader:
         element = self.open[-1][1]
         if is_block:
             self.end_block()
-            path = element.path | _bit(tag) | sum({_bit(f".{word}") for word in words})
-            element = Element(tag, element, path, _zone(tag, words, element.zone))
+            path = element.path | _bit(tag) | sum({_bit(word, _CLASS_BITS) for word in words}) << _TAG_BITS
+            element = Element(tag, element, path, _zone(tag, words, element.zone), len(self.blocks))
         if not is_empty:
             self.open.append((tag, element))
             self.open_tags[tag] += 1
@@ -163,6 +171,7 @@ class _Reader:
         while closed != tag and self.open_tags[tag]:
             if self.open[-1][1] is not self.open[-2][1]:
                 self.end_block()
+                self.open[-1][1].end = len(self.blocks)
             closed, _ = self.open.pop()
             self.open_tags[closed] -= 1
 
@@ -186,39 +195,49 @@ def read_blocks(page: str) -> list[Block]:
     return reader.blocks
 
 
-def _layout(blocks: Sequence[Block]) -> list[tuple]:
-    """For each block of a page: its zone, size and links, and how much of the page's prose stands beside it."""
-    sizes = [0 if block.element.zone == Zone.FURNITURE else len(block.text) * (1 - block.link_share) for block in blocks]
-    parents = [block.element.parent or block.element for block in blocks]
-    beside, total = Counter(), sum(sizes) + 1
+def _measures(blocks: Sequence[Block]) -> list[tuple]:
+    """For each block of a page: its zone, size and links, and how it stands to the page's prose and headline."""
+    zones, parents = [block.element.zone for block in blocks], [block.element.parent or block.element for block in blocks]
+    sizes = [len(block.text) * (1 - block.link_share) * (zone != Zone.FURNITURE) for block, zone in zip(blocks, zones)]
+    prose, total = Counter(), sum(sizes) + 1
     for parent, size in zip(parents, sizes):
-        beside[parent] += size / total
-    is_marked = any(block.element.zone == Zone.CONTENT for block in blocks)
+        prose[parent] += size / total
+    richest = max(prose, key=prose.get)
+    headed = next((block.element for block, size in zip(blocks, sizes) if size and block.element.tag == "h1"), richest)
+    while headed.parent and headed.end - headed.first == 1:
+        headed = headed.parent
+    is_marked, article = Zone.CONTENT in zones, _bit("article")
+    has_article = any(block.element.path & article for block, size in zip(blocks, sizes) if size)
     return [
         (
-            block.element.zone == Zone.CONTENT,
-            block.element.zone == Zone.FURNITURE,
-            block.element.zone == Zone.UNMARKED and is_marked,
+            zone == Zone.CONTENT,
+            zone == Zone.FURNITURE,
+            zone == Zone.UNMARKED and is_marked,
+            has_article and not block.element.path & article,
             len(block.text).bit_length() / 10,
             block.link_share,
-            beside[parent],
-            beside[parent.parent],
+            prose[parent],
+            prose.get(parent.parent, 0),
+            richest.first <= number < richest.end,
+            headed.first <= number < headed.end,
+            number == parent.first,
+            number + 1 == min(parent.end, len(blocks)),
         )
-        for block, parent in zip(blocks, parents)
+        for number, (block, zone, parent) in enumerate(zip(blocks, zones, parents))
     ]
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     """A row for each block of each page: its tag path, its hashed words and a few measures of its place."""
     blocks = [block for page in pages for block in page]
-    paths = b"".join((b.element.path | _bit(f">{b.element.tag}")).to_bytes(PATH_SIZE // 8) for b in blocks)
-    path_bits = np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(-1, PATH_SIZE)
+    paths = b"".join((b.element.path | _bit(f">{b.element.tag}")).to_bytes(_PATH_BITS // 8) for b in blocks)
+    path_bits = np.unpackbits(np.frombuffer(paths, np.uint8)).reshape(-1, _PATH_BITS)
 
     words = Words(pa.array([block.text for block in blocks], pa.large_string()))
     letters, bounds = raw_bytes(words.all)
     mixed = letters.astype(np.uint32) ** 3 * np.uint32(0x9E3779B1)
-    cells = words.text_numbers * WORD_SIZE + (sums(mixed, bounds).astype(np.int64) >> 16) % WORD_SIZE
-    bags = np.bincount(cells, minlength=len(blocks) * WORD_SIZE).reshape(-1, WORD_SIZE) / words.counts[:, None]
+    cells = words.text_numbers * _WORD_BUCKETS + (sums(mixed, bounds).astype(np.int64) >> 16) % _WORD_BUCKETS
+    bags = np.bincount(cells, minlength=len(blocks) * _WORD_BUCKETS).reshape(-1, _WORD_BUCKETS) / words.counts[:, None]
 
-    layout = np.array([row for page in pages for row in _layout(page)], np.float32).reshape(-1, 7)
+    layout = np.array([row for page in pages if page for row in _measures(page)], np.float32).reshape(-1, _MEASURES)
     return np.hstack([path_bits, bags, 3 * layout], dtype=np.float32)

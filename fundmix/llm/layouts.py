@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from fundmix.llm.html_blocks import Block, read_blocks
 
 # Leads each block of main text until the page has been read, and is then taken off.
-_MAIN_TEXT_MARK = ""
+_MAIN_TEXT_MARK = "\ue000"
 
 # For each part of a page, its semantic tags and the class names that stand in for them.
 _PARTS = {
@@ -26,11 +26,22 @@ _PARTS = {
     "footer": ("footer", "footer copyright site-footer"),
 }
 
+# Ways of setting a reader's name and remark.
+_COMMENT_FORMS = (
+    "<div><div><a>{}</a></div><p>{}</p></div>",
+    "<div><b>{}</b><p>{}</p></div>",
+    "<li><h4>{}</h4><div>{}</div></li>",
+    "<div><p>{}: {}</p></div>",
+    "<p>{}: {}</p>",
+)
+
 
 class _Composer:
     def __init__(self, words: Sequence[str], chance: random.Random):
         self.words, self.chance = words, chance
-        self.anonymity = chance.choice([0, 0, 0, 0.3, 1, 1])
+        self.anonymity = chance.choice([0, 0, 0.3, 0.6, 1, 1])
+        self.comment_form = chance.choice(_COMMENT_FORMS)
+        self.plain_tags = chance.choice([["div"], ["div"], ["div", "section"], ["div", "section"], ["div", "td", "td"]])
 
     def phrase(self, least: int, most: int) -> str:
         return html.escape(" ".join(self.chance.choices(self.words, k=self.chance.randint(least, most))))
@@ -39,8 +50,10 @@ class _Composer:
         return "".join(make() for _ in range(self.chance.randint(least, most)))
 
     def plain_box(self, inner: str) -> str:
-        tag, name = self.chance.choice(["div", "div", "section"]), "".join(self.chance.choices("bcdfgklmxz", k=4))
-        return f'<{tag} class="{self.chance.choice([name, ""])}">{inner}</{tag}>'
+        tag = self.chance.choice(self.plain_tags)
+        name = self.several(lambda: "".join(self.chance.choices("bcdfgklmxz", k=4)) + " ", 0, 2)
+        box = f'<{tag} class="{name}">{inner}</{tag}>'
+        return f"<table><tr>{box}</tr></table>" if tag == "td" else box
 
     def box(self, part: str, inner: str, may_be_plain: bool = True) -> str:
         tags, names = map(str.split, _PARTS[part])
@@ -61,7 +74,7 @@ class _Composer:
         return f"<{tag}>{self.phrase(least, most)}{self.several(lambda: f' <a>{self.phrase(1, 3)}</a>', 0, 1)}</{tag}>"
 
     def comment(self) -> str:
-        return self.plain_box(f"<div><a>{self.phrase(1, 2)}</a></div><p>{self.phrase(3, 80)}</p>")
+        return self.comment_form.format(self.phrase(1, 2), self.phrase(3, 80))
 
     def furniture(self, part: str, may_be_plain: bool = True) -> str:
         heading = self.several(lambda: "<{0}>{1}</{0}>".format(self.chance.choice(["h2", "h3"]), self.phrase(1, 3)), 0, 1)
@@ -94,19 +107,24 @@ class _Composer:
             lambda: f"<blockquote>{self.main_block('p', 5, 40)}</blockquote>": 0.5,
             lambda: f"<ul>{self.several(lambda: self.main_block('li', 1, 20), 2, 4)}</ul>": 1,
             lambda: f"<table><tr>{self.several(lambda: self.main_block('td', 1, 6), 2, 4)}</tr></table>": 0.5,
+            lambda: self.plain_box(self.main_block("h2", 1, 8) + self.several(lambda: self.main_block("p", 5, 90), 1, 3)): 0.5,
+            lambda: self.plain_box(self.links(6)): 0.5,
             lambda: self.furniture(self.chance.choice(["advert", "advert", "form", "sidebar"]), False): 1.5,
         }
         chosen = self.chance.choices(list(passages), list(passages.values()), k=self.chance.choice([0, 1, 3, 6, 9, 18]))
         body = self.main_block(paragraph, 1, 120) + "".join(passage() for passage in chosen)
         title = self.main_block("h1", 1, 12) if self.chance.random() < 0.9 else ""
         body = self.plain_box(body) if self.chance.random() < 0.3 else body
-        return self.box("article", title + body + self.some_furniture("comments", 0.15))
+        body += self.some_furniture("comments", 0.15)
+        if self.chance.random() < 0.1:
+            return self.plain_box(title + self.box("article", body))
+        return self.box("article", (self.plain_box(title) if self.chance.random() < 0.15 else title) + body)
 
     def page(self) -> str:
         middle = self.some_furniture("sidebar advert", 0.25) + self.article()
         middle += self.some_furniture("advert comments form sidebar", 0.35)
         whole = self.some_furniture("notice", 0.3) + self.some_furniture("header menu", 0.7)
-        whole += self.plain_box(middle) if self.chance.random() < 0.5 else middle
+        whole += self.chance.choice([middle, middle, self.plain_box(middle), f"<main>{middle}</main>"])
         whole += self.some_furniture("footer", 0.8) + self.some_furniture("notice", 0.1)
         whole = self.plain_box(whole) if self.chance.random() < 0.3 else whole
         return f"<html><body>{whole}</body></html>" if self.chance.random() < 0.95 else self.article()

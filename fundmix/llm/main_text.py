@@ -41,16 +41,17 @@ def train_block_labeller(
 ) -> BiLstm:
     """Learn without hand-made labels, from a sample of at most ``sample_pages`` pages.
 
-    A sampled page whose markup names its content labels itself. The sample's words are also set in
-    ``practice_pages`` random layouts, which is all that an empty table is learnt from.
+    A sampled page labels itself if its markup names every block as content or furniture. The sample's words are
+    also set in ``practice_pages`` random layouts, which is all that an empty table is learnt from.
     """
     small = pages.select(text_of(html).alias("html")).where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES))
     sample = [read_blocks(row.html) for row in small.orderBy(F.xxhash64("html")).limit(sample_pages).collect()]
-    marked = [(page, [block.element.zone == Zone.CONTENT for block in page]) for page in sample]
+    marked = [page for page in sample if all(block.element.zone != Zone.UNMARKED for block in page)]
+    labelled = [(page, [block.element.zone == Zone.CONTENT for block in page]) for page in marked]
     words = [word for page in sample for block in page for word in block.text.split() if word.isprintable()]
     chance = random.Random(0)
     practice = [practice_page(words or ["text"], chance) for _ in range(practice_pages)]
-    return fit_block_labeller([(page, labels) for page, labels in marked if any(labels)] + practice)
+    return fit_block_labeller(labelled + practice)
 
 
 def _extract(labeller: BiLstm, sources: pa.Array) -> list:
