@@ -4,14 +4,19 @@ A fund that stops is described by its names and instruments near its end, and a
 near its start. Each such *feature* is weighted by how rare it is among all funds, and two funds are as
 similar as the mean of two cosines, that of their name features and that of their instruments.
 
+Look-alike funds are told apart by *dividing* the funds that have a feature: by administrator, by the digits of
+the tax id, and by each fund's rarest feature of the other kind. Features that many funds have say little, so
+similarities are discounted unless the features, or an administrator or tax id that the two share, are rare.
+
 A link's score is that similarity, lowered for silent months in between, for a change of administrator, and
-for *rivals*: the number of pairs of stopping and starting funds that even its best shared feature fits just
-as well. So a crowd of look-alike funds, among which no link could be told from another, yields none.
+for *rivals*: the number of pairs of stopping and starting funds in the smallest division that the two share.
+So only a crowd that nothing divides, in which no link could be told from another, yields none.
 """
 
 import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import ADMIN, ASSET, FUND, FUND_ID, INSTRUMENT, MONTH, NAME, SHARE
@@ -24,35 +29,47 @@ from fundmix.operators.ordering import top_rows
 from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.skew import splittable
 from fundmix.operators.versions import current_registrations
-from fundmix.storage.scratch import Saved
-
-# A fund is described by what it filed in this many months at its end, or at its start.
-_EDGE_MONTHS = 3
+from fundmix.storage.scratch import Saved, self_cleaning
 
 _PER_SILENT_MONTH = 0.9
 _OTHER_ADMINISTRATOR = 0.8
 _RIVALS_EXPONENT = -0.2
 
 _FEATURE = ["kind", "feature"]
+_KINDS = {"name": NAME, "holdings": INSTRUMENT}
 
 
+@self_cleaning
 def match_successors(
-    positions: DataFrame, registry: DataFrame, least_score: float = 0.3, within_months: int = 4
+    positions: DataFrame, registry: DataFrame, least_score: float = 0.3, within_months: int = 4, edge_months: int = 3
 ) -> DataFrame:
     """At most one successor for each fund that stopped, and at most one predecessor for each that started.
 
-    The successor first files one to ``within_months`` months after the predecessor's last month. Beside
-    the ``score`` from 0 to 1 stands the evidence, for an analyst to confirm the link.
+    The successor first files one to ``within_months`` months after the predecessor's last month. A fund is
+    described by its last or first ``edge_months``. Beside the ``score`` from 0 to 1 stands the evidence, for an
+    analyst to confirm the link.
     """
-    profiles = Saved(_profiles(positions, registry)).rows
-    ends = profiles.where("stops").withColumnsRenamed({FUND: "predecessor", "edge": "stopped", "weight": "old_weight"})
-    starts = profiles.where("NOT stops").withColumnsRenamed({FUND: "successor", "edge": "started"})
-    compared = _with_similarities(_candidates(ends, starts, least_score, within_months), ends, starts)
-    links = _scored(compared, registry).where(F.col("score") >= least_score)
-    proposals = top_rows(links, ["predecessor"], [F.desc("score"), "successor"], 1)
-    return top_rows(proposals, ["successor"], [F.desc("score"), "predecessor"], 1).drop("place")
-
-
+    features, funds = _profiles(positions, registry, edge_months)
+    ends = features.where("stops").withColumnsRenamed({FUND: "predecessor", "edge": "stopped"})
+    starts = features.where("NOT stops").withColumnsRenamed({FUND: "successor", "edge": "started"})
+    compared = _with_overlaps(_candidates(ends, starts, least_score, within_months), ends, starts)
+    return _best_matching(_scored(compared, funds).where(F.col("score") >= least_score))
+
+
+def _best_matching(links: DataFrame) -> DataFrame:
+    """Accept the links that are the best of both their funds, and repeat among the funds left over."""
+    # Ties go by a hash, with which a crowd of equal links is settled in a logarithmic number of passes.
+    order = [F.desc("score"), F.xxhash64("predecessor", "successor")]
+    remaining, accepted = Saved(links), []
+    while remaining.count or not accepted:
+        forward, backward = (top_rows(remaining.rows, [side], order, 1) for side in ("predecessor", "successor"))
+        accepted.append(Saved(forward.join(backward, ["predecessor", "successor"], "semi").select(links.columns)).rows)
+        free = remaining.rows.join(accepted[-1], "predecessor", "anti").join(accepted[-1], "successor", "anti")
+        remaining = remaining.replaced_by(free)
+    return reduce(DataFrame.union, accepted)
+
+
+@self_cleaning
 def continued_allocation(positions: DataFrame, links: DataFrame) -> DataFrame:
     """The monthly allocation with each fund's whole history under its last id, and the id it ``filed_as``.
 
@@ -60,15 +77,15 @@ def continued_allocation(positions: DataFrame, links: DataFrame) -> DataFrame:
     form chains of any length.
     """
     edges = Saved(links.select("predecessor", "successor").toDF("src", "dst")).rows
-    members = Saved(connected_components(edges)).rows
+    members = connected_components(edges)
     last_ids = members.join(edges, F.col("node") == F.col("src"), "anti").withColumnRenamed("node", "last_id")
     renamed = members.join(last_ids, "component").select(F.col("node").alias("filed_as"), "last_id")
     monthly = allocation(positions, [MONTH]).withColumnRenamed(FUND_ID, "filed_as").join(renamed, "filed_as", "left")
     return monthly.select(F.coalesce("last_id", "filed_as").alias(FUND_ID), MONTH, "filed_as", ASSET, SHARE)
 
 
-def _profiles(positions: DataFrame, registry: DataFrame) -> DataFrame:
-    """The features of each fund at the ``edge`` month where it ``stops``, or else starts, with their ``weight``."""
+def _profiles(positions: DataFrame, registry: DataFrame, edge_months: int) -> tuple[DataFrame, DataFrame]:
+    """The features of each fund at the ``edge`` month where it ``stops``, or else starts, and a row for that edge."""
     first, last = F.min("first").alias("first"), F.max("last").alias("last")
     texts = drop_null_keys(positions).unpivot([FUND, MONTH], [NAME, INSTRUMENT], "kind", "text")
     sightings = texts.withColumns(dict.fromkeys(["first", "last"], month_index(F.col(MONTH))))
@@ -81,8 +98,25 @@ def _profiles(positions: DataFrame, registry: DataFrame) -> DataFrame:
     rarities = features.groupBy(*_FEATURE).agg(F.ln((funds.count + 1) / F.count("*")).alias("rarity"))
 
     nearest = F.when(F.col("stops"), F.col("last")).otherwise(F.col("first"))
-    at_edge = features.join(_edges(funds), FUND).where(F.abs(nearest - F.col("edge")) < _EDGE_MONTHS)
-    return _normalized(at_edge.join(splittable(rarities), _FEATURE), doubt=math.log(funds.count + 1) / 2)
+    at_edge = features.join(_edges(funds), FUND).where(F.abs(nearest - F.col("edge")) < edge_months)
+    weighted = Saved(at_edge.join(splittable(rarities), _FEATURE).select(FUND, "stops", "edge", *_FEATURE, "rarity")).rows
+    edges = Saved(_summaries(weighted, math.log(funds.count + 1) / 2).join(_affiliations(funds, registry), FUND)).rows
+    other_kind = F.when(F.col("kind") == NAME, F.col("holdings_rarest")).otherwise(F.col("name_rarest"))
+    dividers = [F.lit("none"), F.col(ADMIN), F.col("tax_id"), other_kind]
+    divisions = [F.when(divider.isNotNull(), F.xxhash64(F.lit(way), divider)) for way, divider in enumerate(dividers)]
+    divided = weighted.join(edges, [FUND, "stops"]).withColumn("divisions", F.array_compact(F.array(*divisions)))
+    return Saved(divided.select(*weighted.columns, "divisions")).rows, edges
+
+
+def _affiliations(funds: Saved, registry: DataFrame) -> DataFrame:
+    """Each fund's administrator and ``tax_id``, with how rare each is among the funds."""
+    described = funds.rows.select(FUND, F.nullif(digits_of(FUND), F.lit("")).alias("tax_id"))
+    described = described.join(current_registrations(registry, [ADMIN]), FUND, "left")
+    with_rarities = described = Saved(described).rows
+    for name in (ADMIN, "tax_id"):
+        rarities = described.groupBy(name).agg(F.ln((funds.count + 1) / F.count("*")).alias(f"{name}_rarity"))
+        with_rarities = with_rarities.join(splittable(rarities), name, "left")
+    return with_rarities
 
 
 def _edges(funds: Saved) -> DataFrame:
@@ -103,22 +137,25 @@ def _features(texts: DataFrame) -> DataFrame:
     return names.union(texts.where(F.col("kind") == INSTRUMENT)).withColumnRenamed("text", "feature")
 
 
-def _normalized(features: DataFrame, doubt: float) -> DataFrame:
-    """Scale each vector of rarities by its length. ``doubt`` adds to that, so that a meagre one stays short."""
-    features, vector = Saved(features).rows, [FUND, "stops", "kind"]
-    lengths = features.groupBy(*vector).agg(F.sqrt(F.sum(F.col("rarity") ** 2) + doubt**2).alias("length"))
-    weight = (F.col("rarity") / F.col("length")).alias("weight")
-    return features.join(splittable(lengths), vector).select(FUND, "stops", "edge", *_FEATURE, weight)
+def _summaries(features: DataFrame, doubt: float) -> DataFrame:
+    """Per edge and kind, the squared length of its vector of rarities and its rarest feature."""
+    figures = []
+    for label, kind in _KINDS.items():
+        rarity = F.when(F.col("kind") == kind, F.col("rarity"))
+        rarest = F.max_by("feature", F.when(rarity.isNotNull(), F.struct("rarity", "feature")))
+        figures += [total(rarity**2).alias(f"{label}_mass"), rarest.alias(f"{label}_rarest")]
+    return features.groupBy(FUND, "stops").agg(*figures, F.lit(doubt).alias("doubt"))
 
 
 def _candidates(ends: DataFrame, starts: DataFrame, least_score: float, within_months: int) -> DataFrame:
     """All pairs that can reach the score, with their ``rivals``.
 
-    The pairs that a feature fits are counted before any is formed. Where that count alone rules out the
-    score, nothing is lost by not forming them.
+    The pairs of each division are counted before any is formed. Where that count alone rules out the score,
+    nothing is lost by not forming them: a pair that can reach it also shares a smaller division.
     """
-    meeting = [*_FEATURE, "started"]
+    meeting = [*_FEATURE, "division", "started"]
     waiting = ends.withColumn("started", F.explode(F.sequence(F.col("stopped") + 1, F.col("stopped") + within_months)))
+    waiting, starts = (side.withColumn("division", F.explode("divisions")) for side in (waiting, starts))
     sides = waiting.select(*meeting, "stops").union(starts.select(*meeting, "stops"))
     rivals = F.count_if("stops").cast("double") * F.count_if(~F.col("stops"))
     counted = sides.groupBy(*meeting).agg(rivals.alias("rivals"))
@@ -127,25 +164,29 @@ def _candidates(ends: DataFrame, starts: DataFrame, least_score: float, within_m
     return met.groupBy("predecessor", "successor", "stopped", "started").agg(F.min("rivals").alias("rivals"))
 
 
-def _with_similarities(candidates: DataFrame, ends: DataFrame, starts: DataFrame) -> DataFrame:
-    shared = candidates.join(ends, ["predecessor", "stopped"]).join(starts, ["successor", "started", *_FEATURE])
-    product = F.col("old_weight") * F.col("weight")
-    return shared.groupBy(*candidates.columns).agg(
-        F.round(total(F.when(F.col("kind") == NAME, product)), 6).alias("name_similarity"),
-        F.round(total(F.when(F.col("kind") == INSTRUMENT, product)), 6).alias("holdings_similarity"),
-    )
+def _with_overlaps(candidates: DataFrame, ends: DataFrame, starts: DataFrame) -> DataFrame:
+    shared = candidates.join(ends, ["predecessor", "stopped"]).join(starts, ["successor", "started", *_FEATURE], "semi")
+    overlaps = [total(F.when(F.col("kind") == kind, F.col("rarity") ** 2)).alias(label) for label, kind in _KINDS.items()]
+    return shared.groupBy(*candidates.columns).agg(*overlaps)
+
+
+def _scored(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    for side, name, stops in (("predecessor", "old", True), ("successor", "new", False)):
+        pairs = pairs.join(edges.where(F.col("stops") == stops).select(FUND, F.struct("*")).toDF(side, name), side)
+    same = {name: F.col(f"old.{name}") == F.col(f"new.{name}") for name in (ADMIN, "tax_id")}
+    bond = sum(F.when(is_same, F.col(f"old.{name}_rarity") ** 2).otherwise(0) for name, is_same in same.items())
 
+    def similarity(label: str) -> Column:
+        """The cosine, discounted on each side by how much ``doubt`` remains beside the evidence."""
+        old, new, doubt = F.col(f"old.{label}_mass"), F.col(f"new.{label}_mass"), F.col("old.doubt") ** 2
+        certainty = (old + bond) / (old + bond + doubt) * (new + bond) / (new + bond + doubt)
+        return F.round(F.when(F.col(label) > 0, F.col(label) * F.sqrt(certainty / (old * new))).otherwise(0.0), 6)
 
-def _scored(pairs: DataFrame, registry: DataFrame) -> DataFrame:
-    administrators = current_registrations(registry, [ADMIN])
-    for side in ("predecessor", "successor"):
-        pairs = pairs.join(administrators.toDF(side, f"{side}_admin"), side, "left")
-    same_administrator = F.col("predecessor_admin") == F.col("successor_admin")
     score = (
-        (F.col("name_similarity") + F.col("holdings_similarity"))
+        (similarity("name") + similarity("holdings"))
         / 2
         * _PER_SILENT_MONTH ** (F.col("started") - F.col("stopped") - 1)
-        * F.when(~same_administrator, _OTHER_ADMINISTRATOR).otherwise(1.0)
+        * F.when(~same[ADMIN], _OTHER_ADMINISTRATOR).otherwise(1.0)
         * F.col("rivals") ** _RIVALS_EXPONENT
     )
     return pairs.select(
@@ -154,8 +195,7 @@ def _scored(pairs: DataFrame, registry: DataFrame) -> DataFrame:
         month_at(F.col("stopped")).alias("last_month"),
         month_at(F.col("started")).alias("first_month"),
         F.round(score, 6).alias("score"),
-        "name_similarity",
-        "holdings_similarity",
-        same_administrator.alias("same_administrator"),
-        (digits_of("predecessor") == digits_of("successor")).alias("same_tax_id"),
+        *(similarity(label).alias(f"{label}_similarity") for label in _KINDS),
+        same[ADMIN].alias("same_administrator"),
+        same["tax_id"].alias("same_tax_id"),
     )

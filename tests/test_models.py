@@ -146,15 +146,50 @@ def test_planted_anomalies_lead_the_list_with_their_reasons(spark):
                 held = {"Bonds": 60, "Cash": 5, "Gold": 36}
             scale = 100 if (fund, month) == (8, 202209) else 1
             rows += [(f"f{fund}", month, label, round(value * scale, 2)) for label, value in held.items()]
-    rows += [("one month", 202201, "Bonds", 1), (None, 202201, "Gold", 1), ("short", 202201, "Gold", -1)]
+    rows += [("one month", 202201, "Bonds", 1), (None, 202201, "Gold", 1), ("empty", 202201, None, None)]
     registry = frame(spark, "fund_registry", "cnpj_fundo classe", [(f"f{fund}", f"c{fund % 2}") for fund in range(40)])
     table = positions(spark, "cnpj_fundo ref_month tp_ativo vl_merc_pos_final", rows)
-    found = allocation_anomalies(table, registry, per_month=3).orderBy(F.desc("score")).collect()
+    found = allocation_anomalies(table, registry).orderBy(F.desc("score")).collect()
     assert [(row.cnpj_fundo, row.ref_month, row.place, row.reason) for row in found[:2]] == [
         ("f8", 202209, 1, "unusual_size"),
         ("f4", 202206, 1, "unlike_own_history"),
     ]
-    assert found[1].unusual_type == "Gold" and found[1].score > 3 * found[2].score and len(found) == 3 * len(YEAR)
+    assert found[1].unusual_type == "Gold" and found[1].score > 3 * found[2].score
+    assert [row.flagged for row in found] == [True] * 2 + [False] * 40 * len(YEAR)
+
+
+def test_every_anomaly_is_flagged_however_many_there_are_and_whatever_their_kind(spark):
+    rng = random.Random(7)
+    rows = [(f"f{n}", month, label, rng.randint(49, 51)) for n in range(80) for month in YEAR for label in "XY"]
+    rows += [(f"f{n}", 202203, "Gold", 100) for n in range(30)]
+    rows += [("f40", 202205, "X", -5000), ("f41", 202207, None, 9000), ("only short", 202209, "X", -1)]
+    table = positions(spark, "cnpj_fundo ref_month tp_ativo vl_merc_pos_final", rows)
+    found = allocation_anomalies(table, frame(spark, "fund_registry", "cnpj_fundo", [])).collect()
+    assert len(found) == 80 * len(YEAR) + 1
+    assert {(row.cnpj_fundo, row.ref_month) for row in found if row.flagged} == {row[:2] for row in rows[-33:]}
+    leaders = {row.ref_month: (row.cnpj_fundo, row.short_share, row.untyped_share) for row in found if row.place == 1}
+    assert leaders[202205] == ("f40", pytest.approx(0.98, abs=0.01), 0)
+    assert leaders[202207] == ("f41", 0, pytest.approx(0.99, abs=0.01))
+
+
+@pytest.mark.parametrize("pairs", [21, 2000])
+def test_look_alike_funds_are_told_apart_by_their_administrators(spark, pairs):
+    sides = {"old": 202201, "new0": 202202}
+    rows = [(f"{side}{n}", "CLONE FI", sides[side], held) for side in sides for n in range(pairs) for held in "pqr"]
+    registry = [(f"{side}{n}", n) for side in sides for n in range(pairs)]
+    table = positions(spark, "cnpj_fundo denom_social ref_month cd_ativo", rows)
+    found = match_successors(table, frame(spark, "fund_registry", "cnpj_fundo admin_id", registry))
+    assert_same_rows(found.select("predecessor", "successor"), [(f"old{n}", f"new0{n}") for n in range(pairs)])
+
+
+def test_a_fund_that_loses_its_first_choice_gets_its_second(spark):
+    held = {("winner", 202201): "abcdef", ("loser", 202201): "abcdex", ("first", 202202): "abcdef"}
+    held |= {("second", 202202): "abcxyz"}
+    rows = [(fund, "FUNDO IPÊ", month, code) for (fund, month), codes in held.items() for code in codes]
+    rows += [(f"steady{n}", f"K{n}", month, f"s{n}") for n in range(40) for month in (202201, 202202)]
+    table = positions(spark, "cnpj_fundo denom_social ref_month cd_ativo", rows)
+    found = match_successors(table, frame(spark, "fund_registry", "cnpj_fundo", []))
+    assert_same_rows(found.select("predecessor", "successor"), [("winner", "first"), ("loser", "second")])
 
 
 def test_successors_are_found_by_name_or_by_holdings_and_decoys_are_not(spark):
@@ -204,7 +239,8 @@ def test_anomalies_and_successors_keep_their_shape_on_any_table(spark, data_dir)
     anomalies = models.allocation_anomalies(spark, data_dir).toPandas().sort_values("place")
     for _, month in anomalies.groupby("ref_month"):
         assert list(month["place"]) == list(range(1, len(month) + 1)) and month["score"].is_monotonic_decreasing
-    assert len(anomalies) and np.isfinite(anomalies["score"]).all()
+    assert len(anomalies) == len(duck(data_dir).sql(f"FROM {fragments.FUND_MONTHS}"))
+    assert np.isfinite(anomalies["score"]).all()
     links = models.fund_successor_matching(spark, data_dir).toPandas()
     assert links["predecessor"].is_unique and links["successor"].is_unique
     assert (links["last_month"] < links["first_month"]).all() and links["score"].between(0.3, 1).all()
