@@ -4,25 +4,14 @@ Both return each ``node`` that shares a component with another, and as its ``com
 member. Progress comes from random ranks of the nodes, drawn by hashing so that retries repeat them.
 """
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.operators.skew import splittable
-from fundmix.storage.scratch import Saved
-
-# A part of a graph with at most this many edges is finished inside one task, in a second or so.
-TASK_EDGES = 200_000
-
-# Tasks carry this module's functions with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from fundmix.storage.scratch import Saved, self_cleaning
 
 
 def _at_both_ends(edges: DataFrame, nodes: DataFrame, by: Sequence[str], column: str) -> DataFrame:
@@ -32,6 +21,7 @@ def _at_both_ends(edges: DataFrame, nodes: DataFrame, by: Sequence[str], column:
     return edges
 
 
+@self_cleaning
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components when direction is ignored, by randomized contraction (Bögeholz, Brand and Todor, 2020).
 
@@ -51,7 +41,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(Saved(nearby.groupBy("node").agg(lowest.alias("component"))).rows)
         merged = _at_both_ends(remaining.rows, merges[-1], [], "component")
         remaining = remaining.replaced_by(undirected(merged, "of_src", "of_dst"))
-    remaining.discard()
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
         onward = earlier.join(later.toDF("component", "final"), "component", "left")
@@ -60,47 +49,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(follow, reversed(merges))
 
 
-def strong_components(edges: DataFrame, by: Sequence[str] = (), task_edges: int = TASK_EDGES) -> DataFrame:
+@self_cleaning
+def strong_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Sets of nodes that all reach one another. Each value of ``by`` is a graph of its own.
 
     After the Multistep method (Slota, Rajamanickam and Madduri, 2014): edges that cannot lie on a cycle are
-    trimmed, and what is left is cut by joins into parts that no component straddles, until each part is
-    small enough for a depth-first search in one task.
+    trimmed, and the rest are marked by joins, which solves some components and cuts the others apart.
     """
-    part = [*by, "part"]
-    remaining = edges.where("src != dst").select(*by, "src", "dst").distinct().withColumn("part", F.lit(0).cast("long"))
-    schema = remaining.select(*by, F.col("src").alias("node"), F.col("dst").alias("component")).schema
-
-    def search(edges: pd.DataFrame) -> pd.DataFrame:
-        members = pd.DataFrame(_cycle_members(edges["src"], edges["dst"]), columns=["node", "component"])
-        return members.assign(**{name: edges[name].iloc[0] for name in by})
-
-    found = []
-    for draw in count():
-        core = _trimmed(remaining, by)
-        large = Saved(core.groupBy(*part).count().where(F.col("count") > task_edges))
-        found.append(core.join(large.rows, part, "anti").groupBy(*part).applyInPandas(search, schema))
-        if not large.count:
-            break
-        core = Saved(core.join(large.rows, part, "semi").drop("part")).rows
+    remaining, found = _trimmed(edges.where("src != dst").select(*by, "src", "dst").distinct(), by), []
+    while remaining.count:
         # Nodes of one component have the same marks. If a node's two marks agree, it is in that mark's component.
-        marked = _at_both_ends(core, _reach_marks(core, by, draw), by, "marks").where("of_src = of_dst")
+        marks = _reach_marks(remaining.rows, by, len(found))
+        marked = remaining.replaced_by(_at_both_ends(remaining.rows, marks, by, "marks").where("of_src = of_dst")).rows
         is_solved = F.col("of_src.ahead") == F.col("of_src.behind")
         found.append(marked.where(is_solved).select(*by, "src", "of_src.ahead").distinct())
-        remaining = marked.where(~is_solved).select(*by, "src", "dst", F.xxhash64("of_src").alias("part"))
-    return reduce(DataFrame.union, found)
+        remaining = _trimmed(marked.where(~is_solved).select(*by, "src", "dst"), by)
+    return reduce(DataFrame.union, found, remaining.rows).toDF(*by, "node", "component")
 
 
-def _trimmed(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def _trimmed(edges: DataFrame, by: Sequence[str]) -> Saved:
     """Take away nodes that have no edge in or no edge out, for as long as that halves the edges."""
-    current = Saved(edges)
-    while True:
+    current, before = Saved(edges), float("inf")
+    while 0 < 2 * current.count <= before:
         ends = current.rows.select(*by, F.posexplode(F.array("src", "dst")).alias("side", "node"))
         passable = ends.groupBy(*by, "node").agg((F.min("side") < F.max("side")).alias("passable")).where("passable")
         inner = _at_both_ends(current.rows, splittable(passable), by, "passable").select(*edges.columns)
         before, current = current.count, current.replaced_by(inner)
-        if 2 * current.count >= before:
-            return current.rows
+    return current
 
 
 def _reach_marks(edges: DataFrame, by: Sequence[str], draw: int) -> DataFrame:
@@ -127,27 +102,3 @@ def _reach_marks(edges: DataFrame, by: Sequence[str], draw: int) -> DataFrame:
     ahead, behind = (F.max(F.when(F.col("forward") == side, F.col("mark.id"))) for side in (True, False))
     both = marks.rows.groupBy(*by, "node").agg(F.struct(ahead.alias("ahead"), behind.alias("behind")).alias("marks"))
     return marks.replaced_by(both).rows
-
-
-def _cycle_members(sources: Sequence[str], targets: Sequence[str]) -> list[tuple[str, str]]:
-    """Kosaraju's two searches over a small graph: each node on a cycle, with one member of its component."""
-    forward, backward = defaultdict(list), defaultdict(list)
-    for source, target in zip(sources, targets):
-        forward[source].append(target)
-        backward[target].append(source)
-    seen, assigned = set(), set()
-    finished = [node for start in sources for node in _depth_first(start, forward, seen)]
-    components = (list(_depth_first(root, backward, assigned)) for root in reversed(finished))
-    return [(node, members[0]) for members in components if len(members) > 1 for node in members]
-
-
-def _depth_first(start: str, neighbours: dict[str, list[str]], seen: set[str]) -> Iterator[str]:
-    """The unseen nodes that ``start`` reaches, each after all that it leads to. Uses up ``neighbours``."""
-    path = [] if start in seen else [start]
-    seen.add(start)
-    while path:
-        if not neighbours[path[-1]]:
-            yield path.pop()
-        elif (node := neighbours[path[-1]].pop()) not in seen:
-            seen.add(node)
-            path.append(node)

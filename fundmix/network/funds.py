@@ -10,7 +10,7 @@ from fundmix.network.walks import page_rank, shortest_hops
 from fundmix.operators.ordering import top_rows
 from fundmix.operators.positions import drop_null_keys, long_positions
 from fundmix.operators.skew import join_summary
-from fundmix.storage.scratch import Saved
+from fundmix.storage.scratch import Saved, self_cleaning
 
 PRIVATE_CREDIT_BLOCK = 6
 
@@ -21,6 +21,7 @@ def _holdings_in_funds(positions: DataFrame, *by: str) -> DataFrame:
     return long_positions(positions, [HELD_FUND]).groupBy(*by, *ends).agg(F.sum(VALUE).alias("weight"))
 
 
+@self_cleaning
 def fund_families(positions: DataFrame) -> DataFrame:
     """Every fund, filing or merely held, with the family that ties of any direction and length put it in."""
     ties = Saved(drop_null_keys(positions).select(FUND, HELD_FUND).distinct().toDF("src", "dst")).rows
@@ -33,10 +34,11 @@ def fund_families(positions: DataFrame) -> DataFrame:
     return described.select(F.col("node").alias(FUND), "family_id", "family_size", "has_filed")
 
 
+@self_cleaning
 def holding_cycles(positions: DataFrame) -> DataFrame:
     """Per month, each fund that ends up holding itself, its ring, and what it has invested inside the ring."""
     links = Saved(_holdings_in_funds(positions, MONTH)).rows
-    components = Saved(strong_components(links, [MONTH])).rows
+    components = strong_components(links, [MONTH])
     # A fund in no larger component is one of its own, within which only a self-holding stays.
     for end in ("src", "dst"):
         links = links.join(components.withColumnRenamed("node", end), [MONTH, end], "left")
@@ -59,6 +61,7 @@ def issuer_reach(positions: DataFrame, issuers: int = 10) -> DataFrame:
     return shortest_hops(direct, held_by, [MONTH]).withColumnsRenamed({"origin": ISSUER, "node": FUND})
 
 
+@self_cleaning
 def fund_importance(positions: DataFrame, damping: float = 0.85) -> DataFrame:
     """The value-weighted PageRank of each fund that holds or is held by another, and its ``investors``."""
     links = Saved(_holdings_in_funds(positions).where("src != dst")).rows

@@ -13,11 +13,12 @@ from fundmix.functions.amounts import ratio
 from fundmix.network.walks import default_budget, walks_of_two
 from fundmix.operators.positions import long_positions
 from fundmix.operators.skew import splittable
-from fundmix.storage.scratch import Saved
+from fundmix.storage.scratch import Saved, self_cleaning
 
 UNTYPED, UNRESOLVED = "(untyped)", "(unresolved)"
 
 
+@self_cleaning
 def look_through_allocation(positions: DataFrame, levels: int = 12, budget: int | None = None) -> DataFrame:
     """Each fund-month's long positions, with holdings in funds replaced by what those hold, ``levels`` deep.
 

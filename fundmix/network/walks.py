@@ -2,17 +2,21 @@
 
 Both would take one Spark job per hop. To need only about log(hops) jobs they replace the edges by the
 walks of two edges, again and again, for as long as a count shows that this keeps their number within a
-fixed multiple of the original. Where a hub rules that out, they go on with the stride they have reached.
+fixed multiple of the original. Where hubs rule that out, they go on with the stride they have reached.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.functions.amounts import total
 from fundmix.operators.skew import splittable
-from fundmix.storage.scratch import Saved
+from fundmix.storage.scratch import Saved, self_cleaning
+
+# Where PageRank cannot lengthen its edges, it follows them this many times between two scratch tables.
+_HOPS_PER_PASS = 8
 
 
 def default_budget(edges: int) -> int:
@@ -28,7 +32,7 @@ def walks_of_two(edges: DataFrame, by: Sequence[str]) -> float:
 
 
 class _Strides:
-    """The walks of exactly ``length`` edges, as one edge each. ``weight``, if present, multiplies along them."""
+    """The walks of exactly ``length`` edges, as one edge each."""
 
     def __init__(self, edges: DataFrame, by: Sequence[str], budget: int | None):
         self._by = list(by)
@@ -45,20 +49,13 @@ class _Strides:
         if not self._budget or walks_of_two(self.edges, self._by) > self._budget:
             self._budget = 0
             return False
-        first = self.edges.withColumnsRenamed({"dst": "via", "weight": "first_weight"})
-        walks = first.join(self.edges.withColumnRenamed("src", "via"), [*self._by, "via"])
-        ends = [*self._by, "src", "dst"]
-        if "weight" in walks.columns:
-            doubled = walks.groupBy(*ends).agg(F.sum(F.col("first_weight") * F.col("weight")).alias("weight"))
-        else:
-            doubled = walks.select(*ends).distinct()
+        first, second = self.edges.withColumnRenamed("dst", "via"), self.edges.withColumnRenamed("src", "via")
+        doubled = first.join(second, [*self._by, "via"]).select(*self._by, "src", "dst").distinct()
         self._saved, self.length = self._saved.replaced_by(doubled), 2 * self.length
         return True
 
-    def discard(self) -> None:
-        self._saved.discard()
-
 
+@self_cleaning
 def shortest_hops(seeds: DataFrame, edges: DataFrame, by: Sequence[str] = (), budget: int | None = None) -> DataFrame:
     """For each ``origin`` of the seeds, every ``node`` reached from its seed nodes and the least ``hops``.
 
@@ -76,10 +73,10 @@ def shortest_hops(seeds: DataFrame, edges: DataFrame, by: Sequence[str] = (), bu
         beyond = frontier.join(strides.edges, [*by, "src"]).select(*by, "origin", "dst", hops + strides.length)
         nearest = reached.rows.union(beyond).groupBy(*keys).agg(F.min(hops).alias("hops"))
         reached, radius = reached.replaced_by(nearest, furthest=F.max(hops)), radius + strides.length
-    strides.discard()
     return reached.rows
 
 
+@self_cleaning
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, budget: int | None = None) -> DataFrame:
     """Each ``node``'s weighted PageRank ``score``, to a relative error of about ``tolerance``.
 
@@ -87,26 +84,70 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
     edges of their own spread their score over all nodes, which only scales the result. So every node starts
     with one unit, units flow along the edges, shrinking by ``damping`` at each, and a node's score is its
     part of all that was ever received.
+
+    Doubling is decided node by node: a hub waits while the nodes around it are bypassed, which often leaves it
+    with few links in. What cannot be bypassed is followed hop by hop, for as many passes as that takes.
     """
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("outgoing"))
     passed_on = (damping * F.col("weight").cast("double") / F.col("outgoing").cast("double")).alias("weight")
-    strides = _Strides(edges.join(splittable(outgoing), "src").select("src", "dst", passed_on), [], budget)
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    # ``gain`` is what came in over the last ``strides.length`` hops, and has yet to be passed on.
-    state = Saved(nodes.withColumns({"score": F.lit(1.0), "gain": F.lit(1.0)}))
-    moving = F.col("gain")
-    while True:
-        state = state.replaced_by(_flow(state.rows, strides.edges, moving), mass=F.sum("score"), most=F.max("gain"))
-        if (state.metrics["most"] or 0) <= tolerance:
-            break
-        # Strides that have doubled every time span all hops so far, so they carry the whole score.
-        moving = F.col("score" if strides.double() else "gain")
-    strides.discard()
-    return state.rows.select("node", (F.col("score") / (state.metrics["mass"] or 1)).alias("score"))
-
-
-def _flow(state: DataFrame, edges: DataFrame, moving: Column) -> DataFrame:
-    sent = edges.join(state.withColumnRenamed("node", "src"), "src").withColumn("gain", moving * F.col("weight"))
-    arrivals = sent.select(F.col("dst").alias("node"), F.col("gain").alias("score"), "gain")
-    balances = state.withColumn("gain", F.lit(0.0)).unionByName(arrivals)
-    return balances.groupBy("node").agg(F.sum("score").alias("score"), F.sum("gain").alias("gain"))
+    links = Saved(edges.join(splittable(outgoing), "src").select("src", "dst", passed_on))
+    budget = default_budget(links.count) if budget is None else budget
+    units = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.lit(1.0).alias("score")).distinct()
+    # Throughout, the final scores are those so far plus what the links carry of the final scores.
+    nodes = _with_degrees(units, links.rows)
+    while (nodes.metrics["error"] or 0) > tolerance and (level := _affordable(nodes.rows, budget)) is not None:
+        # A bypassed node pays out what it has, and from then on its investors hold its holdings directly.
+        bypassed = nodes.rows.where(F.col("level") <= level).select(F.col("node").alias("src"), "score")
+        onward = links.rows.join(bypassed, "src")
+        paid = onward.select("dst", F.col("score") * F.col("weight"))
+        walks = links.rows.toDF("holder", "src", "stake").join(onward, "src")
+        both = links.rows.join(bypassed, "src", "anti").union(walks.selectExpr("holder", "dst", "stake * weight"))
+        spent, links = [links, nodes], Saved(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        nodes = _with_degrees(nodes.rows.select("node", "score").union(paid), links.rows)
+        for table in spent:
+            table.discard()
+    scores = nodes.rows.select("node", "score", F.col("score").alias("gain"))
+    while (nodes.metrics["error"] or 0) > tolerance:
+        still_to_come = F.max(F.col("gain") / F.col("score")) / (1 - damping)
+        nodes = nodes.replaced_by(_flow(scores, links.rows), mass=F.sum("score"), error=still_to_come)
+        scores = nodes.rows
+    return scores.select("node", (F.col("score") / (nodes.metrics["mass"] or 1)).alias("score"))
+
+
+def _with_degrees(receipts: DataFrame, links: DataFrame) -> Saved:
+    """Each node's summed ``score``, the ``flow`` that it passes on, and as a ``level`` the cost of bypassing it."""
+    entries = receipts.selectExpr("node", "score", "double(NULL) AS arriving", "double(NULL) AS leaving")
+    entries = entries.union(links.selectExpr("stack(2, dst, 0D, weight, NULL, src, 0D, NULL, weight)"))
+    walks = F.count("arriving").cast("double") * F.count("leaving")
+    nodes = entries.groupBy("node").agg(
+        F.sum("score").alias("score"),
+        total("arriving").alias("intake"),
+        (F.sum("score") * total("leaving")).alias("flow"),
+        (walks - F.count("leaving")).alias("added_links"),
+        F.count("leaving").alias("links"),
+        F.ceil(F.log2(walks + 1)).alias("level"),
+    )
+    return Saved(nodes, mass=F.sum("score"), error=F.max("intake") * F.max("score"))
+
+
+def _affordable(nodes: DataFrame, budget: int) -> int | None:
+    """The highest level up to which nodes can be bypassed within the budget; None if they carry too little."""
+    levels, added, links, flows = zip(*sorted(nodes.groupBy("level").sum("added_links", "links", "flow").collect()))
+    fitting = sum(sum(links) + growth <= budget for growth in accumulate(max(more, 0) for more in added))
+    return levels[fitting - 1] if 4 * sum(flows[:fitting]) > sum(flows) else None
+
+
+def _flow(scores: DataFrame, links: DataFrame) -> DataFrame:
+    """Pass each node's ``gain`` on for several hops. Only nodes that still have one take part."""
+    live = scores.where("gain > 0").select("node", F.col("gain").alias("score"), "gain")
+    moving = live
+    for _ in range(_HOPS_PER_PASS):
+        sent = links.join(moving.withColumnRenamed("node", "src"), "src")
+        arrived = sent.selectExpr("dst AS node", "score * weight AS score", "gain * weight AS gain")
+        moving = _balances(arrived, live)
+    return _balances(arrived, scores)
+
+
+def _balances(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    entries = arrived.unionByName(held.withColumn("gain", F.lit(0.0)))
+    return entries.groupBy("node").agg(F.sum("score").alias("score"), F.sum("gain").alias("gain"))

@@ -3,10 +3,12 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from fundmix.network import walks
 from fundmix.network.components import connected_components, strong_components
 from fundmix.network.look_through import look_through_allocation
 from fundmix.network.walks import page_rank, shortest_hops
@@ -62,13 +64,12 @@ def test_connected_components(spark):
     assert as_sets(rows_of(connected_components(spark.createDataFrame(edges, EDGES)))) == expected
 
 
-@pytest.mark.parametrize("task_edges", [10, 10**6])
-def test_strong_components_by_joins_and_inside_tasks(spark, task_edges):
+def test_strong_components(spark):
     rings_in_a_row = ring("a", 3) + ring("b", 2) + ring("d", 8)
     rings_in_a_row += [("a0000", "bridge"), ("bridge", "b0000"), ("b0001", "d0003")]
     graphs = {1: ring("r", 60) + chain("c", 30) + rings_in_a_row, 2: tangle(40, 60) + chain("r", 60) + hub(10)}
     edges = spark.createDataFrame([(month, *edge) for month in graphs for edge in graphs[month]], f"month int, {EDGES}")
-    found = rows_of(strong_components(edges, ["month"], task_edges))
+    found = rows_of(strong_components(edges, ["month"]))
     for month, graph in graphs.items():
         reach = {node: hops_from({node}, graph) for edge in graph for node in edge}
         expected = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
@@ -93,15 +94,16 @@ def test_shortest_hops(spark, edges, budget):
 
 
 @pytest.mark.parametrize(
-    "edges, damping",
+    "edges, damping, growth, needs_hops",
     [
-        (ring("r", 3) + chain("c", 40) + [("c0039", "r0000")], 0.85),
-        (tangle(30, 70), 0.5),
-        (hub(40) + ring("r", 2), 0.1),
+        (ring("r", 3) + chain("c", 40) + [("c0039", "r0000")], 0.85, 8, False),
+        (hub(400) + [(f"out{number}", f"in{number}") for number in range(400)], 0.85, 8, False),
+        (tangle(60, 170), 0.5, 2, True),
+        (hub(40) + ring("r", 2), 0.1, 0, True),
     ],
-    ids=["doubling throughout", "doubling until the budget is spent", "no doubling"],
+    ids=["doubling throughout", "doubling around a hub", "doubling until the budget is spent", "no doubling"],
 )
-def test_page_rank_solves_its_equations(spark, edges, damping):
+def test_page_rank_solves_its_equations(spark, edges, damping, growth, needs_hops):
     rng = random.Random(4)
     weighted = [(*edge, rng.randint(1, 9)) for edge in sorted(set(edges))]
     nodes = sorted({node for edge in edges for node in edge})
@@ -111,7 +113,9 @@ def test_page_rank_solves_its_equations(spark, edges, damping):
     moves[:, moves.sum(axis=0) == 0] = 1
     granted = np.full(len(nodes), (1 - damping) / len(nodes))
     scores = np.linalg.solve(np.eye(len(nodes)) - damping * moves / moves.sum(axis=0), granted)
-    found = page_rank(spark.createDataFrame(weighted, f"{EDGES}, weight int"), damping, budget=8 * len(weighted))
+    with patch.object(walks, "_flow", wraps=walks._flow) as hop_by_hop:
+        found = page_rank(spark.createDataFrame(weighted, f"{EDGES}, weight int"), damping, budget=growth * len(weighted))
+    assert hop_by_hop.called == needs_hops
     assert_same_rows(found, zip(nodes, scores.tolist()), tolerance=2e-9)
 
 
