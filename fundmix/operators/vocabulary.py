@@ -10,7 +10,7 @@ from fundmix.columns import MONTH
 
 
 def months_in(rows: DataFrame, column: str = MONTH) -> list[int]:
-    """The distinct months (or years) of a table, ascending. The calendar bounds their number."""
+    """The distinct months (or years, or shards) of a table, ascending. Their number does not grow with its rows."""
     return sorted(row[column] for row in rows.select(column).distinct().collect())
 
 

@@ -7,6 +7,7 @@ from fundmix.queries import fragments as sql
 from fundmix.sources.tables import stream_table
 from fundmix.storage.warehouse import scratch_warehouse
 from fundmix.streaming import allocation, arrivals, deliveries, landing
+from fundmix.streaming.runner import SHARD
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def stream_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fund directory kept from a stream, with every further name of a fund flagged."""
     warehouse = scratch_warehouse(spark, "name-conflicts")
     allocation.maintain_directory(stream_table(spark, data_dir, "fund_positions"), warehouse).awaitTermination()
-    return warehouse.read(allocation.DIRECTORY)
+    return warehouse.read(allocation.DIRECTORY).drop(SHARD)
 
 
 STREAM_DEDUPLICATE_SQL = "SELECT DISTINCT * EXCLUDE (received_at) FROM fund_positions"

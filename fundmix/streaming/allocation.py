@@ -1,6 +1,6 @@
 """Keeping the published tables current as position rows arrive: the allocation and the directory."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,17 +10,17 @@ from fundmix.operators.allocation import TYPE_VALUE, merge_type_sums, type_sums,
 from fundmix.operators.positions import drop_null_keys, fill_fund_name, rename_outputs
 from fundmix.operators.skew import splittable
 from fundmix.storage.warehouse import Release, Warehouse
-from fundmix.streaming.runner import merge_batches, with_stored
+from fundmix.streaming.runner import SHARD, merge_batches, shard_of, with_stored
 
 ANNUAL_ALLOCATION = "live_annual_allocation"
 DIRECTORY = "live_directory"
 
 
-def merge_into_allocation(positions: DataFrame, release: Release, table: str, period: str) -> None:
+def merge_into_allocation(positions: DataFrame, release: Release, table: str, period: str, shard: Column) -> None:
     """Add positions to the stored type sums of their funds, and revise all shares of those funds."""
-    keys = [FUND, period]
-    sums = merge_type_sums(with_stored(type_sums(positions, [period]), release, table, keys, period), [period])
-    release.upsert(table, with_shares(sums, [period]), keys, period)
+    keys, added = [FUND, period], type_sums(positions, [period]).withColumn(SHARD, shard)
+    sums = merge_type_sums(with_stored(added, release, table, keys, SHARD), [period, SHARD])
+    release.upsert(table, with_shares(sums, [period]), keys, SHARD)
 
 
 def read_allocation(warehouse: Warehouse, table: str, period: str) -> DataFrame:
@@ -32,7 +32,7 @@ def maintain_annual_allocation(positions: DataFrame, warehouse: Warehouse, every
     """After every batch, the stored table is each year's allocation of all rows seen so far."""
 
     def merge(batch: DataFrame, release: Release) -> None:
-        merge_into_allocation(batch, release, ANNUAL_ALLOCATION, YEAR)
+        merge_into_allocation(batch, release, ANNUAL_ALLOCATION, YEAR, shard_of(release, ANNUAL_ALLOCATION, FUND, YEAR))
 
     needed = positions.select(FUND, year_of(F.col(MONTH)).alias(YEAR), TYPE, VALUE)
     return merge_batches(needed, warehouse, "annual_allocation", merge, every)
@@ -46,13 +46,14 @@ def maintain_directory(positions: DataFrame, warehouse: Warehouse, every: str |
 
     def spans(sightings: DataFrame) -> DataFrame:
         seen = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-        return sightings.groupBy(FUND_ID, NAME).agg(*seen)
+        return sightings.groupBy(FUND_ID, NAME, SHARD).agg(*seen)
 
     def merge(batch: DataFrame, release: Release) -> None:
-        names = release.shared(spans(with_stored(spans(batch), release, DIRECTORY, [FUND_ID])))
+        seen = spans(batch.withColumn(SHARD, shard_of(release, DIRECTORY, FUND_ID)))
+        names = release.shared(spans(with_stored(seen, release, DIRECTORY, [FUND_ID], SHARD)))
         first_names = names.groupBy(FUND_ID).agg(F.min_by(NAME, F.struct("first_seen", NAME)).alias("first_name"))
         flagged = names.join(splittable(first_names), FUND_ID).withColumn("conflict", F.expr(f"{NAME} != first_name"))
-        release.upsert(DIRECTORY, flagged.drop("first_name"), [FUND_ID])
+        release.upsert(DIRECTORY, flagged.drop("first_name"), [FUND_ID], SHARD)
 
     named = rename_outputs(fill_fund_name(drop_null_keys(positions)))
     sightings = named.select(FUND_ID, NAME, F.col(RECEIVED).alias("first_seen"), F.col(RECEIVED).alias("last_seen"))

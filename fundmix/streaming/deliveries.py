@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundmix.columns import MONTH
 from fundmix.plans.quarantine import take_in
-from fundmix.sources.blocks import loose_blocks, union_blocks
+from fundmix.sources.blocks import AMOUNT_ONLY, loose_blocks, union_blocks
 from fundmix.sources.deliveries import summarize_deliveries
 from fundmix.storage.warehouse import Release, Warehouse
 from fundmix.streaming.allocation import merge_into_allocation
@@ -23,7 +23,8 @@ def ingest_archives(archives: DataFrame, warehouse: Warehouse, every: str | None
     """
 
     def merge(batch: DataFrame, release: Release) -> None:
-        merge_into_allocation(union_blocks(take_in(batch, release)), release, MONTHLY_ALLOCATION, MONTH)
+        # An archive holds many funds of one month, so dividing a month by fund would spare nothing.
+        merge_into_allocation(union_blocks(take_in(batch, release)), release, MONTHLY_ALLOCATION, MONTH, F.col(MONTH))
 
     return merge_batches(archives, warehouse, "archive_ingest", merge, every)
 
@@ -33,7 +34,8 @@ def release_complete_deliveries(files: DataFrame, warehouse: Warehouse, every: s
 
     Partial deliveries wait in Spark's state, one small row each, and so survive a restart.
     """
-    complete = summarize_deliveries(loose_blocks(files)).where(F.array_size("missing_blocks") == 0)
+    deliveries = summarize_deliveries(loose_blocks(files, columns=AMOUNT_ONLY))
+    complete = deliveries.where(F.array_size("missing_blocks") == 0)
     described = complete.withColumnsRenamed({"delivery": "folder", "last_arrived_at": "completed_at"}).select(
         "folder", MONTH, "first_arrived_at", "completed_at", "good_records", "bad_records", "total_value"
     )

@@ -10,9 +10,10 @@ from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.versions import winning_amendments
 from fundmix.operators.vocabulary import months_in
 from fundmix.storage.warehouse import Release, Warehouse
-from fundmix.streaming.runner import merge_batches, with_stored
+from fundmix.streaming.runner import SHARD, merge_batches, shard_of, with_stored
 
 DISTINCT_POSITIONS = "distinct_positions"
+POSITION_DIGESTS = "position_digests"
 CURRENT_AMENDMENTS = "current_amendments"
 SEEN_FILINGS = "seen_filings"
 
@@ -20,17 +21,20 @@ SEEN_FILINGS = "seen_filings"
 def land_distinct_positions(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each row once, however often and however much later it is sent again.
 
-    Copies within a batch collapse before they are shuffled. The stored rows of the batch's months are then
-    looked up in the batch, not the other way around, so that a small batch never shuffles the large table.
+    Copies within a batch collapse before they are shuffled. Rows are recognized by their SHA-256, kept in a narrow
+    table of which a batch reads only its own shards and months; the positions themselves are never read again. The
+    stored digests are looked up in the batch, not the other way around, so a small batch shuffles none of them.
     """
 
     def merge(batch: DataFrame, release: Release) -> None:
-        fresh = batch.distinct()
-        if warehouse.has(DISTINCT_POSITIONS):
-            fresh = release.shared(fresh)
-            landed = warehouse.read(DISTINCT_POSITIONS).where(F.col(MONTH).isin(months_in(fresh)))
-            fresh = fresh.subtract(landed.select(fresh.columns).intersect(fresh))
-        release.append(DISTINCT_POSITIONS, fresh, MONTH)
+        fresh = batch.distinct().withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*batch.columns)), 256)))
+        fresh = release.staged(fresh.withColumn(SHARD, shard_of(release, POSITION_DIGESTS, "digest")))
+        if warehouse.has(POSITION_DIGESTS):
+            is_near = F.col(SHARD).isin(months_in(fresh, SHARD)) & F.col(MONTH).isin(months_in(fresh))
+            resent = warehouse.read(POSITION_DIGESTS).where(is_near).join(fresh, "digest", "semi")
+            fresh = release.shared(fresh.join(resent, "digest", "anti"))
+        release.append(DISTINCT_POSITIONS, fresh.select(batch.columns), MONTH)
+        release.append(POSITION_DIGESTS, fresh.select("digest", MONTH, SHARD), SHARD)
 
     return merge_batches(positions.drop(RECEIVED), warehouse, "distinct_positions", merge, every)
 

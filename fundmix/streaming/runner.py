@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +13,11 @@ from fundmix.storage.warehouse import Release, Warehouse
 
 Merge = Callable[[DataFrame, Release], None]
 
+# The partition column of tables that are divided by a hash of their key.
+SHARD = "shard"
+
+_LEAST_BUCKETS = 16
+
 
 def merge_batches(
     stream: DataFrame, warehouse: Warehouse, name: str, merge: Merge, every: str | None = None
@@ -63,16 +68,28 @@ def _apply_once(batch: DataFrame, batch_no: int, warehouse: Warehouse, name: str
         release.progress[name] = batch_no
 
 
+def shard_of(release: Release, table: str, key: str, period: str | None = None) -> Column:
+    """A row's partition in a table that is divided by period and by a hash of ``key``.
+
+    A batch then reads and rewrites only the shards of its own keys. A period has as many as the session has
+    shuffle partitions when the table is first written; that number is committed with it and never changes.
+    """
+    warehouse, counter = release.warehouse, f"{table} buckets"
+    fitting = max(int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")), _LEAST_BUCKETS)
+    buckets = release.progress[counter] = warehouse.progress.get(counter, fitting)
+    return (F.col(period).cast("long") * buckets if period else 0) + F.pmod(F.xxhash64(key), buckets)
+
+
 def with_stored(
-    new: DataFrame, release: Release, table: str, keys: Sequence[str], period: str | None = None
+    new: DataFrame, release: Release, table: str, keys: Sequence[str], partition_by: str | None = None
 ) -> DataFrame:
     """The new rows together with the stored rows of the same keys.
 
-    If the table is partitioned by a ``period``, month or year, only the partitions concerned are read.
+    If the table is partitioned, by period or by shard, only the partitions concerned are read.
     """
     if not release.warehouse.has(table):
         return new
     stored, new = release.warehouse.read(table).select(*new.columns), release.shared(new)
-    if period:
-        stored = stored.where(F.col(period).isin(months_in(new, period)))
+    if partition_by:
+        stored = stored.where(F.col(partition_by).isin(months_in(new, partition_by)))
     return stored.join(splittable(new.select(*keys).distinct()), list(keys), "semi").unionByName(new)

@@ -97,6 +97,19 @@ def test_sending_all_positions_again_lands_no_row(spark, tmp_path, awkward_dir):
     assert sizes[0] == sizes[1] > 0
 
 
+@pytest.mark.parametrize("job", JOBS[2:5], ids=lambda job: job.query.__name__)
+def test_one_row_costs_a_small_part_of_the_table(spark, tmp_path, job):
+    funds = 3200
+    write_table(tmp_path, "fund_positions", [{"cnpj_fundo": str(fund), "tp_ativo": "X"} for fund in range(funds)])
+    before = set(run(spark, tmp_path, job.start, job.inputs).read(job.table).inputFiles())
+    write_table(tmp_path, "fund_positions", [{"cnpj_fundo": "7", "denom_social": "Renamed", "tp_ativo": "Y"}])
+    wider = spark.newSession()
+    wider.conf.set("spark.sql.shuffle.partitions", "17")
+    table = run(wider, tmp_path, job.start, job.inputs).read(job.table)
+    assert table.count() == funds + 1
+    assert spark.read.parquet(*set(table.inputFiles()) - before).count() < funds / 12
+
+
 def test_a_file_that_bears_an_old_date_is_still_taken_in(spark, tmp_path):
     write_table(tmp_path, "fund_positions", [{"cnpj_fundo": "prompt"}])
     run(spark, tmp_path, allocation.maintain_directory, POSITIONS)
