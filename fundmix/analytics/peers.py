@@ -31,11 +31,11 @@ def similar_funds(positions: DataFrame, registry: DataFrame, count: int = 3) ->
     return peers.selectExpr(f"id AS {FUND}", "place", "other AS other_fund", f"group AS {ADMIN}", "-cost AS similarity")
 
 
-def nearest_funds(positions: DataFrame, count: int = 5, factor: float = 1.15, slack: float = 0.005) -> DataFrame:
+def nearest_funds(positions: DataFrame, count: int = 5, measure: Distance = Distance(1.15, 0.005, probes=6)) -> DataFrame:
     """For each fund, others from the whole market whose mixes are nearly the closest to its own.
 
-    No returned distance exceeds ``factor`` times that of the true neighbour in its place, plus ``slack``.
+    Each fund is compared with a few thousand others, however large the market. The distances returned are exact.
     """
     points = fund_mixes(positions).rows.selectExpr("0L AS group", f"{FUND} AS id", "mix AS vector")
-    peers = nearest_neighbours(points, count, Distance(factor, slack))
+    peers = nearest_neighbours(points, count, measure)
     return peers.selectExpr(f"id AS {FUND}", "place", "other AS other_fund", "cost AS distance")

@@ -4,7 +4,8 @@
    tend to share a leaf. Runs of leaves form the nodes of a tree, each with a bounding box.
 2. A point's own leaf gives it provisional neighbours, and so a radius beyond which nothing can matter.
 3. Points travel down the tree in *parcels*, one join per level, entering only the boxes within their
-   radius. Each leaf that they reach answers with its best few.
+   radius. Each leaf that they reach answers with its best few. In many dimensions the boxes within a
+   radius grow in number with the data, so an approximate search enters only the most promising few.
 
 Every row that reaches Python holds at most one leaf's worth of points from each side.
 """
@@ -13,6 +14,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -23,12 +25,13 @@ from pyspark.sql import functions as F
 
 from fundmix.operators.ordering import number_rows, top_rows
 from fundmix.operators.skew import splittable
-from fundmix.storage.scratch import Saved
+from fundmix.storage.scratch import Saved, self_cleaning
 
-LEAF_POINTS = 1024
+LEAF_POINTS = 512
 FAN_OUT = 256
 
 _ROOT = 0
+_BOX = ("low", "high", "centre")
 _PARCEL = "group bigint, node bigint, home bigint, ids array<string>, vectors binary, worst array<double>"
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
@@ -37,10 +40,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Distance:
-    """Rank by Euclidean distance. The n-th found is at most ``factor`` times the true n-th plus ``slack``."""
+    """Rank by Euclidean distance. The n-th found is at most ``factor`` times the true n-th plus ``slack``.
+
+    With ``probes``, that holds for most points instead of all, and the work for each stays flat as the data grows:
+    a point visits its own leaf and at most so many others for each level of the tree.
+    """
 
     factor: float = 1.0
     slack: float = 0.0
+    probes: int | None = None
 
     def cost(self, squared_distance: np.ndarray) -> np.ndarray:
         return np.sqrt(squared_distance)
@@ -54,6 +62,7 @@ class Cosine:
     """Rank unit vectors exactly by their cosine, taken to so many ``decimals``. The cost is its negative."""
 
     decimals: int
+    probes = None
 
     def cost(self, squared_distance: np.ndarray) -> np.ndarray:
         return np.round(squared_distance / 2 - 1, self.decimals)
@@ -62,6 +71,7 @@ class Cosine:
         return 2 * (1 + cost + 10.0**-self.decimals)
 
 
+@self_cleaning
 def nearest_neighbours(
     points: DataFrame, count: int, measure: Distance | Cosine, leaf_points: int = LEAF_POINTS, fan_out: int = FAN_OUT
 ) -> DataFrame:
@@ -88,7 +98,8 @@ def _search_tree(
         return pd.DataFrame([_leaf(points, count, measure)])
 
     in_leaves = ordered.select("group", F.expr(f"(row_no - 1) div {leaf_points}").alias("node"), "id", "vector")
-    packed = in_leaves.groupBy("group", "node").applyInPandas(pack, f"{_PARCEL}, low array<double>, high array<double>")
+    box = ", ".join(f"{side} array<double>" for side in _BOX)
+    packed = in_leaves.groupBy("group", "node").applyInPandas(pack, f"{_PARCEL}, {box}")
     leaves = Saved(packed, last=F.max("node"))
 
     levels, boxes = [], leaves.rows
@@ -96,7 +107,7 @@ def _search_tree(
         boxes = _parents(boxes, fan_out)
         levels.append(boxes.select("group", "node", "children"))
 
-    parcels = leaves.rows.drop("low", "high").withColumn("node", F.lit(_ROOT))
+    parcels = leaves.rows.drop(*_BOX).withColumn("node", F.lit(_ROOT))
     for height, nodes in reversed(list(enumerate(levels))):
         descend = partial(_descend, measure=measure, leaves_per_child=fan_out**height)
         parcels = _per_row(parcels.join(splittable(nodes), ["group", "node"]), descend, _PARCEL)
@@ -112,9 +123,10 @@ def _parents(boxes: DataFrame, fan_out: int) -> DataFrame:
         return F.aggregate(corners, corners[0], lambda box, child: F.zip_with(box, child, lambda a, b: pick(a, b)))
 
     parents = boxes.groupBy("group", F.expr(f"node div {fan_out}").alias("parent")).agg(
-        F.collect_list(F.struct("node", "low", "high")).alias("children")
+        F.collect_list(F.struct("node", *_BOX)).alias("children")
     )
-    corners = {"low": enclosing("low", F.least), "high": enclosing("high", F.greatest)}
+    centre = F.transform(enclosing("centre", add), lambda summed: summed / F.array_size("children"))
+    corners = {"low": enclosing("low", F.least), "high": enclosing("high", F.greatest), "centre": centre}
     return parents.withColumns(corners).withColumnRenamed("parent", "node")
 
 
@@ -167,16 +179,22 @@ def _leaf(points: pd.DataFrame, count: int, measure: Distance | Cosine) -> dict:
         "worst": _best(vectors, vectors, True, count, measure)[1][:, -1],
         "low": vectors.min(axis=0),
         "high": vectors.max(axis=0),
+        "centre": vectors.mean(axis=0),
     }
 
 
 def _descend(parcel, measure: Distance | Cosine, leaves_per_child: int) -> pd.DataFrame:
     """Split a parcel among the children of its node. On the way to its own leaf it stays whole."""
     vectors, radius = _matrix(parcel.vectors, parcel.ids), measure.squared_radius(parcel.worst)
-    parts = []
-    for child in parcel.children:
-        gaps = ((vectors - vectors.clip(child["low"], child["high"])) ** 2).sum(axis=1)
-        enters = (gaps <= radius) | (child["node"] == parcel.home // leaves_per_child)
+    children, parts = sorted(parcel.children, key=lambda child: child["node"]), []
+    gaps = np.array([((vectors - vectors.clip(child["low"], child["high"])) ** 2).sum(axis=1) for child in children])
+    leads_home = np.array([[child["node"] == parcel.home // leaves_per_child] for child in children])
+    is_detour = (gaps <= radius) & ~leads_home
+    if measure.probes:
+        remoteness = np.sqrt(gaps) + [np.linalg.norm(vectors - child["centre"], axis=1) for child in children]
+        turns = np.where(is_detour, remoteness, np.inf).argsort(axis=0).argsort(axis=0)
+        is_detour &= turns < (measure.probes if leaves_per_child == 1 else 1)
+    for child, enters in zip(children, is_detour | leads_home):
         if enters.any():
             points = {"ids": parcel.ids[enters], "vectors": vectors[enters].tobytes(), "worst": parcel.worst[enters]}
             parts.append({"group": parcel.group, "node": child["node"], "home": parcel.home, **points})

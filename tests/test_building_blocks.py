@@ -79,6 +79,19 @@ def test_cosine_neighbours_are_exact_at_any_depth_of_tree(spark, points, leaf_po
     assert_same_rows(found, brute_force(points, lambda a, b: -round(a @ b, 6)))
 
 
+def test_a_few_probes_find_nearly_the_best_neighbours_for_nearly_every_point(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.dirichlet(np.full(30, 0.1), 40)[rng.integers(40, size=1500)] * rng.lognormal(0, 0.6, (1500, 30))
+    vectors /= vectors.sum(axis=1, keepdims=True)
+    market = [(1, str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    found = np.zeros((len(vectors), 3))
+    for name, place, _, cost in search(spark, market, Distance(probes=3), leaf_points=32, fan_out=16):
+        found[int(name), place - 1] = cost
+    best = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[1:4] for vector in vectors])
+    assert (found >= best - 1e-7).all() and (found > best + 1e-7).any()
+    assert (found.mean(axis=1) <= 1.2 * best.mean(axis=1) + 0.01).mean() >= 0.95
+
+
 def test_approximate_neighbours_keep_their_bound_for_every_point(spark, points):
     found = search(spark, points, Distance(1.15, 0.005), leaf_points=16, fan_out=3)
     best = {(name, place): cost for name, place, _, cost in brute_force(points, lambda a, b: np.linalg.norm(a - b))}
