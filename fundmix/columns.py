@@ -10,6 +10,7 @@ INSTRUMENT = "cd_ativo"
 DESCRIPTION = "ds_ativo"
 ISSUER = "cnpj_emissor"
 HELD_FUND = "cnpj_fundo_cota"
+MATURITY = "dt_venc"
 MONTH = "ref_month"
 BLOCK = "block_no"
 RECEIVED = "received_at"

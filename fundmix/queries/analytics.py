@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmix.analytics import exposure, market, mirrors, peers, sketches, trends
+from fundmix.analytics import administrators, exposure, market, maturities, mirrors, peers, prices, sketches, trends
 from fundmix.queries import fragments as sql
-from fundmix.sources.tables import read_positions, read_table
+from fundmix.sources.tables import read_archives, read_positions, read_table
 from fundmix.storage.warehouse import scratch_warehouse
 
 POOLED_VERSUS_MEAN_SQL = f"""
@@ -290,3 +290,91 @@ def approx_share_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments on about half a percent or more of each month's rows."""
     return sketches.heavy_instruments(read_positions(spark, data_dir))
+
+
+ADMINISTRATOR_CONSOLIDATION_SQL = f"""
+WITH filers AS (SELECT cnpj_fundo, ref_month, admin_id
+                FROM {sql.FUND_MONTHS} LEFT JOIN {sql.REGISTRATIONS_IN_FORCE} USING (cnpj_fundo, ref_month)),
+summed AS (
+    SELECT own.ref_month, own.admin_id, count(DISTINCT own.cnpj_fundo) AS funds,
+           coalesce(sum(vl_merc_pos_final), 0) AS gross_value,
+           coalesce(sum(vl_merc_pos_final) FILTER (held.admin_id = own.admin_id), 0) AS internal_value,
+           coalesce(sum(vl_merc_pos_final) FILTER (held.cnpj_fundo IS NOT NULL), 0) - internal_value AS external_value
+    FROM fund_positions JOIN filers own USING (cnpj_fundo, ref_month)
+    LEFT JOIN filers held ON held.cnpj_fundo = cnpj_fundo_cota AND held.ref_month = own.ref_month
+    WHERE own.admin_id IS NOT NULL GROUP BY own.ref_month, own.admin_id)
+SELECT *, gross_value - internal_value AS net_value,
+       (row_number() OVER (PARTITION BY ref_month ORDER BY net_value DESC, admin_id))::INTEGER AS place
+FROM summed
+"""
+
+
+def administrator_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Administrators ranked by the value of their funds, net of what these hold in one another."""
+    registry = read_table(spark, data_dir, "fund_registry")
+    return administrators.administrator_consolidation(read_positions(spark, data_dir), registry)
+
+
+ALLOCATION_ATTRIBUTION_SQL = f"""
+WITH holdings AS (
+    SELECT cnpj_fundo, {sql.MONTH_INDEX} AS month_index, [tp_ativo, cd_ativo, cnpj_fundo_cota] AS holding,
+           coalesce(sum(vl_merc_pos_final), 0) AS value, sum(qt_pos_final) AS units,
+           if(count(coalesce(cd_ativo, cnpj_fundo_cota)) > 0 AND count(vl_merc_pos_final + qt_pos_final) = count(*),
+              {sql.quotient("value", "units")}, NULL) AS price
+    FROM fund_positions WHERE cnpj_fundo IS NOT NULL GROUP BY 1, 2, 3),
+types AS (
+    SELECT cnpj_fundo, month_index, holding[1] AS tp_ativo,
+           coalesce(sum(earlier.value), 0) AS before, coalesce(sum(later.value), 0) AS after,
+           coalesce(sum(coalesce(if(earlier.price IS NULL, NULL, earlier.units * later.price), earlier.value)), 0) AS moved
+    FROM (SELECT * REPLACE (month_index + 1 AS month_index) FROM holdings) earlier
+    FULL JOIN holdings later USING (cnpj_fundo, month_index, holding) GROUP BY ALL),
+shares AS (
+    SELECT cnpj_fundo, {sql.month_at("month_index")} AS ref_month, tp_ativo,
+           {sql.quotient("before", "sum(before) OVER portfolio")} AS share_before,
+           {sql.quotient("after", "sum(after) OVER portfolio")} AS share_after,
+           if(round(sum(moved) OVER portfolio, 2) = 0, NULL, moved / sum(moved) OVER portfolio) AS revalued
+    FROM types WINDOW portfolio AS (PARTITION BY cnpj_fundo, month_index))
+SELECT * EXCLUDE (revalued), revalued - share_before AS price_effect, share_after - revalued AS trade_effect
+FROM shares WHERE tp_ativo IS NOT NULL AND share_before + share_after IS NOT NULL
+"""
+
+
+def allocation_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in a type's share, split into what prices did and what the fund traded."""
+    return prices.allocation_attribution(read_positions(spark, data_dir))
+
+
+PORTFOLIO_RISK_SQL = f"""
+WITH filed AS (SELECT *, {sql.MONTH_INDEX} AS month_index, {sql.quotient("vl_merc_pos_final", "qt_pos_final")} AS quote
+               FROM fund_positions WHERE cnpj_fundo IS NOT NULL),
+prices AS (SELECT cd_ativo, month_index AS scenario, median(quote) AS price FROM filed WHERE quote > 0 GROUP BY ALL),
+replays AS (
+    SELECT cnpj_fundo, ref_month, month_index, cd_ativo, exposure,
+           unnest(range(greatest(month_index - 11, (SELECT min(month_index) + 1 FROM filed)), month_index + 1)) AS scenario
+    FROM (SELECT cnpj_fundo, ref_month, month_index, cd_ativo, coalesce(sum(vl_merc_pos_final), 0) AS exposure
+          FROM filed WHERE cd_ativo IS NOT NULL GROUP BY ALL)),
+gains AS (
+    SELECT *, exposure::DOUBLE * coalesce(price / earlier - 1, 0) AS gain
+    FROM replays LEFT JOIN prices USING (cd_ativo, scenario)
+    LEFT JOIN (SELECT cd_ativo, scenario + 1 AS scenario, price AS earlier FROM prices) USING (cd_ativo, scenario)),
+together AS (
+    SELECT cnpj_fundo, ref_month, count(*)::INTEGER AS scenarios, sum(priced) AS priced_exposure,
+           min(gain) AS worst_gain, stddev_samp(gain) AS volatility
+    FROM (SELECT cnpj_fundo, ref_month, scenario, sum(gain) AS gain,
+                 coalesce(sum(abs(exposure)) FILTER (scenario = month_index AND price IS NOT NULL), 0) AS priced
+          FROM gains GROUP BY ALL) GROUP BY ALL),
+apart AS (
+    SELECT cnpj_fundo, ref_month, sum(deviation) AS undiversified_volatility
+    FROM (SELECT cnpj_fundo, ref_month, cd_ativo, stddev_samp(gain) AS deviation FROM gains GROUP BY ALL) GROUP BY ALL)
+SELECT * FROM together JOIN apart USING (cnpj_fundo, ref_month) WHERE scenarios >= 2
+"""
+
+
+def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly portfolio's worst result and volatility under the past year's market price moves."""
+    return prices.portfolio_risk(read_positions(spark, data_dir))
+
+
+def maturity_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value, share and mean remaining term of each fund's archived holdings, by maturity band."""
+    return maturities.maturity_ladder(read_archives(spark, data_dir))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmix.columns import MONTH
-from fundmix.plans import amendments, backfill, directory, matrix_history, quarantine, refresh
+from fundmix.plans import amendments, backfill, directory, instruments, matrix_history, quarantine, refresh
 from fundmix.queries import fragments as sql
 from fundmix.sources.tables import read_archives, read_positions, read_table
 from fundmix.storage.warehouse import scratch_warehouse
@@ -153,3 +153,26 @@ def matrix_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     for months in _history_then_newest_month(spark, data_dir):
         matrix_history.append_months(months, warehouse)
     return matrix_history.holders_per_column(warehouse)
+
+
+INSTRUMENT_DIRECTORY_SQL = """
+WITH held AS (FROM fund_positions WHERE cnpj_fundo IS NOT NULL AND cd_ativo IS NOT NULL),
+winners AS (
+    SELECT cd_ativo, field, text FROM (UNPIVOT held ON tp_ativo, cnpj_emissor, ds_ativo INTO NAME field VALUE text)
+    GROUP BY cd_ativo, field, text
+    QUALIFY row_number() OVER (PARTITION BY cd_ativo, field
+                               ORDER BY count(DISTINCT (cnpj_fundo, ref_month)) DESC, text) = 1),
+agreed AS (
+    SELECT cd_ativo, max(text) FILTER (field = 'tp_ativo') AS kind, max(text) FILTER (field = 'cnpj_emissor') AS issuer,
+           max(text) FILTER (field = 'ds_ativo') AS description
+    FROM winners GROUP BY ALL)
+SELECT cd_ativo, max(kind) AS tp_ativo, max(issuer) AS cnpj_emissor, max(description) AS ds_ativo,
+       min(ref_month) AS first_month, max(ref_month) AS last_month, count(DISTINCT cnpj_fundo) AS funds,
+       count(*) FILTER (held.tp_ativo <> kind OR held.cnpj_emissor <> issuer) AS conflicting_rows
+FROM held LEFT JOIN agreed USING (cd_ativo) GROUP BY cd_ativo
+"""
+
+
+def instrument_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one agreed type, issuer and description per instrument, and the positions that contradict them."""
+    return instruments.publish_instruments(read_positions(spark, data_dir), scratch_warehouse(spark, "instruments"))
