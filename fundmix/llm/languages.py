@@ -63,7 +63,8 @@ def _ngrams(spellings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def train_language_model(examples: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
     """Count the n-grams of all rows that have a language. A language whose texts have no letter is not learnt."""
-    labelled = examples.select(text_of(text), F.col(language).cast("string").alias("language")).dropna()
+    known = examples.where(F.isnotnull(language))
+    labelled = known.select(text_of(text), F.col(language).cast("string").alias("language"))
     names = sorted(row[0] for row in labelled.select("language").distinct().limit(MOST_LANGUAGES + 1).collect())
     if len(names) > MOST_LANGUAGES:
         raise ValueError(f"There are more than {MOST_LANGUAGES} languages")

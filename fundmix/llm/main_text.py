@@ -19,6 +19,7 @@ from fundmix.llm.html_blocks import Block, Zone, block_vectors, read_blocks
 from fundmix.llm.layouts import practice_page
 from fundmix.llm.lstm import BiLstm, train_lstm
 from fundmix.llm.ragged import bounds_of, slices
+from fundmix.llm.sampling import hash_sample
 
 # Training reads at most this many pages, chosen by a hash, of at most this size each.
 SAMPLE_PAGES = 200
@@ -44,8 +45,9 @@ def train_block_labeller(
     A sampled page labels itself if its markup names every block as content or furniture. The sample's words are
     also set in ``practice_pages`` random layouts, which is all that an empty table is learnt from.
     """
-    small = pages.select(text_of(html).alias("html")).where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES))
-    sample = [read_blocks(row.html) for row in small.orderBy(F.xxhash64("html")).limit(sample_pages).collect()]
+    if_small = F.when(F.octet_length(html) <= SAMPLE_PAGE_BYTES, text_of(html)).otherwise("")
+    drawn = hash_sample(pages.select(if_small.alias("html")), "html", sample_pages)
+    sample = [read_blocks(row.html) for row in drawn.collect()]
     marked = [page for page in sample if all(block.element.zone != Zone.UNMARKED for block in page)]
     labelled = [(page, [block.element.zone == Zone.CONTENT for block in page]) for page in marked]
     words = [word for page in sample for block in page for word in block.text.split() if word.isprintable()]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fundmix.llm.abuse_features import distinct_words, measure
 from fundmix.llm.batches import annotate, text_of, unused_name
+from fundmix.llm.sampling import hash_sample
 from fundmix.storage.scratch import Saved, cached, scratch_scope
 
 # The most labelled documents that training reads. They are chosen by a hash of the id, whatever their label.
@@ -57,7 +58,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, most_examples:
     with scratch_scope():
         words = annotate(_examples(documents, labels, most_examples), F.col("text"), distinct_words, "words array<string>")
         examples = Saved(words).rows
-        facts = examples.select("example", "fold", "label", F.size("words").alias("size")).toPandas()
+        facts = examples.select("example", "fold", "label", F.size("words").alias("size")).toArrow().to_pandas()
         if facts["label"].nunique() < 2:
             return ToxicityModel([], float(facts["label"].any()))
         facts = facts.set_index("example").sort_index()
@@ -75,7 +76,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, most_examples:
 
 def _examples(documents: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id is not null and toxic in (0, 1)")
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("label")).orderBy(F.xxhash64("doc_id")).limit(most_examples)
+    chosen = hash_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("label")), "doc_id", most_examples)
     joined = documents.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     by_id = joined.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     by_text = by_id.groupBy("text").agg(F.max("label").alias("label"))
@@ -102,7 +103,8 @@ def _candidate_uses(examples: DataFrame, share: float) -> pd.DataFrame:
     odds = F.col("toxic") / share * (1 - share) / (F.col("all") - F.col("toxic") + 0.5)
     telling = by_term.where(odds >= _LEAST_ODDS / 2).orderBy(F.desc("toxic"), "term").limit(CANDIDATE_TERMS)
     found = stems(words).join(F.broadcast(telling.select("term")), "term")
-    return found.groupBy("term", "example").agg(F.least(F.count("*"), F.lit(_MOST_USES)).alias("uses")).toPandas()
+    uses = found.groupBy("term", "example").agg(F.least(F.count("*"), F.lit(_MOST_USES)).alias("uses"))
+    return uses.toArrow().to_pandas()
 
 
 def _evidence(toxic, clean, share: float):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundmix.llm.batches import annotate, map_groups, text_of
 from fundmix.llm.ragged import slices
+from fundmix.llm.sampling import hash_sample, most_frequent
 from fundmix.llm.words import Words
 from tests.compare import assert_same_rows, rows_of
 
@@ -49,3 +50,10 @@ def test_groups_arrive_whole_although_batches_cut_them(spark):
 
     found = map_groups(rows, ["key"], ["id"], sizes, "key bigint, size bigint", "payload")
     assert_same_rows(found, [(key, 2 * key + 1) for key in range(20)])
+
+
+def test_bounded_selections_equal_those_of_a_full_sort(spark):
+    rows = spark.range(5000, numPartitions=7).selectExpr("id % 4000 AS key", "5000 div (id + 1) AS count")
+    assert rows_of(most_frequent(rows, "key", 300)) == rows_of(rows.orderBy(F.desc("count"), "key"))[:300]
+    by_hash = rows.select("key").distinct().orderBy(F.shiftrightunsigned(F.xxhash64("key"), 1))
+    assert rows_of(hash_sample(rows, "key", 50).select("key")) == rows_of(by_hash)[:50]
