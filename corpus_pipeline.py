@@ -24,7 +24,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space keep one row: the longest, and then the smallest id."""
-    return kept_documents(docs, DigestIndex(spark, new_folder(spark, "digests")).add(docs, "documents"))
+    with DigestIndex(spark, new_folder(spark, "digests")) as index:
+        return kept_documents(docs, index.add(docs, "documents"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

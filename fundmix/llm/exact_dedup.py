@@ -31,7 +31,7 @@ class DigestIndex:
 
     The folder is all there is to the index, so any later session can open it. ``buckets`` counts only when the
     folder is new, and defaults to the session's shuffle partitions; aim for a few million texts in each. Give an
-    index one writer at a time.
+    index one writer at a time. Leaving its ``with`` block takes it out of the catalog; its files stay.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
@@ -45,12 +45,18 @@ class DigestIndex:
         self._table = f"digest_index_{hashlib.sha256(folder.uri.encode()).hexdigest()[:24]}"
         spark.sql(
             f"""
-            CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint, batch string) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{location}}
+            CREATE EXTERNAL TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint, batch string)
+            USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{location}}
             """,
             location=(folder / "digests").uri,
         )
 
+    def __enter__(self) -> "DigestIndex":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._table}")
+
     def entries(self) -> DataFrame:
         """The index as it is now."""
         self._spark.catalog.refreshTable(self._table)

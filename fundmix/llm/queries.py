@@ -161,7 +161,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the documents to a new digest index, and return for each the one of its equals that stays."""
-    decisions = DigestIndex(spark, new_folder(spark, "digests")).add(read_texts(spark, data_dir), "documents")
+    with DigestIndex(spark, new_folder(spark, "digests")) as index:
+        decisions = index.add(read_texts(spark, data_dir), "documents")
     return decisions.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

@@ -32,9 +32,8 @@ def test_the_longest_of_equal_texts_stays_and_then_the_smallest_id(spark, tmp_pa
 
 
 def test_later_batches_meet_the_index_and_a_stopped_one_is_run_again(spark, tmp_path):
-    DigestIndex(spark, str(tmp_path / "an index"), buckets=3).add(identified(spark, [(5, "old"), (6, "older")]), "first")
-    for table in spark.catalog.listTables(pattern="digest_index_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    with DigestIndex(spark, str(tmp_path / "an index"), buckets=3) as new_index:
+        new_index.add(identified(spark, [(5, "old"), (6, "older")]), "first")
     index = DigestIndex(spark, str(tmp_path / "an index"), buckets=8)
     second = identified(spark, [(1, " o l d "), (6, "older"), (2, "new"), (3, "new")])
     with pytest.raises(Stop), patch("fundmix.llm.exact_dedup.join_summary", side_effect=Stop):
