@@ -1,6 +1,6 @@
 """A folder of delivered files as a table: ``file_path``, ``arrived_at`` and ``file_bytes``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -15,7 +15,10 @@ _LISTING = "path string, modificationTime timestamp, length bigint, content bina
 def read_folder(spark: SparkSession, folder: str, names: str = "*", inline_bytes: int = INLINE_BYTES) -> DataFrame:
     """The files at any depth below ``folder`` whose name matches the glob ``names``, with relative paths."""
     listing = spark.read.load(str(folder), "binaryFile", _LISTING, recursiveFileLookup=True, pathGlobFilter=names)
-    return _as_file_table(listing, folder, inline_bytes)
+    # Sharing out large files takes several stages, which a folder without any is spared.
+    if listing.agg(F.max("length") > inline_bytes).first()[0]:
+        return _as_file_table(listing, folder, inline_bytes)
+    return listing.select(*_described(listing, folder), F.col("content").alias("file_bytes"))
 
 
 def stream_folder(
@@ -47,13 +50,17 @@ def as_files(spark: SparkSession, source: DataFrame | str, names: str = "*") ->
     return source if isinstance(source, DataFrame) else read_folder(spark, source, names)
 
 
-def _as_file_table(listing: DataFrame, folder: str, inline_bytes: int) -> DataFrame:
+def _described(listing: DataFrame, folder: str) -> list[Column]:
     root = Folder(listing.sparkSession, folder).uri
-    described = [
+    return [
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("length").alias("file_size"),
     ]
+
+
+def _as_file_table(listing: DataFrame, folder: str, inline_bytes: int) -> DataFrame:
+    described = _described(listing, folder)
     small = listing.where(F.col("length") <= inline_bytes).select(*described, F.col("content").alias("file_bytes"))
     large = listing.where(F.col("length") > inline_bytes).select(*described, F.col("path").alias("file_uri"))
     return small.unionByName(large, allowMissingColumns=True)
