@@ -8,10 +8,11 @@ A portfolio stays one row per instrument throughout, so no fund is too large for
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import FUND, INSTRUMENT, MONTH
+from fundmix.operators.ordering import running_totals
 from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.skew import splittable
 from fundmix.storage.scratch import Saved
@@ -113,10 +114,12 @@ def _thinned_out(entries: DataFrame, holdings: DataFrame, threshold: Fraction) -
     crowd = entries.where(is_crowded).drop("seeks")
     held = holdings.join(splittable(crowd.select(MONTH, FUND, "size").distinct()), [MONTH, FUND])
     counted = held.join(splittable(held.groupBy(MONTH, INSTRUMENT).count()), [MONTH, INSTRUMENT])
-    rarer = F.row_number().over(Window.partitionBy(MONTH, FUND).orderBy("count", INSTRUMENT)) - 1
+    # Equally rare instruments are ordered by a hash. Those that still tie all count, which only keeps more entries.
+    backwards = -(F.col("count") * 2**20 + F.pmod(F.xxhash64(INSTRUMENT), 2**20))
+    listed = counted.withColumns({"backwards": backwards, "rest": F.lit(1)})
     size, rest = F.col("size"), F.col("rest")
     rarest = (
-        counted.withColumn("rest", size - rarer)
+        running_totals(listed, [MONTH, FUND], "backwards", 2**14, ["rest"])
         .where(_at_least(rest, size, threshold))
         .select(MONTH, FUND, INSTRUMENT, _at_least(rest, size, 2 * threshold / (1 + threshold)).alias("seeks"))
     )

@@ -31,6 +31,7 @@ LEAF_POINTS = 512
 FAN_OUT = 256
 
 _ROOT = 0
+_RUN_LEAVES = 64
 _BOX = ("low", "high", "centre")
 _PARCEL = "group bigint, node bigint, home bigint, ids array<string>, vectors binary, worst array<double>"
 
@@ -107,10 +108,13 @@ def _search_tree(
         boxes = _parents(boxes, fan_out)
         levels.append(boxes.select("group", "node", "children"))
 
-    parcels = leaves.rows.drop(*_BOX).withColumn("node", F.lit(_ROOT))
+    # All parcels of a group start at its root, so each run of leaves meets a copy of its own.
+    parcels = leaves.rows.drop(*_BOX).withColumns({"node": F.lit(_ROOT), "run": F.expr(f"home div {_RUN_LEAVES}")})
+    levels[-1:] = [root.join(parcels.select("group", "run").distinct(), "group") for root in levels[-1:]]
     for height, nodes in reversed(list(enumerate(levels))):
+        keys = [name for name in nodes.columns if name != "children"]
         descend = partial(_descend, measure=measure, leaves_per_child=fan_out**height)
-        parcels = _per_row(parcels.join(splittable(nodes), ["group", "node"]), descend, _PARCEL)
+        parcels = _per_row(parcels.join(splittable(nodes), keys), descend, _PARCEL)
     residents = leaves.rows.selectExpr("group", "node", "ids AS leaf_ids", "vectors AS leaf_vectors")
     # Never a broadcast: the shuffle is what spreads the leaves, and so the arithmetic, over the executors.
     visits = parcels.join(residents.hint("merge"), ["group", "node"])
