@@ -4,7 +4,6 @@ Patterns are in Python's syntax, limited to what is regular: literals, classes,
 repeats and ``(?i:...)``. The byte ``BARRIER`` never occurs in UTF-8 and matches nothing, so it separates texts.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce

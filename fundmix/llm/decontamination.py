@@ -157,7 +157,9 @@ def find_contamination(
     text: str = "text",
     broadcast_text_bytes: int = BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
-    """Add ``n_words``, ``hit_spans``, ``item_ids``, ``n_hit`` and ``contaminated``, given items (``item_id``, ``text``).
+    """Add ``n_words``, ``hit_spans``, ``item_ids``, ``n_hit`` and ``contaminated``.
+
+    ``benchmark`` has an ``item_id`` and a ``text`` for each item.
 
     Words are runs of ASCII letters, digits and anything beyond ASCII, with A to Z lower-cased. An item's windows
     are its runs of ``window_words`` words, or all its words if it has fewer. A document word inside any occurrence

@@ -197,7 +197,8 @@ def read_blocks(page: str) -> list[Block]:
 
 def _measures(blocks: Sequence[Block]) -> list[tuple]:
     """For each block of a page: its zone, size and links, and how it stands to the page's prose and headline."""
-    zones, parents = [block.element.zone for block in blocks], [block.element.parent or block.element for block in blocks]
+    zones = [block.element.zone for block in blocks]
+    parents = [block.element.parent or block.element for block in blocks]
     sizes = [len(block.text) * (1 - block.link_share) * (zone != Zone.FURNITURE) for block, zone in zip(blocks, zones)]
     prose, total = Counter(), sum(sizes) + 1
     for parent, size in zip(parents, sizes):

@@ -190,4 +190,8 @@ def identify_languages(
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
     schema = "lang_pred string, score double, languages array<struct<lang: string, proportion: double>>"
     block_bytes = 8 * BLOCK_BYTES // max(len(model.languages), 8)
-    return annotate(documents, text_of(text), lambda texts: _identify(texts, *shared.value, penalty), schema, block_bytes)
+
+    def identify(texts: pa.Array) -> list:
+        return _identify(texts, *shared.value, penalty)
+
+    return annotate(documents, text_of(text), identify, schema, block_bytes)

@@ -77,7 +77,7 @@ class _Composer:
         return self.comment_form.format(self.phrase(1, 2), self.phrase(3, 80))
 
     def furniture(self, part: str, may_be_plain: bool = True) -> str:
-        heading = self.several(lambda: "<{0}>{1}</{0}>".format(self.chance.choice(["h2", "h3"]), self.phrase(1, 3)), 0, 1)
+        heading = self.chance.choice(["", "", "<h2>{}</h2>", "<h3>{}</h3>"]).format(self.phrase(1, 3))
         fillings = {
             "header": lambda: self.several(lambda: f"<h1><a>{self.phrase(1, 3)}</a></h1>", 0, 1) + self.note(1, 8),
             "menu": lambda: self.links(2),
@@ -97,6 +97,9 @@ class _Composer:
         link = f" <a>{self.phrase(1, 4)}</a> {self.phrase(2, 20)}" if self.chance.random() < 0.15 else ""
         return f"<{tag}>{_MAIN_TEXT_MARK}{self.phrase(least, most)}{link}</{tag}>"
 
+    def chapter(self) -> str:
+        return self.plain_box(self.main_block("h2", 1, 8) + self.several(lambda: self.main_block("p", 5, 90), 1, 3))
+
     def article(self) -> str:
         paragraph = self.chance.choice(["p"] * 7 + ["div"])
         passages = {
@@ -107,7 +110,7 @@ class _Composer:
             lambda: f"<blockquote>{self.main_block('p', 5, 40)}</blockquote>": 0.5,
             lambda: f"<ul>{self.several(lambda: self.main_block('li', 1, 20), 2, 4)}</ul>": 1,
             lambda: f"<table><tr>{self.several(lambda: self.main_block('td', 1, 6), 2, 4)}</tr></table>": 0.5,
-            lambda: self.plain_box(self.main_block("h2", 1, 8) + self.several(lambda: self.main_block("p", 5, 90), 1, 3)): 0.5,
+            self.chapter: 0.5,
             lambda: self.plain_box(self.links(6)): 0.5,
             lambda: self.furniture(self.chance.choice(["advert", "advert", "form", "sidebar"]), False): 1.5,
         }

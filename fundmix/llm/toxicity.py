@@ -56,8 +56,8 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, most_examples:
     once, as toxic if any of its labels says so. With no example at all, every text scores 0.
     """
     with scratch_scope():
-        words = annotate(_examples(documents, labels, most_examples), F.col("text"), distinct_words, "words array<string>")
-        examples = Saved(words).rows
+        chosen = _examples(documents, labels, most_examples)
+        examples = Saved(annotate(chosen, F.col("text"), distinct_words, "words array<string>")).rows
         facts = examples.select("example", "fold", "label", F.size("words").alias("size")).toArrow().to_pandas()
         if facts["label"].nunique() < 2:
             return ToxicityModel([], float(facts["label"].any()))
@@ -167,7 +167,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     return scored.withColumn(score, F.col(calibrated)).drop(features, margin, calibrated)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """The rows, unchanged, that score below ``threshold``."""
     score = unused_name()
     return score_toxicity(documents, model, text, score).where(F.col(score) < threshold).drop(score)

@@ -19,11 +19,12 @@ def odd_corpus_dir(tmp_path_factory, small_sample_dir):
         "documents": [{"doc_id": 1000 + number, "text": text} for number, text in enumerate(texts)],
         "pages": [{"page_id": 1000 + number, "url": text, "html": text} for number, text in enumerate(texts)],
         "labels": [{"doc_id": 1000}, {"doc_id": 1001, "toxic": 0}, {"doc_id": 5000, "toxic": 1}, {"toxic": 1}],
-        "benchmark": [{"item_id": 100}, {"item_id": 101, "text": "..."}, {"item_id": 9, "text": "12, 34"}, {"text": "X"}],
+        "benchmark": [{"item_id": 100}, {"item_id": 101, "text": "..."}, {"item_id": 9, "text": "12, 34"}],
     }
+    added["benchmark"].append({"text": "X"})
     for table, rows in added.items():
         sample = pq.read_table(Path(small_sample_dir, f"{table}.parquet"))
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{table}.parquet")
+        pq.write_table(pa.Table.from_pylist(sample.to_pylist() + rows, sample.schema), folder / f"{table}.parquet")
     return str(folder)
 
 

@@ -24,7 +24,8 @@ def test_words_are_the_runs_between_white_space_of_each_text(texts, skipped):
 
 
 def test_slices_keep_to_their_budget_unless_one_item_exceeds_it():
-    assert [(run.start, run.stop) for run in slices(np.array([2, 3, 0, 9, 1, 5]), 5)] == [(0, 3), (3, 4), (4, 5), (5, 6)]
+    runs = slices(np.array([2, 3, 0, 9, 1, 5]), 5)
+    assert [(run.start, run.stop) for run in runs] == [(0, 3), (3, 4), (4, 5), (5, 6)]
 
 
 def test_annotating_keeps_rows_aligned_across_blocks_and_replaces_clashing_columns(spark):

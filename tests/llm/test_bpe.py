@@ -72,7 +72,8 @@ def test_any_text_gets_the_ids_that_the_library_gives(agree, texts):
 def test_every_early_character_in_every_place_and_words_of_any_length(agree):
     chance = random.Random(7)
     agree([f"{c} a{c} {c}a a{c}. .{c}s" for c in map(chr, range(0x500))])
-    agree(["".join(chance.choices(letters, k=size)) for letters in ("a", "ab", "etaoinsé") for size in (63, 64, 65, 3000)])
+    for letters in ("a", "ab", "etaoinsé"):
+        agree(["".join(chance.choices(letters, k=size)) for size in (63, 64, 65, 3000)])
 
 
 def test_words_are_counted_over_all_documents(spark, vocabulary):
@@ -94,5 +95,6 @@ def test_round_trips_do_not_depend_on_the_lexicon(spark, tmp_path, library, voca
 
 
 def test_decoding_skips_what_is_no_id(spark, vocabulary):
-    rows = spark.createDataFrame(enumerate([None, [], [0, None, -5, 10**6, 1], [2]]), "doc_id int, token_ids array<int>")
+    lists = [None, [], [0, None, -5, 10**6, 1], [2]]
+    rows = spark.createDataFrame(enumerate(lists), "doc_id int, token_ids array<int>")
     assert column_of(bpe.decode(rows.coalesce(1), vocabulary), "decoded") == ["", "", '! "', "#"]

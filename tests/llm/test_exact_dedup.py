@@ -22,7 +22,8 @@ def test_the_longest_of_equal_texts_stays_and_then_the_smallest_id(spark, tmp_pa
     rows += [(11, long_text + "a"), (12, long_text + "b")]
     table = identified(spark, rows).withColumns(dict.fromkeys(["digest", "kept", "rank", "row_key"], F.lit("mine")))
     decisions = DigestIndex(spark, str(tmp_path)).add(table, "first")
-    expected = [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False), (6, 8, 3, False), (7, 8, 3, False), (8, 8, 3, True)]
+    expected = [(1, 2, 3, False), (2, 2, 3, True), (3, 2, 3, False)]
+    expected += [(6, 8, 3, False), (7, 8, 3, False), (8, 8, 3, True)]
     expected += [(9, 9, 2, True), (9, 9, 2, False), (None, 10, 2, False), (10, 10, 2, True)]
     expected += [(alone, alone, 1, True) for alone in (4, 5, 9, None, 11, 12)]
     assert_same_rows(decisions.select(DECISION), expected)

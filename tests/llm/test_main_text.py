@@ -26,7 +26,8 @@ LAYOUTS = [
     f"""<body class="single sidebar-right"><div class="cookieBanner">{OTHER}<button>OK</button></div>
     <div id="page" class="has-sidebar"><div class="post-body">{STORY}<div class="ad-slot"><p>{OTHER}</p></div>
     <form><label>Your address</label><input></form></div><div id="sidebar"><p>{OTHER}</p>{LINKS}</div></div>""",
-    f"<div><div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div><div>Small print <a>Terms</a></div></div>",
+    f"<div><div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div>"
+    "<div>Small print <a>Terms</a></div></div>",
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Small print <a>Terms</a></table>",
     f"<article><header><h1>{TITLE}</h1></header>{''.join(f'<div>{text}</div>' for text in PARAGRAPHS)}<footer>Tags",
     f"<form id=whole><div class=menu>{LINKS}</div><main>{STORY}<p hidden>{OTHER}</p></main></form>",

@@ -26,7 +26,7 @@ def by_regular_expressions(text: str) -> list[tuple]:
         ("card", "[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, shape, holds in kinds for match in re.finditer(shape, text) if holds(match[0])]
+    return [(kind, *hit.span()) for kind, shape, holds in kinds for hit in re.finditer(shape, text) if holds(hit[0])]
 
 
 def scan(*texts: str) -> list[list[tuple]]:

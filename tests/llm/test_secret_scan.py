@@ -66,7 +66,8 @@ def test_rules_that_no_automaton_can_follow_are_refused(secret):
 
 def test_base_spans_are_those_of_the_regular_expressions(scan):
     chance = random.Random(1)
-    pieces = ["token", "PassWord", "api_key", "apikey", "toKen", "=", ":", " ", '"', "'", "AKIA", "0123ABCD", "abcdef01"]
+    pieces = ["token", "PassWord", "api_key", "apikey", "toKen", "=", ":", " ", '"', "'"]
+    pieces += ["AKIA", "0123ABCD", "abcdef01"]
     texts = ["".join(chance.choices([*pieces, "é", "😀", "\n", "x"], k=chance.randint(0, 60))) for _ in range(4000)]
     texts += ["token=token: abcdefghijklmnop", "secret" + " " * 3000 + "=" + "f" * 5000, "AKIA" * 2000, "abcdef01"] * 2
     base = {rule.kind for rule in BASE_RULES}

@@ -72,14 +72,16 @@ def test_held_out_texts_get_calibrated_scores(spark, model):
 
 def test_filtering_keeps_odd_rows_and_clashing_columns(spark, model):
     late_insults = "word " * 1_000_000 + "gr0blok groblin idiot groblax"
-    clashing = dict.fromkeys(["score", "features", "label", "prediction", "rawPrediction", "probability"], F.lit("mine"))
-    rows = documents(spark, [*ODD_TEXTS, late_insults]).withColumns(clashing)
+    clashing = ["score", "features", "label", "prediction", "rawPrediction", "probability"]
+    rows = documents(spark, [*ODD_TEXTS, late_insults]).withColumns(dict.fromkeys(clashing, F.lit("mine")))
     kept = drop_toxic(rows, model)
     assert kept.columns == rows.columns
     assert sorted(rows_of(kept.drop("text"))) == [(number, *["mine"] * 6) for number in range(len(ODD_TEXTS))]
 
 
-@pytest.mark.parametrize("known, most_examples, score", [([(0, 0)], 9, 0.0), ([(0, 1), (1, 1)], 9, 1.0), ([(0, 1)], 0, 0.0)])
+@pytest.mark.parametrize(
+    "known, most_examples, score", [([(0, 0)], 9, 0.0), ([(0, 1), (1, 1)], 9, 1.0), ([(0, 1)], 0, 0.0)]
+)
 def test_without_both_labels_every_text_gets_the_base_rate(spark, known, most_examples, score):
     rows = documents(spark, ["one", None])
     model = train_toxicity_model(rows, labels(spark, known), most_examples)
