@@ -9,6 +9,8 @@ from fundmix.operators.neighbours import Cosine, Distance, nearest_neighbours
 from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.versions import current_registrations
 
+NEARLY_CLOSEST = Distance(factor=1.15, slack=0.005, probes=6)
+
 
 def similar_funds(positions: DataFrame, registry: DataFrame, count: int = 3) -> DataFrame:
     """For each fund, exactly the most similar others that its current administrator runs.
@@ -31,7 +33,7 @@ def similar_funds(positions: DataFrame, registry: DataFrame, count: int = 3) ->
     return peers.selectExpr(f"id AS {FUND}", "place", "other AS other_fund", f"group AS {ADMIN}", "-cost AS similarity")
 
 
-def nearest_funds(positions: DataFrame, count: int = 5, measure: Distance = Distance(1.15, 0.005, probes=6)) -> DataFrame:
+def nearest_funds(positions: DataFrame, count: int = 5, measure: Distance = NEARLY_CLOSEST) -> DataFrame:
     """For each fund, others from the whole market whose mixes are nearly the closest to its own.
 
     Each fund is compared with a few thousand others, however large the market. The distances returned are exact.

@@ -18,6 +18,7 @@ def allocation_attribution(positions: DataFrame) -> DataFrame:
     does to a share is the price effect, and the rest was traded. A holding without a price in both months keeps
     its value. Both months must have a nonzero total, and the effects are null if the revalued one has none.
     """
+
     def of_side(ahead: int, column: Column) -> Column:
         return F.when(F.col("ahead") == ahead, column)
 

@@ -134,7 +134,7 @@ def _parser() -> ArgumentParser:
     publishing.add_argument("--mode", choices=["error", "overwrite"], default="error", help="if the tables exist")
     publishing.add_argument("--keep-missing-names", action="store_true", help="use no placeholder name")
     publishing.add_argument("--no-extract", action="store_true", help="skip the consolidated CSV")
-    publishing.add_argument("--validate", action="store_true", help="write nothing if the tables would break their keys")
+    publishing.add_argument("--validate", action="store_true", help="write nothing unless the keys hold")
 
     parser = ArgumentParser(prog="fundmix", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

@@ -99,7 +99,7 @@ def _profiles(positions: DataFrame, registry: DataFrame, edge_months: int) -> tu
 
     nearest = F.when(F.col("stops"), F.col("last")).otherwise(F.col("first"))
     at_edge = features.join(_edges(funds), FUND).where(F.abs(nearest - F.col("edge")) < edge_months)
-    weighted = Saved(at_edge.join(splittable(rarities), _FEATURE).select(FUND, "stops", "edge", *_FEATURE, "rarity")).rows
+    weighted = Saved(at_edge.drop("first", "last").join(splittable(rarities), _FEATURE)).rows
     edges = Saved(_summaries(weighted, math.log(funds.count + 1) / 2).join(_affiliations(funds, registry), FUND)).rows
     other_kind = F.when(F.col("kind") == NAME, F.col("holdings_rarest")).otherwise(F.col("name_rarest"))
     dividers = [F.lit("none"), F.col(ADMIN), F.col("tax_id"), other_kind]
@@ -166,7 +166,8 @@ def _candidates(ends: DataFrame, starts: DataFrame, least_score: float, within_m
 
 def _with_overlaps(candidates: DataFrame, ends: DataFrame, starts: DataFrame) -> DataFrame:
     shared = candidates.join(ends, ["predecessor", "stopped"]).join(starts, ["successor", "started", *_FEATURE], "semi")
-    overlaps = [total(F.when(F.col("kind") == kind, F.col("rarity") ** 2)).alias(label) for label, kind in _KINDS.items()]
+    mass = F.col("rarity") ** 2
+    overlaps = [total(F.when(F.col("kind") == kind, mass)).alias(label) for label, kind in _KINDS.items()]
     return shared.groupBy(*candidates.columns).agg(*overlaps)
 
 

@@ -24,7 +24,7 @@ def publish_instruments(positions: DataFrame, target: Target, mode: Mode = "erro
     held = drop_null_keys(positions, [FUND, INSTRUMENT])
     with scratch_scope():
         agreed = Saved(_agreed(Saved(held.groupBy(INSTRUMENT, FUND, MONTH, *_VOTED).count()).rows)).rows
-        choices = agreed.select(INSTRUMENT, TYPE, ISSUER, "rows").toDF(INSTRUMENT, "agreed_type", "agreed_issuer", "rows")
+        choices = agreed.selectExpr(INSTRUMENT, f"{TYPE} AS agreed_type", f"{ISSUER} AS agreed_issuer", "rows")
         differs = (F.col(TYPE) != F.col("agreed_type")) | (F.col(ISSUER) != F.col("agreed_issuer"))
         conflicts = Saved(join_summary(held, choices, [INSTRUMENT], "rows").where(differs).drop("rows")).rows
         counted = agreed.join(conflicts.groupBy(INSTRUMENT).count(), INSTRUMENT, "left")

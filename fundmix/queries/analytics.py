@@ -325,7 +325,8 @@ WITH holdings AS (
 types AS (
     SELECT cnpj_fundo, month_index, holding[1] AS tp_ativo,
            coalesce(sum(earlier.value), 0) AS before, coalesce(sum(later.value), 0) AS after,
-           coalesce(sum(coalesce(if(earlier.price IS NULL, NULL, earlier.units * later.price), earlier.value)), 0) AS moved
+           coalesce(sum(coalesce(if(earlier.price IS NULL, NULL, earlier.units * later.price), earlier.value)), 0)
+               AS moved
     FROM (SELECT * REPLACE (month_index + 1 AS month_index) FROM holdings) earlier
     FULL JOIN holdings later USING (cnpj_fundo, month_index, holding) GROUP BY ALL),
 shares AS (
@@ -350,7 +351,8 @@ WITH filed AS (SELECT *, {sql.MONTH_INDEX} AS month_index, {sql.quotient("vl_mer
 prices AS (SELECT cd_ativo, month_index AS scenario, median(quote) AS price FROM filed WHERE quote > 0 GROUP BY ALL),
 replays AS (
     SELECT cnpj_fundo, ref_month, month_index, cd_ativo, exposure,
-           unnest(range(greatest(month_index - 11, (SELECT min(month_index) + 1 FROM filed)), month_index + 1)) AS scenario
+           unnest(range(greatest(month_index - 11, (SELECT min(month_index) + 1 FROM filed)), month_index + 1))
+               AS scenario
     FROM (SELECT cnpj_fundo, ref_month, month_index, cd_ativo, coalesce(sum(vl_merc_pos_final), 0) AS exposure
           FROM filed WHERE cd_ativo IS NOT NULL GROUP BY ALL)),
 gains AS (

@@ -108,7 +108,7 @@ def read_range(file: dict, split: Callable) -> Iterator[dict]:
         for chunk in split(io.BytesIO(content), lenient=False):
             yield chunk | {"first_record_no": file["records_before"] + chunk["first_record_no"]}
     except csv.Error as error:
-        raise ValueError(f"{file['file_path']} cannot be cut into ranges: after byte {file['start']}, {error}") from None
+        raise ValueError(f"{file['file_path']} cannot be cut into ranges after byte {file['start']}") from error
 
 
 def read_archive(file: dict, split: Callable) -> Iterator[dict]:

@@ -71,12 +71,12 @@ def split_csv(
 def _records(lines: _Lines, bounds: np.ndarray, header: list[str], columns: Sequence[str] | None) -> dict:
     counts = bounds[1:] - bounds[:-1]
     if columns is None:
-        fields, widths = lines.fields(np.arange(bounds[0], bounds[-1])), counts
+        columns, fields, widths = header, lines.fields(np.arange(bounds[0], bounds[-1])), counts
     else:
         wanted = np.array([header.index(name) if name in header else sys.maxsize // 2 for name in columns], np.int64)
         fields = lines.fields((bounds[:-1, None] + wanted).ravel(), (wanted >= counts[:, None]).ravel())
         widths = np.full(len(counts), len(columns))
-    return {"columns": header if columns is None else columns, "field_counts": counts, "fields": fields, "widths": widths}
+    return {"columns": columns, "field_counts": counts, "fields": fields, "widths": widths}
 
 
 def _pieces(text: TextIO, separator: str, lenient: bool, piece_characters: int) -> Iterator[_Lines]:

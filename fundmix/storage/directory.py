@@ -30,6 +30,8 @@ _CSV_WRITING = {
 # named as the null value, here a code point that Unicode rules out of interchange.
 _CSV_READING = {**_CSV, "multiLine": True, "nullValue": "\uffff"}
 
+_SPARK_FILES = ("part-", "_SUCCESS", "_temporary")
+
 
 class Directory(Target):
     """Each table is the subfolder of its name, replaced by Spark's own overwrite.
@@ -71,7 +73,7 @@ class Directory(Target):
 
     def _save(self, table: str, rows: DataFrame, format: str, **options) -> None:
         location = self.location(table)
-        if foreign := [name for name in self.folder.children(table) if not name.startswith(("part-", "_SUCCESS", "_temp"))]:
+        if foreign := [name for name in self.folder.children(table) if not name.startswith(_SPARK_FILES)]:
             raise FileExistsError(f"{location} is not replaced, as it holds {foreign[0]}")
         rows.write.save(location, format, "overwrite", **options)
         self._schemas[table] = rows.schema

@@ -76,8 +76,9 @@ def test_a_fund_with_two_names_stops_a_validated_run_before_its_first_write(spar
     source = files(spark, archive("sender", 202212, {1: f"{HEADER}{renamed}\nnameless;;X;1"}))
     with embedded_database(spark) as database, scratch_catalog(spark) as catalog:
         target = {"warehouse": Warehouse(spark, output), "catalog": catalog, "database": database}.get(destination)
+        options = EtlOptions(placeholder=None, target=target, validate=True)
         with pytest.raises(KeyViolationError) as failure:
-            run_monthly(spark, 2022, 12, source, output, options=EtlOptions(placeholder=None, target=target, validate=True))
+            run_monthly(spark, 2022, 12, source, output, options=options)
         assert not Path(output).exists() and not (target and any(map(target.has, TABLE_NAMES)))
     expected = [("primary key", str(fund)) for fund in range(30)]
     expected += [(f"foreign key of {table}", "nameless") for table in TABLE_NAMES[1:]]

@@ -113,8 +113,9 @@ def test_page_rank_solves_its_equations(spark, edges, damping, growth, needs_hop
     moves[:, moves.sum(axis=0) == 0] = 1
     granted = np.full(len(nodes), (1 - damping) / len(nodes))
     scores = np.linalg.solve(np.eye(len(nodes)) - damping * moves / moves.sum(axis=0), granted)
+    links = spark.createDataFrame(weighted, f"{EDGES}, weight int")
     with patch.object(walks, "_flow", wraps=walks._flow) as hop_by_hop:
-        found = page_rank(spark.createDataFrame(weighted, f"{EDGES}, weight int"), damping, budget=growth * len(weighted))
+        found = page_rank(links, damping, budget=growth * len(weighted))
     assert hop_by_hop.called == needs_hops
     assert_same_rows(found, zip(nodes, scores.tolist()), tolerance=2e-9)
 

@@ -114,7 +114,8 @@ def test_any_text_splits_as_the_standard_reader_splits_it(parts, piece_character
 
 def test_a_stray_quote_is_plain_text_in_a_whole_file_and_stops_the_cutting_of_one(spark, tmp_path):
     contents = {"a.csv": b'A;B\n1;5" pipe\n' + b'2;"two\nlines"\n' * 50}
-    assert rows_of(scan_csv(spark, files(spark, contents), ["B"]).select("b")) == [('5" pipe',)] + [("two\nlines",)] * 50
+    whole = scan_csv(spark, files(spark, contents), ["B"])
+    assert rows_of(whole.select("b")) == [('5" pipe',)] + [("two\nlines",)] * 50
     with pytest.raises(PythonException, match="a.csv cannot be cut into ranges"):
         csv_chunks(read_folder(spark, write_files(tmp_path, contents), inline_bytes=0), range_bytes=100).collect()
 
