@@ -48,8 +48,8 @@ _FURNITURE_WORDS = set(
 )
 _CONTENT_TAGS = {"article", "main"}
 _CONTENT_WORDS = set("article articlebody content entry main post story".split())
-# A class such as "has-sidebar" describes the page, not the element.
-_STATE_WORDS = {"has", "no", "with", "without"}
+# A class such as "has-sidebar" or "category-social" describes the page, not the element.
+_STATE_WORDS = {"category", "has", "no", "tag", "with", "without"}
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*>?"""
