@@ -1,8 +1,9 @@
 """From raw documents to training tokens: drop what is toxic, repeated or part of a benchmark, and encode the rest.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
-return the documents that they keep, with their columns unchanged. Null texts count as empty, and an empty input
-gives an empty output.
+return the documents that they keep, with their columns unchanged. Extra columns pass through whatever their
+names, and so do nulls. A null text counts as empty, long texts are read whole, of repeated rows the deduplication
+keeps one, and an empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -35,12 +35,12 @@ class Automaton:
 
     def match_ends(self, data: bytes, start: int) -> Iterator[int]:
         """The ends of all matches that begin at ``start``, shortest first. The data ends in a barrier."""
-        state = 0
+        state, rows, dead, accepts = 0, self._rows, self._dead, memoryview(self.accepts)
         for position in range(start, len(data)):
-            if self.accepts[state]:
+            if accepts[state]:
                 yield position
-            state = self._rows[state][data[position]]
-            if state in self._dead:
+            state = rows[state][data[position]]
+            if state in dead:
                 return
 
     def states(self, data: bytes) -> np.ndarray:

@@ -167,8 +167,11 @@ def find_contamination(
     ends, and ``item_ids`` the distinct items concerned, sorted as strings.
 
     Null texts have no words. An item without an id hits words but is not listed, and an empty benchmark hits
-    nothing. Every row is returned. The benchmark is measured first: one with more than ``broadcast_text_bytes``
-    of text is broadcast in parts of about that size, at the cost of one pass over the documents for each.
+    nothing. The benchmark is measured first: one with more than ``broadcast_text_bytes`` of text is broadcast in
+    parts of about that size, at the cost of one pass over the documents for each.
+
+    Texts of any length are read whole, and nothing is shuffled. Each input row gives one row, whether it is
+    repeated or has nulls, and an empty table none. A result column replaces an input column of its name.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_of("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1

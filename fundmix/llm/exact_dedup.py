@@ -70,14 +70,14 @@ class DigestIndex:
     def add(self, documents: DataFrame, batch: str) -> DataFrame:
         """Deduplicate a batch within itself and against all earlier ones, and append its new texts.
 
-        Texts are equal if they are once their ASCII white space is deleted, so null, empty and blank texts are
+        Whole texts of any length are compared without their ASCII white space, so null, empty and blank texts are
         one group. An earlier batch's document always stays. Within a batch the text with the most code points
         stays, then the smallest ``doc_id``, a null one last; of repeated rows exactly one is kept.
 
         Returns for every input row ``doc_id``, ``keep_id``, ``group_size`` (equal texts in this batch), ``kept``,
         ``digest`` and the ``row_key`` by which :func:`kept_documents` applies the decisions. Other input columns
-        are ignored. Adding a batch again under its name appends only what is missing and gives the same result,
-        so a stopped job is simply run again.
+        are ignored, whatever their names, and an empty table gives no rows. Adding a batch again under its name
+        appends only what is missing and gives the same result, so a stopped job is simply run again.
         """
         text = text_of("text")
         rank = F.struct(

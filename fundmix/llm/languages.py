@@ -184,8 +184,10 @@ def identify_languages(
 
     ``lang_pred`` is the largest, ties going to the first in alphabetical order. ``score``, from 0 to 1, is its
     proportion times its probability against the languages that were left out. A text that is null or has no
-    letter, and any text under a model that has learnt nothing, is ``und`` with score 0 and no languages. Every
-    row is returned, and nothing is shuffled.
+    letter, and any text under a model that has learnt nothing, is ``und`` with score 0 and no languages.
+
+    Texts of any length are read whole, and nothing is shuffled. Each input row gives one row, whether it is
+    repeated or has nulls, and an empty table none. A result column replaces an input column of its name.
     """
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
     schema = "lang_pred string, score double, languages array<struct<lang: string, proportion: double>>"

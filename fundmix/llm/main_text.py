@@ -73,7 +73,10 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm, html: str = "html") ->
 
     The text is the blocks labelled as main text, in page order and one to a line, with character references
     decoded and white space collapsed. A page that is null, empty or without such a block has the empty text, and
-    malformed markup is read as far as it goes. Every row is returned, and nothing is shuffled.
+    malformed markup is read as far as it goes.
+
+    Pages of any length are read whole, and nothing is shuffled. Each input row gives one row, whether it is
+    repeated or has nulls, and an empty table none. A result column replaces an input column of its name.
     """
     schema = "text string, n_chars bigint, n_blocks bigint, n_main_blocks bigint"
     return annotate(pages, text_of(html), partial(_extract, labeller), schema)

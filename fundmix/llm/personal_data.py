@@ -244,7 +244,10 @@ def find_personal_data(
 
     Offsets count code points and the end is exclusive. Spans of one kind are leftmost and do not overlap, and a
     number that fails its check is not searched for a shorter one. Spans of different kinds may overlap. A null
-    or empty text has an empty list. Every row is returned, and nothing is shuffled.
+    or empty text has an empty list.
+
+    Texts of any length are read whole, and nothing is shuffled. Each input row gives one row, whether it is
+    repeated or has nulls, and an empty table none. A result column replaces an input column of its name.
     """
     schema = "personal_data array<struct<kind: string, start: bigint, end: bigint>>"
     return annotate(documents, text_of(text), PersonalDataScanner(recognisers), schema)

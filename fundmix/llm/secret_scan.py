@@ -94,7 +94,10 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES, text
 
     Offsets count code points and the end is exclusive. Each rule takes its leftmost longest matches that do not
     overlap; a match whose secret is too short uses up its text but is not reported. Matches of different rules
-    may overlap. A null or empty text has an empty list. Every row is returned, and nothing is shuffled.
+    may overlap. A null or empty text has an empty list.
+
+    Texts of any length are read whole, and nothing is shuffled. Each input row gives one row, whether it is
+    repeated or has nulls, and an empty table none. A result column replaces an input column of its name.
     """
     schema = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
     return annotate(documents, text_of(text), SecretScanner(rules), schema)

@@ -154,8 +154,10 @@ def _fit(training: DataFrame, facts: pd.DataFrame) -> tuple[GBTClassificationMod
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", score: str = "score") -> DataFrame:
     """Add ``score``, the calibrated probability that the text is toxic.
 
-    Null and empty texts are scored like any text without a sign of abuse. Every row is returned, and nothing is
-    shuffled.
+    Null and empty texts are scored like any text without a sign of abuse.
+
+    Texts of any length are read whole, and nothing is shuffled. Each input row gives one row, whether it is
+    repeated or has nulls, and an empty table none. A result column replaces an input column of its name.
     """
     if model.trees is None:
         return documents.withColumn(score, F.lit(model.base_rate))

@@ -93,8 +93,10 @@ def judge_urls(
     ``vocabulary_verdict`` decides: it blocks when the ``term_weight`` of the distinct ``strict_terms`` and
     ``soft_terms`` in the percent-decoded URL reaches ``STRICT``.
 
-    A null URL, or one without ``://``, has an empty host and path; a null or empty URL is allowed. Every row is
-    returned, and nothing is shuffled.
+    A null URL, or one without ``://``, has an empty host and path; a null or empty URL is allowed.
+
+    URLs of any length are read whole, and nothing is shuffled. Each input row gives one row, whether it is
+    repeated or has nulls, and an empty table none. A result column replaces an input column of its name.
     """
     schema = "strict_terms array<string>, soft_terms array<string>, term_weight bigint"
     host, path = (F.regexp_extract(text_of(url), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
