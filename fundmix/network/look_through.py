@@ -12,7 +12,7 @@ from fundmix.columns import FUND, FUND_TOTAL, HELD_FUND, MONTH, TYPE, VALUE
 from fundmix.functions.amounts import ratio
 from fundmix.network.walks import default_budget, walks_of_two
 from fundmix.operators.positions import long_positions
-from fundmix.operators.skew import splittable
+from fundmix.operators.skew import fanned_join, splittable
 from fundmix.storage.scratch import Saved, self_cleaning
 
 UNTYPED, UNRESOLVED = "(untyped)", "(unresolved)"
@@ -52,7 +52,7 @@ def _links_of_two(weights: DataFrame) -> float:
 def _substituted(weights: DataFrame, of_held_funds: DataFrame) -> DataFrame:
     """Replace each link by the rows of the fund that it names, scaled by the link's share."""
     stakes = _links(weights).select(MONTH, FUND, F.col(HELD_FUND).alias("via"), F.col("share").alias("stake"))
-    passed_on = stakes.join(of_held_funds.withColumnRenamed(FUND, "via"), [MONTH, "via"])
+    passed_on = fanned_join(stakes, of_held_funds.withColumnRenamed(FUND, "via"), [MONTH, "via"])
     indirect = passed_on.withColumn("share", F.col("stake") * F.col("share")).drop("via", "stake")
     both = weights.where(F.col(HELD_FUND).isNull()).unionByName(indirect)
     return both.groupBy(FUND, MONTH, HELD_FUND, TYPE).agg(F.sum("share").alias("share"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.functions.amounts import total
-from fundmix.operators.skew import splittable
+from fundmix.operators.skew import fanned_join, splittable
 from fundmix.storage.scratch import Saved, self_cleaning
 
 # Where PageRank cannot lengthen its edges, it follows them this many times between two scratch tables.
@@ -50,7 +50,7 @@ class _Strides:
             self._budget = 0
             return False
         first, second = self.edges.withColumnRenamed("dst", "via"), self.edges.withColumnRenamed("src", "via")
-        doubled = first.join(second, [*self._by, "via"]).select(*self._by, "src", "dst").distinct()
+        doubled = fanned_join(first, second, [*self._by, "via"]).select(*self._by, "src", "dst").distinct()
         self._saved, self.length = self._saved.replaced_by(doubled), 2 * self.length
         return True
 
@@ -100,7 +100,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
         bypassed = nodes.rows.where(F.col("level") <= level).select(F.col("node").alias("src"), "score")
         onward = links.rows.join(bypassed, "src")
         paid = onward.select("dst", F.col("score") * F.col("weight"))
-        walks = links.rows.toDF("holder", "src", "stake").join(onward, "src")
+        walks = fanned_join(links.rows.toDF("holder", "src", "stake"), onward, ["src"])
         both = links.rows.join(bypassed, "src", "anti").union(walks.selectExpr("holder", "dst", "stake * weight"))
         spent, links = [links, nodes], Saved(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         nodes = _with_degrees(nodes.rows.select("node", "score").union(paid), links.rows)

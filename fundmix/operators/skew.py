@@ -14,6 +14,8 @@ BROADCAST_ROWS = 200_000
 # A key is hot if it holds more than this fraction of the rows, so fewer than 10,000 keys can be.
 HOT_FRACTION = 1e-4
 
+PIECE_ROWS = 256
+
 
 def splittable(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join on its own grouping keys, so that Spark can split hot keys.
@@ -49,3 +51,20 @@ def join_summary(
     hot = F.broadcast(saved.rows.where(is_hot))
     evenly_spread = rows.join(hot, keys, "anti").join(saved.rows.where(~is_hot), keys, how)
     return evenly_spread if how == "anti" else evenly_spread.unionByName(rows.join(hot, keys))
+
+
+def fanned_join(left: DataFrame, right: DataFrame, keys: Sequence[str], piece_rows: int = PIECE_ROWS) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. ``right`` is read twice.
+
+    Adaptive execution splits a join by the size of its input, not of its result. So a key's rows on the right are
+    dealt into pieces, and each row on the left meets about ``piece_rows`` of them in any one task.
+    """
+    keys = list(keys)
+    hubs = Saved(right.groupBy(*keys).agg(F.ceil(F.count("*") / piece_rows).alias("_pieces")).where("_pieces > 1"))
+    if not hubs.count:
+        hubs.discard()
+        return left.join(right, keys)
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = right.join(hubs.rows, keys, "left").withColumn("_piece", F.pmod(F.xxhash64(*right.columns), pieces))
+    copied = left.join(hubs.rows, keys, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return copied.join(dealt.hint("merge"), [*keys, "_piece"]).drop("_piece", "_pieces")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundmix.operators.skew import join_summary, splittable
+from fundmix.operators.skew import fanned_join, join_summary, splittable
 from fundmix.queries import analytics, audits, core, files, models
 from fundmix.sources.deliveries import blocks_of_months
 from fundmix.sources.tables import read_archives
@@ -101,3 +101,11 @@ def test_rows_of_a_hot_key_stay_spread_when_their_summary_is_too_large_to_broadc
     assert most_hot_rows_in_a_task(one_hot_key.join(counts, "key")) == 30_000
     joined = join_summary(one_hot_key, counts, ["key"], "count", broadcast_rows=10, hot_fraction=0.01)
     assert most_hot_rows_in_a_task(joined) == 30_000 / 8
+
+
+def test_the_pairs_of_a_hub_are_formed_in_many_tasks(large_session):
+    large_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    left, right = (large_session.range(400).selectExpr("greatest(id, 299) AS key", f"id AS {name}") for name in "ab")
+    pairs = fanned_join(left, right, ["key"], piece_rows=10).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["a", "b"])) == 300 * 300 + 100
+    assert list(pairs) == ["key", "a", "b", "task"] and pairs["task"].value_counts().max() < len(pairs) / 4
