@@ -231,8 +231,9 @@ def test_funds_relaunched_in_the_sample_are_linked_to_their_old_selves(spark, la
            JOIN funds later ON later.title = 'NOVO ' || earlier.title AND later.first_month > earlier.last_month"""
     )
     expected = set(relaunched.fetchall())
-    found = {row[:2] for row in rows_of(models.fund_successor_matching(spark, large_sample_dir))}
-    assert len(expected & found) >= 0.9 * len(expected) > 0 and len(found) <= 2 * len(expected)
+    links = models.fund_successor_matching(spark, large_sample_dir).collect()
+    assert expected and expected <= {link[:2] for link in links}
+    assert all(link[:2] in expected or link.same_tax_id or link.holdings_similarity > 0.75 for link in links)
 
 
 def test_anomalies_and_successors_keep_their_shape_on_any_table(spark, data_dir):
