@@ -7,7 +7,7 @@ memory. Encoding then looks words up, and merges only the rest. The lexicon affe
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -129,7 +129,7 @@ def count_words(documents: DataFrame, vocabulary: Vocabulary, text: str = "text"
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in block_slices(batch[0], 4 * BLOCK_BYTES):
+            for block in block_slices(batch[0], 2 * BLOCK_BYTES):
                 chunks = Words(batch[0][block])
                 split = splitter.split(chunks.vocabulary)
                 words = split.flatten().dictionary_encode()
@@ -155,10 +155,18 @@ def build_lexicon(
     return Lexicon(vocabulary, (target / name).uri)
 
 
-def _distributed(spark: SparkSession, path: str) -> str:
-    """Have every executor, later ones too, fetch a file. Returns the name under which tasks find their copy."""
-    spark.sparkContext.addFile(path)
-    return path.rpartition("/")[2]
+def _encoder(spark: SparkSession, lexicon: Lexicon) -> Callable[[pa.Array], pa.ListArray]:
+    """Have every executor, later ones too, fetch the lexicon, and return the function that encodes with its copy."""
+    spark.sparkContext.addFile(lexicon.path)
+    name, vocabulary = lexicon.path.rpartition("/")[2], lexicon.vocabulary
+    return lambda texts: vocabulary.encode(texts, Transducer(SparkFiles.get(name)))
+
+
+def _spelled_out(lists: pa.ListArray, pieces: pa.Array, joint: str | bytes) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    skipped, offsets = np.flatnonzero((ids < 0) | (ids >= len(pieces))), lists.offsets.to_numpy()
+    bounds = offsets - offsets[0] - np.searchsorted(skipped, offsets - offsets[0])
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(np.delete(ids, skipped))), joint)
 
 
 def encode(documents: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
@@ -167,12 +175,8 @@ def encode(documents: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFr
     A special token spelled out in a text gets its id. A null, empty or blank text has no tokens. Every row is
     returned, and nothing is shuffled.
     """
-    name, vocabulary = _distributed(documents.sparkSession, lexicon.path), lexicon.vocabulary
-
-    def encode_block(texts: pa.Array) -> list:
-        return [vocabulary.encode(texts, Transducer(SparkFiles.get(name)))]
-
-    return annotate(documents, text_of(text), encode_block, "token_ids array<int>", 2 * BLOCK_BYTES)
+    encoder = _encoder(documents.sparkSession, lexicon)
+    return annotate(documents, text_of(text), lambda texts: [encoder(texts)], "token_ids array<int>")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False, token_ids: str = "token_ids") -> DataFrame:
@@ -184,10 +188,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool = False, toke
     pieces, joint = (vocabulary.spellings(), b"") if readable else (vocabulary.tokens, " ")
 
     def decode_block(lists: pa.ListArray) -> list:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        skipped, offsets = np.flatnonzero((ids < 0) | (ids >= len(pieces))), lists.offsets.to_numpy()
-        bounds = offsets - offsets[0] - np.searchsorted(skipped, offsets - offsets[0])
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces.take(np.delete(ids, skipped))), joint)
+        joined = _spelled_out(lists, pieces, joint)
         return [[data.decode(errors="replace").rstrip(" ") for data in joined.to_pylist()] if readable else joined]
 
     return annotate(rows, F.coalesce(token_ids, F.array()), decode_block, "decoded string")
+
+
+def encode_and_decode(documents: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
+    """:func:`encode` and :func:`decode` in one Python worker for each task instead of two.
+
+    Also adds ``packed_ids``: the ids as little-endian unsigned 32-bit integers, as training shards hold them.
+    """
+    encoder, tokens = _encoder(documents.sparkSession, lexicon), lexicon.vocabulary.tokens
+
+    def both(texts: pa.Array) -> list:
+        lists = encoder(texts)
+        packed = np.split(lists.flatten().to_numpy().astype("<u4"), np.cumsum(lists.value_lengths().to_numpy())[:-1])
+        return [lists, [ids.tobytes() for ids in packed], _spelled_out(lists, tokens, " ")]
+
+    return annotate(documents, text_of(text), both, "token_ids array<int>, packed_ids binary, decoded string")

@@ -5,17 +5,13 @@ outputs, so that two runs or two versions are cheap to compare. A ``..._SQL`` co
 what its query must return.
 """
 
-import hashlib
 import os
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmix.llm import bpe
-from fundmix.llm.batches import annotate
 from fundmix.llm.decontamination import find_contamination
 from fundmix.llm.exact_dedup import DigestIndex
 from fundmix.llm.languages import identify_languages, train_language_model
@@ -128,11 +124,6 @@ FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 
 
-def _ids_digests(lists: pa.ListArray) -> list:
-    ids, ends = lists.flatten().to_numpy().astype("<u4"), np.cumsum(lists.value_lengths().to_numpy())
-    return [[hashlib.sha256(part).hexdigest() for part in np.split(ids, ends[:-1])]]
-
-
 def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and digests of the ids as little-endian 32-bit integers and of their decoding.
 
@@ -140,9 +131,9 @@ def tokenized(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """
     vocabulary = bpe.Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     lexicon = bpe.build_lexicon(documents, vocabulary, new_folder(documents.sparkSession, "lexicon"))
-    encoded = annotate(bpe.encode(documents, lexicon), F.col("token_ids"), _ids_digests, "ids_sha256 string")
-    decoded = bpe.decode(encoded.withColumn("n_tokens", F.size("token_ids").cast("long")), vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    digests = {"ids_sha256": F.sha2("packed_ids", 256), "decoded_sha256": F.sha2("decoded", 256)}
+    encoded = bpe.encode_and_decode(documents, lexicon).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encoded.withColumns(digests).drop("packed_ids", "decoded")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
