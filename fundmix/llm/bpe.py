@@ -22,9 +22,11 @@ from tokenizers import Tokenizer
 from fundmix.llm.batches import BLOCK_BYTES, annotate, block_slices, text_of
 from fundmix.llm.merges import SHORT_WORD_BYTES, Merges, byte_symbols
 from fundmix.llm.ragged import as_lists
+from fundmix.llm.sampling import most_frequent
 from fundmix.llm.transducer import Transducer, compile_lexicon
 from fundmix.llm.words import Words
 from fundmix.storage.filesystem import Folder
+from fundmix.storage.scratch import cached
 
 LEXICON_WORDS = 2**16
 
@@ -147,8 +149,8 @@ def build_lexicon(
     """Compile the ``size`` most frequent repeated words, counted over all documents, into a new file in ``folder``."""
     specials = vocabulary.splitter.special_ids
     is_wanted = (F.col("count") > 1) & (F.octet_length("word") <= SHORT_WORD_BYTES) & ~F.col("word").isin(*specials)
-    frequent = count_words(documents, vocabulary, text).where(is_wanted).orderBy(F.desc("count"), "word").limit(size)
-    words = frequent.toArrow()["word"].combine_chunks()
+    with cached(count_words(documents, vocabulary, text).where(is_wanted)) as counts:
+        words = most_frequent(counts, "word", size).toArrow()["word"].combine_chunks()
     token_ids = vocabulary.merges.encode(words).to_pylist() + [[number] for number in specials.values()]
     target, name = Folder(documents.sparkSession, folder), f"lexicon-{uuid.uuid4().hex}.arrow"
     target.create_bytes(name, compile_lexicon([*words.to_pylist(), *specials], token_ids))
@@ -172,8 +174,10 @@ def _spelled_out(lists: pa.ListArray, pieces: pa.Array, joint: str | bytes) -> p
 def encode(documents: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Add ``token_ids``, without special tokens added, truncation or padding.
 
-    A special token spelled out in a text gets its id. A null, empty or blank text has no tokens. Every row is
-    returned, and nothing is shuffled.
+    A special token spelled out in a text gets its id. A null, empty or blank text has no tokens.
+
+    Texts of any length are read whole, and nothing is shuffled. Each input row gives one row, whether it is
+    repeated or has nulls, and an empty table none. A result column replaces an input column of its name.
     """
     encoder = _encoder(documents.sparkSession, lexicon)
     return annotate(documents, text_of(text), lambda texts: [encoder(texts)], "token_ids array<int>")

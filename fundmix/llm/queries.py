@@ -105,7 +105,8 @@ WITH RECURSIVE worded AS (
     ) AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id, unnest([concat_ws(' ', words[i], words[i + 1]) FOR i IN range(1, greatest(len(words), 2))]) AS pair
+    SELECT DISTINCT doc_id,
+        unnest([concat_ws(' ', words[i], words[i + 1]) FOR i IN range(1, greatest(len(words), 2))]) AS pair
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
@@ -183,11 +184,13 @@ WITH worded AS MATERIALIZED (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), places AS MATERIALIZED (
     SELECT row, is_item, id, size, place,
         list(word) OVER (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
-    FROM (SELECT row, is_item, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded)
+    FROM (SELECT row, is_item, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS place
+          FROM worded)
 ), windows AS (
     SELECT DISTINCT id::varchar AS item, ahead AS run FROM places WHERE is_item AND len(ahead) = least(size, 10)
 ), runs AS (
