@@ -21,7 +21,7 @@ from fundmix.llm.ragged import sums
 from fundmix.llm.words import Words, raw_bytes
 
 # Kinds of HTML element: never shown as text, without an end tag, and flowing within a line.
-_UNSHOWN = "script style title textarea noscript template iframe noembed noframes".split()
+_UNSHOWN = "script style title textarea noscript template iframe noembed noframes svg".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label link mark meta nobr
@@ -39,7 +39,7 @@ _ENDED_BY = {
 }
 
 # The tags, and the words in classes, ids and roles, by which authors mark a page's furniture and its content.
-_FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_TAGS = set("aside button dialog footer form menu nav select".split())
 _FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu modal nav navbar
@@ -117,8 +117,6 @@ def _naming_words(attributes: str) -> set[str]:
 
 
 def _zone(tag: str, words: set[str], outer: Zone) -> Zone:
-    if tag in ("html", "body"):
-        return outer
     if tag == "main":
         return Zone.CONTENT
     is_page_header = (tag == "header" or "header" in words) and outer != Zone.CONTENT and not words & _CONTENT_WORDS
@@ -147,11 +145,11 @@ class _Reader:
             self.pieces, self.linked = [], 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
-        if tag == "br":
+        # A page may leave out its outermost tags, so they say nothing about a block.
+        if tag in ("br", "html", "head", "body"):
             return self.text(" ")
         words = _naming_words(attributes) if attributes else set()
-        is_empty = tag in _VOID or tag == "svg" and attributes.endswith("/")
-        is_block = tag not in _INLINE or not is_empty and _zone(tag, words, Zone.CONTENT) == Zone.FURNITURE
+        is_block = tag not in _INLINE or tag not in _VOID and _zone(tag, words, Zone.CONTENT) == Zone.FURNITURE
         if tag == "a":
             self.end_tag("a")
         if tag not in _INLINE:
@@ -162,7 +160,7 @@ class _Reader:
             self.end_block()
             path = element.path | _bit(tag) | sum({_bit(word, _CLASS_BITS) for word in words}) << _TAG_BITS
             element = Element(tag, element, path, _zone(tag, words, element.zone), len(self.blocks))
-        if not is_empty:
+        if tag not in _VOID:
             self.open.append((tag, element))
             self.open_tags[tag] += 1
 
@@ -185,6 +183,8 @@ def read_blocks(page: str) -> list[Block]:
         position, tag = markup.end(), (markup[2] or "").lower()
         if markup[1]:
             reader.end_tag(tag)
+        elif tag == "svg" and markup[3].endswith("/"):
+            continue
         elif tag in _UNSHOWN_END:
             end = _UNSHOWN_END[tag].search(page, position)
             position = end.end() if end else len(page)

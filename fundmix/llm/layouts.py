@@ -70,21 +70,23 @@ class _Composer:
         return f"<{outer}>{items}</{outer}>"
 
     def note(self, least: int, most: int) -> str:
-        tag = self.chance.choice(["p", "p", "span", "div"])
-        return f"<{tag}>{self.phrase(least, most)}{self.several(lambda: f' <a>{self.phrase(1, 3)}</a>', 0, 1)}</{tag}>"
+        text = self.phrase(least, most) + self.several(lambda: f" <a>{self.phrase(1, 3)}</a>", 0, 1)
+        return self.chance.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}", "{}"]).format(text)
 
     def comment(self) -> str:
         return self.comment_form.format(self.phrase(1, 2), self.phrase(3, 80))
 
     def furniture(self, part: str, may_be_plain: bool = True) -> str:
         heading = self.chance.choice(["", "", "<h2>{}</h2>", "<h3>{}</h3>"]).format(self.phrase(1, 3))
+        site = self.chance.choice(["", "", "<h1>{}</h1>", "<h1><a>{}</a></h1>"]).format(self.phrase(1, 3))
+        button = self.chance.choice(["", "<button>{}</button>"]).format(self.phrase(1, 2))
         fillings = {
-            "header": lambda: self.several(lambda: f"<h1><a>{self.phrase(1, 3)}</a></h1>", 0, 1) + self.note(1, 8),
+            "header": lambda: site + self.chance.choice([self.note(1, 8), self.links(2)]),
             "menu": lambda: self.links(2),
             "sidebar": lambda: heading + self.several(lambda: self.note(5, 60), 0, 2) + self.links(9),
             "advert": lambda: self.note(2, 25),
-            "notice": lambda: self.note(8, 40) + f"<button>{self.phrase(1, 2)}</button>",
-            "form": lambda: heading + self.note(3, 15) + f"<input><button>{self.phrase(1, 2)}</button>",
+            "notice": lambda: self.note(8, 40) + button,
+            "form": lambda: f"{heading}{self.note(3, 15)}<input>{button}",
             "comments": lambda: heading + self.several(self.comment, 1, 4),
             "footer": lambda: self.several(lambda: self.links(3), 0, 1) + self.note(3, 25),
         }
@@ -93,16 +95,16 @@ class _Composer:
     def some_furniture(self, parts: str, chance: float) -> str:
         return "".join(self.furniture(part) for part in parts.split() if self.chance.random() < chance)
 
+    def perhaps_boxed(self, inner: str, chance: float) -> str:
+        return self.plain_box(inner) if self.chance.random() < chance else inner
+
     def main_block(self, tag: str, least: int, most: int) -> str:
         link = f" <a>{self.phrase(1, 4)}</a> {self.phrase(2, 20)}" if self.chance.random() < 0.15 else ""
         return f"<{tag}>{_MAIN_TEXT_MARK}{self.phrase(least, most)}{link}</{tag}>"
 
-    def chapter(self) -> str:
-        return self.plain_box(self.main_block("h2", 1, 8) + self.several(lambda: self.main_block("p", 5, 90), 1, 3))
-
-    def article(self) -> str:
-        paragraph = self.chance.choice(["p"] * 7 + ["div"])
-        passages = {
+    def passages(self, paragraph: str, count: int) -> str:
+        """A paragraph, and so many more of whatever an article may hold."""
+        kinds = {
             lambda: self.main_block(paragraph, 15, 150): 12,
             lambda: self.main_block(paragraph, 1, 15): 5,
             lambda: self.main_block(self.chance.choice(["h2", "h3"]), 1, 8): 2,
@@ -110,27 +112,43 @@ class _Composer:
             lambda: f"<blockquote>{self.main_block('p', 5, 40)}</blockquote>": 0.5,
             lambda: f"<ul>{self.several(lambda: self.main_block('li', 1, 20), 2, 4)}</ul>": 1,
             lambda: f"<table><tr>{self.several(lambda: self.main_block('td', 1, 6), 2, 4)}</tr></table>": 0.5,
-            self.chapter: 0.5,
-            lambda: self.plain_box(self.links(6)): 0.5,
+            lambda: self.perhaps_boxed(self.links(6), 0.5): 0.5,
             lambda: self.furniture(self.chance.choice(["advert", "advert", "form", "sidebar"]), False): 1.5,
         }
-        chosen = self.chance.choices(list(passages), list(passages.values()), k=self.chance.choice([0, 1, 3, 6, 9, 18]))
-        body = self.main_block(paragraph, 1, 120) + "".join(passage() for passage in chosen)
-        title = self.main_block("h1", 1, 12) if self.chance.random() < 0.9 else ""
-        body = self.plain_box(body) if self.chance.random() < 0.3 else body
-        body += self.some_furniture("comments", 0.15)
-        if self.chance.random() < 0.1:
-            return self.plain_box(title + self.box("article", body))
-        return self.box("article", (self.plain_box(title) if self.chance.random() < 0.15 else title) + body)
+        chosen = self.chance.choices(list(kinds), list(kinds.values()), k=count)
+        return self.main_block(paragraph, 1, 120) + "".join(passage() for passage in chosen)
+
+    def body(self) -> str:
+        paragraph = self.chance.choice(["p"] * 7 + ["div"])
+        if self.chance.random() < 0.8:
+            return self.passages(paragraph, self.chance.choice([0, 1, 3, 6, 9, 18]))
+        headings = self.chance.randint(0, 1)
+
+        def chapter() -> str:
+            return self.main_block("h2", 1, 8) * headings + self.passages(paragraph, self.chance.randint(0, 2))
+
+        return self.several(lambda: self.plain_box(chapter()), 2, 5)
+
+    def article(self) -> str:
+        title = self.main_block(self.chance.choice(["h1"] * 4 + ["h2"]), 1, 12) * (self.chance.random() < 0.9)
+        # Inside an article, comments are always marked: anonymous ones could not be told from its chapters.
+        comments = self.furniture("comments", may_be_plain=False) if self.chance.random() < 0.15 else ""
+        body = self.perhaps_boxed(self.body(), 0.3) + comments
+        forms = {
+            self.box("article", self.perhaps_boxed(title, 0.15) + body): 10,
+            self.plain_box(title + self.box("article", body)): 1,
+            self.links(2) + title + body: 1,
+        }
+        return self.chance.choices(list(forms), list(forms.values()))[0]
 
     def page(self) -> str:
         middle = self.some_furniture("sidebar advert", 0.25) + self.article()
         middle += self.some_furniture("advert comments form sidebar", 0.35)
-        whole = self.some_furniture("notice", 0.3) + self.some_furniture("header menu", 0.7)
+        whole = self.some_furniture("notice", 0.2) + self.some_furniture("header menu", 0.7)
+        whole += self.some_furniture("notice", 0.2)
         whole += self.chance.choice([middle, middle, self.plain_box(middle), f"<main>{middle}</main>"])
         whole += self.some_furniture("footer", 0.8) + self.some_furniture("notice", 0.1)
-        whole = self.plain_box(whole) if self.chance.random() < 0.3 else whole
-        return f"<html><body>{whole}</body></html>" if self.chance.random() < 0.95 else self.article()
+        return f"<html><body>{self.perhaps_boxed(whole, 0.3)}" if self.chance.random() < 0.95 else self.article()
 
 
 def practice_page(words: Sequence[str], chance: random.Random) -> tuple[list[Block], list[bool]]:

@@ -25,7 +25,7 @@ from fundmix.llm.sampling import hash_sample
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 2**18
 
-PRACTICE_PAGES = 800
+PRACTICE_PAGES = 1200
 
 _BLOCKS_AT_ONCE = 2**14
 

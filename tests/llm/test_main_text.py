@@ -52,6 +52,7 @@ def extracted(spark, labeller, sources):
         ("<title>t</title><script>'</p>'</SCRIPT ><style>p{}</style><!-- <p>x --><?x?>a", ["a"]),
         ("<div>a<p>b</div>c</span></div>d", ["a", "b", "cd"]),
         ("<p title='>' class=it's>1 < 2 > 0", ["1 < 2 > 0"]),
+        ("<p>an <svg><text>icon</text></svg>icon <svg/>in line", ["an icon in line"]),
         ("a<!-- open", ["a"]),
         ("a<script>open", ["a"]),
         ("a<p class='open", ["a"]),
