@@ -8,7 +8,7 @@ from fundmix.llm.batches import text_of, unused_name
 
 def row_key() -> Column:
     """What finds a document again although ids may be null or repeated: its id with a hash of its text."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text_of("text")).alias("text_hash"))
+    return F.concat_ws(":", F.hex(F.xxhash64(text_of("text"))), "doc_id")
 
 
 def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
