@@ -27,7 +27,7 @@ from fundmix.operators.skew import splittable
 from fundmix.storage.scratch import Saved, self_cleaning
 
 # A tile compares two blocks of about this load. A text's load is one for each ``_LOAD_BYTES`` begun.
-BLOCK_LOAD = 512
+BLOCK_LOAD = 128
 
 _LOAD_BYTES = 8 * 2**10
 _PAIRS_AT_ONCE = 2**16
