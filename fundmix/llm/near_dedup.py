@@ -26,9 +26,11 @@ from fundmix.network.components import connected_components
 from fundmix.operators.skew import splittable
 from fundmix.storage.scratch import Saved, self_cleaning
 
-# A tile compares two blocks of about this load. A text's load is one for each ``_LOAD_BYTES`` begun.
+# A tile compares two blocks of about this load; a text's load is one for each ``_LOAD_BYTES`` begun. A member is
+# copied for each block that it meets, so a bucket of many blocks gets larger ones, up to a bound.
 BLOCK_LOAD = 128
 
+_MANY_BLOCKS, _MOST_GROWTH = 16, 8
 _LOAD_BYTES = 8 * 2**10
 _PAIRS_AT_ONCE = 2**16
 _TILE = ["bucket", "low_block", "high_block"]
@@ -42,15 +44,16 @@ def find_near_duplicates(
 
     Words are runs without ASCII white space, with A to Z lower-cased. Returns for every input row ``doc_id``,
     ``n_shingles``, ``component_id`` (the group's smallest id), ``kept`` and the ``row_key`` by which
-    :func:`kept_documents` applies the decisions. Other input columns are ignored.
+    :func:`kept_documents` applies the decisions. Other input columns are ignored, whatever their names. Texts of
+    any length are read whole, and an empty table gives no rows.
 
     Exactly one row of each group is kept: the one with the smallest id, a null id last, and one of several
     repeated rows. Rows that merely share an id are separate documents. A null, empty or blank text has no
     shingles and is a group of its own. No link is false; see :class:`Similarity` for the chance of missing one.
     """
     rows = Saved(_sketches(documents, similarity)).rows
-    # A text without words is linked with nothing, not even with its copies.
     sketch = F.struct("rank", "row_key", "load", "signature")
+    # A text without words is linked with nothing, not even with its copies.
     firsts = rows.where("n_shingles > 0").groupBy("digest").agg(F.min(sketch).alias("first"))
     nodes = Saved(firsts.select("digest", F.col("first.rank.row").alias("node"), "first.*")).rows
 
@@ -117,9 +120,8 @@ def _around_centres(members: DataFrame, candidates: DataFrame) -> DataFrame:
     centres = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre"))
     choices = members.join(splittable(centres), "bucket").where("node != centre")
     followers = choices.groupBy("node", "load").agg(F.mode("centre", deterministic=True).alias("bucket"))
-    follower = F.struct("node", "load", F.lit(-1).cast("long").alias("label"))
-    centre = F.struct(F.col("bucket").alias("node"), F.lit(1).cast("long").alias("load"), F.col("bucket").alias("label"))
-    return followers.select("bucket", F.lit(0).alias("band"), F.inline(F.array(follower, centre))).distinct()
+    follower_and_centre = "stack(2, node, load, -1L, bucket, 1L, bucket) AS (node, load, label)"
+    return followers.selectExpr("bucket", "0 AS band", follower_and_centre).distinct()
 
 
 @self_cleaning
@@ -141,11 +143,12 @@ def _tiles(members: DataFrame, block_load: int) -> DataFrame:
     labels = members.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
     main = F.max(F.struct("load", (-F.col("label")).alias("tie"), "label")).alias("main")
     buckets = labels.groupBy("bucket").agg(main, F.sum("load").alias("total")).where("total > main.load")
+    size = F.least(F.greatest(F.col("total") / _MANY_BLOCKS, F.lit(block_load)), F.lit(_MOST_GROWTH * block_load))
     buckets = buckets.select(
         "bucket",
         F.col("main.label").alias("main_label"),
-        F.ceil((F.col("total") - F.col("main.load")) / block_load).alias("other_blocks"),
-        F.ceil(F.col("main.load") / block_load).alias("main_blocks"),
+        F.ceil((F.col("total") - F.col("main.load")) / size).alias("other_blocks"),
+        F.ceil(F.col("main.load") / size).alias("main_blocks"),
     )
     is_main, draw = F.col("label") == F.col("main_label"), F.xxhash64("node")
     others, mains = F.col("other_blocks"), F.col("main_blocks")
