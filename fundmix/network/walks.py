@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.functions.amounts import total
-from fundmix.operators.skew import fanned_join, splittable
+from fundmix.operators.skew import PIECE_ROWS, fanned_join, splittable
 from fundmix.storage.scratch import Saved, self_cleaning
 
 # Where PageRank cannot lengthen its edges, it follows them this many times between two scratch tables.
@@ -95,13 +95,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9,
     units = edges.select(F.explode(F.array("src", "dst")).alias("node"), F.lit(1.0).alias("score")).distinct()
     # Throughout, the final scores are those so far plus what the links carry of the final scores.
     nodes = _with_degrees(units, links.rows)
-    while (nodes.metrics["error"] or 0) > tolerance and (level := _affordable(nodes.rows, budget)) is not None:
+    while (nodes.metrics["error"] or 0) > tolerance and (level := _affordable(nodes, budget)) is not None:
         # A bypassed node pays out what it has, and from then on its investors hold its holdings directly.
-        bypassed = nodes.rows.where(F.col("level") <= level).select(F.col("node").alias("src"), "score")
-        onward = links.rows.join(bypassed, "src")
-        paid = onward.select("dst", F.col("score") * F.col("weight"))
-        walks = fanned_join(links.rows.toDF("holder", "src", "stake"), onward, ["src"])
-        both = links.rows.join(bypassed, "src", "anti").union(walks.selectExpr("holder", "dst", "stake * weight"))
+        sources = nodes.rows.select(F.col("node").alias("src"), "score", "level")
+        onward, waiting = links.rows, links.rows.limit(0)
+        if level < nodes.metrics["top_level"]:
+            bypassed = sources.where(F.col("level") <= level)
+            onward, waiting = (links.rows.join(bypassed, "src", how) for how in ("semi", "anti"))
+        paid = onward.join(sources, "src").select("dst", F.col("score") * F.col("weight"))
+        stakes, has_hub = links.rows.toDF("holder", "src", "stake"), nodes.metrics["most_links"] > PIECE_ROWS
+        walks = fanned_join(stakes, onward, ["src"]) if has_hub else stakes.join(onward, "src")
+        both = waiting.union(walks.selectExpr("holder", "dst", "stake * weight"))
         spent, links = [links, nodes], Saved(both.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
         nodes = _with_degrees(nodes.rows.select("node", "score").union(paid), links.rows)
         for table in spent:
@@ -123,17 +127,21 @@ def _with_degrees(receipts: DataFrame, links: DataFrame) -> Saved:
         F.sum("score").alias("score"),
         total("arriving").alias("intake"),
         (F.sum("score") * total("leaving")).alias("flow"),
-        (walks - F.count("leaving")).alias("added_links"),
+        F.greatest(walks - F.count("leaving"), F.lit(0)).alias("added_links"),
         F.count("leaving").alias("links"),
         F.ceil(F.log2(walks + 1)).alias("level"),
     )
-    return Saved(nodes, mass=F.sum("score"), error=F.max("intake") * F.max("score"))
+    sizes = {"top_level": F.max("level"), "most_links": F.max("links"), "doubled": F.expr("sum(links + added_links)")}
+    return Saved(nodes, mass=F.sum("score"), error=F.max("intake") * F.max("score"), **sizes)
 
 
-def _affordable(nodes: DataFrame, budget: int) -> int | None:
+def _affordable(nodes: Saved, budget: int) -> int | None:
     """The highest level up to which nodes can be bypassed within the budget; None if they carry too little."""
-    levels, added, links, flows = zip(*sorted(nodes.groupBy("level").sum("added_links", "links", "flow").collect()))
-    fitting = sum(sum(links) + growth <= budget for growth in accumulate(max(more, 0) for more in added))
+    if nodes.metrics["doubled"] <= budget:
+        return nodes.metrics["top_level"]
+    by_level = nodes.rows.groupBy("level").sum("added_links", "links", "flow").collect()
+    levels, added, links, flows = zip(*sorted(by_level))
+    fitting = sum(sum(links) + growth <= budget for growth in accumulate(added))
     return levels[fitting - 1] if 4 * sum(flows[:fitting]) > sum(flows) else None
 
 
