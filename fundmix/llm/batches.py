@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from fundmix.llm.ragged import slices
 
 # Working arrays are some tens of times as large as the text that they describe.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 1_500_000
 
 
 def text_of(column: str) -> Column:

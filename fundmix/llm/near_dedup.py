@@ -32,7 +32,7 @@ BLOCK_LOAD = 128
 
 _MANY_BLOCKS, _MOST_GROWTH = 16, 8
 _LOAD_BYTES = 8 * 2**10
-_PAIRS_AT_ONCE = 2**16
+_PAIRS_AT_ONCE = 2**14
 _TILE = ["bucket", "low_block", "high_block"]
 
 
