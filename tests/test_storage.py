@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fundmix.storage.catalog import Catalog
 from fundmix.storage.database import Database, embedded_database
 from fundmix.storage.directory import Directory
-from fundmix.storage.filesystem import Folder
 from fundmix.storage.scratch import Saved, self_cleaning, shared_folder
 from fundmix.storage.target import NoSuchTableError, TableExistsError
 from fundmix.storage.warehouse import Warehouse
@@ -181,17 +180,17 @@ def test_a_saved_step_lives_in_the_shared_folder_and_discards_only_itself(spark)
     assert not written.exists() and kept.rows.count() == 3
 
 
-def test_a_self_cleaning_job_leaves_only_its_result_and_nothing_if_it_fails(spark):
+def test_a_self_cleaning_job_leaves_only_its_result_and_nothing_if_it_fails(spark, tmp_path, monkeypatch):
     @self_cleaning
     def job(rows, depth, fails=False):
         step = Saved(job(rows, depth - 1) if depth else rows).rows
         return step.select(F.raise_error("stopped").cast("int")) if fails else step
 
-    given, scratch = Saved(spark.range(3)), Folder(spark, shared_folder(spark))
-    before = len(scratch.children())
+    monkeypatch.setattr("fundmix.storage.scratch.shared_folder", lambda session: str(tmp_path))
+    given = Saved(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
         job(given.rows, 1, fails=True)
-    assert job(given.rows, 2).count() == given.rows.count() == 3 and len(scratch.children()) == before + 1
+    assert job(given.rows, 2).count() == given.rows.count() == 3 and len(list(tmp_path.iterdir())) == 2
 
 
 def test_a_cluster_must_name_its_shared_folder():
