@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from fundmix.llm.keepers import kept_documents
 from fundmix.llm.minhash import Shingles, Similarity, credible
 from fundmix.llm.near_dedup import find_near_duplicates
-from fundmix.storage.filesystem import Folder
-from fundmix.storage.scratch import shared_folder
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, identified, prose
 
@@ -89,7 +87,7 @@ def test_groups_are_those_of_all_pairs_although_buckets_are_cut_into_tiny_blocks
     assert_same_rows(found.drop("row_key"), by_all_pairs(texts, 2))
 
 
-def test_odd_rows_exact_thresholds_and_clashing_columns(spark):
+def test_odd_rows_exact_thresholds_and_clashing_columns(spark, tmp_path, monkeypatch):
     long_text = " ".join(map(str, range(300_000)))
     rows = [(1, None), (2, ""), (3, " \n"), (3, " \n"), (4, "Few  words"), (5, "few words"), (6, "few words more")]
     # Four of five shingles are exactly enough; three of four are not.
@@ -97,10 +95,9 @@ def test_odd_rows_exact_thresholds_and_clashing_columns(spark):
     rows += [(11, "twice"), (11, "twice"), (11, "same id"), (None, "TWICE"), (None, "no id")]
     rows += [(12, long_text), (13, long_text + " end"), (14, long_text[:1_000_000])]
     table = identified(spark, rows).withColumns(dict.fromkeys(["node", "rank", "signature", "kept"], F.lit("mine")))
-    scratch = Folder(spark, shared_folder(spark))
-    before = len(scratch.children())
+    monkeypatch.setattr("fundmix.storage.scratch.shared_folder", lambda session: str(tmp_path))
     decisions = find_near_duplicates(table)
-    assert len(scratch.children()) == before + 1
+    assert len(list(tmp_path.iterdir())) == 1
     dropped = [(5, 4), (8, 7), (11, 11), (None, 11), (13, 12)]
     kept = [1, 2, 3, 3, 4, 6, 7, 9, 10, 11, 11, None, 12, 14]
     expected = [(*pair, False) for pair in dropped] + [(number, number, True) for number in kept]
