@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fundmix.llm.batches import annotate, text_of
+from fundmix.llm.masking import mask_findings
 
 # Parsers see the text with A to Z in lower case.
 _DIGITS = frozenset(string.digits)
@@ -251,3 +252,14 @@ def find_personal_data(
     """
     schema = "personal_data array<struct<kind: string, start: bigint, end: bigint>>"
     return annotate(documents, text_of(text), PersonalDataScanner(recognisers), schema)
+
+
+def mask_personal_data(
+    documents: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS, text: str = "text"
+) -> DataFrame:
+    """Replace each span of :func:`find_personal_data` by its kind, such as ``[EMAIL]``; overlapping ones by one.
+
+    Clean, empty and null texts stay as they are, and so do all other columns. Texts of any length are read whole,
+    and nothing is shuffled. Each input row gives one row, repeated or not, and an empty table none.
+    """
+    return mask_findings(documents, PersonalDataScanner(recognisers), text)

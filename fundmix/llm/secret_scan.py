@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from fundmix.llm.automata import BARRIER, matcher, start_finder
 from fundmix.llm.batches import annotate, text_of
+from fundmix.llm.masking import mask_findings
 from fundmix.llm.ragged import as_lists
 from fundmix.llm.words import code_points_between, raw_bytes
 
@@ -101,3 +102,12 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES, text
     """
     schema = "secrets array<struct<kind: string, start: bigint, end: bigint>>"
     return annotate(documents, text_of(text), SecretScanner(rules), schema)
+
+
+def mask_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES, text: str = "text") -> DataFrame:
+    """Replace each span of :func:`find_secrets` by its kind, such as ``[ACCESS]``; overlapping ones by one.
+
+    Clean, empty and null texts stay as they are, and so do all other columns. Texts of any length are read whole,
+    and nothing is shuffled. Each input row gives one row, repeated or not, and an empty table none.
+    """
+    return mask_findings(documents, SecretScanner(rules), text)
