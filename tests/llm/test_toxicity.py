@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmix.llm.abuse_features import FEATURES, fold, measure
+from fundmix.llm.model_files import load_model, save_model
 from fundmix.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, column_of, documents, prose
@@ -70,6 +71,14 @@ def test_held_out_texts_get_calibrated_scores(spark, model):
     assert sum(scores) == pytest.approx(sum(truth), rel=0.05) and 0 <= min(scores) <= max(scores) <= 1
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    chance = random.Random(7)
+    rows = documents(spark, [text(chance, number % 2 == 0) for number in range(20)])
+    save_model(spark, model, str(tmp_path))
+    scores = column_of(score_toxicity(rows, load_model(spark, str(tmp_path))), "score")
+    assert scores == column_of(score_toxicity(rows, model), "score") and min(scores) < 0.5 < max(scores)
+
+
 def test_filtering_keeps_odd_rows_and_clashing_columns(spark, model):
     late_insults = "word " * 1_000_000 + "gr0blok groblin idiot groblax"
     clashing = ["score", "features", "label", "prediction", "rawPrediction", "probability"]
