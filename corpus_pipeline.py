@@ -4,8 +4,13 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the c
 return the documents that they keep, with their columns unchanged. Extra columns pass through whatever their
 names, and so do nulls. A null text counts as empty, long texts are read whole, of repeated rows the deduplication
 keeps one, and an empty input gives an empty output.
+
+As a job, ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT`` keeps every stage's result and can be resumed.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundmix.llm.decontamination import drop_contaminated
@@ -13,8 +18,10 @@ from fundmix.llm.exact_dedup import DigestIndex
 from fundmix.llm.keepers import kept_documents
 from fundmix.llm.near_dedup import find_near_duplicates
 from fundmix.llm.queries import tokenized, toxicity_model
+from fundmix.llm.stages import run_stages
 from fundmix.llm.tables import read_table, read_texts
 from fundmix.llm.toxicity import drop_toxic
+from fundmix.session import get_session
 from fundmix.storage.scratch import Saved, new_folder, self_cleaning
 
 
@@ -63,3 +70,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = previous.rows
     _, last_stage = STAGES[-1]
     return last_stage(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages that are not finished yet, and print how many rows each kept and where they are."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and tokenize a corpus.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for the results; name it again to resume a stopped run")
+    options = parser.parse_args(arguments)
+    for stage in run_stages(get_session(), STAGES, options.data_dir, options.output):
+        print(stage.name, stage.rows, stage.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
