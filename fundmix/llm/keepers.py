@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from fundmix.llm.batches import text_of, unused_name
 
+# A row key has at most 37 bytes, so this many are a broadcast of some tens of megabytes.
+BROADCAST_KEYS = 500_000
+
 
 def row_key() -> Column:
     """What finds a document again although ids may be null or repeated: its id with a hash of its text."""

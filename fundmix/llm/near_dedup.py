@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.llm.batches import annotate, map_groups, text_of
-from fundmix.llm.keepers import row_key
+from fundmix.llm.keepers import BROADCAST_KEYS, row_key
 from fundmix.llm.minhash import ExactLinker, Shingles, Similarity, credible, first_shared_band
 from fundmix.llm.ragged import as_lists, owners, ranges, slices, sums
 from fundmix.llm.words import raw_bytes
@@ -38,7 +38,10 @@ _TILE = ["bucket", "low_block", "high_block"]
 
 @self_cleaning
 def find_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_load: int = BLOCK_LOAD
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_load: int = BLOCK_LOAD,
+    broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """Group documents (``doc_id``, ``text``) that chains of similar texts connect.
 
@@ -58,7 +61,7 @@ def find_near_duplicates(
     nodes = Saved(firsts.select("digest", F.col("first.rank.row").alias("node"), "first.*")).rows
 
     members = Saved(_shared_buckets(nodes, similarity)).rows
-    candidates = Saved(_candidates(documents, nodes, members)).rows
+    candidates = Saved(_candidates(documents, nodes, members, broadcast_keys)).rows
     find_links = partial(_links, candidates=candidates, similarity=similarity, block_load=block_load)
     spokes = find_links(_around_centres(members, candidates))
     labelled = members.join(spokes.toDF("centre", "node"), "node", "left")
@@ -107,11 +110,17 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return members.join(splittable(sizes), "bucket")
 
 
-def _candidates(documents: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with their texts. ``centrality`` is highest amid a group of near copies."""
+def _candidates(documents: DataFrame, nodes: DataFrame, members: DataFrame, broadcast_keys: int) -> DataFrame:
+    """The nodes that share a bucket, with their texts. ``centrality`` is highest amid a group of near copies.
+
+    If they are few enough, their keys go to the scan and no other text is shuffled.
+    """
     centrality = members.groupBy("node").agg(F.sum("size").alias("centrality"))
-    texts = documents.select(row_key().alias("row_key"), text_of("text").alias("text")).dropDuplicates(["row_key"])
-    return nodes.join(centrality, "node").join(texts, "row_key").select("node", "centrality", "signature", "text")
+    wanted = Saved(nodes.join(centrality, "node").select("row_key", "node", "centrality", "signature"))
+    texts = documents.select(row_key().alias("row_key"), text_of("text").alias("text"))
+    if wanted.count <= broadcast_keys:
+        texts = texts.join(F.broadcast(wanted.rows.select("row_key")), "row_key", "semi")
+    return wanted.rows.join(texts.dropDuplicates(["row_key"]), "row_key").drop("row_key")
 
 
 def _around_centres(members: DataFrame, candidates: DataFrame) -> DataFrame:

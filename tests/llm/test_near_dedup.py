@@ -72,7 +72,8 @@ def test_a_smaller_miss_probability_prunes_later_and_an_impossible_one_is_refuse
         Similarity(threshold=0.1, signature_size=32)
 
 
-def test_groups_are_those_of_all_pairs_although_buckets_are_cut_into_tiny_blocks(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_groups_are_those_of_all_pairs_although_buckets_are_cut_into_tiny_blocks(spark, broadcast_keys):
     chance = random.Random(8)
     crowd, boilerplate, chain = prose(chance, 100), prose(chance, 60), [prose(chance, 100)]
     for _ in range(40):
@@ -83,7 +84,8 @@ def test_groups_are_those_of_all_pairs_although_buckets_are_cut_into_tiny_blocks
     texts += [boilerplate + prose(chance, chance.randint(6, 12)) for _ in range(60)]
     texts += [prose(chance, chance.randint(1, 50)) for _ in range(100)]
     texts = [" ".join(words) for words in chance.sample(texts, len(texts))]
-    found = find_near_duplicates(documents(spark, texts), Similarity(shingle_words=2), block_load=8)
+    table = documents(spark, texts)
+    found = find_near_duplicates(table, Similarity(shingle_words=2), block_load=8, broadcast_keys=broadcast_keys)
     assert_same_rows(found.drop("row_key"), by_all_pairs(texts, 2))
 
 
