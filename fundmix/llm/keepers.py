@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.llm.batches import text_of, unused_name
+from fundmix.storage.scratch import Saved
 
 # A row key has at most 37 bytes, so this many are a broadcast of some tens of megabytes.
 BROADCAST_KEYS = 500_000
@@ -14,12 +15,21 @@ def row_key() -> Column:
     return F.concat_ws(":", F.hex(F.xxhash64(text_of("text"))), "doc_id")
 
 
-def kept_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` is ``kept`` in ``decisions``.
+def kept_documents(documents: DataFrame, decisions: DataFrame, broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The documents, with all their columns, that are ``kept`` in ``decisions``, which has a ``row_key`` for each.
 
-    Of rows that have the same id and text, one stays. The texts are shuffled once, by a key that differs between
-    the copies of a text, so a large group of copies is spread like any other rows.
+    Of rows that have the same id and text, one stays. The keys that lose a row are counted first. Up to
+    ``broadcast_keys`` of them go to the scan, and then only repeated rows are shuffled. Beyond that all texts are
+    shuffled once, by a key that differs between the copies of a text, so a large group of copies is spread out.
     """
     key = unused_name()
-    keepers = decisions.where("kept").select(F.col("row_key").alias(key))
-    return documents.withColumn(key, row_key()).dropDuplicates([key]).join(keepers, key, "semi").drop(key)
+    by_key = decisions.groupBy(F.col("row_key").alias(key)).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = Saved(by_key.where("rows > 1 OR NOT kept"), repeated=F.count_if("kept"))
+    repeated, dropped = losing.rows.where("kept"), losing.rows.where("NOT kept")
+    keyed = documents.withColumn(key, row_key())
+    if losing.count > broadcast_keys:
+        return keyed.dropDuplicates([key]).join(dropped, key, "anti").drop(key)
+    kept = keyed.join(F.broadcast(losing.rows), key, "anti")
+    if losing.metrics["repeated"]:
+        kept = kept.union(keyed.join(F.broadcast(repeated), key, "semi").dropDuplicates([key]))
+    return kept.drop(key)

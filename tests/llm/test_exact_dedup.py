@@ -27,9 +27,16 @@ def test_the_longest_of_equal_texts_stays_and_then_the_smallest_id(spark, tmp_pa
     expected += [(9, 9, 2, True), (9, 9, 2, False), (None, 10, 2, False), (10, 10, 2, True)]
     expected += [(alone, alone, 1, True) for alone in (4, 5, 9, None, 11, 12)]
     assert_same_rows(decisions.select(DECISION), expected)
-    kept = kept_documents(table, decisions)
-    assert kept.columns == table.columns
-    assert_same_rows(kept.select("doc_id", "kept"), [(row[0], "mine") for row in expected if row[3]])
+    for kept in (kept_documents(table, decisions), kept_documents(table, decisions, broadcast_keys=0)):
+        assert kept.columns == table.columns
+        assert_same_rows(kept.select("doc_id", "kept"), [(row[0], "mine") for row in expected if row[3]])
+
+
+def test_dropping_few_documents_shuffles_no_text(spark, tmp_path):
+    table = identified(spark, [(1, "copy"), (2, "copy"), (3, "alone")])
+    kept = kept_documents(table, DigestIndex(spark, str(tmp_path)).add(table, "first"))
+    assert_same_rows(kept, [(1, "copy"), (3, "alone")])
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 def test_later_batches_meet_the_index_and_a_stopped_one_is_run_again(spark, tmp_path):
