@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from fundmix.llm.abuse_features import distinct_words, measure
 from fundmix.llm.batches import annotate, text_of, unused_name
+from fundmix.llm.minhash import Similarity
+from fundmix.llm.near_dedup import find_near_duplicates
 from fundmix.llm.sampling import hash_sample
 from fundmix.storage.scratch import Saved, cached, scratch_scope
 
@@ -31,6 +33,8 @@ CANDIDATE_TERMS = 5_000
 THRESHOLD = 0.5
 
 _FOLDS = 4
+# Pairs of words, as one changed word would already set a short text apart by longer shingles.
+_NEAR_COPIES = Similarity(shingle_words=2)
 _SHORTEST_TERM, _LONGEST_TERM = 3, 14
 # One document can vouch for a stem with at most this many different words.
 _MOST_USES = 3
@@ -53,10 +57,11 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, most_examples:
     """Learn from documents (``doc_id``, ``text``) and at most ``most_examples`` labels (``doc_id``, ``toxic``).
 
     Labels without an id, or other than 0 and 1, are ignored. An id or a text that occurs several times counts
-    once, as toxic if any of its labels says so. With no example at all, every text scores 0.
+    once, as toxic if any of its labels says so. A group of near copies, linked by sharing 80% of their word pairs,
+    counts once for each label in it. With no example at all, every text scores 0.
     """
     with scratch_scope():
-        chosen = _examples(documents, labels, most_examples)
+        chosen = _examples(Saved(_labelled_texts(documents, labels, most_examples)).rows)
         examples = Saved(annotate(chosen, F.col("text"), distinct_words, "words array<string>")).rows
         facts = examples.select("example", "fold", "label", F.size("words").alias("size")).toArrow().to_pandas()
         if facts["label"].nunique() < 2:
@@ -74,18 +79,32 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, most_examples:
             return ToxicityModel(list(_lexicon(uses, facts)), facts["label"].mean(), *_fit(training, facts))
 
 
-def _examples(documents: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame:
+def _labelled_texts(documents: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id is not null and toxic in (0, 1)")
     chosen = hash_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("label")), "doc_id", most_examples)
     joined = documents.select("doc_id", text_of("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     by_id = joined.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     by_text = by_id.groupBy("text").agg(F.max("label").alias("label"))
-    return by_text.withColumns({"example": F.xxhash64("text"), "fold": F.pmod(F.xxhash64("text"), _FOLDS)})
+    return by_text.withColumn("example", F.xxhash64("text"))
 
 
-def _toxic_share(facts: pd.DataFrame) -> float:
-    """The share of a term's uses that would fall to toxic examples by chance."""
-    return float((facts["size"] @ facts["label"] + 1) / (facts["size"].sum() + 2))
+def _examples(texts: DataFrame) -> DataFrame:
+    """One text for each label of a group of near copies, so that a much-copied text cannot outweigh the others.
+
+    Both labels stay because an insult may be all that tells two copies apart. They share a ``fold``, so that
+    neither is measured with a lexicon learnt from the other.
+    """
+    groups = find_near_duplicates(texts.selectExpr("example AS doc_id", "text"), _NEAR_COPIES)
+    members = texts.select("example", "label").join(groups.selectExpr("doc_id AS example", "component_id"), "example")
+    firsts = members.groupBy("component_id", "label").agg(F.min("example").alias("example"))
+    return texts.join(F.broadcast(firsts.select("example", F.pmod("component_id", _FOLDS).alias("fold"))), "example")
+
+
+def _toxic_share(facts: pd.DataFrame, weights: np.ndarray | float = 1.0) -> float:
+    """The share of a term's uses that would fall to toxic examples by chance, if these count by their ``weights``."""
+    sizes, is_toxic = facts["size"].to_numpy(), facts["label"].to_numpy() == 1
+    toxic = (sizes * weights)[is_toxic].sum()
+    return float((toxic + 1) / (toxic + sizes[~is_toxic].sum() + 2))
 
 
 def _candidate_uses(examples: DataFrame, share: float) -> pd.DataFrame:
@@ -108,17 +127,22 @@ def _candidate_uses(examples: DataFrame, share: float) -> pd.DataFrame:
 
 
 def _evidence(toxic, clean, share: float):
-    """The log-likelihood ratio of a term's uses against chance; zero unless their odds are high enough."""
+    """The log-likelihood ratio of a term's uses against chance; zero unless toxic examples over-use it."""
     total = toxic + clean + 1e-9
     ratio = toxic * np.log((toxic + 1e-9) / (total * share)) + clean * np.log((clean + 1e-9) / (total * (1 - share)))
-    return ratio * (toxic / share >= _LEAST_ODDS * (clean + 0.5) / (1 - share))
+    return ratio * (toxic > total * share)
+
+
+def _odds(toxic: float, clean: float, share: float) -> float:
+    return toxic / share * (1 - share) / (clean + 0.5)
 
 
 def _lexicon(uses: pd.DataFrame, facts: pd.DataFrame) -> Iterator[str]:
     """Choose terms greedily, the strongest first.
 
-    An example counts half as much for each chosen term that explains it. The ordinary words of a toxic text that
-    occurs in many near copies therefore stay out.
+    An example counts half as much for each chosen term that explains it. The ordinary words of a passage that
+    several toxic texts share therefore stay out. Odds are taken against the share of what is still unexplained, so
+    the toxic texts of one language do not raise the bar for the stems of another.
     """
     share, weights = _toxic_share(facts), np.ones(len(facts))
     uses = uses.sort_values(["term", "example"])
@@ -128,7 +152,9 @@ def _lexicon(uses: pd.DataFrame, facts: pd.DataFrame) -> Iterator[str]:
     strength = {term: _evidence(toxic[rows].sum(), clean[rows].sum(), share) for term, rows in postings.items()}
     for term in sorted(postings, key=lambda term: (-strength[term], -len(term), term)):
         rows = postings[term]
-        is_telling = _evidence(toxic[rows] @ weights[example[rows]], clean[rows].sum(), share) >= _LEAST_EVIDENCE
+        counts = toxic[rows] @ weights[example[rows]], clean[rows].sum()
+        is_evident = _evidence(*counts, share) >= _LEAST_EVIDENCE
+        is_telling = is_evident and _odds(*counts, _toxic_share(facts, weights)) >= _LEAST_ODDS
         if is_telling and not any(term.startswith(other) or other.startswith(term) for other in chosen):
             weights[example[rows]] /= 2
             chosen.append(term)

@@ -71,6 +71,33 @@ def test_held_out_texts_get_calibrated_scores(spark, model):
     assert sum(scores) == pytest.approx(sum(truth), rel=0.05) and 0 <= min(scores) <= max(scores) <= 1
 
 
+def test_insults_of_other_languages_are_found_when_a_third_of_the_labels_are_near_copies(spark):
+    chance = random.Random(8)
+    # Made-up languages, each with its syllables and the stem of its insults.
+    languages = {"sch ber ung ein lich": "knorz", "eau oui que lon mé": "zigou", "ción ero lla dos ña": "churf"}
+
+    def post(number: int) -> tuple[str, int]:
+        (syllables, stem), is_toxic = list(languages.items())[number % 3], number % 10 == 0
+        # A few clean texts quote one insult.
+        endings = chance.sample("aeiou", 3 if is_toxic else int(number % 25 == 1))
+        words = prose(chance, 60, syllables) + [stem + ending for ending in endings]
+        return " ".join(chance.sample(words, len(words))), int(is_toxic)
+
+    rant = " ".join([*prose(chance, 400), "you stupid idiot"])
+    texts, truth = zip(*map(post, range(600)), *((f"{rant} {number}", 1) for number in range(300)))
+    model = train_toxicity_model(documents(spark, texts), labels(spark, enumerate(truth)))
+    unseen, expected = zip(*map(post, range(150)))
+    scores = column_of(score_toxicity(documents(spark, unseen), model), "score")
+    assert tuple(score >= 0.5 for score in scores) == expected
+    assert set(languages.values()) <= set(model.terms) and model.base_rate == pytest.approx(61 / 601)
+
+
+def test_near_copies_count_once_for_each_of_their_labels(spark):
+    plain = " ".join(prose(random.Random(9), 100))
+    texts = [f"{plain} {number}" for number in range(6)] + [f"{plain} idiot {number}" for number in range(2)]
+    assert train_toxicity_model(documents(spark, texts), labels(spark, enumerate([0] * 6 + [1] * 2))).base_rate == 0.5
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     chance = random.Random(7)
     rows = documents(spark, [text(chance, number % 2 == 0) for number in range(20)])
