@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.llm.abuse_features import distinct_words, measure
@@ -27,9 +27,6 @@ from fundmix.storage.scratch import Saved, cached, scratch_scope
 # The most labelled documents that training reads. They are chosen by a hash of the id, whatever their label.
 MOST_EXAMPLES = 20_000
 
-# How many of the most telling stems are considered for the lexicon.
-CANDIDATE_TERMS = 5_000
-
 THRESHOLD = 0.5
 
 _FOLDS = 4
@@ -67,7 +64,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, most_examples:
         if facts["label"].nunique() < 2:
             return ToxicityModel([], float(facts["label"].any()))
         facts = facts.set_index("example").sort_index()
-        uses = _candidate_uses(examples, _toxic_share(facts)).join(facts, "example")
+        uses = _candidate_uses(examples, facts).join(facts, "example")
 
         folds = []
         for fold in range(_FOLDS):
@@ -107,30 +104,48 @@ def _toxic_share(facts: pd.DataFrame, weights: np.ndarray | float = 1.0) -> floa
     return float((toxic + 1) / (toxic + sizes[~is_toxic].sum() + 2))
 
 
-def _candidate_uses(examples: DataFrame, share: float) -> pd.DataFrame:
-    """How many different words of each example start with each of the stems most over-used in toxic ones."""
-    lengths = F.sequence(F.lit(_SHORTEST_TERM), F.least(F.length("word") + 1, F.lit(_LONGEST_TERM)))
-    stem = F.substring(F.concat("word", F.lit(" ")), 1, F.col("length"))
+def _candidate_uses(examples: DataFrame, facts: pd.DataFrame) -> pd.DataFrame:
+    """The ``uses`` in each example of every stem that could enter a lexicon, however many there are."""
+    uses = _stem_uses(examples)
+    # Clean uses only weaken a stem, so the toxic examples alone rule out most stems before the rest are counted.
+    possible = _evident_terms(uses.where("label = 1"), facts)
+    evident = _evident_terms(uses.join(F.broadcast(possible), "term"), facts)
+    found = uses.join(F.broadcast(evident), "term")
+    return found.groupBy("term", "example").agg(F.count("*").alias("uses")).toArrow().to_pandas()
+
+
+def _stem_uses(examples: DataFrame) -> DataFrame:
+    """A row for each stem of each word, but for one stem at most ``_MOST_USES`` from one example."""
+    ordered = examples.withColumn("word", F.sort_array(F.transform("words", lambda word: F.concat(word, F.lit(" ")))))
+    # Sorted words with one stem are neighbours, so a word is one too many if that so far before it has the stem too.
+    earlier = F.concat(F.array_repeat(F.lit(""), _MOST_USES), "word").alias("earlier")
+    words = ordered.select("example", "fold", "label", F.inline(F.arrays_zip("word", earlier)))
+    lengths = F.sequence(F.lit(_SHORTEST_TERM), F.least(F.length("word"), F.lit(_LONGEST_TERM)))
+    stems = words.where(F.length("word") > _SHORTEST_TERM).withColumn("length", F.explode(lengths))
+    stems = stems.withColumn("term", F.substring("word", 1, F.col("length")))
+    return stems.where(~F.startswith("earlier", "term")).select("term", "example", "fold", "label")
+
 
-    def stems(words: DataFrame) -> DataFrame:
-        long_enough = words.where(F.length("word") >= _SHORTEST_TERM)
-        return long_enough.withColumn("length", F.explode(lengths)).withColumn("term", stem)
+def _evident_terms(uses: DataFrame, facts: pd.DataFrame) -> DataFrame:
+    """The terms with enough evidence over all examples, or over those outside one of the folds."""
 
-    words = examples.select("example", "label", F.explode("words").alias("word"))
-    by_word = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all"))
-    by_term = stems(by_word).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-    odds = F.col("toxic") / share * (1 - share) / (F.col("all") - F.col("toxic") + 0.5)
-    telling = by_term.where(odds >= _LEAST_ODDS / 2).orderBy(F.desc("toxic"), "term").limit(CANDIDATE_TERMS)
-    found = stems(words).join(F.broadcast(telling.select("term")), "term")
-    uses = found.groupBy("term", "example").agg(F.least(F.count("*"), F.lit(_MOST_USES)).alias("uses"))
-    return uses.toArrow().to_pandas()
+    def evidence(left_out: int) -> Column:
+        toxic, clean = (F.expr(f"count_if(fold != {left_out} AND label = {label})") for label in (1, 0))
+        return _evidence(toxic, clean, _toxic_share(facts[facts["fold"] != left_out]), F)
 
+    # No example is in the last of these folds, so it stands for leaving none out.
+    strongest = F.greatest(*map(evidence, range(_FOLDS + 1))).alias("evidence")
+    return uses.groupBy("term").agg(strongest).where(F.col("evidence") >= _LEAST_EVIDENCE).select("term")
 
-def _evidence(toxic, clean, share: float):
-    """The log-likelihood ratio of a term's uses against chance; zero unless toxic examples over-use it."""
-    total = toxic + clean + 1e-9
-    ratio = toxic * np.log((toxic + 1e-9) / (total * share)) + clean * np.log((clean + 1e-9) / (total * (1 - share)))
-    return ratio * (toxic > total * share)
+
+def _evidence(toxic, clean, share: float, functions=np):
+    """The log-likelihood ratio of a term's uses against chance; negative if toxic examples under-use it.
+
+    The uses are numbers, or columns if Spark's ``functions`` are given.
+    """
+    total, log = toxic + clean + 1e-9, functions.log
+    ratio = toxic * log((toxic + 1e-9) / (total * share)) + clean * log((clean + 1e-9) / (total * (1 - share)))
+    return ratio * functions.sign(toxic - total * share)
 
 
 def _odds(toxic: float, clean: float, share: float) -> float:

@@ -1,6 +1,7 @@
 """Features by hand, and the model on held-out texts. The insults and the slang here are made up for the test."""
 
 import random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -98,6 +99,16 @@ def test_near_copies_count_once_for_each_of_their_labels(spark):
     assert train_toxicity_model(documents(spark, texts), labels(spark, enumerate([0] * 6 + [1] * 2))).base_rate == 0.5
 
 
+def test_a_rare_insult_is_learnt_behind_thousands_of_more_frequent_stems(spark):
+    chance = random.Random(10)
+    # Made-up jargon with some 9,000 stems, each in more toxic texts than the insult.
+    jargon = ["".join(chance.choices(ascii_lowercase, k=13)) for _ in range(800)]
+    toxic = [chance.sample(jargon, 600) for _ in range(30)] + [[*prose(chance, 20), "groblok"] for _ in range(12)]
+    texts = map(" ".join, toxic + [prose(chance, 400) for _ in range(300)])
+    model = train_toxicity_model(documents(spark, texts), labels(spark, enumerate([1] * 42 + [0] * 300)))
+    assert "groblok " in model.terms
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     chance = random.Random(7)
     rows = documents(spark, [text(chance, number % 2 == 0) for number in range(20)])
