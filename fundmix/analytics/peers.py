@@ -9,7 +9,7 @@ from fundmix.operators.neighbours import Cosine, Distance, nearest_neighbours
 from fundmix.operators.positions import drop_null_keys
 from fundmix.operators.versions import current_registrations
 
-NEARLY_CLOSEST = Distance(factor=1.15, slack=0.005, probes=6)
+NEARLY_CLOSEST = Distance(factor=1.15, slack=0.005)
 
 
 def similar_funds(positions: DataFrame, registry: DataFrame, count: int = 3) -> DataFrame:
@@ -36,7 +36,8 @@ def similar_funds(positions: DataFrame, registry: DataFrame, count: int = 3) ->
 def nearest_funds(positions: DataFrame, count: int = 5, measure: Distance = NEARLY_CLOSEST) -> DataFrame:
     """For each fund, others from the whole market whose mixes are nearly the closest to its own.
 
-    Each fund is compared with a few thousand others, however large the market. The distances returned are exact.
+    By default every fund's n-th peer is at most 1.15 times as far as its true n-th, plus 0.005. The comparisons that
+    this takes for each fund grow with the market. The distances returned are exact.
     """
     points = fund_mixes(positions).rows.selectExpr("0L AS group", f"{FUND} AS id", "mix AS vector")
     peers = nearest_neighbours(points, count, measure)

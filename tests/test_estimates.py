@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundmix.analytics.mirrors import banding, mirror_portfolios
+from fundmix.analytics.peers import nearest_funds
 from fundmix.analytics.sketches import distinct_holders, heavy_instruments, store_holder_sketches
 from fundmix.queries import analytics, fragments
 from tests.builders import positions
@@ -145,3 +146,13 @@ def test_nearest_funds(spark, data_dir):
         assert peers["distance"].is_monotonic_increasing
         assert np.allclose(peers["distance"], distances[mixes.index.get_indexer(peers["other_fund"])], atol=1e-7)
         assert (peers["distance"] <= 1.15 * np.sort(distances)[1:6] + 0.005 + 1e-7).all()
+
+
+def test_every_fund_of_a_market_of_many_leaves_gets_nearly_its_closest_peers(spark):
+    values = np.random.default_rng(5).integers(1, 1000, (8000, 10))
+    rows = [(str(fund), f"type {kind}", int(value)) for (fund, kind), value in np.ndenumerate(values)]
+    found = nearest_funds(positions(spark, "cnpj_fundo tp_ativo vl_merc_pos_final", rows)).toPandas()
+    distances = found.astype({"cnpj_fundo": int}).pivot(index="cnpj_fundo", columns="place", values="distance")
+    mixes = values / values.sum(axis=1, keepdims=True)
+    best = np.array([np.sort(np.linalg.norm(mixes - mix, axis=1))[1:6] for mix in mixes])
+    assert (distances.to_numpy() > 1.15 * best + 0.005 + 1e-7).any(axis=1).sum() == 0
