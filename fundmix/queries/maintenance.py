@@ -13,6 +13,8 @@ from fundmix.columns import MONTH
 from fundmix.plans import amendments, backfill, directory, instruments, matrix_history, quarantine, refresh
 from fundmix.queries import fragments as sql
 from fundmix.sources.tables import read_archives, read_positions, read_table
+from fundmix.storage.directory import Directory
+from fundmix.storage.scratch import new_folder
 from fundmix.storage.warehouse import scratch_warehouse
 
 CUTOFF = datetime(2023, 1, 11)
@@ -175,4 +177,5 @@ FROM held LEFT JOIN agreed USING (cd_ativo) GROUP BY cd_ativo
 
 def instrument_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one agreed type, issuer and description per instrument, and the positions that contradict them."""
-    return instruments.publish_instruments(read_positions(spark, data_dir), scratch_warehouse(spark, "instruments"))
+    target = Directory(spark, new_folder(spark, "instruments"))
+    return instruments.publish_instruments(read_positions(spark, data_dir), target)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from fundmix.operators.allocation import allocation
-from fundmix.plans import amendments, backfill, directory, matrix_history, quarantine, refresh
+from fundmix.plans import amendments, backfill, directory, instruments, matrix_history, quarantine, refresh
 from fundmix.queries import maintenance
 from fundmix.sources.tables import read_positions, read_table
 from fundmix.storage.warehouse import Warehouse
@@ -114,3 +114,13 @@ def test_the_matrix_history_gains_columns_but_never_renames_one(spark, warehouse
     assert_same_rows(history, [("F", 202201, 1.0, 0.0, 0.0), ("F", 202202, 0.5, 0.25, 0.25)])
     mapping = [("A:B", 1, "a_b", 202201), ("A/B", 2, "a_b_2", 202202), ("S.A.", 3, "s.a.", 202202)]
     assert_same_rows(warehouse.read(matrix_history.COLUMNS), mapping)
+
+
+def test_the_instrument_tables_are_plain_parquet_folders(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("fundmix.storage.scratch.shared_folder", lambda _: str(tmp_path))
+    returned = maintenance.instrument_directory(spark, awkward_dir)
+    (folder,) = tmp_path.glob("fundmix-instruments-*")
+    stored = spark.read.parquet(str(folder / instruments.INSTRUMENTS))
+    assert_matches_sql(stored, maintenance.INSTRUMENT_DIRECTORY_SQL, awkward_dir)
+    conflicts = spark.read.parquet(str(folder / instruments.CONFLICTS))
+    assert conflicts.count() == sum(row.conflicting_rows for row in returned.collect()) > 0
