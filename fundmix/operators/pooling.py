@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fundmix.columns import FUND, MONTH, TYPE
 from fundmix.functions.months import month_at, month_index, year_of
 from fundmix.operators.allocation import TYPE_VALUE
+from fundmix.operators.sizing import tasks_for
 
 _MEASURES = (TYPE_VALUE, "has_long", "has_short")
 
@@ -40,7 +41,8 @@ def _carried_forward(sums: DataFrame, last_pool: Column) -> DataFrame:
 
 def year_to_date_sums(monthly_sums: DataFrame) -> DataFrame:
     """Pool from January of each month's year."""
-    rows = _carried_forward(monthly_sums, year_of(F.col(MONTH)) * 12 + 11).withColumn("year", year_of(F.col(MONTH)))
+    by_fund = monthly_sums.repartition(tasks_for(monthly_sums, weight=2), FUND)
+    rows = _carried_forward(by_fund, year_of(F.col(MONTH)) * 12 + 11).withColumn("year", year_of(F.col(MONTH)))
     so_far = Window.partitionBy(FUND, TYPE, "year").orderBy("index")
     return rows.select(
         FUND,
