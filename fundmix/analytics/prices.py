@@ -8,6 +8,7 @@ from fundmix.functions.amounts import money_total, ratio, total
 from fundmix.functions.months import month_index, shift_month
 from fundmix.operators.median import exact_median
 from fundmix.operators.positions import drop_null_keys
+from fundmix.operators.sizing import tasks_for
 from fundmix.operators.skew import splittable
 
 
@@ -23,8 +24,10 @@ def allocation_attribution(positions: DataFrame) -> DataFrame:
         return F.when(F.col("ahead") == ahead, column)
 
     # Each row counts twice: as the state of its own month, and as the starting point of the next.
+    # Few rows share a holding, so they are dealt out first: summing in the scan would hold a whole split in memory.
     holdings = (
         drop_null_keys(positions)
+        .repartition(tasks_for(positions, weight=2), FUND, TYPE, INSTRUMENT, HELD_FUND)
         .withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy(FUND, shift_month(F.col(MONTH), F.col("ahead")).alias(MONTH), TYPE, INSTRUMENT, HELD_FUND)
         .agg(

@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmix.analytics.prices import allocation_attribution
 from fundmix.operators import sizing
 from fundmix.operators.allocation import type_sums
 from fundmix.operators.pooling import year_to_date_sums
 from tests.builders import positions
+from tests.test_plans import final_plan
 
 
 @pytest.fixture
@@ -25,3 +27,8 @@ def rows_per_task(rows: DataFrame) -> list[int]:
 def test_year_to_date_pools_are_sorted_in_small_tasks(many_funds):
     sizes = rows_per_task(year_to_date_sums(type_sums(many_funds, ["ref_month"])))
     assert sum(sizes) == 1600 and max(sizes) <= 100
+
+
+def test_holdings_are_summed_in_small_tasks_and_not_in_the_scan(many_funds):
+    up_to_first_shuffle = final_plan(allocation_attribution(many_funds)).rpartition("Exchange")[2]
+    assert ", 32)" in up_to_first_shuffle and "Aggregate" not in up_to_first_shuffle
