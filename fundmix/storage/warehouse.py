@@ -153,6 +153,13 @@ class Release:
 
         self._add(table, change)
 
+    def appended(self, table: str, rows: DataFrame, partition_by: str | None = None, **layout) -> DataFrame:
+        """Like :meth:`append`, but write at once and return the new rows as stored, for other changes to use."""
+        home = self.warehouse.folder / checked_name(table)
+        new = TableFiles.write(rows, home, partition_by, **layout)
+        self._add(table, lambda _, old: old.plus(new) if old else new)
+        return new.read(self.warehouse.spark, home)
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, also: Iterable[int] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and ``also`` those listed even if they do not."""
         listed = {f"{partition_by}={value}" for value in also}

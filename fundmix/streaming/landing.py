@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fundmix.columns import FUND, MONTH, RECEIVED, VALUE
 from fundmix.functions.amounts import MONEY
 from fundmix.operators.positions import drop_null_keys
+from fundmix.operators.sizing import tasks_for
+from fundmix.operators.skew import splittable
 from fundmix.operators.versions import winning_amendments
 from fundmix.operators.vocabulary import months_in
 from fundmix.storage.warehouse import Release, Warehouse
@@ -21,20 +23,27 @@ SEEN_FILINGS = "seen_filings"
 def land_distinct_positions(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each row once, however often and however much later it is sent again.
 
-    Copies within a batch collapse before they are shuffled. Rows are recognized by their SHA-256, kept in a narrow
-    table of which a batch reads only its own shards and months; the positions themselves are never read again. The
-    stored digests are looked up in the batch, not the other way around, so a small batch shuffles none of them.
+    One shuffle by ranges of month and fund both brings a batch's copies together and lays out its files, in an order
+    that compresses well. Earlier rows are recognized by their SHA-256, kept in a narrow table of which a batch reads
+    only its own shards and months; earlier positions themselves are never read again. The stored digests are looked
+    up in the batch, not the other way around, so a small batch shuffles none of them.
     """
 
     def merge(batch: DataFrame, release: Release) -> None:
-        fresh = batch.distinct().withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*batch.columns)), 256)))
-        fresh = release.staged(fresh.withColumn(SHARD, shard_of(release, POSITION_DIGESTS, "digest")))
+        def with_digest(rows: DataFrame) -> DataFrame:
+            rows = rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*batch.columns)), 256)))
+            return rows.withColumn(SHARD, shard_of(release, POSITION_DIGESTS, "digest"))
+
+        fresh = batch
         if warehouse.has(POSITION_DIGESTS):
-            is_near = F.col(SHARD).isin(months_in(fresh, SHARD)) & F.col(MONTH).isin(months_in(fresh))
-            resent = warehouse.read(POSITION_DIGESTS).where(is_near).join(fresh, "digest", "semi")
-            fresh = release.shared(fresh.join(resent, "digest", "anti"))
-        release.append(DISTINCT_POSITIONS, fresh.select(batch.columns), MONTH)
-        release.append(POSITION_DIGESTS, fresh.select("digest", MONTH, SHARD), SHARD)
+            sent = release.staged(with_digest(batch))
+            is_near = F.col(SHARD).isin(months_in(sent, SHARD)) & F.col(MONTH).isin(months_in(sent))
+            resent = warehouse.read(POSITION_DIGESTS).where(is_near).join(sent, "digest", "semi")
+            fresh = sent.join(splittable(resent), "digest", "anti").select(batch.columns)
+        order = [MONTH, FUND, *batch.drop(MONTH, FUND).columns]
+        distinct = fresh.repartitionByRange(tasks_for(batch), *order).distinct().sortWithinPartitions(*order)
+        landed = release.appended(DISTINCT_POSITIONS, distinct, MONTH, rebalance=False)
+        release.append(POSITION_DIGESTS, with_digest(landed).select("digest", MONTH, SHARD), SHARD)
 
     return merge_batches(positions.drop(RECEIVED), warehouse, "distinct_positions", merge, every)
 

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,7 @@ from fundmix.plans import quarantine
 from fundmix.queries import streams
 from fundmix.sources.folders import stream_folder
 from fundmix.sources.tables import stream_table
-from fundmix.storage.warehouse import Warehouse
+from fundmix.storage.warehouse import Release, Warehouse
 from fundmix.streaming import allocation, arrivals, deliveries, landing
 from tests.builders import HEADER, archive, blocks, read_rows, write_files, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -164,3 +165,12 @@ def test_tables_that_are_ahead_of_their_checkpoint_are_not_added_to(spark, tmp_p
         release.progress["annual_allocation"] = 5
     with pytest.raises(StreamingQueryException, match="its tables are at batch 5"):
         run(spark, tmp_path, allocation.maintain_annual_allocation, POSITIONS)
+
+
+def test_a_first_batch_is_written_once_and_in_fund_order(spark, tmp_path):
+    funds = [f"{fund:03d}" for fund in range(200)]
+    write_table(tmp_path, "fund_positions", [{"cnpj_fundo": fund} for fund in funds[::-1] * 2])
+    with patch.object(Release, "staged", side_effect=AssertionError("a scratch copy was written")):
+        table = run(spark, tmp_path, landing.land_distinct_positions, POSITIONS).read(landing.DISTINCT_POSITIONS)
+    stored = sorted([row.cnpj_fundo for row in spark.read.parquet(file).collect()] for file in table.inputFiles())
+    assert [fund for file in stored for fund in file] == funds
