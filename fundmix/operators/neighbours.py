@@ -7,11 +7,11 @@
    radius. Each leaf that they reach answers with its best few. In many dimensions the boxes within a
    radius grow in number with the data, so an approximate search enters only the most promising few.
 
-Every row that reaches Python holds at most one leaf's worth of points from each side.
+Python holds one node at a time, with a *party* of parcels that is at most a few leaves' worth of points.
 """
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from operator import add
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmix.operators.ordering import number_rows, top_rows
@@ -32,8 +32,11 @@ FAN_OUT = 256
 
 _ROOT = 0
 _RUN_LEAVES = 64
+_PARTY_LEAVES = 8
+_TASK_POINTS = 4096
 _BOX = ("low", "high", "centre")
 _PARCEL = "group bigint, node bigint, home bigint, ids array<string>, vectors binary, worst array<double>"
+_ANSWER = "asker string, other string, cost double"
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -108,17 +111,20 @@ def _search_tree(
         boxes = _parents(boxes, fan_out)
         levels.append(boxes.select("group", "node", "children"))
 
-    # All parcels of a group start at its root, so each run of leaves meets a copy of its own.
-    parcels = leaves.rows.drop(*_BOX).withColumns({"node": F.lit(_ROOT), "run": F.expr(f"home div {_RUN_LEAVES}")})
-    levels[-1:] = [root.join(parcels.select("group", "run").distinct(), "group") for root in levels[-1:]]
+    points = ((leaves.metrics["last"] or 0) + 1) * leaf_points
+    tasks = max(ordered.sparkSession.sparkContext.defaultParallelism, points // _TASK_POINTS)
+
+    # A node above the leaves may be entered by all parcels of its group, so each run of leaves meets a copy of its own.
+    parcels = leaves.rows.drop(*_BOX).withColumn("node", F.lit(_ROOT).cast("bigint"))
+    run = F.expr(f"home div {_RUN_LEAVES}")
+    runs = parcels.select("group", run.alias("run")).distinct()
     for height, nodes in reversed(list(enumerate(levels))):
-        keys = [name for name in nodes.columns if name != "children"]
         descend = partial(_descend, measure=measure, leaves_per_child=fan_out**height)
-        parcels = _per_row(parcels.join(splittable(nodes), keys), descend, _PARCEL)
+        copies = nodes.join(runs, "group")
+        parcels = _per_visit(parcels.withColumn("run", run), copies, descend, _PARCEL, leaf_points, tasks)
     residents = leaves.rows.selectExpr("group", "node", "ids AS leaf_ids", "vectors AS leaf_vectors")
-    # Never a broadcast: the shuffle is what spreads the leaves, and so the arithmetic, over the executors.
-    visits = parcels.join(residents.hint("merge"), ["group", "node"])
-    return _per_row(visits, partial(_answer, count=count, measure=measure), "asker string, other string, cost double")
+    answer = partial(_answer, count=count, measure=measure)
+    return _per_visit(parcels, residents, answer, _ANSWER, _PARTY_LEAVES * leaf_points, tasks)
 
 
 def _parents(boxes: DataFrame, fan_out: int) -> DataFrame:
@@ -134,12 +140,30 @@ def _parents(boxes: DataFrame, fan_out: int) -> DataFrame:
     return parents.withColumns(corners).withColumnRenamed("parent", "node")
 
 
-def _per_row(rows: DataFrame, function: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
-    def apply(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        results = (function(row) for batch in batches for row in batch.itertuples())
-        return (result for result in results if len(result))
+def _per_visit(
+    parcels: DataFrame, nodes: DataFrame, function: Callable, schema: str, party_points: int, tasks: int
+) -> DataFrame:
+    """Apply a function to each parcel joined with its node, in parties of about ``party_points`` points.
 
-    return rows.mapInPandas(apply, schema)
+    A node is far larger than most parcels, so only the first of a party carries it to Python.
+    """
+    keys = [name for name in nodes.columns if name in parcels.columns]
+    contents = nodes.drop(*keys).columns
+
+    def apply(party: pd.DataFrame) -> pd.DataFrame:
+        node = {name: party[name][party["leads"]].iloc[0] for name in contents}
+        results = (function(visit._replace(**node)) for visit in party.itertuples())
+        return pd.concat([result for result in results if len(result)] or [pd.DataFrame()], ignore_index=True)
+
+    arrivals = Window.partitionBy(*keys).orderBy("home")
+    visits = (
+        parcels.repartition(tasks, *keys)
+        .withColumn("party", F.ceil(F.sum(F.array_size("ids")).over(arrivals) / party_points))
+        .withColumn("leads", F.col("party") > F.lag("party", default=0).over(arrivals))
+        .join(nodes.repartition(tasks, *keys).hint("merge"), keys)
+        .withColumns({name: F.when(F.col("leads"), F.col(name)) for name in contents})
+    )
+    return visits.groupBy(*keys, "party").applyInPandas(apply, schema)
 
 
 def _z_order(vectors: pa.Array) -> pa.Array:

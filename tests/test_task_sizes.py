@@ -1,5 +1,6 @@
 """What one task holds, reads or leaves on disk stays small as the tables grow. All rows here are made up."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from fundmix.analytics.prices import allocation_attribution
 from fundmix.operators import sizing
 from fundmix.operators.allocation import type_sums
+from fundmix.operators.neighbours import _per_visit
 from fundmix.operators.pooling import year_to_date_sums
 from tests.builders import positions
 from tests.test_plans import final_plan
@@ -32,3 +34,14 @@ def test_year_to_date_pools_are_sorted_in_small_tasks(many_funds):
 def test_holdings_are_summed_in_small_tasks_and_not_in_the_scan(many_funds):
     up_to_first_shuffle = final_plan(allocation_attribution(many_funds)).rpartition("Exchange")[2]
     assert ", 32)" in up_to_first_shuffle and "Aggregate" not in up_to_first_shuffle
+
+
+def test_a_much_visited_node_reaches_python_once_for_each_small_party(spark):
+    def describe(visit):
+        return pd.DataFrame([{"party": visit.party, "leads": visit.leads, "content": visit.content}])
+
+    parcels = spark.range(100).selectExpr("7L AS node", "id AS home", "array('a', 'b') AS ids")
+    node = spark.range(7, 8).selectExpr("id AS node", "'residents' AS content")
+    seen = _per_visit(parcels, node, describe, "party long, leads boolean, content string", 20, 4).toPandas()
+    assert list(seen["content"]) == ["residents"] * 100
+    assert seen.groupby("party")["leads"].agg(["size", "sum"]).values.tolist() == [[10, 1]] * 10
