@@ -17,6 +17,7 @@ from fundmix.columns import FUND, FUND_TOTAL, MONTH, SHARE, TYPE, VALUE
 from fundmix.functions.amounts import ratio, share, total
 from fundmix.functions.labels import standardize_label
 from fundmix.operators.positions import drop_null_keys, long_positions, rename_outputs
+from fundmix.operators.sizing import tasks_for
 
 TYPE_VALUE = "type_value"
 
@@ -70,7 +71,7 @@ def allocation(positions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def monthly_sums(positions: DataFrame) -> DataFrame:
     """Monthly type sums, partitioned by fund: whatever follows within a fund needs no further shuffle."""
-    return type_sums(positions, [MONTH]).repartition(FUND)
+    return type_sums(positions, [MONTH]).repartition(tasks_for(positions), FUND)
 
 
 def monthly_type_values(positions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.analytics.prices import allocation_attribution
+from fundmix.analytics.trends import rolling_allocation
 from fundmix.operators import sizing
 from fundmix.operators.allocation import type_sums
 from fundmix.operators.neighbours import _per_visit
@@ -45,3 +46,8 @@ def test_a_much_visited_node_reaches_python_once_for_each_small_party(spark):
     seen = _per_visit(parcels, node, describe, "party long, leads boolean, content string", 20, 4).toPandas()
     assert list(seen["content"]) == ["residents"] * 100
     assert seen.groupby("party")["leads"].agg(["size", "sum"]).values.tolist() == [[10, 1]] * 10
+
+
+def test_rolling_pools_are_sorted_in_small_tasks(many_funds):
+    sizes = rows_per_task(rolling_allocation(many_funds))
+    assert sum(sizes) == 1600 and max(sizes) <= 200
