@@ -22,8 +22,9 @@ _CSV_WRITING = {
     **_CSV,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    # A file with quoted line breaks cannot be split between readers, so its length is bounded instead.
-    "maxRecordsPerFile": 2_000_000,
+    # A file with quoted line breaks cannot be split between readers, so its length is bounded instead:
+    # at up to 500 bytes a record, it is no larger than the 128 MB that Spark gives a task of any other scan.
+    "maxRecordsPerFile": 250_000,
 }
 
 # Null is written as nothing and the empty text as "". Spark reads both as null unless some other text is

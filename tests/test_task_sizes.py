@@ -11,6 +11,7 @@ from fundmix.operators import sizing
 from fundmix.operators.allocation import type_sums
 from fundmix.operators.neighbours import _per_visit
 from fundmix.operators.pooling import year_to_date_sums
+from fundmix.storage.directory import Directory
 from tests.builders import positions
 from tests.test_plans import final_plan
 
@@ -51,3 +52,10 @@ def test_a_much_visited_node_reaches_python_once_for_each_small_party(spark):
 def test_rolling_pools_are_sorted_in_small_tasks(many_funds):
     sizes = rows_per_task(rolling_allocation(many_funds))
     assert sum(sizes) == 1600 and max(sizes) <= 200
+
+
+def test_a_long_extract_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
+    directory = Directory(spark, str(tmp_path))
+    directory.replace_csv("extract", spark.range(600_000, numPartitions=1))
+    sizes = [row["count"] for row in directory.read_csv("extract").groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) <= 250_000
