@@ -1,22 +1,26 @@
 """The underlying allocation of funds that invest through other funds.
 
-The work is done on tables of *weights*: per fund and month, its ``share`` in a type or, on a *link*, in
-another fund. Substituting one such table into the links of another looks through as many levels as the two
-together, and the result is summed at once, so its size never depends on the number of paths.
+The work is done on two kinds of tables, per fund and month. *Links* have its ``share`` in another fund. *Ends* have
+its shares in types as one map, ``types``, so that a shuffle carries the fund once and each type only as a number; a
+fund's rows of ends add up. Substituting ends into links looks through as many levels as the two together, and the
+result is summed at once, so its size never depends on the number of paths.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmix.columns import FUND, FUND_TOTAL, HELD_FUND, MONTH, TYPE, VALUE
 from fundmix.functions.amounts import ratio
 from fundmix.network.walks import default_budget, walks_of_two
 from fundmix.operators.positions import long_positions
+from fundmix.operators.sizing import tasks_for
 from fundmix.operators.skew import fanned_join, splittable
 from fundmix.storage.scratch import Saved, self_cleaning
 
 UNTYPED, UNRESOLVED = "(untyped)", "(unresolved)"
 
+_UNRESOLVED_NO = -1
+
 
 @self_cleaning
 def look_through_allocation(positions: DataFrame, levels: int = 12, budget: int | None = None) -> DataFrame:
@@ -27,53 +31,78 @@ def look_through_allocation(positions: DataFrame, levels: int = 12, budget: int
     Only funds that are themselves held take part in the passes; all others get their result from one last
     join. A pass covers twice as many levels whenever that forms no more than ``budget`` links.
     """
-    weights = Saved(_direct_weights(positions), links=F.count(HELD_FUND))
-    budget = default_budget(weights.metrics["links"]) if budget is None else budget
-    held = _links(weights.rows).select(MONTH, F.col(HELD_FUND).alias(FUND)).distinct()
-    step, depth = Saved(weights.rows.join(splittable(held), [MONTH, FUND], "semi")), 1
-    while levels % (2 * depth) == 0 and _links_of_two(step.rows) <= budget:
-        step, depth = step.replaced_by(_substituted(step.rows, step.rows)), 2 * depth
-
-    cut_off = {TYPE: F.coalesce(TYPE, F.lit(UNRESOLVED)), HELD_FUND: F.lit(None).cast("string")}
-    underlying = step.rows.withColumns(cut_off)
+    tasks = tasks_for(positions)
+    rows = long_positions(positions).withColumn(TYPE, F.coalesce(TYPE, F.lit(UNTYPED)))
+    number = F.when(F.col(TYPE) == UNRESOLVED, _UNRESOLVED_NO).otherwise(F.monotonically_increasing_id())
+    numbers = Saved(rows.select(TYPE).distinct().withColumn("type_no", number)).rows
+    all_links, all_ends = _direct_weights(rows.join(numbers, TYPE), tasks)
+    budget = default_budget(all_links.count()) if budget is None else budget
+    held = splittable(all_links.select(MONTH, F.col(HELD_FUND).alias(FUND)).distinct())
+    links, ends = (Saved(table.join(held, [MONTH, FUND], "semi")) for table in (all_links, all_ends))
+    depth = 1
+    while levels % (2 * depth) == 0 and _links_of_two(links.rows) <= budget:
+        ends = ends.replaced_by(_as_ends(_substituted(ends.rows, links.rows, ends.rows, tasks)))
+        links, depth = links.replaced_by(_doubled(links.rows)), 2 * depth
+
+    cut_off = F.create_map(F.lit(_UNRESOLVED_NO).cast("long"), F.sum("share")).alias("types")
+    underlying = ends.rows.unionByName(links.rows.groupBy(MONTH, FUND).agg(cut_off))
     for _ in range(levels // depth - 1):
-        underlying = Saved(_substituted(step.rows, underlying)).rows
-    return _substituted(weights.rows, underlying).drop(HELD_FUND)
+        underlying = Saved(_as_ends(_substituted(ends.rows, links.rows, underlying, tasks))).rows
+    shares = _substituted(all_ends, all_links, underlying, tasks).join(numbers, "type_no", "left")
+    return shares.select(FUND, MONTH, F.coalesce(TYPE, F.lit(UNRESOLVED)).alias(TYPE), "share")
+
+
+def _as_ends(shares: DataFrame) -> DataFrame:
+    types = F.map_from_entries(F.collect_list(F.struct("type_no", "share")))
+    return shares.groupBy(MONTH, FUND).agg(types.alias("types"))
+
+
+def _stakes(links: DataFrame) -> DataFrame:
+    return links.withColumnsRenamed({HELD_FUND: "via", "share": "stake"})
 
 
-def _links(weights: DataFrame) -> DataFrame:
-    return weights.where(F.col(HELD_FUND).isNotNull())
+def _links_of_two(links: DataFrame) -> float:
+    return walks_of_two(links.withColumnsRenamed({FUND: "src", HELD_FUND: "dst"}), [MONTH])
 
 
-def _links_of_two(weights: DataFrame) -> float:
-    return walks_of_two(_links(weights).withColumnsRenamed({FUND: "src", HELD_FUND: "dst"}), [MONTH])
+def _doubled(links: DataFrame) -> DataFrame:
+    """The links that two in succession amount to."""
+    chained = fanned_join(_stakes(links), links.withColumnRenamed(FUND, "via"), [MONTH, "via"])
+    return chained.groupBy(MONTH, FUND, HELD_FUND).agg(F.sum(F.col("stake") * F.col("share")).alias("share"))
 
 
-def _substituted(weights: DataFrame, of_held_funds: DataFrame) -> DataFrame:
-    """Replace each link by the rows of the fund that it names, scaled by the link's share."""
-    stakes = _links(weights).select(MONTH, FUND, F.col(HELD_FUND).alias("via"), F.col("share").alias("stake"))
-    passed_on = fanned_join(stakes, of_held_funds.withColumnRenamed(FUND, "via"), [MONTH, "via"])
-    indirect = passed_on.withColumn("share", F.col("stake") * F.col("share")).drop("via", "stake")
-    both = weights.where(F.col(HELD_FUND).isNull()).unionByName(indirect)
-    return both.groupBy(FUND, MONTH, HELD_FUND, TYPE).agg(F.sum("share").alias("share"))
+def _substituted(ends: DataFrame, links: DataFrame, of_held_funds: DataFrame, tasks: int) -> DataFrame:
+    """Each fund's ``share`` per type: its own ends, and those of the funds that it links to scaled by the link."""
+    passed_on = _stakes(links).join(of_held_funds.withColumnRenamed(FUND, "via"), [MONTH, "via"]).drop("via")
+    both = ends.withColumn("stake", F.lit(1.0)).unionByName(passed_on).repartition(tasks, MONTH, FUND)
+    shares = both.select(FUND, MONTH, "stake", F.explode("types").alias("type_no", "share"))
+    return shares.groupBy(FUND, MONTH, "type_no").agg(F.sum(F.col("stake") * F.col("share")).alias("share"))
 
 
-def _direct_weights(positions: DataFrame) -> DataFrame:
-    """A holding is a link only if the fund that it names has long positions that month."""
-    typed = F.coalesce(TYPE, F.lit(UNTYPED)).alias(TYPE)
-    summed = long_positions(positions).groupBy(MONTH, FUND, HELD_FUND, typed).agg(F.sum(VALUE).alias(VALUE))
-    holdings = Saved(summed).rows
-    totals = Saved(holdings.groupBy(MONTH, FUND).agg(F.sum(VALUE).alias(FUND_TOTAL))).rows
-    filers = totals.select(MONTH, F.col(FUND).alias(HELD_FUND), F.lit(True).alias("is_link"))
-    # Most rows name no fund. They go around the join, in which they would all share one key.
+def _direct_weights(rows: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Links and ends as filed. A holding is a link only if the fund that it names has long positions that month."""
+    value = F.sum(VALUE).alias(VALUE)
+    # Most rows name no fund. They become ends at once, and go around the joins that the others need.
     names_fund = F.col(HELD_FUND).isNotNull()
-    in_funds = holdings.where(names_fund).join(filers, [MONTH, HELD_FUND], "left")
-    marked = in_funds.unionByName(holdings.where(~names_fund), allowMissingColumns=True)
-    is_link = F.col("is_link").isNotNull()
-    return marked.join(totals, [MONTH, FUND]).select(
-        MONTH,
-        FUND,
-        F.when(is_link, F.col(HELD_FUND)).alias(HELD_FUND),
-        F.when(~is_link, F.col(TYPE)).alias(TYPE),
-        ratio(VALUE, FUND_TOTAL).alias("share"),
-    )
+    plain = F.collect_list(F.when(F.col("type_no").isNotNull(), F.struct("type_no", F.col(VALUE).cast("double"))))
+    in_shares = F.transform_values(F.map_from_entries("types"), lambda _, summed: ratio(summed, FUND_TOTAL))
+    filings = Saved(
+        rows.groupBy(MONTH, FUND, F.when(~names_fund, F.col("type_no")).alias("type_no"))
+        .agg(value)
+        .repartition(tasks, MONTH, FUND)
+        .groupBy(MONTH, FUND)
+        .agg(F.sum(VALUE).alias(FUND_TOTAL), plain.alias("types"))
+        .withColumn("types", in_shares)
+    ).rows
+    filers = filings.select(MONTH, F.col(FUND).alias(HELD_FUND), F.lit(True).alias("is_link"))
+    in_funds = Saved(
+        rows.where(names_fund)
+        .groupBy(MONTH, FUND, HELD_FUND, "type_no")
+        .agg(value)
+        .join(filers, [MONTH, HELD_FUND], "left")
+        .join(filings.drop("types"), [MONTH, FUND])
+        .select(MONTH, FUND, HELD_FUND, "type_no", "is_link", ratio(VALUE, FUND_TOTAL).alias("share"))
+    ).rows
+    dead_ends = in_funds.where("is_link IS NULL").groupBy(MONTH, FUND, "type_no").agg(F.sum("share").alias("share"))
+    links = in_funds.where("is_link").select(MONTH, FUND, HELD_FUND, "share")
+    return links, filings.drop(FUND_TOTAL).unionByName(_as_ends(dead_ends))

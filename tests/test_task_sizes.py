@@ -1,5 +1,7 @@
 """What one task holds, reads or leaves on disk stays small as the tables grow. All rows here are made up."""
 
+from unittest.mock import patch
+
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
@@ -7,12 +9,15 @@ from pyspark.sql import functions as F
 
 from fundmix.analytics.prices import allocation_attribution
 from fundmix.analytics.trends import rolling_allocation
+from fundmix.network import look_through
 from fundmix.operators import sizing
 from fundmix.operators.allocation import type_sums
 from fundmix.operators.neighbours import _per_visit
 from fundmix.operators.pooling import year_to_date_sums
 from fundmix.storage.directory import Directory
+from fundmix.storage.scratch import Saved
 from tests.builders import positions
+from tests.compare import assert_same_rows
 from tests.test_plans import final_plan
 
 
@@ -59,3 +64,19 @@ def test_a_long_extract_is_cut_into_files_that_tasks_can_share(spark, tmp_path):
     directory.replace_csv("extract", spark.range(600_000, numPartitions=1))
     sizes = [row["count"] for row in directory.read_csv("extract").groupBy("_metadata.file_name").count().collect()]
     assert sum(sizes) == 600_000 and max(sizes) <= 250_000
+
+
+def test_looking_through_saves_a_row_per_fund_and_not_per_type(spark):
+    def save(*arguments, **metrics):
+        saved.append(Saved(*arguments, **metrics))
+        return saved[-1]
+
+    ring, labels, saved = {"A": "B", "B": "C", "C": "A"}, [f"type {number}" for number in range(9)], []
+    rows = [(fund, label, 1, None) for fund in ring for label in [*labels, "(unresolved)"]]
+    rows += [(fund, "Cotas", 10, held) for fund, held in ring.items()]
+    table = positions(spark, "cnpj_fundo tp_ativo vl_merc_pos_final cnpj_fundo_cota", rows)
+    with patch.object(look_through, "Saved", save):
+        found = look_through.look_through_allocation(table)
+    shares = dict.fromkeys(labels, (1 - 0.5**13) / 10) | {"(unresolved)": (1 - 0.5**13) / 10 + 0.5**13}
+    assert_same_rows(found, [(fund, 202212, *share) for fund in ring for share in shares.items()])
+    assert max(table.count for table in saved if "cnpj_fundo" in table.rows.columns) == len(ring)
