@@ -10,6 +10,7 @@ from fundmix.functions.amounts import money_total, ratio
 from fundmix.functions.labels import digits_of, standardize_label
 from fundmix.operators.median import exact_median
 from fundmix.operators.positions import drop_null_keys, fund_totals
+from fundmix.operators.sizing import tasks_for
 from fundmix.operators.skew import join_summary
 
 _DIGEST_LENGTH = 64
@@ -48,8 +49,10 @@ def duplicate_positions(positions: DataFrame) -> DataFrame:
     compact = F.when(F.octet_length(description) < _DIGEST_LENGTH, description).otherwise(F.sha2(description, 256))
     rows = drop_null_keys(positions).drop(RECEIVED).withColumn(DESCRIPTION, compact)
     copies = F.col("count")
+    # Most rows have no copy, so they are dealt out first: counting in the scan would hold a whole split in memory.
     return (
-        rows.groupBy(*rows.columns)
+        rows.repartition(tasks_for(positions), *rows.columns)
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("count"), F.sum(VALUE).alias("all_copies"))
         .groupBy(FUND, MONTH)
         .agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundmix.analytics.prices import allocation_attribution
 from fundmix.analytics.trends import rolling_allocation
+from fundmix.audits.positions import duplicate_positions
 from fundmix.network import look_through
 from fundmix.operators import sizing
 from fundmix.operators.allocation import type_sums
@@ -80,3 +81,8 @@ def test_looking_through_saves_a_row_per_fund_and_not_per_type(spark):
     shares = dict.fromkeys(labels, (1 - 0.5**13) / 10) | {"(unresolved)": (1 - 0.5**13) / 10 + 0.5**13}
     assert_same_rows(found, [(fund, 202212, *share) for fund in ring for share in shares.items()])
     assert max(table.count for table in saved if "cnpj_fundo" in table.rows.columns) == len(ring)
+
+
+def test_copies_are_counted_in_small_tasks_and_not_in_the_scan(many_funds):
+    up_to_first_shuffle = final_plan(duplicate_positions(many_funds.union(many_funds))).rpartition("Exchange")[2]
+    assert ", 32)" in up_to_first_shuffle and "Aggregate" not in up_to_first_shuffle
