@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundmix.analytics.market import market_rollup
 from fundmix.analytics.prices import allocation_attribution
 from fundmix.analytics.trends import rolling_allocation
 from fundmix.audits.positions import duplicate_positions
@@ -86,3 +87,9 @@ def test_looking_through_saves_a_row_per_fund_and_not_per_type(spark):
 def test_copies_are_counted_in_small_tasks_and_not_in_the_scan(many_funds):
     up_to_first_shuffle = final_plan(duplicate_positions(many_funds.union(many_funds))).rpartition("Exchange")[2]
     assert ", 32)" in up_to_first_shuffle and "Aggregate" not in up_to_first_shuffle
+
+
+def test_subtotals_count_funds_without_remembering_them(many_funds):
+    rollup = market_rollup(many_funds.union(many_funds.withColumn("tp_ativo", F.lit("Y"))))
+    assert "count(distinct" not in final_plan(rollup)
+    assert [row.funds for row in rollup.collect()] == [800] * 8
