@@ -9,9 +9,9 @@ from fundmix.functions.months import months_of
 from fundmix.operators.integrity import PRIMARY_KEY, KeyViolationError
 from fundmix.plans.etl import EXTRACT, EtlOptions, run_annual, run_monthly
 from fundmix.plans.publish import TABLE_NAMES
-from fundmix.sources.blocks import AMOUNT_ONLY
-from fundmix.sources.deliveries import DeliveryError, blocks_of_months, summarize_deliveries
+from fundmix.sources.deliveries import DecodedMonths, DeliveryError
 from fundmix.storage.directory import Directory
+from fundmix.storage.scratch import scratch_scope
 
 _LOG = pa.schema(
     {
@@ -32,8 +32,13 @@ def run_checked_year(spark: SparkSession, year: int, source: DataFrame | str, ou
     Its ``status`` is 'published', or 'bad_input' or 'key_violation' for a run that was refused and so changed
     nothing. The last three columns describe the output as it stood after the run, and are null while it is empty.
     """
-    deliveries = summarize_deliveries(blocks_of_months(spark, source, months_of(year), columns=AMOUNT_ONLY))
-    records = dict(deliveries.groupBy(MONTH).sum("good_records").collect())
+    with scratch_scope():
+        log = _run_periods(spark, year, DecodedMonths(spark, source, months_of(year)), output)
+    return spark.createDataFrame(pa.Table.from_pylist(log, _LOG))
+
+
+def _run_periods(spark: SparkSession, year: int, source: DecodedMonths, output: str) -> list[dict]:
+    records = dict(source.deliveries.groupBy(MONTH).sum("good_records").collect())
     records[year], log = sum(records.values()), []
     for period in [*months_of(year), year]:
         job, when = (run_annual, [year]) if period == year else (run_monthly, divmod(period, 100))
@@ -46,7 +51,7 @@ def run_checked_year(spark: SparkSession, year: int, source: DataFrame | str, ou
             offending = error.findings(spark).where(F.col("key") == PRIMARY_KEY).count()
             outcome = {"status": "key_violation", "records": records[period], "offending_funds": offending}
         log.append({"period": period, **outcome, **_published(Directory(spark, output))})
-    return spark.createDataFrame(pa.Table.from_pylist(log, _LOG))
+    return log
 
 
 def _published(directory: Directory) -> dict:

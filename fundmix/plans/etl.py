@@ -16,13 +16,16 @@ from fundmix.operators.positions import MISSING_NAME
 from fundmix.plans.publish import TABLE_NAMES, TableNames, Tables, allocation_tables
 from fundmix.sources.blocks import CORE_COLUMNS, stack_text, union_blocks
 from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect, header_names
-from fundmix.sources.deliveries import blocks_of_months, require_sound
+from fundmix.sources.deliveries import DecodedMonths, blocks_of_months, require_sound
 from fundmix.storage.directory import Directory
 from fundmix.storage.scratch import Saved, scratch_scope
 from fundmix.storage.target import Mode, Target, refuse_existing, side_by_side
 
 EXTRACT = "consolidated"
 
+# A table of files, a folder, or what has already been decoded from either.
+Source = DataFrame | str | DecodedMonths
+
 
 @dataclass(frozen=True)
 class EtlOptions:
@@ -55,7 +58,7 @@ def run_monthly(
     spark: SparkSession,
     year: int,
     month: int,
-    source: DataFrame | str,
+    source: Source,
     output: str,
     mode: Mode = "error",
     options: EtlOptions = DEFAULT_OPTIONS,
@@ -70,7 +73,7 @@ def run_monthly(
 def run_annual(
     spark: SparkSession,
     year: int,
-    source: DataFrame | str,
+    source: Source,
     output: str,
     mode: Mode = "error",
     options: EtlOptions = DEFAULT_OPTIONS,
@@ -82,7 +85,7 @@ def run_annual(
 def export_consolidated(
     spark: SparkSession,
     months: Sequence[int],
-    source: DataFrame | str,
+    source: Source,
     output: str,
     options: EtlOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
@@ -101,16 +104,18 @@ def _write_extract(blocks: DataFrame, directory: Directory) -> None:
 
 
 def _sound_blocks(
-    spark: SparkSession, months: Sequence[int], source: DataFrame | str, options: EtlOptions, columns: Sequence | None
+    spark: SparkSession, months: Sequence[int], source: Source, options: EtlOptions, columns: Sequence | None
 ) -> DataFrame:
     """The checked block chunks of some months, decoded once into a scratch table."""
+    if isinstance(source, DecodedMonths):
+        return source.sound_blocks(months)
     blocks = Saved(blocks_of_months(spark, source, months, options.zipped, options.dialect, columns)).rows
     require_sound(blocks, months)
     return blocks
 
 
 def _run(
-    spark: SparkSession, months: list[int], source: DataFrame | str, output: str, mode: Mode, options: EtlOptions
+    spark: SparkSession, months: list[int], source: Source, output: str, mode: Mode, options: EtlOptions
 ) -> Tables:
     directory = Directory(spark, output)
     target, names = options.target or directory, options.names

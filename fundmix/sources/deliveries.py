@@ -83,12 +83,14 @@ def delivery_problems(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(MONTH, F.inline(problems))
 
 
-def require_sound(blocks: DataFrame, months: Sequence[int]) -> None:
+def require_sound(blocks: DataFrame, months: Sequence[int], summary: DataFrame | None = None) -> None:
     """Raise a :class:`DeliveryError` if a month or a block is missing or a file is bad.
 
     Its report has ``ref_month``, ``file`` and ``problem``; a month with 'nothing delivered' has no file.
+    A caller that has already summarized the blocks' deliveries can pass that ``summary``.
     """
-    deliveries = Saved(summarize_deliveries(blocks), months=F.collect_set(MONTH), faulty=F.count_if(_is_faulty()))
+    summary = summarize_deliveries(blocks) if summary is None else summary
+    deliveries = Saved(summary, months=F.collect_set(MONTH), faulty=F.count_if(_is_faulty()))
     absent = [(month, None, "nothing delivered") for month in months if month not in deliveries.metrics["months"]]
     try:
         if absent or deliveries.metrics["faulty"]:
@@ -121,7 +123,38 @@ def blocks_of_months(
 ) -> DataFrame:
     """The block chunks of some months, from a folder or a table of files. No other file is decoded."""
     extension, read = ("zip", zipped_blocks) if zipped else ("csv", loose_blocks)
-    return read(files_of_months(spark, source, months, extension), dialect, columns)
+    files = files_of_months(spark, source, months, extension)
+    if len(months) == 1 and isinstance(source, DataFrame):
+        # However large a table is, the files of one month tend to lie together in a few of its splits.
+        files = files.withColumn("deal_out", F.lit(True))
+    return read(files, dialect, columns)
+
+
+class DecodedMonths:
+    """Months of a source with all their columns, decoded and summarized once for the several runs that read them.
+
+    Each month is a scratch table, which lasts until the enclosing ``scratch_scope`` ends.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: DataFrame | str,
+        months: Sequence[int],
+        zipped: bool = True,
+        dialect: Dialect = DISCLOSURE_DIALECT,
+    ):
+        self._months = {month: Saved(blocks_of_months(spark, source, [month], zipped, dialect)) for month in months}
+        self.deliveries = Saved(summarize_deliveries(self._blocks(months))).rows
+
+    def _blocks(self, months: Sequence[int]) -> DataFrame:
+        return reduce(DataFrame.unionByName, (self._months[month].rows for month in months))
+
+    def sound_blocks(self, months: Sequence[int]) -> DataFrame:
+        """The block chunks of some of the months. Fails unless each of their deliveries is sound."""
+        blocks = self._blocks(months)
+        require_sound(blocks, months, self.deliveries.where(F.col(MONTH).isin(*months)))
+        return blocks
 
 
 def _read_sound(blocks: DataFrame, months: Sequence[int], columns: Sequence[str] | None) -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from fundmix.plans import backfill, quarantine
 from fundmix.plans.checked_year import run_checked_year
 from fundmix.plans.etl import EXTRACT, EtlOptions, export_consolidated, run_monthly
 from fundmix.plans.publish import REJECTS, TABLE_NAMES, TableNames, publish_validated
+from fundmix.sources import deliveries
 from fundmix.sources.delimited import Dialect
 from fundmix.sources.deliveries import DeliveryError
 from fundmix.storage.catalog import scratch_catalog
@@ -100,6 +102,13 @@ def test_a_checked_year_replaces_its_outputs_only_in_clean_runs(spark, output):
     ]
 
 
+def test_a_checked_year_decodes_each_month_once(spark, output):
+    with patch.object(deliveries, "files_of_months", wraps=deliveries.files_of_months) as picked:
+        log = run_checked_year(spark, 2022, files(spark, archive("a", 202204, {2: None})), output)
+    assert [row.status for row in log.collect()] == ["bad_input"] * 13
+    assert [month for call in picked.call_args_list for month in call.args[2]] == list(range(202201, 202213))
+
+
 @pytest.mark.parametrize("fault", [None, f"{HEADER}\nA;n;X;1,5\n", f"{HEADER}\nA;n;X;1;extra\n"])
 def test_a_faulty_delivery_publishes_nothing(spark, tmp_path, inbox, output, fault):
     write_files(Path(inbox), archive("other", 202212, {5: fault}))
