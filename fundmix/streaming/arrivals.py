stream_net_asset_match: total ordinary portfolios in one pass

Symptom: The input was read once, but the timeline of arrivals and declarations was built twice from four passes over the log, and every portfolio was cut into stretches as if it were a hot key.
Evidence: On 2.8 million positions: 5 scans of the cached log, 12 exchanges, 1 sort-merge join, 245 MB shuffled, 0.24 GB of disk, 361 CPU seconds a GB, 3,479,522 rows read, 61 MB in the largest task.
Fix: One pass builds the timeline, and running_totals cuts only the portfolios that a count finds to be large; the others need no stretch totals and no join.
Effect: at 1 GB of input CPU 467 -> 271 s, shuffle 2.61 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 1.41 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 386 -> 252 MB; at 6 GB of input CPU 1953 -> 929 s, shuffle 15.46 -> 9.01 GB, spill 0.00 -> 0.00 GB, read 18.42 -> 8.44 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 302 -> 352 MB; with hot keys, at 1 GB of input CPU 673 -> 407 s, shuffle 2.81 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.02 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 352 -> 319 MB.

@@ -2,14 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundmix.columns import FUND, MONTH, NET_ASSETS, RECEIVED, TYPE, VALUE
 from fundmix.functions.amounts import money_total
 from fundmix.functions.months import day_in, epoch_micros
-from fundmix.operators.ordering import running_totals
+from fundmix.operators.ordering import large_keys, running_totals
 from fundmix.operators.positions import drop_null_keys
 from fundmix.storage.warehouse import Release, Warehouse
 from fundmix.streaming.runner import merge_batches, merge_updates, with_stored
@@ -105,28 +105,41 @@ def match_net_assets(
         )
         instants = release.shared(instants)
         log = with_stored(instants, release, ARRIVAL_LOG, _PORTFOLIO, MONTH)
+        busy = release.staged(large_keys(log, _PORTFOLIO))
         release.append(ARRIVAL_LOG, instants, MONTH)
-        release.upsert(NET_ASSET_MATCHES, _matches(log, within), _PORTFOLIO, MONTH)
+        release.upsert(NET_ASSET_MATCHES, _matches(log, busy, within), _PORTFOLIO, MONTH)
 
     both = rows.unionByName(declared, allowMissingColumns=True)
     return merge_batches(both, warehouse, "net_asset_matches", merge, every)
 
 
-def _matches(log: DataFrame, within: timedelta) -> DataFrame:
-    """What arrived around a declaration is the running total where its time ends, less that where it begins."""
-    instant, reach = epoch_micros(F.col(RECEIVED)), within // _MICROSECOND
-    declaration = [*_PORTFOLIO, RECEIVED, NET_ASSETS]
-    bounds = (
-        drop_null_keys(log, [NET_ASSETS])
-        .select(*declaration)
-        .distinct()
-        .withColumn("is_end", F.explode(F.lit([False, True])))
-        .withColumn("instant", instant + F.when(F.col("is_end"), reach).otherwise(-reach - 1))
+def _matches(log: DataFrame, busy: DataFrame, within: timedelta) -> DataFrame:
+    """What arrived around a declaration is the running total where its time ends, less that where it begins.
+
+    The ``busy`` portfolios are summed in stretches of time, so that none of them lands in one task.
+    """
+    stretch = timedelta(minutes=10) // _MICROSECOND
+    so_far = running_totals(_timeline(log, within), _PORTFOLIO, "instant", stretch, ["rows", "value"], busy)
+
+    def between_bounds(measure: str) -> Column:
+        # A declaration that came in several batches has each bound several times, always with the same total.
+        is_end, total = F.col("is_end"), F.col(measure)
+        return F.max(F.when(is_end, total)) - F.max(F.when(~is_end, total))
+
+    matched = drop_null_keys(so_far, [NET_ASSETS]).groupBy(*_PORTFOLIO, "declared_at", NET_ASSETS)
+    return matched.agg(between_bounds("rows").alias("matched_rows"), between_bounds("value").alias("matched_value"))
+
+
+def _timeline(log: DataFrame, within: timedelta) -> DataFrame:
+    """In one pass over the log: each arrival at its ``instant``, and each declaration at both bounds of its time.
+
+    ``is_end`` tells the two bounds apart and is null for an arrival. Declarations are logged with no rows or value.
+    """
+    is_declaration, is_end, reach = F.col(NET_ASSETS).isNotNull(), F.col("is_end"), within // _MICROSECOND
+    return (
+        log.withColumn("instant", epoch_micros(F.col(RECEIVED)))
+        .withColumn("declared_at", F.when(is_declaration, F.col(RECEIVED)))
+        .withColumn("is_end", F.explode_outer(F.when(is_declaration, F.lit([False, True]))))
+        .withColumn("instant", F.col("instant") + F.when(is_end, reach).when(~is_end, -reach - 1).otherwise(0))
+        .drop(RECEIVED)
     )
-    arrivals = log.where(F.col(NET_ASSETS).isNull()).select(*_PORTFOLIO, instant.alias("instant"), "rows", "value")
-    timeline = bounds.unionByName(arrivals, allowMissingColumns=True)
-    so_far = running_totals(timeline, _PORTFOLIO, "instant", timedelta(minutes=10) // _MICROSECOND, ["rows", "value"])
-    rows, value = (F.when(F.col("is_end"), F.col(name)).otherwise(-F.col(name)) for name in ("rows", "value"))
-    matched = drop_null_keys(so_far, [NET_ASSETS]).groupBy(*declaration)
-    totals = matched.agg(F.sum(rows).alias("matched_rows"), money_total(value).alias("matched_value"))
-    return totals.withColumnRenamed(RECEIVED, "declared_at")

@@ -31,6 +31,14 @@ def test_running_totals_cross_stretches_and_include_ties(spark):
     assert_same_rows(totals, expected)
 
 
+def test_running_totals_are_the_same_whichever_keys_are_cut(spark):
+    rng = random.Random(1)
+    keys, places = ["a", "b", None], [None, *range(-20, 20)]
+    rows = [(rng.choice(keys), rng.choice(places), rng.choice([None, 1, 5, -2])) for _ in range(400)]
+    table, large = spark.createDataFrame(rows, "key string, at long, n long"), spark.sql("SELECT 'a' AS key")
+    assert_same_rows(*(running_totals(table, ["key"], "at", 7, ["n"], cut) for cut in (large, None)))
+
+
 @pytest.mark.parametrize("in_memory_rows", [0, 5, 10**6])
 def test_medians_are_exact_by_either_method(spark, in_memory_rows):
     rng = random.Random(2)

@@ -9,6 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fundmix.operators import ordering
 from fundmix.plans import quarantine
 from fundmix.queries import streams
 from fundmix.sources.folders import stream_folder
@@ -18,6 +19,7 @@ from fundmix.streaming import allocation, arrivals, deliveries, landing
 from tests.builders import HEADER, archive, blocks, read_rows, write_files, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.stops import stop_after_release, stop_before_release
+from tests.test_plans import final_plan
 
 
 class Job(NamedTuple):
@@ -174,3 +176,38 @@ def test_a_first_batch_is_written_once_and_in_fund_order(spark, tmp_path):
         table = run(spark, tmp_path, landing.land_distinct_positions, POSITIONS).read(landing.DISTINCT_POSITIONS)
     stored = sorted([row.cnpj_fundo for row in spark.read.parquet(file).collect()] for file in table.inputFiles())
     assert [fund for file in stored for fund in file] == funds
+
+
+def test_ordinary_portfolios_are_matched_in_one_pass_over_the_log(spark, tmp_path):
+    def note_plan(release, table, rows, *arguments):
+        # What follows the first mention of the cache is how it was filled.
+        plan = final_plan(rows)
+        plans.append((plan.count("InMemoryTableScan"), plan.partition("InMemoryRelation")[0].count("Exchange")))
+        upsert(release, table, rows, *arguments)
+
+    plans, upsert = [], Release.upsert
+    write_table(tmp_path, "fund_positions", [{"cnpj_fundo": "A"}])
+    write_table(tmp_path, "fund_net_assets", [{"cnpj_fundo": "A", "vl_patrim_liq": 1}])
+    with patch.object(Release, "upsert", note_plan):
+        assert streams.stream_net_asset_match(spark, str(tmp_path)).first().matched_rows == 1
+    [(passes, shuffles)] = plans
+    assert passes == 1 and shuffles <= 2
+
+
+@pytest.mark.parametrize("whole_key_rows", [0, 3, ordering.WHOLE_KEY_ROWS], ids=["all busy", "one busy", "none busy"])
+def test_a_declaration_sent_again_is_matched_once_among_odd_rows(spark, tmp_path, monkeypatch, whole_key_rows):
+    def matches(positions, declarations):
+        for table, value, rows in zip(inputs, ["vl_merc_pos_final", "vl_patrim_liq"], [positions, declarations]):
+            write_table(tmp_path, table, [dict(zip(["cnpj_fundo", "received_at", value], row)) for row in rows])
+        warehouse = run(spark, tmp_path, arrivals.match_net_assets, inputs)
+        return warehouse.read(arrivals.NET_ASSET_MATCHES).drop("ref_month")
+
+    monkeypatch.setattr(ordering, "WHOLE_KEY_ROWS", whole_key_rows)
+    inputs = [*POSITIONS, "fund_net_assets"]
+    noon, reach, tick = datetime(2023, 1, 5, 12), timedelta(hours=72), timedelta(microseconds=1)
+    inside = [("A", noon - reach, -7), ("A", noon, None), ("A", noon + reach, 2), ("A", noon + reach, 2)]
+    outside = [("A", noon - reach - tick, -100), ("A", noon + reach + tick, 100), ("A", None, 100), (None, noon, 100)]
+    declared = [("A", noon, 5), ("A", noon, 5), ("B", noon, 0), ("A", noon, None), ("A", None, 5), (None, noon, 5)]
+    assert_same_rows(matches([], []), [])
+    assert_same_rows(matches(inside + outside, declared), [("A", noon, 5, 4, -3), ("B", noon, 0, 0, 0)])
+    assert_same_rows(matches(inside[:1], declared), [("A", noon, 5, 5, -10), ("B", noon, 0, 0, 0)])
