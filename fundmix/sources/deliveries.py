key_checked_etl: take in the year's archives once for all runs

Symptom: The table of archives was scanned once for each month, and each of the 13 runs read and rewrote the summary of the deliveries to learn whether they were sound.
Evidence: On 4,200 archives: 175,705 rows read, 12 decoding passes, 274 exchanges, 193 MB shuffled, 1,744 CPU seconds a GB, 34 MB in the largest task, 1,400 MB in the largest executor process.
Fix: DecodedMonths scans the table once and deals it into the same single-month tasks as before. Its one summary notes the faulty months and each month's scratch files, so a run opens only its own files and needs no job to find them sound.
Effect: at 1 GB of input CPU 1757 -> 1769 s, shuffle 2.61 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.30 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 68 -> 84 MB; at 6 GB of input CPU 3095 -> 2835 s, shuffle 13.37 -> 13.08 GB, spill 0.00 -> 0.00 GB, read 29.64 -> 20.16 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 135 -> 302 MB; with hot keys, at 1 GB of input CPU 1582 -> 1625 s, shuffle 2.61 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.30 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 68 -> 84 MB.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundmix.columns import BLOCK, MONTH, VALUE
@@ -24,7 +24,7 @@ from fundmix.sources.blocks import (
 from fundmix.sources.delimited import DISCLOSURE_DIALECT, Dialect
 from fundmix.sources.folders import as_files
 from fundmix.storage.refusals import RefusalError
-from fundmix.storage.scratch import Saved
+from fundmix.storage.scratch import Saved, scratch_scope
 
 
 class DeliveryError(RefusalError):
@@ -83,23 +83,28 @@ def delivery_problems(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(MONTH, F.inline(problems))
 
 
-def require_sound(blocks: DataFrame, months: Sequence[int], summary: DataFrame | None = None) -> None:
+def require_sound(blocks: DataFrame, months: Sequence[int], summary: Saved | None = None) -> None:
     """Raise a :class:`DeliveryError` if a month or a block is missing or a file is bad.
 
     Its report has ``ref_month``, ``file`` and ``problem``; a month with 'nothing delivered' has no file.
-    A caller that has already summarized the blocks' deliveries can pass that ``summary``.
+    A caller that has a :func:`saved_summary` of these months, or of more, can pass it; sound months then cost no job.
     """
-    summary = summarize_deliveries(blocks) if summary is None else summary
-    deliveries = Saved(summary, months=F.collect_set(MONTH), faulty=F.count_if(_is_faulty()))
-    absent = [(month, None, "nothing delivered") for month in months if month not in deliveries.metrics["months"]]
-    try:
-        if absent or deliveries.metrics["faulty"]:
-            problems = delivery_problems(deliveries.rows)
+    with scratch_scope():
+        deliveries = summary or saved_summary(blocks)
+        absent = [(month, None, "nothing delivered") for month in months if month not in deliveries.metrics["months"]]
+        faulty = [month for month in deliveries.metrics["faulty_months"] if summary is None or month in months]
+        if absent or faulty:
+            problems = delivery_problems(deliveries.rows.where(F.col(MONTH).isin(faulty)))
             problems = problems.union(blocks.sparkSession.createDataFrame(absent, "month int, file string, why string"))
             line = F.concat_ws(": ", F.coalesce("file", F.col(MONTH).cast("string")), "problem")
             DeliveryError.raise_for(problems, "The delivered files cannot be used", [MONTH, "file"], line)
-    finally:
-        deliveries.discard()
+
+
+def saved_summary(blocks: DataFrame) -> Saved:
+    """What judging and counting the deliveries needs of their summary, noting the ``months`` and ``faulty_months``."""
+    needed = ["delivery", MONTH, "error", "missing_blocks", "bad_blocks", "good_records"]
+    faulty_months = F.collect_set(F.when(_is_faulty(), F.col(MONTH)))
+    return Saved(summarize_deliveries(blocks).select(needed), months=F.collect_set(MONTH), faulty_months=faulty_months)
 
 
 def _is_faulty() -> Column:
@@ -130,10 +135,19 @@ def blocks_of_months(
     return read(files, dialect, columns)
 
 
+def _dealt_by_month(files: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Deal each month's files over all cores, in tasks that hold no other month. They need no further dealing."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    month = F.regexp_extract("file_path", r"_([0-9]{6})\.\w+\z", 1).try_cast("int")
+    task = (F.array_position(F.lit(list(months)), month) - 1) * cores + F.pmod(F.hash("file_path"), cores)
+    return files.drop("deal_out").repartitionById(len(months) * cores, task.cast("int"))
+
+
 class DecodedMonths:
     """Months of a source with all their columns, decoded and summarized once for the several runs that read them.
 
-    Each month is a scratch table, which lasts until the enclosing ``scratch_scope`` ends.
+    A table of files is scanned once for all months; in a folder, a glob picks the files of each. The chunks are
+    kept in scratch files until the enclosing ``scratch_scope`` ends, and a run opens only those of its own months.
     """
 
     def __init__(
@@ -144,17 +158,25 @@ class DecodedMonths:
         zipped: bool = True,
         dialect: Dialect = DISCLOSURE_DIALECT,
     ):
-        self._months = {month: Saved(blocks_of_months(spark, source, [month], zipped, dialect)) for month in months}
-        self.deliveries = Saved(summarize_deliveries(self._blocks(months))).rows
-
-    def _blocks(self, months: Sequence[int]) -> DataFrame:
-        return reduce(DataFrame.unionByName, (self._months[month].rows for month in months))
+        def decoded(files: DataFrame | str, some_months: Sequence[int]) -> DataFrame:
+            saved = Saved(blocks_of_months(spark, files, some_months, zipped, dialect))
+            return saved.rows.withColumn("scratch_file", F.col("_metadata.file_name"))
+
+        if isinstance(source, DataFrame):
+            self._blocks = decoded(_dealt_by_month(source, months), months)
+        else:
+            self._blocks = reduce(DataFrame.unionByName, (decoded(source, [month]) for month in months))
+        seen, places = Observation(), F.collect_set(F.struct(MONTH, "scratch_file"))
+        self._summary = saved_summary(self._blocks.observe(seen, places.alias("places")))
+        self._places = seen.get["places"] if self._summary.count else []
+        self.deliveries = self._summary.rows
 
     def sound_blocks(self, months: Sequence[int]) -> DataFrame:
         """The block chunks of some of the months. Fails unless each of their deliveries is sound."""
-        blocks = self._blocks(months)
-        require_sound(blocks, months, self.deliveries.where(F.col(MONTH).isin(*months)))
-        return blocks
+        files = [file for month, file in self._places if month in months]
+        blocks = self._blocks.where(F.col("scratch_file").isin(files) & F.col(MONTH).isin(*months))
+        require_sound(blocks, months, self._summary)
+        return blocks.drop("scratch_file")
 
 
 def _read_sound(blocks: DataFrame, months: Sequence[int], columns: Sequence[str] | None) -> DataFrame:

@@ -14,10 +14,12 @@ from fundmix.plans.checked_year import run_checked_year
 from fundmix.plans.etl import EXTRACT, EtlOptions, export_consolidated, run_monthly
 from fundmix.plans.publish import REJECTS, TABLE_NAMES, TableNames, publish_validated
 from fundmix.sources import deliveries
+from fundmix.sources.blocks import union_blocks
 from fundmix.sources.delimited import Dialect
-from fundmix.sources.deliveries import DeliveryError
+from fundmix.sources.deliveries import DecodedMonths, DeliveryError
 from fundmix.storage.catalog import scratch_catalog
 from fundmix.storage.database import embedded_database
+from fundmix.storage.scratch import scratch_scope
 from fundmix.storage.target import TableExistsError
 from fundmix.storage.warehouse import Warehouse
 from fundmix.streaming.deliveries import MONTHLY_ALLOCATION
@@ -109,6 +111,46 @@ def test_a_checked_year_decodes_each_month_once(spark, output):
     assert [month for call in picked.call_args_list for month in call.args[2]] == list(range(202201, 202213))
 
 
+def test_a_table_of_archives_is_scanned_once_and_a_month_opens_only_its_own_files(spark):
+    source = files(spark, archive("a", 202211, {1: f"{HEADER}\nC;Gama;X;1\n"}) | archive("a", 202212, DECEMBER))
+    with scratch_scope(), patch.object(deliveries, "files_of_months", wraps=deliveries.files_of_months) as picked:
+        decoded = DecodedMonths(spark, source, [202211, 202212])
+        assert picked.call_count == 1
+        with patch.object(deliveries, "Saved", side_effect=AssertionError("the summary was written again")):
+            november = union_blocks(decoded.sound_blocks([202211]))
+        assert rows_of(november) == [(202211, 1, "C", "Gama", "X", 1)]
+        scan = november._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numFiles").value() == 1
+
+
+@pytest.mark.parametrize("kind", ["table", "folder"])
+def test_months_decoded_together_are_judged_apart(spark, tmp_path, kind):
+    # The damaged archive and the bad amount are made up for this test.
+    contents = archive("a", 202201, DECEMBER) | archive("b", 202201, DECEMBER) | {"a/notes_202201.zip": b"no archive"}
+    contents |= {"a/cda_fi_202202.zip": b"damaged"} | archive("a", 202203, {2: None, 3: f"{HEADER}\nA;n;X;bad\n"})
+    contents |= archive("a", 202204, {1: f"{HEADER}\n;;;\n"}) | archive("a", 202205, {})
+    source = files(spark, contents | {None: b""}) if kind == "table" else write_files(tmp_path, contents)
+    march = "a/cda_fi_202203.zip/cda_fi_BLC_{}_202203.csv"
+    faults = {
+        202202: [("a/cda_fi_202202.zip", "unreadable")],
+        202203: [(march.format(2), "missing"), (march.format(3), "bad_records")],
+        202206: [(None, "nothing delivered")],
+    }
+    with scratch_scope():
+        decoded = DecodedMonths(spark, source, range(202201, 202207))
+        for months, records in [([202201], 6), ([202204], 1), ([202205], 0), ([202201, 202204, 202205], 7)]:
+            assert union_blocks(decoded.sound_blocks(months)).count() == records
+        for month, expected in faults.items():
+            with pytest.raises(DeliveryError) as failure:
+                decoded.sound_blocks([202201, month])
+            assert_same_rows(failure.value.findings(spark), [(month, *fault) for fault in expected])
+
+
+def test_a_table_without_archives_has_delivered_nothing(spark):
+    with scratch_scope(), pytest.raises(DeliveryError, match="202212: nothing delivered"):
+        DecodedMonths(spark, files(spark, {}), [202211, 202212]).sound_blocks([202212])
+
+
 @pytest.mark.parametrize("fault", [None, f"{HEADER}\nA;n;X;1,5\n", f"{HEADER}\nA;n;X;1;extra\n"])
 def test_a_faulty_delivery_publishes_nothing(spark, tmp_path, inbox, output, fault):
     write_files(Path(inbox), archive("other", 202212, {5: fault}))
