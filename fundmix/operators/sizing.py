@@ -10,11 +10,25 @@ from pyspark.sql import DataFrame
 
 TASK_ROWS = 400_000
 
+# Spark gives a source whose size it does not know a size of exabytes.
+_LARGEST_KNOWN_BYTES = 2**50
 
-def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+
+def tasks_for(rows: DataFrame, weight: int = 1, by_size: bool = False) -> int:
     """How many tasks, in whole waves of all cores, give each at most ``TASK_ROWS`` of the rows on average.
 
     A row counts ``weight`` times. The rows are counted at once, which is cheap for a stored or a cached table.
+    Counting a micro-batch reads every column of it, so ``by_size`` estimates the rows from the size of their files.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores * max(1, math.ceil(rows.count() * weight / (TASK_ROWS * cores)))
+    count = _count_by_size(rows) if by_size else rows.count()
+    return cores * max(1, math.ceil(count * weight / (TASK_ROWS * cores)))
+
+
+def _count_by_size(rows: DataFrame) -> int:
+    """The rows that their files would hold at one byte a value, which errs towards small tasks.
+
+    Rows of a source without a known size are counted after all.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size // len(rows.columns) if size < _LARGEST_KNOWN_BYTES else rows.count()

@@ -34,14 +34,16 @@ def land_distinct_positions(positions: DataFrame, warehouse: Warehouse, every: s
             rows = rows.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct(*batch.columns)), 256)))
             return rows.withColumn(SHARD, shard_of(release, POSITION_DIGESTS, "digest"))
 
-        fresh = batch
         if warehouse.has(POSITION_DIGESTS):
             sent = release.staged(with_digest(batch))
             is_near = F.col(SHARD).isin(months_in(sent, SHARD)) & F.col(MONTH).isin(months_in(sent))
             resent = warehouse.read(POSITION_DIGESTS).where(is_near).join(sent, "digest", "semi")
             fresh = sent.join(splittable(resent), "digest", "anti").select(batch.columns)
+            tasks = tasks_for(sent)
+        else:
+            fresh, tasks = batch, tasks_for(batch, by_size=True)
         order = [MONTH, FUND, *batch.drop(MONTH, FUND).columns]
-        distinct = fresh.repartitionByRange(tasks_for(batch), *order).distinct().sortWithinPartitions(*order)
+        distinct = fresh.repartitionByRange(tasks, *order).distinct().sortWithinPartitions(*order)
         landed = release.appended(DISTINCT_POSITIONS, distinct, MONTH, rebalance=False)
         release.append(POSITION_DIGESTS, with_digest(landed).select("digest", MONTH, SHARD), SHARD)
 

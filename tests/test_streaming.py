@@ -178,6 +178,19 @@ def test_a_first_batch_is_written_once_and_in_fund_order(spark, tmp_path):
     assert [fund for file in stored for fund in file] == funds
 
 
+def test_a_batch_is_not_read_just_to_be_counted(spark, tmp_path, warehouse):
+    def passes_over(rows):
+        write_table(tmp_path, "fund_positions", rows)
+        query = landing.land_distinct_positions(stream_table(spark, str(tmp_path), "fund_positions"), warehouse)
+        query.awaitTermination()
+        assert_matches_sql(warehouse.read(landing.DISTINCT_POSITIONS), streams.STREAM_DEDUPLICATE_SQL, str(tmp_path))
+        return sum(progress.numInputRows for progress in query.recentProgress) / len(rows)
+
+    odd = [{}, {"cnpj_fundo": ""}, {"cnpj_fundo": "A", "ds_ativo": ""}, {"cnpj_fundo": "A"}, {"vl_merc_pos_final": 0}]
+    assert passes_over(odd * 2) == 2
+    assert passes_over([*odd, {"cnpj_fundo": "B"}]) == 1
+
+
 def test_ordinary_portfolios_are_matched_in_one_pass_over_the_log(spark, tmp_path):
     def note_plan(release, table, rows, *arguments):
         # What follows the first mention of the cache is how it was filled.

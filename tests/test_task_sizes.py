@@ -35,6 +35,19 @@ def rows_per_task(rows: DataFrame) -> list[int]:
     return rows.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts().tolist()
 
 
+def test_tasks_follow_the_size_of_files_or_else_the_number_of_rows(spark, tmp_path, monkeypatch):
+    def stored(count: int) -> DataFrame:
+        spark.range(count).select(F.xxhash64("id")).write.parquet(str(tmp_path / str(count)))
+        return spark.read.parquet(str(tmp_path / str(count)))
+
+    monkeypatch.setattr(sizing, "TASK_ROWS", 1000)
+    tables = [stored(count) for count in (0, 8000, 80_000)]
+    empty, small, large = (sizing.tasks_for(table, by_size=True) for table in tables)
+    assert empty == 4 and small >= sizing.tasks_for(tables[1]) and large >= 9 * small
+    of_unknown_size = spark.sparkContext.range(16_000).toDF("long")
+    assert sizing.tasks_for(of_unknown_size, by_size=True) == 16
+
+
 def test_year_to_date_pools_are_sorted_in_small_tasks(many_funds):
     sizes = rows_per_task(year_to_date_sums(type_sums(many_funds, ["ref_month"])))
     assert sum(sizes) == 1600 and max(sizes) <= 100
